@@ -1,0 +1,47 @@
+"""Small marker and metadata files, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def child(folder: str, *names: str) -> str:
+    """A path below ``folder``, which may be a URI and may end in a slash."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Modification time, number of files and size, which change when a file or folder is rewritten."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return f"{system.getFileStatus(location).getModificationTime()}/{content.getFileCount()}/{content.getLength()}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store ``text`` as the whole content of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
