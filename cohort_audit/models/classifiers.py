@@ -5,8 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +28,8 @@ DEFAULTS = {
 LIGHT_RIDGE = {"reg_param": 0.001}
 # Trees see a continuous input as this many levels, which is MLlib's default resolution.
 TREE_LEVELS = 32
+# One bin to spare: MLlib may add zero to the values between which it considers splits.
+TREE_BINS = TREE_LEVELS + 1
 
 
 class UnknownModelError(KeyError):
@@ -47,12 +53,26 @@ def hyperparameters(name: str, overrides: Mapping[str, float] | None = None) ->
 
 
 def build_classifier(name: str, overrides: Mapping[str, float] | None = None) -> Estimator:
-    """The MLlib estimator of that name, reading ``features`` and ``label``."""
+    """The MLlib estimator of that name, reading ``features`` and ``label``.
+
+    The forest is grown by regression on the 0/1 label. That picks the same splits as Gini impurity, and each
+    leaf keeps its death rate. MLlib's forest classifier instead merges all neighbouring leaves that predict
+    survival, which for a rare outcome gives most patients one score and ruins the ranking.
+    """
     settings = {_camel_case(key): value for key, value in hyperparameters(name, overrides).items()}
     if name == LOGISTIC:
         return LogisticRegression(tol=1e-9, **settings)
-    # One bin to spare: MLlib may add zero to the values between which it considers splits.
-    return (RandomForestClassifier if name == FOREST else GBTClassifier)(maxBins=TREE_LEVELS + 1, **settings)
+    if name == FOREST:
+        return RandomForestRegressor(maxBins=TREE_BINS, featureSubsetStrategy="sqrt", **settings)
+    return GBTClassifier(maxBins=TREE_BINS, **settings)
+
+
+def positive_probability(classifier: Model) -> Column:
+    """The probability of label 1, in rows that a fitted classifier has transformed."""
+    if classifier.hasParam("probabilityCol"):
+        return vector_to_array(F.col(classifier.getProbabilityCol()))[1]
+    # Rounding can leave a leaf's mean a hair outside the unit interval.
+    return F.least(F.greatest(F.col(classifier.getPredictionCol()), F.lit(0.0)), F.lit(1.0))
 
 
 def _camel_case(name: str) -> str:

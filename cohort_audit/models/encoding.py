@@ -23,11 +23,8 @@ from cohort_audit.operators.groups import GENDER
 
 # A model carries its vocabularies to every executor. Beyond this many values they are hashed instead.
 MAX_CATEGORY_SLOTS = 1 << 18
-
-
-def nominal(values: int) -> dict:
-    """Column metadata that tells MLlib that a column holds one of so many categories."""
-    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+# Column metadata that makes trees split the buckets as categories, as they do after MLlib's Bucketizer.
+AGE_BUCKET_METADATA = {"ml_attr": {"type": "nominal", "num_vals": AGE_BUCKETS}}
 
 
 def fit_feature_steps(
@@ -55,8 +52,7 @@ def apply_steps(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``model.transform`` for cohort rows, and also for rows that have their ``age_bucket`` already."""
     if "age_bucket" not in rows.columns:
         return model.transform(rows)
-    # The metadata makes trees split the buckets as categories, as they do after the first stage.
-    bucketed = rows.drop("features").withMetadata("age_bucket", nominal(AGE_BUCKETS))
+    bucketed = rows.drop("features").withMetadata("age_bucket", AGE_BUCKET_METADATA)
     return PipelineModel(model.stages[1:]).transform(bucketed)
 
 

@@ -14,14 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.arrays import constant_array, count_below
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD, decision, has_label
-from cohort_audit.models.classifiers import FOREST, TREE_LEVELS, TREE_MODELS, build_classifier
-from cohort_audit.models.encoding import apply_steps, fit_feature_steps, nominal
+from cohort_audit.models.classifiers import (
+    FOREST,
+    TREE_BINS,
+    TREE_LEVELS,
+    TREE_MODELS,
+    build_classifier,
+    positive_probability,
+)
+from cohort_audit.models.encoding import apply_steps, fit_feature_steps
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.runtime import checkpoint, materialize
@@ -42,7 +48,7 @@ def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> Da
     return apply_steps(model, rows).select(
         *(column for column in rows.columns if column not in ("features", "age_bucket")),
         F.col("age_bucket").alias("age_bucket", metadata={}),
-        vector_to_array("probability")[1].alias(name),
+        positive_probability(model.stages[-1]).alias(name),
     )
 
 
@@ -132,15 +138,13 @@ class TrainingSet:
         return PipelineModel([*self.steps.stages, classifier.fit(examples)])
 
     def _examples(self, weighted: DataFrame) -> DataFrame:
-        """What MLlib trains on. Declaring two classes saves it a pass, and holds even if only one occurs."""
-        label = F.col("label").cast("double").alias("label", metadata=nominal(2))
-        return apply_steps(self.steps, weighted).select("features", label, "weight")
+        return apply_steps(self.steps, weighted).select("features", "label", "weight")
 
     def _tree_rows(self, cell_weight: Column, bagged_trees: int) -> DataFrame:
         """The grid's cells cut into equal pieces, in a fixed layout so that a seed always gives the same trees."""
         grid, keys = self.grid, [*self.inputs, "label"]
         # MLlib uses no more bins than it has examples.
-        pieces = F.lit(math.ceil((TREE_LEVELS + 1) / grid.size))
+        pieces = F.lit(math.ceil(TREE_BINS / grid.size))
         if bagged_trees:
             pieces = F.greatest(pieces, F.least(F.sum("n"), F.lit(BUNDLES_PER_CELL)))
         visits = grid.bundles * bagged_trees or grid.size

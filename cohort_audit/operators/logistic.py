@@ -30,6 +30,9 @@ MAX_COORDINATE_SWEEPS = 1_000
 STEP_TOLERANCE = 1e-7
 # A mean loss that moves by less than this is as flat as double precision can tell.
 LOSS_TOLERANCE = 1e-14
+# Where probabilities saturate, the curvature vanishes. These keep the step defined, and within reach.
+MIN_CURVATURE = 1e-12
+MAX_STEP = 4.0
 
 # Given each fit's coefficients and whether it is still active: its mean loss, gradient and Hessian.
 Measure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -195,7 +198,9 @@ def _minimize(fits: _Fits, measure: Measure) -> tuple[np.ndarray, np.ndarray, np
 
         accepted[better], best[better] = theta[better], objective[better]
         losses[better], hessians[better] = loss[better], hessian[better]
-        theta[better] = _newton_target(fits, theta, gradient, hessian)[better]
+        step = _newton_target(fits, theta, gradient, hessian) - theta
+        excess = np.abs(step).max(1) / np.maximum(np.abs(theta).max(1), MAX_STEP)
+        theta[better] += (step / np.maximum(excess, 1)[:, None])[better]
         theta[overshot] = (theta[overshot] + accepted[overshot]) / 2
         active &= ~flat & (np.abs(theta - accepted).max(1) > STEP_TOLERANCE)
 
@@ -208,15 +213,15 @@ def _newton_target(fits: _Fits, theta: np.ndarray, gradient: np.ndarray, hessian
     """The minimum of each fit's quadratic approximation plus its penalty. The intercept has no penalty."""
     width = fits.shape[1]
     penalized = np.arange(width) > 0
-    curvature = hessian + fits.ridge[:, None, None] * np.diag(penalized)
+    curvature = hessian + fits.ridge[:, None, None] * np.diag(penalized) + MIN_CURVATURE * np.eye(width)
     slope = gradient + fits.ridge[:, None] * penalized * theta
-    target = theta - np.einsum("fij,fj->fi", np.linalg.pinv(curvature, hermitian=True), slope)
+    target = theta - np.linalg.solve(curvature, slope[:, :, None])[:, :, 0]
 
     # The lasso term has no closed form; coordinate descent with soft thresholding takes it from there.
     for _ in range(MAX_COORDINATE_SWEEPS if fits.lasso.any() else 0):
         before = target.copy()
         for at in range(width):
-            bend = np.maximum(curvature[:, at, at], np.finfo(float).eps)
+            bend = curvature[:, at, at]
             free = target[:, at] - (slope[:, at] + (curvature[:, at] * (target - theta)).sum(1)) / bend
             target[:, at] = np.sign(free) * np.maximum(np.abs(free) - penalized[at] * fits.lasso / bend, 0)
         if np.abs(target - before).max() < STEP_TOLERANCE / 1_000:
@@ -236,7 +241,7 @@ def _in_original_units(
 
     covariance = np.linalg.pinv(hessians * fits.n[:, None, None], hermitian=True)
     errors = np.sqrt(np.abs(np.einsum("fij,fjk,fik->fi", undo, covariance, undo)))
-    determined = settled & (np.linalg.eigvalsh(hessians)[:, 0] > LOSS_TOLERANCE)
+    determined = settled & (np.linalg.eigvalsh(hessians)[:, 0] > MIN_CURVATURE)
     doubles = pa.list_(pa.float64())
     return {
         "log_loss": pa.array(losses),
