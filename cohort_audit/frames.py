@@ -25,12 +25,28 @@ def one_row_each(records: Iterable[Column]) -> Column:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """``withColumns`` for costly expressions.
+    """``withColumns`` for costly expressions that a filter may follow.
 
     Spark copies a projected expression into each later filter that uses it. It does not copy the output
     of a generator, so the values pass through one that yields exactly one row.
     """
-    return rows.select(*(name for name in rows.columns if name not in columns), one_row_each([record(**columns)]))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, one_row_each([record(**columns)])).select(*dict.fromkeys([*rows.columns, *columns]))
+
+
+def with_count_below(rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int) -> DataFrame:
+    """Add how many elements of an ascending array are less than ``value``, found by binary search.
+
+    Each halving is a projection of its own, which Spark compiles. A loop in a higher-order function would be
+    interpreted, and take over ten times as long.
+    """
+    count, sought = F.col(name), F.col("sought")
+    searching = rows.withColumns({name: F.lit(0), "sought": value})
+    for bit in reversed(range(max_length.bit_length())):
+        stride = 1 << bit
+        advanced = F.when(F.get(ascending, count + (stride - 1)) < sought, count + stride).otherwise(count)
+        searching = searching.withColumn(name, advanced)
+    return computed_once(searching.drop("sought"), **{name: count})
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Constant arrays and searching in sorted arrays."""
+"""Constant arrays."""
 
 from __future__ import annotations
 
@@ -12,13 +12,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Sequence, element_type: str = "double") -> Column:
     """An array literal that stays one plan node however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
-def count_below(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many elements of an ascending array are less than ``value``, found by binary search."""
-    strides = [1 << bit for bit in reversed(range(max(max_length, 1).bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, count + stride - 1) < value, count + stride).otherwise(count)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

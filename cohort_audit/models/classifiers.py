@@ -61,7 +61,8 @@ def build_classifier(name: str, overrides: Mapping[str, float] | None = None) ->
     """
     settings = {_camel_case(key): value for key, value in hyperparameters(name, overrides).items()}
     if name == LOGISTIC:
-        return LogisticRegression(tol=1e-9, **settings)
+        # Without a penalty the fit is meant to be the maximum of the likelihood, to many digits.
+        return LogisticRegression(tol=1e-6 if settings["regParam"] else 1e-9, **settings)
     if name == FOREST:
         return RandomForestRegressor(maxBins=TREE_BINS, featureSubsetStrategy="sqrt", **settings)
     return GBTClassifier(maxBins=TREE_BINS, **settings)

@@ -32,7 +32,8 @@ def dashboard(
     ``positive_label`` is the outcome that the counts and rates call positive. The rows are read twice, so
     they should be stored ones.
     """
-    recoded = predictions.withColumns({name: as_positive(F.col(name), positive_label) for name in ("label", "prediction")})
+    outcomes = ("label", "prediction")
+    recoded = predictions.withColumns({name: as_positive(F.col(name), positive_label) for name in outcomes})
     metrics = with_gaps(group_metrics(recoded, contrast.column, by), contrast, by, if_absent)
     joined = metrics.join(exact_areas(predictions, by).select(*by, *AREAS), list(by))
     return joined.select(*(name for name in metrics.columns if name not in GAPS), *AREAS, *GAPS)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import one_row_each, record, union_all
+from cohort_audit.frames import record, union_all
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import count_where, has_label
 from cohort_audit.functions.statistics import Z_95
-from cohort_audit.models.training import nearest_level, predict
+from cohort_audit.models.training import at_nearest_level, predict
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.fairness import of_side
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
@@ -88,11 +89,11 @@ def shapley_by_group(
     group, keys = contrast.column, [contrast.column, *NUMERIC_FEATURES]
     every_point = small_frame(
         rows.sparkSession,
-        [(value, age, hours, 0, 0) for value in contrast.values.values() for age in range(AGE_BUCKETS) for hours in levels],
+        [(*point, 0, 0) for point in product(contrast.values.values(), range(AGE_BUCKETS), levels)],
         f"`{group}` string, age_bucket double, los_hours double, n int, deaths int",
     )
-    observed = rows.where(contrast.covers() & has_label()).select(
-        group, "age_bucket", nearest_level(levels).alias("los_hours"), F.lit(1).alias("n"), F.col("label").alias("deaths")
+    observed = at_nearest_level(rows.where(contrast.covers() & has_label()), levels).select(
+        *keys, F.lit(1).alias("n"), F.col("label").alias("deaths")
     )
     counts = (F.sum(name).alias(name) for name in ("n", "deaths"))
     grid = materialize(observed.unionByName(every_point).groupBy(*keys).agg(*counts))

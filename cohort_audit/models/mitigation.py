@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import product
+from functools import partial
+from operator import call
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from cohort_audit.frames import one_row_each, record, union_all
 from cohort_audit.functions.rates import GAPS, cell_conditions, decision, rate, rate_fractions
 from cohort_audit.models.classifiers import BOOSTED
-from cohort_audit.models.evaluation import AREAS, dashboard
-from cohort_audit.models.training import TrainingSet, nearest_level, predict, score_rows
-from cohort_audit.operators.fairness import with_overall_accuracy
+from cohort_audit.models.evaluation import AREAS
+from cohort_audit.models.training import TrainingSet, at_nearest_level, predict, score_rows
+from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
+from cohort_audit.operators.ranking import exact_areas
 from cohort_audit.operators.thresholds import tune_cutoffs
 from cohort_audit.operators.weights import LabelCounts, underserved_side
 from cohort_audit.runtime import concurrently, materialize, small_frame
@@ -44,16 +46,20 @@ def compare_mitigations(
     ``class_weights``  refitted with balanced labels and double weight on the under-served group
     ``reweighing``     refitted with weights that make label and group independent
     """
+    spark = fit_rows.sparkSession
     training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
     counts = LabelCounts.of(training.cells, contrast, copies="n")
 
     def fit(name: str, weight: Column | float = 1.0) -> PipelineModel:
         return training.fit(name, (overrides or {}).get(name), weight)
 
-    def on_test_rows(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
+    def judge(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
+        """The group metrics of each strategy that decides on this model's scores, with their shared areas."""
+        rows = score_rows(model, test_rows).select(F.lit(name).alias("model"), contrast.column, "label", "score")
+        scored = materialize(rows)
         each = one_row_each(record(strategy=strategy, prediction=rule) for strategy, rule in decisions.items())
-        scored = score_rows(model, test_rows).select(F.lit(name).alias("model"), contrast.column, "label", "score")
-        return materialize(scored).select("*", each)
+        metrics = group_metrics(scored.select("*", each), contrast.column, BY_STRATEGY)
+        return materialize(metrics.join(exact_areas(scored).select("model", *AREAS), "model"))
 
     def building_on_baseline(name: str) -> DataFrame:
         baseline = fit(name)
@@ -61,20 +67,20 @@ def compare_mitigations(
         validated = materialize(predict(baseline, deaths))
 
         def with_thresholds() -> DataFrame:
-            return on_test_rows(name, baseline, baseline=decision(), thresholds=_tuned_decision(validated, contrast))
+            return judge(name, baseline, baseline=decision(), thresholds=_tuned_decision(validated, contrast))
 
         def with_class_weights() -> DataFrame:
-            weighted = fit(name, counts.class_weight(underserved_side(validated, contrast)))
-            return on_test_rows(name, weighted, class_weights=decision())
+            weight = counts.class_weight(underserved_side(validated, contrast))
+            return judge(name, fit(name, weight), class_weights=decision())
 
-        return union_all(concurrently(spark, lambda branch: branch(), [with_thresholds, with_class_weights]))
+        return union_all(concurrently(spark, call, [with_thresholds, with_class_weights]))
 
     def reweighed(name: str) -> DataFrame:
-        return on_test_rows(name, fit(name, counts.reweighing()), reweighing=decision())
+        return judge(name, fit(name, counts.reweighing()), reweighing=decision())
 
-    spark = fit_rows.sparkSession
-    parts = concurrently(spark, lambda task: task[0](task[1]), product([building_on_baseline, reweighed], models))
-    return with_overall_accuracy(dashboard(union_all(parts), contrast, BY_STRATEGY), BY_STRATEGY)
+    branches = [partial(branch, name) for branch in (building_on_baseline, reweighed) for name in models]
+    compared = with_gaps(union_all(concurrently(spark, call, branches)), contrast, BY_STRATEGY)
+    return with_overall_accuracy(compared, BY_STRATEGY)
 
 
 def _tuned_decision(validated: DataFrame, contrast: Contrast) -> Column:
@@ -119,7 +125,7 @@ def search_equal_recall_weight(
     training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
     balanced = LabelCounts.of(training.cells, contrast, copies="n").balanced()
     validation = materialize(
-        validation_rows.withColumn("los_hours", nearest_level(training.grid.levels))
+        at_nearest_level(validation_rows, training.grid.levels)
         .groupBy(*training.inputs, contrast.column, "label")
         .agg(F.count("*").alias("n"))
     )

@@ -45,8 +45,7 @@ def search_tree_models(
     spark = fit_rows.sparkSession
     training = TrainingSet(fit_rows)
     validation = tally_outcomes(validation_rows, NUMERIC_FEATURES)
-    fit_count = training.cells.agg(F.sum("n")).first()[0]
-    validation_count = validation.agg(F.sum(F.col("positives") + F.col("negatives"))).first()[0] or 0
+    sizes = training.row_count, validation.agg(F.sum(F.col("positives") + F.col("negatives"))).first()[0] or 0
 
     def trial(candidate: tuple[str, int]) -> Row:
         name, depth = candidate
@@ -59,7 +58,7 @@ def search_tree_models(
     test_auc, _ = areas_of_model(chosen.model, tally_outcomes(test_rows, NUMERIC_FEATURES))
     results = small_frame(
         spark,
-        [(one.name, one.depth, fit_count, validation_count, one.auc, one.aupr, one is chosen) for one in trials],
+        [(one.name, one.depth, *sizes, one.auc, one.aupr, one is chosen) for one in trials],
         "model string, max_depth int, fit_rows bigint, validation_rows bigint, "
         "validation_auc double, validation_aupr double, chosen boolean",
     )
@@ -73,7 +72,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     """
 
     def in_force(parameter: str) -> Column:
-        defaults = (F.when(F.col("model") == name, own[parameter]) for name, own in DEFAULTS.items() if parameter in own)
+        takers = [name for name in MODEL_NAMES if parameter in DEFAULTS[name]]
+        defaults = (F.when(F.col("model") == name, DEFAULTS[name][parameter]) for name in takers)
         default = F.coalesce(*defaults).cast("double")
         given = F.filter("hyperparameters", lambda item: (item["name"] == parameter) & item["value"].isNotNull())
         return F.when(default.isNotNull(), F.coalesce(F.try_element_at(given, F.lit(-1))["value"], default))
@@ -100,7 +100,8 @@ def run_requests(requests: DataFrame, train_rows: DataFrame, test_rows: DataFram
     spark = requests.sparkSession
     resolved = resolve_requests(requests)
     accepted = F.col("status") == "accepted"
-    log_rows(f"Request turned down (known models: {', '.join(MODEL_NAMES)})", resolved.where(~accepted), logging.WARNING)
+    refusal = f"Request turned down (known models: {', '.join(MODEL_NAMES)})"
+    log_rows(refusal, resolved.where(~accepted), logging.WARNING)
 
     training, test = TrainingSet(train_rows), tally_outcomes(test_rows, NUMERIC_FEATURES)
     recipe = F.struct("model", *PARAMETERS)

@@ -7,17 +7,20 @@ the counts, as weights. Every row contributes, and only that first pass grows wi
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.arrays import constant_array, count_below
+from cohort_audit.frames import with_count_below
+from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD, decision, has_label
 from cohort_audit.models.classifiers import (
     FOREST,
@@ -30,7 +33,9 @@ from cohort_audit.models.classifiers import (
 from cohort_audit.models.encoding import apply_steps, fit_feature_steps
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
-from cohort_audit.runtime import checkpoint, materialize
+from cohort_audit.runtime import checkpoint, materialize, small_frame
+
+log = logging.getLogger(__name__)
 
 PREDICTION_COLUMNS = ("subject_id", "hadm_id", "gender", "label", *NUMERIC_FEATURES, "score", "prediction")
 
@@ -80,16 +85,23 @@ class TreeGrid:
         levels = sorted({histogram[at][1] for at in np.searchsorted(passed, ranks)})
 
         keys = [name for name in cells.columns if name != "n"]
-        moved = cells.withColumn("los_hours", nearest_level(levels))
+        moved = at_nearest_level(cells, levels)
         grid = materialize(moved.groupBy(*keys).agg(F.sum("n").alias("n")))
         merged = grid.groupBy(*inputs, "label").agg(F.least(F.sum("n"), F.lit(BUNDLES_PER_CELL)).alias("bundles"))
         return cls(levels, grid, *merged.agg(F.count("*"), F.sum("bundles")).first())
 
 
-def nearest_level(levels: Sequence[float]) -> Column:
-    """The one of the ascending ``levels`` that is closest to ``los_hours``; the lower on a tie."""
-    halfway = [(lower + upper) / 2 for lower, upper in zip(levels, levels[1:])]
-    return F.get(constant_array(levels), count_below(constant_array(halfway), F.col("los_hours"), len(halfway)))
+def at_nearest_level(rows: DataFrame, levels: Sequence[float]) -> DataFrame:
+    """Replace ``los_hours`` with the closest of the ascending ``levels``; the lower on a tie."""
+    halfway = [(lower + upper) / 2 for lower, upper in pairwise(levels)]
+    placed = with_count_below(rows, "level", constant_array(halfway), F.col("los_hours"), len(halfway))
+    return placed.withColumn("los_hours", F.get(constant_array(levels), "level")).drop("level")
+
+
+def _even_odds(spark: SparkSession) -> DataFrame:
+    """Cells that say nothing about the outcome. MLlib cannot fit a model to no rows at all."""
+    schema = "age_bucket double, los_hours double, label int, n bigint"
+    return small_frame(spark, [(0.0, 0.0, label, 1) for label in (0, 1)], schema)
 
 
 class TrainingSet:
@@ -110,8 +122,10 @@ class TrainingSet:
         self.inputs = [*categorical, *NUMERIC_FEATURES]
         counted = rows.where(has_label()).groupBy(*self.inputs, *weighted_by, "label").agg(F.count("*").alias("n"))
         self.cells = materialize(counted)
-        if self.cells.isEmpty():
-            raise ValueError("There are no rows with label 0 or 1 to train on")
+        self.row_count = self.cells.agg(F.sum("n")).first()[0] or 0
+        if not self.row_count:
+            log.warning("There are no labelled rows to train on, so models will give everybody even odds")
+            self.cells = self.cells.unionByName(_even_odds(rows.sparkSession), allowMissingColumns=True)
         self.steps = fit_feature_steps(self.cells, categorical, protected, copies="n")
         self._grid: TreeGrid | None = None
         self._grid_lock = threading.Lock()

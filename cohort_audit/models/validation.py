@@ -68,13 +68,10 @@ def cross_validate_penalties(
     held_out = merge_equal_scores(_scored_by(tallies, fits, "fold"), by)
     results = areas_of_tallies(held_out, by, mean_loss.alias("log_loss"))
 
-    # These windows hold one row per setting and fold.
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    mean_auc = F.avg("auc").over(Window.partitionBy("setting").orderBy("fold").rowsBetween(*whole))
-    winner = F.first("setting").over(Window.orderBy(F.desc("mean_auc"), "setting").rowsBetween(*whole))
-    return results.select(
-        *by, (positives + negatives).alias("n"), "auc", "log_loss", mean_auc.alias("mean_auc")
-    ).withColumn("best", F.col("setting") == winner)
+    mean_auc = F.avg("auc").over(Window.partitionBy("setting")).alias("mean_auc")
+    table = materialize(results.select(*by, (positives + negatives).alias("n"), "auc", "log_loss", mean_auc))
+    winners = table.orderBy(F.desc("mean_auc"), "setting").take(1)
+    return table.withColumn("best", F.col("setting").isin([row.setting for row in winners]))
 
 
 def backtest_by_year(rows: DataFrame, group: str = "gender") -> DataFrame:

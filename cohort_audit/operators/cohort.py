@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import computed_once
 from cohort_audit.functions.ages import age_bucket, is_study_age
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.times import stay_hours
-from cohort_audit.frames import computed_once
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.joins import lookup
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, require_columns
+from cohort_audit.sources.tables import require_columns
 
 COHORT_COLUMNS = ("subject_id", "hadm_id", "gender", "age", "admittime", "dischtime", "label", "los_hours")
 NUMERIC_FEATURES = ("age_bucket", "los_hours")
@@ -37,12 +37,12 @@ def eligible_patients(patients: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 def typed_stays(admissions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every stay with its ids unchanged, typed times, ``label`` and ``los_hours``; junk becomes null."""
-    typed = computed_once(
-        admissions.select(*REQUIRED_COLUMNS["admissions"], *keep),
-        admittime=read_timestamp("admittime"),
-        dischtime=read_timestamp("dischtime"),
-        label=read_int("hospital_expire_flag"),
-    )
+    readers = {
+        "admittime": read_timestamp("admittime"),
+        "dischtime": read_timestamp("dischtime"),
+        "label": read_int("hospital_expire_flag"),
+    }
+    typed = admissions.withColumns(readers)
     length = stay_hours("admittime", "dischtime").alias("los_hours")
     return typed.select("subject_id", "hadm_id", "admittime", "dischtime", "label", length, *keep)
 
@@ -66,7 +66,8 @@ def with_model_inputs(cohort: DataFrame) -> DataFrame:
     Length of stay is known only at discharge, when the outcome is known too, so a model that uses it
     looks back. ``operators.timeline`` has inputs that are known at admission.
     """
-    return cohort.where(F.col("los_hours").isNotNull()).withColumn("age_bucket", age_bucket().cast("double"))
+    parsed = computed_once(cohort, label=F.col("label"), los_hours=F.col("los_hours"))
+    return parsed.where(F.col("los_hours").isNotNull()).withColumn("age_bucket", age_bucket().cast("double"))
 
 
 def featurize(cohort: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.rates import count_where, has_decision, has_label
+from cohort_audit.functions.rates import cell_conditions, count_where, has_decision, has_label
 from cohort_audit.operators.changes import current_predictions
 from cohort_audit.operators.groups import GENDER, Contrast
 
@@ -50,10 +50,13 @@ def missed_deaths(predictions: DataFrame, models: Sequence[str], described_by: s
     The person's details are those that the model ``described_by`` saw.
     """
     person = ("subject_id", "gender", "age")
-    rows = predictions.where(F.col("model").isin(*models))
+    # Most predictions are no miss. They matter only in case they replace one, so they carry no details.
+    miss = F.when(cell_conditions()["fn"], F.struct(*person, "score"))
+    rows = predictions.where(F.col("model").isin(*models)).withColumn("miss", miss)
     return (
-        current_predictions(rows, [*person, "label", "score", "prediction"])
-        .where((F.col("label") == 1) & (F.col("prediction") == 0))
+        current_predictions(rows, ["miss"])
+        .where(F.col("miss").isNotNull())
+        .select("hadm_id", "model", "miss.*")
         .groupBy("hadm_id")
         .agg(
             F.count("*").alias("misses"),

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import union_all
-from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import has_label
 from cohort_audit.functions.statistics import sigmoid
 from cohort_audit.operators.ranking import class_counts
-from cohort_audit.runtime import cached, materialize, shuffle_width
+from cohort_audit.runtime import materialize, shuffle_width
 
 MAX_FITS_AT_ONCE = 50_000
 MAX_PASSES = 100
@@ -104,18 +103,7 @@ def _fit_groups(
         return union_all(map(materialize, halves))
 
     fits = _Fits.of(listed, len(features))
-    numbered = spark.createDataFrame(listed.append_column("fit", pa.array(range(listed.num_rows), pa.int32())))
-    # Structs compare null fields as equal, so null can be a group.
-    index = numbered.select(F.struct(*by).alias("fit_key"), "fit", "center", "scale")
-    standardized = tallies.join(F.broadcast(index), F.struct(*by) == F.col("fit_key")).select(
-        "fit",
-        "positives",
-        "negatives",
-        *(((F.col(x) - F.col("center")[at]) * F.col("scale")[at]).alias(f"x{at}") for at, x in enumerate(features)),
-    )
-    with cached(standardized) as rows:
-        solution = _minimize(fits, _measure_with_spark(rows, fits))
-
+    solution = _minimize(fits, _measure_with_spark(tallies, listed, by, features))
     result = listed.select([*by, "n"])
     for name, values in _in_original_units(fits, *solution).items():
         result = result.append_column(name, values)
@@ -147,10 +135,13 @@ class _Fits:
         return len(self.n), self.center.shape[1] + 1
 
 
-def _measure_with_spark(rows: DataFrame, fits: _Fits) -> Measure:
-    """One distributed pass over the standardized ``rows`` per call."""
-    count, width = fits.shape
-    x = [F.lit(1.0), *(F.col(f"x{at}") for at in range(width - 1))]
+def _measure_with_spark(tallies: DataFrame, groups: pa.Table, by: Sequence[str], features: Sequence[str]) -> Measure:
+    """One distributed pass over ``tallies`` per call, in terms of each group's standardized features."""
+    count, width = groups.num_rows, len(features) + 1
+    numbered = groups.select([*by, "center", "scale"]).append_column("fit", pa.array(range(count), pa.int32()))
+    numbered = numbered.rename_columns({name: f"fit_{name}" for name in by})
+    same_group = [F.col(name).eqNullSafe(F.col(f"fit_{name}")) for name in by]
+    x = [F.lit(1.0), *((F.col(name) - F.col("center")[at]) * F.col("scale")[at] for at, name in enumerate(features))]
     upper_triangle = list(combinations_with_replacement(range(width), 2))
 
     linear = sum((F.col("theta")[at] * x[at] for at in range(1, width)), F.col("theta")[0])
@@ -164,12 +155,12 @@ def _measure_with_spark(rows: DataFrame, fits: _Fits) -> Measure:
     )
 
     def measure(theta: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        trial = constant_array([row.tolist() if on else None for row, on in zip(theta, active)], "array<double>")
-        running = rows.withColumn("theta", trial[F.col("fit")]).where(F.col("theta").isNotNull())
+        trials = numbered.append_column("theta", pa.array(theta.tolist())).filter(active)
+        running = tallies.join(F.broadcast(tallies.sparkSession.createDataFrame(trials)), same_group)
         measured = running.withColumn("eta", linear).withColumn("p", probability).groupBy("fit").agg(sums)
         means = np.zeros((count, 1 + width + len(upper_triangle)))
         for fit, values in measured.collect():
-            means[fit] = np.array(values) / fits.n[fit]
+            means[fit] = np.array(values) / groups["n"][fit].as_py()
         hessian = np.zeros((count, width, width))
         i, j = np.transpose(upper_triangle)
         hessian[:, i, j] = hessian[:, j, i] = means[:, 1 + width :]

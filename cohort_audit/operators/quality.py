@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import computed_once, one_row_each, record
 from cohort_audit.functions.ages import is_study_age
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.rates import count_where, has_label
@@ -12,7 +13,6 @@ from cohort_audit.functions.times import stay_hours
 from cohort_audit.operators.categories import count_values
 from cohort_audit.operators.changes import current_predictions
 from cohort_audit.operators.cohort import is_eligible, typed_patients, typed_stays
-from cohort_audit.frames import computed_once, one_row_each, record
 from cohort_audit.operators.groups import GENDER, SIDES
 from cohort_audit.operators.joins import lookup
 from cohort_audit.runtime import materialize
@@ -75,10 +75,11 @@ def with_faults(admissions: DataFrame, patients: DataFrame) -> DataFrame:
         "bad_label": _fails(F.col("outcome").isin(0, 1)),
         "repeated": F.col("copies") > 1,
     }
+    reasons = (F.when(applies, F.lit([reason])).otherwise(F.array()) for reason, applies in faults.items())
     return read.select(
         *admissions.columns,
         F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items()))).alias("reasons"),
+        F.concat(*reasons).alias("reasons"),
     )
 
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import one_row_each, record
-from cohort_audit.functions.arrays import constant_array, count_below
+from cohort_audit.frames import record, with_count_below
+from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import has_label, has_score, rate
 from cohort_audit.operators.fairness import BY_MODEL
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast, both_sides
@@ -62,14 +62,15 @@ def accumulate_sides_from_top(scored: DataFrame, contrast: Contrast, by: Sequenc
     return accumulate_from_top(tallies, by, [f"{name}_{side}" for name in CLASSES for side in SIDES])
 
 
-def share_above(counts: str) -> Column:
-    """At a point of a curve, the share of ``counts`` that score higher, ties counting half."""
-    return F.try_divide(F.col(f"{counts}_so_far") - F.col(counts) / 2, f"{counts}_total")
+def scoring_higher(counts: str) -> Column:
+    """At a point of a curve, how many of ``counts`` score higher, ties counting half."""
+    return F.col(f"{counts}_so_far") - F.col(counts) / 2
 
 
 def chance_to_outscore(positives: str, negatives: str) -> Column:
     """Aggregate over a curve: the chance that a random positive outscores a random negative, or null."""
-    return F.try_divide(F.sum(F.col(negatives) * share_above(positives)), F.sum(negatives))
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return F.try_divide(F.sum(F.col(negatives) * scoring_higher(positives)), pairs)
 
 
 def _areas(positives: str = "positives", negatives: str = "negatives") -> dict[str, Column]:
@@ -157,17 +158,13 @@ def binned_areas(scored: DataFrame, by: Sequence[str] = BY_MODEL, points: int =
     all_edges = F.array_sort(F.array_union(*(quantiles(label, count) for label, count in counts.items())))
     edges = materialize(rows.groupBy(*by).agg(all_edges.alias("edges")))
 
-    placed = lookup(rows, edges, by).withColumn("passed", count_below(F.col("edges"), score, sum(counts.values()) + 2))
+    placed = with_count_below(lookup(rows, edges, by), "passed", F.col("edges"), score, sum(counts.values()) + 2)
     on_edge = F.get("edges", "passed").eqNullSafe(score).cast("int")
     bins = placed.groupBy(*by, (2 * F.col("passed") + on_edge).alias("bin")).agg(*class_counts())
 
-    # These windows hold about ``points`` rows each.
-    curve = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    so_far = curve.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = {f"{name}_so_far": F.sum(name).over(so_far) for name in CLASSES}
-    totals = {f"{name}_total": F.sum(name).over(total) for name in CLASSES}
-    return _sum_up_curve(bins.withColumns(running | totals), by)
+    # This window holds about ``points`` rows.
+    from_top = Window.partitionBy(*by).orderBy(F.desc("bin"))
+    return _sum_up_curve(bins.withColumns({f"{name}_so_far": F.sum(name).over(from_top) for name in CLASSES}), by)
 
 
 def distribution_gaps(scored: DataFrame, contrast: Contrast = GENDER, by: Sequence[str] = BY_MODEL) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohort_audit.functions.arrays import count_below
+from cohort_audit.frames import with_count_below
 from cohort_audit.runtime import materialize, shuffle_width
 
 ROWS_PER_RANGE = 1_000_000
@@ -43,13 +43,8 @@ def with_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     cuts = list(dict.fromkeys(row[0] for row in in_order[SAMPLED_ROWS_PER_RANGE::SAMPLED_ROWS_PER_RANGE]))
 
     cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["key"].dataType))
-    ranged = stored.withColumns(
-        {
-            "range_id": count_below(cut_array, key, len(cuts)),
-            "crosses_cut": group.isin(sorted({json.loads(cut)["group"] for cut in cuts})),
-        }
-    )
-    return ranged, len(cuts) + 1
+    marked = stored.withColumn("crosses_cut", group.isin(sorted({json.loads(cut)["group"] for cut in cuts})))
+    return with_count_below(marked, "range_id", cut_array, key, len(cuts)), len(cuts) + 1
 
 
 def with_running(

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.arrays import constant_array, count_below
+from cohort_audit.frames import with_count_below
+from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD, as_positive, decision, has_score
 from cohort_audit.operators.categories import each_value
 from cohort_audit.operators.fairness import group_metrics
@@ -22,16 +23,17 @@ def with_defaults(settings: DataFrame) -> DataFrame:
     return settings.fillna({"protected_attribute": GENDER.column, "positive_label": 1, "threshold": DEFAULT_THRESHOLD})
 
 
-def _coarse_score(settings: DataFrame) -> Column:
-    """The score raised to the next threshold in use, which leaves every decision as it was.
+def _with_coarse_scores(scored: DataFrame, settings: DataFrame) -> DataFrame:
+    """Raise each score to the next threshold in use, which leaves every decision as it was.
 
     With too many thresholds to list, the score stays as it is: the result is the same, but less compact.
     """
     listed = settings.select("threshold").distinct().take(MAX_COARSENING_THRESHOLDS + 1)
     if len(listed) > MAX_COARSENING_THRESHOLDS:
-        return F.col("score")
+        return scored
     steps = constant_array([*sorted(row.threshold for row in listed), float("inf")])
-    return F.get(steps, count_below(steps, F.col("score"), len(listed)))
+    placed = with_count_below(scored, "exceeded", steps, F.col("score"), len(listed))
+    return placed.withColumn("score", F.get(steps, "exceeded"))
 
 
 def audit_under_settings(predictions: DataFrame, settings: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -40,8 +42,7 @@ def audit_under_settings(predictions: DataFrame, settings: DataFrame, attributes
     ``settings`` comes from :func:`with_defaults`. Those that name none of the ``attributes`` give no rows.
     """
     cells = (
-        predictions.where(has_score())
-        .withColumn("score", _coarse_score(settings))
+        _with_coarse_scores(predictions.where(has_score()), settings)
         .select("model", "label", "score", each_value(attributes))
         .groupBy("model", "label", "score", "column_name", F.col("value").alias("group_value"))
         .agg(F.count("*").alias("rows"))

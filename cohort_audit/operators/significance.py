@@ -13,7 +13,7 @@ from cohort_audit.functions.statistics import Z_95, is_significant, two_proporti
 from cohort_audit.operators.fairness import BY_MODEL, decided_deaths, recall_counts, recall_of
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast, both_sides
 from cohort_audit.operators.joins import lookup
-from cohort_audit.operators.ranking import accumulate_sides_from_top, chance_to_outscore, share_above
+from cohort_audit.operators.ranking import accumulate_sides_from_top, chance_to_outscore, scoring_higher
 from cohort_audit.operators.running import with_running
 from cohort_audit.runtime import materialize
 
@@ -64,7 +64,7 @@ def auc_gap_test(scored: DataFrame, contrast: Contrast = GENDER, by: Sequence[st
 
     def variance_of_mean_placement(counts: str, among: str) -> Column:
         weight, n = F.col(counts), F.sum(counts)
-        placement = F.when(weight > 0, share_above(among))
+        placement = F.when(weight > 0, F.try_divide(scoring_higher(among), f"{among}_total"))
         mean, mean_square = (F.try_divide(F.sum(weight * F.pow(placement, power)), n) for power in (1, 2))
         variance = F.try_divide(F.greatest(mean_square - mean * mean, F.lit(0.0)), n - 1)
         return F.when(F.min(placement) == F.max(placement), 0.0).otherwise(variance)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import computed_once, one_row_each, record
 from cohort_audit.functions.ages import age_bucket
-from cohort_audit.functions.parsing import read_timestamp
 from cohort_audit.functions.rates import count_where
 from cohort_audit.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from cohort_audit.operators.cohort import eligible_patients, typed_stays
-from cohort_audit.frames import computed_once, one_row_each, record
 from cohort_audit.operators.running import with_running
 
 # Kinds of marks on a timeline. At one instant, both ends of a period come before an admission.
@@ -51,11 +50,16 @@ def count_admissions_between(stays: DataFrame, start: Column, end: Column) -> Da
     )
 
 
+def _placed_in_time(admissions: DataFrame) -> DataFrame:
+    """The typed stays whose person and admission time are known, with that time as ``admitted``."""
+    timed = computed_once(typed_stays(admissions), admitted=F.unix_micros("admittime"))
+    return timed.dropna(subset=["subject_id", "admitted"])
+
+
 def admission_history(admissions: DataFrame, recent_days: int = 365) -> DataFrame:
     """Per stay with a known person and admission time: their strictly earlier stays, and how recent they are."""
     admitted = F.col("admitted")
-    timed = computed_once(admissions, admitted=F.unix_micros(read_timestamp("admittime")))
-    stays = timed.select("hadm_id", "subject_id", "admitted").dropna(subset=["subject_id", "admitted"]).distinct()
+    stays = _placed_in_time(admissions).select("hadm_id", "subject_id", "admitted").distinct()
     return count_admissions_between(stays, admitted - recent_days * MICROS_PER_DAY, admitted).select(
         "hadm_id",
         "subject_id",
@@ -69,24 +73,19 @@ def readmission_rates(patients: DataFrame, admissions: DataFrame, within_hours:
     """Per gender and age bucket: live discharges, and how many another admission followed in time."""
     survived = (F.col("label") == 0) & F.col("los_hours").isNotNull()
     stays = (
-        typed_stays(admissions)
-        .dropna(subset=["subject_id", "admittime"])
-        .groupBy(
-            "subject_id",
-            "hadm_id",
-            F.unix_micros("admittime").alias("admitted"),
-            F.when(survived, F.unix_micros("dischtime")).alias("discharged"),
-        )
+        _placed_in_time(admissions)
+        .groupBy("subject_id", "hadm_id", "admitted", F.when(survived, F.unix_micros("dischtime")).alias("discharged"))
         .agg(F.count("*").alias("copies"))
     )
     start = F.col("discharged") + 1
     end = start + within_hours * MICROS_PER_HOUR
     # A stay of negative length begins after its own discharge, which is no readmission.
     itself = ((F.col("admitted") >= start) & (F.col("admitted") < end)).cast("int")
+    returned = F.col("in_period") > itself
     per_person = (
         count_admissions_between(stays, start, end)
         .groupBy("subject_id")
-        .agg(F.sum("copies").alias("discharges"), count_where(F.col("in_period") > itself, "copies").alias("readmitted"))
+        .agg(F.sum("copies").alias("discharges"), count_where(returned, "copies").alias("readmitted"))
     )
     return (
         per_person.join(eligible_patients(patients), "subject_id")

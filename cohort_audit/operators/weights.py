@@ -27,7 +27,10 @@ def underserved_side(predictions: DataFrame, contrast: Contrast = GENDER) -> str
 
 @dataclass(frozen=True)
 class LabelCounts:
-    """The four counts of rows by side and label, from which each weight follows as a column expression."""
+    """The four counts of rows by side and label, from which each weight follows as a column expression.
+
+    Rows of any other group keep weight 1.
+    """
 
     contrast: Contrast
     cells: dict[tuple[str, int], int]
@@ -63,7 +66,7 @@ class LabelCounts:
         return sum(count for cell, count in self.cells.items() if side in (None, cell[0]) and label in (None, cell[1]))
 
     def _column(self, weights: dict[tuple[str, int], float]) -> Column:
-        column = F.lit(None).cast("double")
+        column = F.lit(1.0)
         for (side, label), weight in weights.items():
             column = F.when(self.contrast.member(side) & (F.col("label") == label), weight).otherwise(column)
         return column

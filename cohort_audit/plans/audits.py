@@ -34,7 +34,8 @@ def audit_prediction_folders(
 
     The job fails, naming the model, if one has rows but lacks either of the two groups.
     """
-    return fairness.with_gaps(fairness.group_metrics(load_predictions(spark, folder, models), contrast.column), contrast)
+    predictions = load_predictions(spark, folder, models)
+    return fairness.with_gaps(fairness.group_metrics(predictions, contrast.column), contrast)
 
 
 def gender_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def corrected_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the audit after late outcomes, corrections and deletions, beside the one on stored labels."""
     decided = prediction_rows(spark, data_dir).where(GENDER.covers() & has_decision())
     rows = on_both_label_bases(decided, load_table(spark, data_dir, "admission_changes"))
-    return fairness.group_metrics(rows, "basis", ["model", "gender"]).select("model", "gender", "basis", *CELLS, "tpr", "fpr")
+    return fairness.group_metrics(rows, by=["model", "basis"]).select("model", "gender", "basis", *CELLS, "tpr", "fpr")
 
 
 def all_pairs_gaps(spark: SparkSession, data_dir: str, attribute: str = "race") -> DataFrame:

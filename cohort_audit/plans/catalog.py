@@ -21,7 +21,7 @@ from cohort_audit.plans import (
     upkeep,
 )
 
-MODULES = (study, deliveries, quality, upkeep, description, features, training, audits, scores, significance, mitigation)
+AREAS = (study, deliveries, quality, upkeep, description, features, training, audits, scores, significance, mitigation)
 
 
 def _is_job(member: object) -> bool:
@@ -34,7 +34,7 @@ def _is_job(member: object) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in MODULES
+    for module in AREAS
     for name, member in vars(module).items()
     if _is_job(member) and member.__module__ == module.__name__
 }

@@ -36,6 +36,7 @@ def extract_cohort_build(spark: SparkSession, data_dir: str, output_dir: str | N
 def _load_deliveries(spark: SparkSession, data_dir: str, folder: str, *tables: str) -> list[DataFrame]:
     """Write a raw table for each of ``tables`` and return them. Their refused files go to ``rejected_files``."""
     extracts = load_table(spark, data_dir, "csv_extracts").where(F.col("table_name").isin(*tables))
-    outputs = {table: extract_rows(extracts, table) for table in tables} | {"rejected_files": rejected_extracts(extracts)}
+    outputs = {table: extract_rows(extracts, table) for table in tables}
+    outputs["rejected_files"] = rejected_extracts(extracts)
     *loaded, _ = concurrently(spark, lambda name: store_table(outputs[name], files.child(folder, name)), outputs)
     return loaded

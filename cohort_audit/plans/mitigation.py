@@ -35,7 +35,8 @@ def tuned_threshold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = train_and_test(split_by_key(rankable(prediction_rows(spark, data_dir))))
     decided = thresholds.decide_both_ways(test, materialize(thresholds.tune_cutoffs(train)))
     metrics = with_overall_accuracy(group_metrics(decided, by=BY_STRATEGY), BY_STRATEGY)
-    return with_gaps(metrics, by=BY_STRATEGY, if_absent="drop").select(*BY_STRATEGY, "gender", *CELLS, "accuracy", *GAPS)
+    audit = with_gaps(metrics, by=BY_STRATEGY, if_absent="drop")
+    return audit.select(*BY_STRATEGY, "gender", *CELLS, "accuracy", *GAPS)
 
 
 def threshold_pair_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids with an implausible share of all stays, such as stand-ins for unidentified patients."""
-    return quality.frequent_keys(load_table(spark, data_dir, "admissions"), "subject_id").withColumnRenamed("n", "stays")
+    frequent = quality.frequent_keys(load_table(spark, data_dir, "admissions"), "subject_id")
+    return frequent.withColumnRenamed("n", "stays")
 
 
 def prediction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

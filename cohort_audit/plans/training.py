@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohort_audit.models import explanation, selection, validation
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS
@@ -41,7 +40,9 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir, BOOSTED)
 
 
-def train_with_categories(spark: SparkSession, data_dir: str, categorical: Sequence[str] = ONE_HOT_COLUMNS) -> DataFrame:
+def train_with_categories(
+    spark: SparkSession, data_dir: str, categorical: Sequence[str] = ONE_HOT_COLUMNS
+) -> DataFrame:
     """Train the logistic model with admission attributes added, and log what that does to quality and gaps."""
     train, test = train_and_test(stored_examples(spark, data_dir, categorical))
     predictions = predict(TrainingSet(train, categorical).fit(LOGISTIC, LIGHT_RIDGE), test)
@@ -62,7 +63,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     return store_table(scored, files.child(folder, "scored_cohort"))
 
 
-def save_trained_models(spark: SparkSession, data_dir: str, models_dir: str, names: Sequence[str] = MODEL_NAMES) -> None:
+def save_trained_models(
+    spark: SparkSession, data_dir: str, models_dir: str, names: Sequence[str] = MODEL_NAMES
+) -> None:
     """Train the named classifiers and save each with its feature steps, replacing ``<models_dir>/<name>``."""
     train, _ = train_and_test(labelled_rows(spark, data_dir))
     training = TrainingSet(train)
@@ -71,7 +74,8 @@ def save_trained_models(spark: SparkSession, data_dir: str, models_dir: str, nam
 
 def score_with_saved_models(cohort: DataFrame, models_dir: str) -> DataFrame:
     """Every cohort row that has a length of stay, with a score from each model saved in ``models_dir``."""
-    models = concurrently(cohort.sparkSession, lambda name: PipelineModel.load(files.child(models_dir, name)), SCORE_COLUMNS)
+    paths = [files.child(models_dir, name) for name in SCORE_COLUMNS]
+    models = concurrently(cohort.sparkSession, PipelineModel.load, paths)
     scored = cohort
     for model, column in zip(models, SCORE_COLUMNS.values()):
         scored = score_rows(model, scored, column)

@@ -9,7 +9,7 @@ from cohort_audit.frames import time_slices
 from cohort_audit.operators.changes import CHANGE_VERSION, PREDICTION_VERSION, changed_cohort_rows, current_predictions
 from cohort_audit.operators.cohort import COHORT_COLUMNS, build_cohort
 from cohort_audit.plans.inputs import prediction_rows, source_tables
-from cohort_audit.runtime import materialize, new_folder
+from cohort_audit.runtime import new_folder
 from cohort_audit.sources import files
 from cohort_audit.sources.merged import MergedTable, folder_name, id_shard
 from cohort_audit.sources.tables import load_table
@@ -35,7 +35,7 @@ class CurrentCohort:
 
     def merge(self, changes: DataFrame, patients: DataFrame) -> None:
         """Insert, replace and delete stays as a batch of changes says, unless newer ones are known."""
-        self.table.merge(materialize(changed_cohort_rows(changes, patients).withColumn("shard", id_shard("hadm_id"))))
+        self.table.merge(changed_cohort_rows(changes, patients).withColumn("shard", id_shard("hadm_id")))
 
     def rows(self) -> DataFrame:
         """The cohort as it is now."""
@@ -53,14 +53,16 @@ class CurrentPredictions:
     def merge(self, predictions: DataFrame) -> None:
         """Insert new stays and replace older predictions."""
         placement = {"model_folder": folder_name("model"), "shard": id_shard("hadm_id")}
-        self.table.merge(materialize(current_predictions(predictions).withColumns(placement)))
+        self.table.merge(current_predictions(predictions).withColumns(placement))
 
     def rows(self) -> DataFrame:
         """The predictions as they are now."""
         return self.table.read().drop(*self.table.partitions)
 
 
-def cohort_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES) -> DataFrame:
+def cohort_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Store the cohort unless it is there, then merge the change feed into it, period by period of receipt."""
     patients, admissions = source_tables(spark, data_dir)
     cohort = CurrentCohort(spark, files.child(output_dir or new_folder(spark, "upkeep"), "current_cohort"))
@@ -68,6 +70,7 @@ def cohort_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
         cohort.create(build_cohort(patients, admissions))
     for changes in time_slices(load_table(spark, data_dir, "admission_changes"), "received_at", batches):
         cohort.merge(changes, patients)
+    cohort.table.rewrite()
     return cohort.rows()
 
 
@@ -78,4 +81,5 @@ def prediction_upsert(
     current = CurrentPredictions(spark, files.child(output_dir or new_folder(spark, "upkeep"), "current_predictions"))
     for predictions in time_slices(prediction_rows(spark, data_dir), "scored_at", batches):
         current.merge(predictions)
+    current.table.rewrite()
     return current.rows()

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohort_audit.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,15 +44,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cohort-audit-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them from there, in session ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage and read them from there.
 
     Unlike a cache, the copy outlives lost executors and needs no release. Spark also learns its true
-    size, on which it bases the choice between a broadcast and a shuffle.
+    size, on which it bases the choice between a broadcast and a shuffle. The copy is removed when the
+    application ends.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -61,16 +64,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that follow a shuffle in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Modification time, number of files and size, which change when a file or folder is rewritten."""
     system, location = _locate(spark, path)
@@ -31,6 +37,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{system.getFileStatus(location).getModificationTime()}/{content.getFileCount()}/{content.getLength()}"
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove a scratch folder when the application ends. Only for one that the caller just made."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store ``text`` as the whole content of a file."""
     system, location = _locate(spark, path)

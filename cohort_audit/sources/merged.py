@@ -1,12 +1,13 @@
-"""Upserts into a plain partitioned Parquet table."""
+"""Upserts into a partitioned Parquet table."""
 
 from __future__ import annotations
 
+import itertools
 import json
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,7 @@ from cohort_audit.sources import files
 IDS_PER_BLOCK = 1 << 20
 SHARDS = 1024
 PLAIN_FOLDER_NAME = r"^[a-z][a-z0-9_]{0,63}\z"
+MAX_WAITING_BATCHES = 256
 
 
 def id_shard(column: str) -> Column:
@@ -36,12 +38,13 @@ def folder_name(column: str) -> Column:
 class MergedTable:
     """A table that keeps, for each ``key``, the rows of the greatest ``version`` that it has been given.
 
-    That rule makes merging independent of batch boundaries, order and replays. A merge rewrites only the
-    partitions that its batch touches, so the ``partitions`` columns must follow from the key.
+    That rule makes the content independent of batch boundaries, order and replays.
 
-    Spark does not swap several partitions atomically. They are therefore written aside first, and a
-    swap that was interrupted is repeated from that copy before the table is used again. The table
-    expects one process at a time.
+    Rewriting a huge table for every small batch would cost far more than the batch. So a batch is stored
+    beside the table, where :meth:`read` applies it, until the waiting batches reach ``rewrite_at`` of the
+    table's size. Then the partitions that they touch are rewritten; ``partitions`` must follow from the key.
+
+    A stop at any point loses nothing. The table expects one process at a time.
     """
 
     spark: SparkSession
@@ -49,43 +52,72 @@ class MergedTable:
     key: tuple[str, ...]
     version: tuple[str, ...]
     partitions: tuple[str, ...]
+    rewrite_at: float = 0.2
+
+    def exists(self) -> bool:
+        """Whether the table has been created completely."""
+        return bool(files.read_text(self.spark, self._own("schema.json")))
 
     def create(self, rows: DataFrame) -> None:
         """Start the table from ``rows``. A null version yields to any other."""
         if self.exists():
             raise FileExistsError(f"There is a table at {self.path} already")
         self._write(rows.hint("rebalance", *self.partitions), self.path, "dynamic")
-        files.write_text(self.spark, self._schema_file, rows.schema.json())
-
-    def exists(self) -> bool:
-        """Whether the table has been created completely."""
-        return bool(files.read_text(self.spark, self._schema_file))
+        files.write_text(self.spark, self._own("schema.json"), rows.schema.json())
 
     def read(self) -> DataFrame:
         """The current rows, with their version and partition columns."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been created at {self.path}")
         self._finish_swap()
-        return self._scan(self.path)
+        stored, waiting = self._scan(self.path), self._waiting()
+        return self._apply(waiting, stored) if waiting else stored
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert new keys and replace older versions.
-
-        ``batch`` holds one version per key, and is read more than once, so it should be materialized.
-        """
+        """Insert new keys and replace older versions. ``batch`` holds one version per key, and is read once."""
         if not self.exists():
             self.create(batch)
             return
-        partition = F.concat_ws("/", *self.partitions)
-        touched = [row[0] for row in batch.select(partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self.read().where(partition.isin(touched))
-        kept = self._unless_outranked(stored, batch, ties_survive=True)
-        added = self._unless_outranked(batch, stored, ties_survive=False)
-        self._write(kept.unionByName(added).hint("rebalance", *self.partitions), self._aside, "static")
-        files.write_text(self.spark, self._swap_file, "pending")
+        waiting = self._waiting()
+        folder = self._own(f"batch-{len(waiting)}")
+        batch.write.parquet(folder, mode="overwrite")
+        self._mark(folder, pending=True)
+
+        waiting_size = sum(files.size(self.spark, one) for one in (*waiting, folder))
+        table_size = files.size(self.spark, self.path) - files.size(self.spark, self._own())
+        if waiting_size >= self.rewrite_at * table_size or len(waiting) + 1 >= MAX_WAITING_BATCHES:
+            self.rewrite()
+
+    def rewrite(self) -> None:
+        """Work the waiting batches into the table's own files, so that any Parquet reader sees them.
+
+        Spark does not swap several partitions atomically. They are therefore written aside first, and a swap
+        that was interrupted is repeated from that copy before the table is used again.
+        """
         self._finish_swap()
+        waiting = self._waiting()
+        if not waiting:
+            return
+        partition = F.concat_ws("/", *self.partitions)
+        if touched := [row[0] for row in self._scan(*waiting).select(partition).distinct().collect()]:
+            merged = self._apply(waiting, self._scan(self.path).where(partition.isin(touched)))
+            self._write(merged.hint("rebalance", *self.partitions), self._own("rewritten"), "static")
+            self._mark(self._own("rewritten"), pending=True)
+            self._finish_swap()
+        for folder in reversed(waiting):
+            self._mark(folder, pending=False)
+
+    def _apply(self, batches: list[str], stored: DataFrame) -> DataFrame:
+        """``stored`` with the newest rows of ``batches`` in place of older ones."""
+        newest = self._scan(*batches)
+        if len(batches) > 1:
+            # A replayed batch repeats a version, so the folder breaks ties. A key occurs once per batch.
+            folder = F.substring_index("_metadata.file_path", "/", -2)
+            order = [*map(F.desc, self.version), F.substring_index(folder, "/", 1)]
+            rank = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
+            newest = newest.withColumn("recency", rank).where(F.col("recency") == 1).drop("recency")
+        kept = self._unless_outranked(stored, newest, ties_survive=True)
+        return kept.unionByName(self._unless_outranked(newest, stored, ties_survive=False))
 
     def _unless_outranked(self, rows: DataFrame, rivals: DataFrame, *, ties_survive: bool) -> DataFrame:
         # Structs compare null fields as equal, so null can be part of a key.
@@ -96,27 +128,30 @@ class MergedTable:
         return rows.join(claims, (F.col("rival_key") == key) & outranked, "left_anti")
 
     def _finish_swap(self) -> None:
-        if files.read_text(self.spark, self._swap_file) == "pending":
-            self._write(self._scan(self._aside), self.path, "dynamic")
-            files.write_text(self.spark, self._swap_file, "done")
+        rewritten = self._own("rewritten")
+        if self._is_pending(rewritten):
+            self._write(self._scan(rewritten), self.path, "dynamic")
+            self._mark(rewritten, pending=False)
+
+    def _waiting(self) -> list[str]:
+        """The folders of the waiting batches. Their names are used again after each rewrite."""
+        return list(itertools.takewhile(self._is_pending, (self._own(f"batch-{at}") for at in itertools.count())))
+
+    def _is_pending(self, folder: str) -> bool:
+        return files.read_text(self.spark, f"{folder}.state") == "pending"
+
+    def _mark(self, folder: str, *, pending: bool) -> None:
+        files.write_text(self.spark, f"{folder}.state", "pending" if pending else "done")
 
     def _write(self, rows: DataFrame, path: str, overwrite: Literal["dynamic", "static"]) -> None:
         """Replace only the partitions that ``rows`` have (dynamic), or all of them (static)."""
         writer = rows.write.option("partitionOverwriteMode", overwrite)
         writer.parquet(path, mode="overwrite", partitionBy=list(self.partitions))
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
-        return self.spark.read.schema(schema).parquet(path)
-
-    @property
-    def _aside(self) -> str:
-        return files.child(self.path, "_merge", "rows")
-
-    @property
-    def _swap_file(self) -> str:
-        return files.child(self.path, "_merge", "swap")
+    def _scan(self, *folders: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._own("schema.json"))))
+        return self.spark.read.schema(schema).parquet(*folders)
 
-    @property
-    def _schema_file(self) -> str:
-        return files.child(self.path, "_merge", "schema.json")
+    def _own(self, *names: str) -> str:
+        """A path in the table's bookkeeping folder, which Parquet readers skip."""
+        return files.child(self.path, "_merge", *names)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +39,21 @@ def arriving(
     return reader.parquet(folder)
 
 
+def once_each(stream: DataFrame, identifier: str) -> DataFrame:
+    """The first row of each ``identifier``, however much later its copies arrive.
+
+    Unlike an aggregate, Spark's streaming deduplication combines nothing before its shuffle, so all copies of
+    a much-repeated message would go to one task. Each task therefore first drops the copies among its own rows.
+    """
+
+    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[identifier]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([identifier])
+
+
 def _delivered_columns(spark: SparkSession, folder: str) -> list[str] | None:
     try:
         return spark.read.parquet(folder).columns

@@ -13,6 +13,7 @@ from cohort_audit.operators.fairness import decided_deaths, group_metrics, recal
 from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.significance import recall_z
 from cohort_audit.sources.merged import MergedTable
+from cohort_audit.streaming.feeds import once_each
 from cohort_audit.streaming.targets import StreamTarget
 
 # Spark lays windows out from 1970-01-01, a Thursday.
@@ -23,7 +24,7 @@ def monitor_fairness(predictions: DataFrame, target: StreamTarget, group: str =
     """Keep a dashboard of confusion counts and rates per model, UTC week and group."""
     week = utc_period_start("scored_at", "week").alias("week_start")
     rows = predictions.select("prediction_id", "model", week, group, "label", "prediction")
-    weeks = group_metrics(rows.dropDuplicates(["prediction_id"]), group, ["model", "week_start"])
+    weeks = group_metrics(once_each(rows, "prediction_id"), group, ["model", "week_start"])
     table = _dashboard_table(predictions.sparkSession, target, group)
     return target.upsert(weeks.withColumn("year", F.year("week_start")), table)
 
@@ -48,7 +49,7 @@ def alert_on_recall_gaps(
         "prediction_id", "model", "scored_at", contrast.column, "prediction"
     )
     periods = (
-        deaths.dropDuplicates(["prediction_id"])
+        once_each(deaths, "prediction_id")
         .groupBy("model", F.window("scored_at", f"{7 * weeks} days", "7 days", OFFSET_TO_MONDAY))
         .agg(*recall_counts(contrast), F.count("*").alias("version"))
         .withColumns({"period_start": utc_date("window.start"), "z": recall_z()})
@@ -81,21 +82,16 @@ def match_outcomes(
     """
     longest_wait = within_days * MICROS_PER_DAY
     scored, reported = F.unix_micros("scored_at"), F.unix_micros("changed_at")
-    waiting = (
-        predictions.where(F.col("label").isNull())
-        .select("prediction_id", "hadm_id", "model", "gender", "prediction", "scored_at")
-        .dropDuplicates(["prediction_id"])
-        .withColumn("block", scored - F.pmod(scored, longest_wait))
-    )
-    own_block = reported - F.pmod(reported, longest_wait)
-    outcomes = (
-        changes.where(is_upsert())
-        .select("change_id", "hadm_id", "changed_at", reported_outcome().alias("outcome"))
-        .where(F.col("outcome").isNotNull())
-        .dropDuplicates(["change_id"])
-        .withColumn("block", F.explode(F.array(own_block, own_block - longest_wait)))
-    )
+    described = ("hadm_id", "model", "gender", "prediction")
+    unlabelled = predictions.where(F.col("label").isNull()).select("prediction_id", *described, "scored_at")
+    waiting = once_each(unlabelled, "prediction_id").withColumn("block", scored - F.pmod(scored, longest_wait))
+
+    upserts = changes.where(is_upsert()).withColumn("outcome", reported_outcome())
+    reports = upserts.select("change_id", "hadm_id", "changed_at", "outcome").dropna(subset=["outcome"])
+    block = reported - F.pmod(reported, longest_wait)
+    outcomes = once_each(reports, "change_id").withColumn("block", F.explode(F.array(block, block - longest_wait)))
+
     wait = reported - scored
     pairs = waiting.join(outcomes, ["hadm_id", "block"]).where(wait.between(0, longest_wait))
-    described = ("prediction_id", "change_id", "hadm_id", "model", "gender", "prediction", "outcome")
-    return target.append(pairs.select(*described, (wait / MICROS_PER_HOUR).alias("wait_hours")))
+    hours = (wait / MICROS_PER_HOUR).alias("wait_hours")
+    return target.append(pairs.select("prediction_id", "change_id", *described, "outcome", hours))

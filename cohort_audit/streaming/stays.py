@@ -13,6 +13,7 @@ from cohort_audit.operators.changes import CHANGE_VERSION, effective_changes, is
 from cohort_audit.operators.cohort import build_cohort, typed_stays
 from cohort_audit.sources.merged import MergedTable, id_shard
 from cohort_audit.sources.tables import REQUIRED_COLUMNS, require_columns
+from cohort_audit.streaming.feeds import once_each
 from cohort_audit.streaming.targets import StreamTarget
 
 
@@ -22,7 +23,7 @@ def ingest_cohort(admissions: DataFrame, patients: DataFrame, target: StreamTarg
     The join with ``patients`` runs per batch, as the batch operator that spreads hot keys.
     """
     require_columns(patients=patients.columns, admissions=admissions.columns)
-    new_stays = admissions.select(*REQUIRED_COLUMNS["admissions"]).dropDuplicates(["hadm_id"])
+    new_stays = once_each(admissions.select(*REQUIRED_COLUMNS["admissions"]), "hadm_id")
     return target.append(new_stays, lambda batch: build_cohort(patients, batch))
 
 
@@ -46,7 +47,7 @@ def score_admissions(
 
 def track_stays(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep each stay's ``status`` (open, closed or deleted) current from an out-of-order change feed."""
-    messages = typed_stays(effective_changes(changes).dropDuplicates(["change_id"]), [*CHANGE_VERSION, "op"])
+    messages = typed_stays(once_each(effective_changes(changes), "change_id"), [*CHANGE_VERSION, "op"])
     status = F.when(~is_upsert(), "deleted").when(F.col("dischtime").isNull(), "open").otherwise("closed")
     state = F.struct("change_id", "changed_at", status.alias("status"), "subject_id", "label", "los_hours")
     stays = messages.groupBy("hadm_id").agg(

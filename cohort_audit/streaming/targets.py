@@ -9,17 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohort_audit.runtime import materialize
 from cohort_audit.sources import files
 from cohort_audit.sources.merged import MergedTable
 
-# Used unless the session says otherwise. Spark records the provider in the checkpoint at the first start.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+STATE_STORE = "spark.sql.streaming.stateStore"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -47,8 +41,12 @@ class StreamTarget:
         """
 
         def write(batch: DataFrame, number: int) -> None:
-            rows = batch if finish is None else finish(materialize(batch, stream.sparkSession))
-            rows.write.parquet(files.child(self.table, f"batch={number}"), mode="overwrite")
+            if finish is not None:
+                # Once stored, the batch has a known size and can be read again without touching the state.
+                incoming = files.child(self.folder, "incoming")
+                batch.write.parquet(incoming, mode="overwrite")
+                batch = finish(stream.sparkSession.read.schema(batch.schema).parquet(incoming))
+            batch.write.parquet(files.child(self.table, f"batch={number}"), mode="overwrite")
 
         return self._start(stream, "append", write)
 
@@ -58,11 +56,17 @@ class StreamTarget:
 
     def upsert(self, stream: DataFrame, table: MergedTable) -> StreamingQuery:
         """Merge the updated rows of a streaming aggregate into ``table``. A repeated batch changes nothing."""
-        return self._start(stream, "update", lambda batch, _: table.merge(materialize(batch, table.spark)))
+        return self._start(stream, "update", lambda batch, _: table.merge(batch))
 
     def _start(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         spark = stream.sparkSession
-        settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        defaults = {
+            f"{STATE_STORE}.providerClass": ROCKSDB,
+            f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+            # A change log shortens each batch, but has to be replayed at every start.
+            f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "false" if self.every is None else "true",
+        }
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
         if self.state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}

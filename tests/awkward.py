@@ -13,14 +13,15 @@ PEOPLE, STAYS, STAND_IN = 120, 700, 1
 START = datetime(1968, 11, 25, tzinfo=UTC)
 
 ODD_GENDERS = ["m", "F ", "", "Ｆ", None]
-ODD_AGES = ["17", "18", "29", "30", "74", "75", "95", "95.9", "96", " 42\t", "+042", "-1", "4e1", "٤٢", "", "99999999999", None]
+EDGE_AGES = ["17", "18", "29", "30", "74", "75", "95", "95.9", "96"]
+ODD_AGES = [*EDGE_AGES, " 42\t", "+042", "-1", "4e1", "٤٢", "", "99999999999", None]
 ODD_FLAGS = ["1.0", " 0", "0.9", "9", "-1", "Y", "", "  ", None]
 ODD_TIMES = ["1969-02-30 00:00:00", "1969-01-01 24:00:00", "1969", "10:00:00", "1969-1-1", "now", "", " ", None]
 TIME_SPELLINGS = ["%Y-%m-%d", "%Y-%m-%dT%H:%M:%SZ", " %Y-%m-%d %H:%M:%S.9999999 ", "%Y-%m-%d %H:%M:%S.5-05:30\n"]
 CATEGORIES = {
     "admission_type": ["URGENT", "ELECTIVE", "urgent", "", None],
     "insurance": ["Public", "Private", 'Other, "self"', None],
-    "language": ["Veltish", "Mirové", "Mirové", "～", "\U0001f310", None],
+    "language": ["Veltish", "Mirové", "Mirove\u0301", "～", "\U0001f310", None],
     "marital_status": ["MARRIED", "SINGLE", None],
     "race": ["A", "B", "a", "", None],
     "admit_provider_id": ["P1", "P2", "P3", "P4", "P5", None],
@@ -29,13 +30,13 @@ MODELS = ["logistic_regression", "random_forest", "gbt", "", "GBT/проба=1"]
 BODIES = [
     ("patients", None),
     ("patients", ""),
-    ("patients", "﻿subject_id,gender,anchor_age"),
+    ("patients", "\ufeffsubject_id,gender,anchor_age"),
     ("patients", '\n  \r\n"anchor_age","subject_id",gender,gender\r\n40,17,F,M\r\n50,017,M\n\n61,"17 ",F,F,F\n70,,M,M'),
     ("patients", "subject_id, gender,ANCHOR_AGE\n17,M,30\n"),
     ("admissions", "hadm_id,subject_id\n1,17\n"),
     (
         "admissions",
-        "﻿note,subject_id,hadm_id,admittime,dischtime,hospital_expire_flag\n"
+        "\ufeffnote,subject_id,hadm_id,admittime,dischtime,hospital_expire_flag\n"
         '"a, ""b"", c",17,1,2150-01-01,"2150-01-02 06:00:00",1\n'
         '"",017,"",2150-01-01 , ,0\r\n'
         "x,17 ,3\n   \nx,,4,2150-01-01,2150-01-02,0,surplus\nx,17 ,3\n"

@@ -51,7 +51,8 @@ def test_frequent_keys_among_more_keys_than_the_sketch_holds(spark):
 def test_frequent_patient_keys(spark, medium_dir):
     exact = view("stays", medium_dir).subject_id.value_counts()
     found = dict(quality.frequent_patient_keys(spark, medium_dir).collect())
-    assert set(exact[exact >= 0.003 * exact.sum()].index) <= set(found) <= set(exact[exact >= 0.002 * exact.sum()].index)
+    shares = exact / exact.sum()
+    assert set(exact[shares >= 0.003].index) <= set(found) <= set(exact[shares >= 0.002].index)
     assert all(abs(stays - exact[person]) <= math.ceil(0.001 * exact.sum()) for person, stays in found.items())
 
 
@@ -63,7 +64,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, medium_d
         row, difference = found[exact.model, exact.metric], exact.rate_m - exact.rate_f
         error = math.sqrt(exact.rate_m * (1 - exact.rate_m) / exact.n_m + exact.rate_f * (1 - exact.rate_f) / exact.n_f)
         assert row.difference == pytest.approx(difference) and row.std_error == pytest.approx(error, rel=0.15)
-        assert (row.low, row.high) == pytest.approx((difference - 1.96 * error, difference + 1.96 * error), abs=0.6 * error)
+        limits = (difference - 1.96 * error, difference + 1.96 * error)
+        assert (row.low, row.high) == pytest.approx(limits, abs=0.6 * error)
 
 
 def test_the_bootstrap_does_not_depend_on_layout(spark, awkward_dir):

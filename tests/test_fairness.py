@@ -30,7 +30,8 @@ EXPECTED_GAPS = (13 / 28, 5 / 12, 7 / 15, 1 / 10)
 
 def scored_rows(spark, scores):
     rows = [("risk", *cell, score) for cell, values in scores.items() for score in values]
-    return small_frame(spark, rows, "model string, gender string, label int, score double").withColumn("prediction", decision())
+    scored = small_frame(spark, rows, "model string, gender string, label int, score double")
+    return scored.withColumn("prediction", decision())
 
 
 @pytest.fixture

@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import with_count_below
 from cohort_audit.functions.ages import age_bucket
-from cohort_audit.functions.arrays import constant_array, count_below
+from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.csv_text import csv_fields, csv_lines, unquoted
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.rates import decision
@@ -22,9 +23,9 @@ def assert_maps(spark, value_type, expression, cases):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_integers(spark, ansi):
-    readable = {"7": 7, "65.7": 65, "-1.9": -1, " \t42\r\n": 42, "+42": 42, "0000000000042": 42, "-2147483648": -(2**31)}
+    readable = {"7": 7, "65.7": 65, "-1.9": -1, " \t42\r\n": 42, "+0000000000042": 42, "-2147483648": -(2**31)}
     # Made-up junk.
-    junk = [None, "", " ", ".", "+", "Y", ">89", "1e2", "4 2", "1.2.3", "2147483648", "٤٢", "42 ", "42 "]
+    junk = [None, "", " ", ".", "+", "Y", ">89", "1e2", "4 2", "1.2.3", "2147483648", "٤٢", "42\u00a0", "42\u2028"]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_maps(spark, "string", read_int("value"), readable | dict.fromkeys(junk))
 
@@ -49,7 +50,7 @@ def test_times_are_utc_in_any_session(spark, zone):
 def test_typed_sources_keep_their_values(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         typed = spark.sql(
-            "SELECT TIMESTAMP'2150-01-01 00:00:00Z' a, TIMESTAMP_NTZ'2150-01-01 00:00:00' b, DATE'2150-01-01' c, 65.7D d"
+            "SELECT TIMESTAMP'2150-01-01 00:00:00Z' a, TIMESTAMP_NTZ'2150-01-01' b, DATE'2150-01-01' c, 65.7D d"
         )
         read = typed.select(*(read_timestamp(name).alias(name) for name in "abc"), read_int("d"))
         assert_rows(read, [(*[datetime(2150, 1, 1)] * 3, 65)])
@@ -65,7 +66,7 @@ def test_a_decision_needs_a_score_strictly_above_the_threshold(spark):
 
 
 def test_csv_lines_and_fields(spark):
-    lines = {None: [], "﻿a\r\n\n  \nb\n": ["a", "b"], "a\n\t\n﻿b": ["a", "\t", "﻿b"]}
+    lines = {None: [], "\ufeffa\r\n\n  \nb\n": ["a", "b"], "a\n\t\n\ufeffb": ["a", "\t", "\ufeffb"]}
     assert_maps(spark, "string", csv_lines(F.col("value")), lines)
     fields = {"a, b,": ["a", " b", ""], '"a,b","",c': ["a,b", "", "c"], '"say ""x"", y",z': ['say "x", y', "z"]}
     assert_maps(spark, "string", F.transform(csv_fields(F.col("value")), unquoted), fields)
@@ -74,8 +75,9 @@ def test_csv_lines_and_fields(spark):
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9, 100])
 def test_binary_search(spark, length):
     ascending = [2 * (index // 2) for index in range(length)]
-    found = count_below(constant_array(ascending, "int"), F.col("value"), length)
-    assert_maps(spark, "int", found, {value: bisect_left(ascending, value) for value in range(-1, length + 2)})
+    values = spark.range(-1, length + 2)
+    found = with_count_below(values, "below", constant_array(ascending, "int"), F.col("id"), length)
+    assert_rows(found, [(value, bisect_left(ascending, value)) for value in range(-1, length + 2)])
 
 
 def test_p_values_stay_exact_far_in_the_tail(spark):

@@ -82,7 +82,8 @@ def test_the_backtest_learns_only_from_finished_years(spark, awkward_dir):
         past = rows[(rows.admittime.dt.year < year) & (rows.dischtime.dt.year < year)]
         if min(past.label.sum(), (1 - past.label).sum()) >= 20:
             p = scores(tested, fit(past)[0])
-            expected[year, gender] = pytest.approx((len(past), len(tested), tested.label.sum(), p.mean(), auc(p, tested.label)))
+            sizes = (len(past), len(tested), tested.label.sum())
+            expected[year, gender] = pytest.approx((*sizes, p.mean(), auc(p, tested.label)))
     assert expected
     assert {row[:2]: row[2:] for row in training.yearly_backtest(spark, awkward_dir).collect()} == expected
 
@@ -93,7 +94,8 @@ def test_cross_validation_agrees_with_mllib_s_elastic_net(spark, small_dir):
     assert len(found) == 20 and np.allclose(found.mean_auc, found.setting.map(means))
     assert (found.best == (found.setting == found.groupby("setting").mean_auc.max().idxmax())).all()
 
-    examples = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features").transform(stored_examples(spark, small_dir))
+    assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features")
+    examples = assembler.transform(stored_examples(spark, small_dir))
     rows = view("labelled", small_dir)
     for number, (strength, lasso_share) in enumerate(PENALTIES, 1):
         estimator = LogisticRegression(regParam=strength, elasticNetParam=lasso_share, tol=1e-12)

@@ -71,13 +71,14 @@ def test_the_comparison_of_strategies(spark, medium_dir):
 
 
 def test_the_corrections_of_tree_models(spark, medium_dir):
-    found, test = frame(mitigation.tree_mitigation_comparison(spark, medium_dir)), view("labelled", medium_dir).query("fold == 0")
+    found = frame(mitigation.tree_mitigation_comparison(spark, medium_dir))
+    test = view("labelled", medium_dir).query("fold == 0")
     assert len(found) == 16 and (found.tp + found.fp + found.fn + found.tn == found.n).all()
     assert (found.n == found.gender.map(test.gender.value_counts())).all()
     assert found.auc.min() >= auc(test.los_hours, test.label) - 0.02
     for _, rows in found.groupby("model"):
         flagged, areas = (rows.tp + rows.fp).groupby(rows.strategy).sum(), rows.groupby("strategy").auc.max()
-        assert flagged.class_weights > flagged.baseline and areas.baseline == pytest.approx(areas.thresholds, abs=1e-12)
+        assert flagged.class_weights > flagged.baseline and areas.baseline == areas.thresholds
 
 
 def test_the_weight_search_closes_a_gap_that_weights_can_close(spark):

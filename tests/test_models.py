@@ -12,7 +12,7 @@ from cohort_audit.models import encoding
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, build_classifier
 from cohort_audit.models.explanation import shapley_by_group
 from cohort_audit.models.selection import resolve_requests
-from cohort_audit.models.training import TrainingSet, nearest_level, predict, score_rows
+from cohort_audit.models.training import TrainingSet, at_nearest_level, predict, score_rows
 from cohort_audit.operators.categories import with_one_hot_vectors
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.splits import train_and_test
@@ -72,7 +72,8 @@ def test_saved_feature_steps_build_the_same_vectors_as_the_joins(sides):
     vectors = with_one_hot_vectors(test, learn_from, ONE_HOT_COLUMNS)
     for row in encoding.apply_steps(encoding.fit_feature_steps(learn_from, ONE_HOT_COLUMNS), vectors).collect():
         dense = row.features.toArray()
-        assert (len(dense), np.flatnonzero(dense).tolist(), dense[dense != 0].tolist()) == (row.size, row.slots, row.entries)
+        assert len(dense) == row.size
+        assert (np.flatnonzero(dense).tolist(), dense[dense != 0].tolist()) == (row.slots, row.entries)
 
 
 def test_too_many_categories_are_hashed(sides, monkeypatch):
@@ -86,11 +87,12 @@ def test_too_many_categories_are_hashed(sides, monkeypatch):
 def test_boosting_on_counts_equals_boosting_on_the_rows(sides):
     train, test = sides
     cells = TrainingSet(train)
-    levelled = encoding.apply_steps(cells.steps, train.withColumn("los_hours", nearest_level(cells.grid.levels)))
+    levelled = encoding.apply_steps(cells.steps, at_nearest_level(train, cells.grid.levels))
     on_rows = build_classifier(BOOSTED, SMALL_ENSEMBLES[BOOSTED]).fit(levelled)
     expected = on_rows.transform(encoding.apply_steps(cells.steps, test))
     found = score_rows(cells.fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED]), test)
-    assert_rows(found.select("hadm_id", "score"), expected.select("hadm_id", vector_to_array("probability")[1].alias("score")))
+    expected = expected.withColumn("score", vector_to_array("probability")[1])
+    assert_rows(found.select("hadm_id", "score"), expected.select("hadm_id", "score"))
 
 
 def test_a_forest_does_not_depend_on_layout(sides):
@@ -113,6 +115,13 @@ def test_a_loaded_model_scores_raw_cohort_rows_as_before(spark, sides, awkward_d
     assert score_rows(PipelineModel.load(str(tmp_path / name)), cohort).collect() == score_rows(model, cohort).collect()
 
 
+def test_without_training_rows_a_model_gives_even_odds_and_says_so(sides, caplog):
+    train, test = sides
+    model = TrainingSet(train.limit(0), ONE_HOT_COLUMNS).fit(LOGISTIC)
+    assert_rows(predict(model, test).select("score", "prediction").distinct(), [(0.5, 0.0)])
+    assert "no labelled rows" in caplog.text
+
+
 def test_the_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir, labelled, baseline):
     found = frame(training.train_logistic(spark, medium_dir))
     assert sorted(found.hadm_id) == sorted(labelled.query("side == 'test'").hadm_id)
@@ -161,7 +170,8 @@ def test_the_tree_search_tests_only_its_winner(spark, medium_dir, labelled):
     found = frame(training.tree_model_search(spark, medium_dir))
     validation, test = labelled.query("fold == 1"), labelled.query("fold == 0")
     assert set(zip(found.fit_rows, found.validation_rows)) == {((labelled.fold > 1).sum(), len(validation))}
-    assert list(found.chosen) == list(found.test_auc.notna()) == list(found.validation_aupr == found.validation_aupr.max())
+    highest = found.validation_aupr == found.validation_aupr.max()
+    assert list(found.chosen) == list(found.test_auc.notna()) == list(highest)
     assert found.validation_auc.min() >= auc(validation.los_hours, validation.label) - 0.01
     assert found.test_auc.max() >= auc(test.los_hours, test.label) - 0.01
 
@@ -180,10 +190,11 @@ def test_requests_are_resolved_and_judged(spark):
         (None, [], "unknown_model", None),
     ]
     requests = [
-        {"request_id": number, "model": model, "hyperparameters": given} for number, (model, given, *_) in enumerate(cases)
+        {"request_id": at, "model": model, "hyperparameters": given} for at, (model, given, *_) in enumerate(cases)
     ]
     resolved = resolve_requests(spark.createDataFrame(arrow_table("model_requests", requests)))
-    assert_rows(resolved.select("request_id", "status", "max_depth"), [(at, *case[2:]) for at, case in enumerate(cases)])
+    expected = [(at, status, depth) for at, (_, _, status, depth) in enumerate(cases)]
+    assert_rows(resolved.select("request_id", "status", "max_depth"), expected)
 
 
 def test_invalid_requests_do_not_stop_the_others(spark, medium_dir, labelled, baseline, caplog):
@@ -200,7 +211,8 @@ def test_shapley_values_add_up_to_the_gaps_that_they_explain(sides):
     cells = TrainingSet(train)
     model = cells.fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED], weight=1 + F.col("label"))
     effects, scored = frame(shapley_by_group({BOOSTED: model}, cells.grid.levels, train)), frame(predict(model, train))
-    recall, mean_score = scored.query("label == 1").groupby("gender").prediction.mean(), scored.groupby("gender").score.mean()
+    recall = scored.query("label == 1").groupby("gender").prediction.mean()
+    mean_score = scored.groupby("gender").score.mean()
     totals = effects.groupby("gender").sum(numeric_only=True)
     assert recall.M != recall.F
     assert list(totals.recall_gap_effect) == pytest.approx([recall.M - recall.F] * 2)

@@ -29,7 +29,9 @@ def skewed(spark, hot_key):
     return spark.range(30_000, numPartitions=50).select(key.alias("key"), "id")
 
 
-@pytest.mark.parametrize("how, hot_key, columns", [("inner", 1, ["key", "id"]), ("left", None, ["key", "id"]), ("left", 1, ["key"])])
+@pytest.mark.parametrize(
+    "how, hot_key, columns", [("inner", 1, ["key", "id"]), ("left", None, ["key", "id"]), ("left", 1, ["key"])]
+)
 def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, how, hot_key, columns):
     rows = skewed(spark, hot_key).select(columns)
     table = spark.range(6_000).select((F.col("id") % 4_000).alias("key"), F.col("id").alias("partner"))
@@ -54,7 +56,8 @@ def test_ranges_are_even_when_a_hot_group_crowds_into_a_narrow_interval(spark):
 
 def test_running_totals_equal_a_plain_loop(spark):
     rng = random.Random(1)
-    groups = {name: [rng.randrange(-9, 10) for _ in range(size)] for name, size in [(None, 900), ("a", 1), ("b", 3), ("c", 500)]}
+    sizes = {None: 900, "a": 1, "b": 3, "c": 500}
+    groups = {name: [rng.randrange(-9, 10) for _ in range(size)] for name, size in sizes.items()}
     rows = [(name, at, x, x * at, x * at) for name, values in groups.items() for at, x in enumerate(values)]
     shuffled = small_frame(spark, rng.sample(rows, len(rows)), "name string, at int, x int, low int, high int")
     running = with_running(shuffled, ["name"], [F.col("at")], sums=["x"], minima=["low"], maxima=["high"])
@@ -72,8 +75,9 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     groups = {"one": [4.0], "two": [1.0, 2.0], "many": [float(rng.randrange(-50, 400)) for _ in range(1_002)]}
     tallies = [(name, value, n) for name, values in groups.items() for value, n in Counter(values).items()]
     fractions = {"lowest": 0.0, "quarter": 0.25, "median": 0.5, "highest": 1.0}
-    found = exact_quantiles(small_frame(spark, tallies, "name string, value double, n int"), ["name"], "value", fractions)
-    assert_rows(found, [(name, *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()])
+    rows = small_frame(spark, tallies, "name string, value double, n int")
+    expected = [(name, *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()]
+    assert_rows(exact_quantiles(rows, ["name"], "value", fractions), expected)
 
 
 def test_intermediates_go_to_the_folder_that_the_session_names(spark):

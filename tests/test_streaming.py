@@ -81,7 +81,7 @@ def test_a_late_older_change_is_counted_but_decides_nothing(spark, deliver, targ
     later, settings = MONDAY + timedelta(days=400), dict(spark.conf.getAll)
     closing = change(2, at=later, admittime="2150-01-01", dischtime="2150-01-02", hospital_expire_flag="1")
     for rows in (
-        [closing, change(4, stay=2, op="delete", at=later), change(5, stay=3, op="delete"), change(9, stay=4, op="ping")],
+        [closing, change(4, 2, "delete", at=later), change(5, 3, "delete"), change(9, 4, "ping")],
         [change(1), closing, change(3, stay=2), change(6, stay=3)],
     ):
         stays.track_stays(deliver("admission_changes", rows), target).awaitTermination()
@@ -97,8 +97,10 @@ def test_streamed_scores_equal_batch_scores(spark, awkward_dir, target, tmp_path
     model.save(f"{tmp_path}/model")
     load_table(spark, awkward_dir, "admissions").repartition(3).write.parquet(f"{tmp_path}/inbox")
     stream = arriving(spark, f"{tmp_path}/inbox", "admissions", files_per_batch=1)
-    stays.score_admissions(stream, load_table(spark, awkward_dir, "patients"), f"{tmp_path}/model", target).awaitTermination()
-    assert_rows(target.appended_rows(spark), predict(model, cohort_rows(spark, awkward_dir)).select(*PREDICTION_COLUMNS))
+    patients = load_table(spark, awkward_dir, "patients")
+    stays.score_admissions(stream, patients, f"{tmp_path}/model", target).awaitTermination()
+    in_one_batch = predict(model, cohort_rows(spark, awkward_dir))
+    assert_rows(target.appended_rows(spark), in_one_batch.select(*PREDICTION_COLUMNS))
 
 
 def test_late_rows_revise_their_week_even_if_a_batch_runs_twice(spark, deliver, target, monkeypatch):
@@ -125,7 +127,8 @@ def test_late_rows_revise_their_week_even_if_a_batch_runs_twice(spark, deliver,
 def test_late_rows_withdraw_an_alert(spark, deliver, target):
     starts = [(MONDAY - timedelta(weeks=back)).date() for back in range(13)]
     for offset, caught_gender, alert in ((0, "M", True), (20, "F", False)):
-        rows = [scoring(offset + at, gender, prediction=float(gender == caught_gender)) for at, gender in enumerate("MF" * 10)]
+        deaths = enumerate("MF" * 10, offset)
+        rows = [scoring(number, gender, prediction=float(gender == caught_gender)) for number, gender in deaths]
         monitors.alert_on_recall_gaps(deliver("predictions", rows), target).awaitTermination()
         found = monitors.recall_gap_alerts(spark, target).select("period_start", "alert")
         assert_rows(found, [(start, alert) for start in starts])
@@ -134,7 +137,8 @@ def test_late_rows_withdraw_an_alert(spark, deliver, target):
 def test_outcomes_match_whichever_side_comes_first(spark, deliver, target):
     limit = MONDAY + timedelta(days=60)
     early, at_once, last, late = (
-        change(number, at=at, hospital_expire_flag="1") for number, at in enumerate([MONDAY - TICK, MONDAY, limit, limit + TICK])
+        change(number, at=at, hospital_expire_flag="1")
+        for number, at in enumerate([MONDAY - TICK, MONDAY, limit, limit + TICK])
     )
     for predictions, changes in (
         ([scoring(10, label=None), scoring(12)], [early, at_once]),

@@ -40,7 +40,8 @@ def test_the_report_holds_what_the_run_returns(spark, study):
         entry, groups = report[row["model"]], report[row["model"]]["per_group"]
         assert (entry["auc"], entry["aupr"]) == (row["auc"], row["aupr"])
         assert groups[row["gender"]] == {"group": row["gender"], **{name: row[name] for name in ("n", *GAP_OF_RATE)}}
-        assert entry["fairness_gaps"] == {gap: abs(groups["M"][name] - groups["F"][name]) for name, gap in GAP_OF_RATE.items()}
+        gaps = {gap: abs(groups["M"][name] - groups["F"][name]) for name, gap in GAP_OF_RATE.items()}
+        assert entry["fairness_gaps"] == gaps
 
 
 def test_a_study_of_another_attribute_with_categories_and_survival_as_positive(spark, study):

@@ -1,5 +1,6 @@
 """Merging into stored tables: any order, any replay, and stops at the worst moment."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -37,6 +38,21 @@ def test_a_merge_keeps_the_newest_and_leaves_other_partitions_untouched(spark, t
         table.create(batch(spark))
 
 
+def test_small_batches_count_at_once_without_rewriting_the_table(spark, table):
+    table = replace(table, rewrite_at=100)
+    table.merge(batch(spark, ("a", 2, "kept", 0), ("b", 1, "old", 0)))
+    untouched = set(Path(table.path, "part=0").iterdir())
+    twins = batch(spark, ("b", 3, "twin", 0), ("b", 3, "twin", 0))
+    for rows in (twins, batch(spark, ("a", 1, "late", 0), ("b", 2, "late", 0)), twins):
+        table.merge(rows)
+    expected = [("a", "kept"), ("b", "twin"), ("b", "twin")]
+    assert_rows(table.read().select("key", "value"), expected)
+    assert set(Path(table.path, "part=0").iterdir()) == untouched
+
+    table.rewrite()
+    assert_rows(spark.read.parquet(table.path).select("key", "value"), expected)
+
+
 def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, table, monkeypatch):
     table.merge(batch(spark, ("a", 1, "first", 0), ("b", 1, "first", 0)))
     write = MergedTable._write
@@ -56,8 +72,10 @@ def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, table, monkeypatc
     assert_rows(table.read().select("key", "value"), [("a", "first"), ("b", "second")])
 
 
-def test_cohort_changes_in_any_order(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("rewrite_at", [0, 100])
+def test_cohort_changes_in_any_order(spark, awkward_dir, tmp_path, rewrite_at):
     cohort, changes = CurrentCohort(spark, str(tmp_path)), load_table(spark, awkward_dir, "admission_changes")
+    cohort.table = replace(cohort.table, rewrite_at=rewrite_at)
     cohort.create(cohort_rows(spark, awkward_dir))
     for part in DELIVERY_ORDER:
         cohort.merge(changes.where(F.col("change_id") % 3 == part), load_table(spark, awkward_dir, "patients"))
