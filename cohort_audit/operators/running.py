@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType
 from cohort_audit.frames import with_count_below
 from cohort_audit.runtime import materialize, shuffle_width
 
+# Up to so many rows in all, a single range is quicker than any cutting.
+MAX_ROWS_UNCUT = 100_000
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 32_768
 SAMPLED_ROWS_PER_RANGE = 16
@@ -32,10 +34,12 @@ def with_ranges(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     range: aggregate large ties first, or break them with a further ``order`` column.
     """
     stored = materialize(rows)
+    total = stored.count()
+    if total <= MAX_ROWS_UNCUT:
+        return stored.withColumns({"crosses_cut": F.lit(False), "range_id": F.lit(0)}), 1
+
     group = F.xxhash64(F.lit(0), *by)
     key = F.struct(group.alias("group"), *(value.alias(f"order_{index}") for index, value in enumerate(order)))
-
-    total = stored.count()
     ranges = min(max(4 * shuffle_width(rows.sparkSession), math.ceil(total / ROWS_PER_RANGE)), MAX_RANGES)
     wanted = ranges * SAMPLED_ROWS_PER_RANGE
     sample = stored.sample(fraction=wanted / max(total, wanted), seed=0).select(key.alias("key"))
@@ -62,15 +66,34 @@ def with_running(
     number to run from the top; it should tell the rows of a group apart.
     """
     combine = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(minima, F.min), **dict.fromkeys(maxima, F.max)}
-    ranged, _ = with_ranges(rows, by, order)
+    ranged, ranges = with_ranges(rows, by, order)
+    # Before the window, ``<column>_total`` holds what a row adds to its group's total.
+    parts = ranged.withColumns({"is_lead": F.lit(False), **{f"{name}_total": F.col(name) for name in sums}})
+    if ranges > 1:
+        parts = parts.unionByName(_lead_rows(ranged, by, combine, sums), allowMissingColumns=True)
+        within = Window.partitionBy(*by, "range_id").orderBy(F.desc("is_lead"), *order)
+    else:
+        within = Window.partitionBy(*by).orderBy(*order)
+
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    added = {f"{name}_so_far": function(name).over(so_far) for name, function in combine.items()}
+    added |= {f"{name}_total": F.sum(f"{name}_total").over(whole) for name in sums}
+    return parts.withColumns(added).where(~F.col("is_lead")).select(*rows.columns, *added)
 
-    # One extra row leads each range of a cut group. It stands for all of the group's earlier ranges, and
-    # ``<column>_after`` for the later ones. These windows hold at most MAX_RANGES rows.
+
+def _lead_rows(
+    ranged: DataFrame, by: Sequence[str], combine: Mapping[str, Callable[[str], Column]], sums: Sequence[str]
+) -> DataFrame:
+    """An extra row to go first in each range of a cut group, standing for the group's other ranges.
+
+    Its values sum up the earlier ranges, and its totals all but its own. The windows here hold one row per
+    range, so at most ``MAX_RANGES``.
+    """
     across = Window.partitionBy(*by).orderBy("range_id")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    reached = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entire = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leads = (
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         ranged.where("crosses_cut")
         .groupBy(*by, "range_id")
         .agg(*(function(name).alias(name) for name, function in combine.items()))
@@ -79,23 +102,10 @@ def with_running(
             "range_id",
             F.lit(True).alias("is_lead"),
             *(function(name).over(earlier).alias(name) for name, function in combine.items()),
-            *((F.sum(name).over(entire) - F.sum(name).over(reached)).alias(f"{name}_after") for name in sums),
+            *((F.sum(name).over(whole) - F.col(name)).alias(f"{name}_total") for name in sums),
         )
     )
 
-    within = Window.partitionBy("range_id", *by).orderBy(F.desc_nulls_last("is_lead"), *order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added = {f"{name}_so_far": function(name).over(so_far) for name, function in combine.items()}
-    for name in sums:
-        added[f"{name}_total"] = F.sum(F.zeroifnull(name) + F.zeroifnull(f"{name}_after")).over(whole)
-    return (
-        ranged.unionByName(leads, allowMissingColumns=True)
-        .withColumns(added)
-        .where(F.col("is_lead").isNull())
-        .select(*rows.columns, *added)
-    )
-
 
 def exact_quantiles(tallies: DataFrame, by: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles per group, one column per entry of ``fractions``.

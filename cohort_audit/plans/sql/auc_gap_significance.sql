@@ -1,9 +1,12 @@
+-- A row outscores as many of the other label as its midrank among both labels exceeds that among its own.
 WITH placements AS (
-    SELECT model, gender, own.label, avg((sign((own.score - other.score) * (own.label - other.label)) + 1) / 2) AS placement
-    FROM (SELECT *, row_number() OVER () AS row_id FROM scored_by_gender) own
-    JOIN scored_by_gender other USING (model, gender)
-    WHERE other.label = 1 - own.label
-    GROUP BY model, gender, own.label, row_id
+    SELECT model, gender, label,
+           (rank() OVER mixed + count(*) OVER mixed - rank() OVER own - count(*) OVER own) / 2 AS outscored,
+           count(*) OVER (PARTITION BY model, gender) - count(*) OVER (PARTITION BY model, gender, label) AS others,
+           if(label = 1, outscored, others - outscored) / nullif(others, 0) AS placement
+    FROM scored_by_gender
+    WINDOW mixed AS (PARTITION BY model, gender ORDER BY score),
+           own AS (PARTITION BY model, gender, label ORDER BY score)
 ), classes AS (
     SELECT model, gender, label, avg(placement) AS auc, var_samp(placement) / count(*) AS variance
     FROM placements GROUP BY ALL HAVING count(*) >= 2

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohort_audit.plans import sql
 
-# No table is small enough to broadcast, so joins take their salted path, and the session is not in UTC.
-AS_ON_A_CLUSTER = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
 # For tests of how a job handles its models rather than of how good they are.
 SMALL_ENSEMBLES = {"random_forest": {"num_trees": 5, "max_depth": 3}, "gbt": {"max_iter": 3, "max_depth": 3}}
 

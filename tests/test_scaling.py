@@ -14,9 +14,9 @@ from cohort_audit.operators.running import exact_quantiles, with_ranges, with_ru
 from cohort_audit.plans import audits, description, scores
 from cohort_audit.plans.inputs import labelled_rows
 from cohort_audit.runtime import materialize, shared_folder, small_frame
-from tests.support import AS_ON_A_CLUSTER, assert_rows, session_settings
+from tests.support import assert_rows, session_settings
 
-FIXED_TASKS = AS_ON_A_CLUSTER | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
 def plan_of(rows, capsys):
@@ -32,7 +32,7 @@ def skewed(spark, hot_key):
 @pytest.mark.parametrize(
     "how, hot_key, columns", [("inner", 1, ["key", "id"]), ("left", None, ["key", "id"]), ("left", 1, ["key"])]
 )
-def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, how, hot_key, columns):
+def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, as_on_a_cluster, how, hot_key, columns):
     rows = skewed(spark, hot_key).select(columns)
     table = spark.range(6_000).select((F.col("id") % 4_000).alias("key"), F.col("id").alias("partner"))
     with session_settings(spark, FIXED_TASKS):
@@ -47,14 +47,14 @@ def test_a_lookup_in_a_small_table_shuffles_nothing(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_ranges_are_even_when_a_hot_group_crowds_into_a_narrow_interval(spark):
+def test_ranges_are_even_when_a_hot_group_crowds_into_a_narrow_interval(spark, as_on_a_cluster):
     rows = skewed(spark, 1).withColumn("value", 0.5 + F.col("id") * 1e-13)
     ranged, count = with_ranges(rows, ["key"], [F.col("value")])
     sizes = [size for _, size in ranged.groupBy("range_id").count().collect()]
     assert count > 16 and max(sizes) < 0.1 * sum(sizes)
 
 
-def test_running_totals_equal_a_plain_loop(spark):
+def test_running_totals_equal_a_plain_loop(spark, as_on_a_cluster):
     rng = random.Random(1)
     sizes = {None: 900, "a": 1, "b": 3, "c": 500}
     groups = {name: [rng.randrange(-9, 10) for _ in range(size)] for name, size in sizes.items()}
@@ -70,7 +70,7 @@ def test_running_totals_equal_a_plain_loop(spark):
     assert_rows(running.select("name", "at", "x_so_far", "low_so_far", "high_so_far", "x_total"), expected)
 
 
-def test_exact_quantiles_interpolate_like_numpy(spark):
+def test_exact_quantiles_interpolate_like_numpy(spark, as_on_a_cluster):
     rng = random.Random(2)
     groups = {"one": [4.0], "two": [1.0, 2.0], "many": [float(rng.randrange(-50, 400)) for _ in range(1_002)]}
     tallies = [(name, value, n) for name, values in groups.items() for value, n in Counter(values).items()]
@@ -99,5 +99,5 @@ def test_filters_on_parsed_values_do_not_parse_again(spark, small_dir, capsys):
 @pytest.mark.parametrize(
     "job", [audits.gender_gap_audit, audits.worst_slices, scores.roc_pr_curve, description.readmission_disparity]
 )
-def test_plans_have_no_python_no_product_and_no_single_task_stage(spark, small_dir, capsys, job):
+def test_plans_have_no_python_no_product_and_no_single_task_stage(spark, small_dir, as_on_a_cluster, capsys, job):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|remark", plan_of(job(spark, small_dir), capsys))

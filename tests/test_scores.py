@@ -34,7 +34,7 @@ def hard_scores(spark):
     return draws.select(F.inline(F.array(*models)))
 
 
-def test_exact_areas_equal_mllib_s_without_binning(hard_scores):
+def test_exact_areas_equal_mllib_s_without_binning(hard_scores, as_on_a_cluster):
     for found in exact_areas(hard_scores).collect():
         rows = hard_scores.where(F.col("model") == found.model)
         for area, metric in ((found.auc, "areaUnderROC"), (found.aupr, "areaUnderPR")):
@@ -52,12 +52,12 @@ def test_binned_areas_stay_close_on_hard_scores(hard_scores):
     assert_close_areas(binned_areas(hard_scores), exact_areas(hard_scores))
 
 
-def test_binned_areas_on_awkward_tables(spark, awkward_dir):
+def test_binned_areas_on_awkward_tables(spark, awkward_dir, as_on_a_cluster):
     assert_close_areas(scores.binned_ranking_areas(spark, awkward_dir), scores.ranking_areas(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("merged_at_once", [3, 64])
-def test_isotonic_steps_equal_pooling_in_one_piece(spark, awkward_dir, monkeypatch, merged_at_once):
+def test_isotonic_steps_equal_pooling_in_one_piece(spark, awkward_dir, as_on_a_cluster, monkeypatch, merged_at_once):
     monkeypatch.setattr(calibration, "RANGES_MERGED_AT_ONCE", merged_at_once)
     expected = []
     for group, rows in view("scored_by_gender", awkward_dir).groupby(["model", "gender"]):

@@ -15,18 +15,14 @@ from cohort_audit.sources.tables import MissingColumnsError, load_table
 from cohort_audit.streaming import monitors, stays
 from cohort_audit.streaming.feeds import arriving
 from cohort_audit.streaming.targets import StreamTarget
-from tests.support import AS_ON_A_CLUSTER, arrow_table, assert_rows, session_settings
+from tests.support import arrow_table, assert_rows
+
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 MONDAY = datetime(2150, 1, 5, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 
 
-@pytest.fixture(autouse=True)
-def far_from_utc(spark):
-    with session_settings(spark, AS_ON_A_CLUSTER):
-        yield
-
-
 @pytest.fixture
 def target(tmp_path):
     return StreamTarget(str(tmp_path / "job"), state_partitions=2)
