@@ -30,10 +30,14 @@ def _for_each_other_fold(tallies: DataFrame, folds: int) -> DataFrame:
     return tallies.withColumn("fold", F.explode(F.array_remove(constant_array(range(folds), "int"), F.col("fold"))))
 
 
-def _scored_by(rows: DataFrame, fits: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Add ``score`` under each matching fit. There is one small row per fold and setting, or per year."""
-    coefficients = F.broadcast(fits.drop("log_loss", "std_errors").withColumnRenamed("n", "train_rows"))
-    return rows.join(coefficients, on, how).withColumn("score", fitted_probability(NUMERIC_FEATURES))
+def _scored_by(rows: DataFrame, fits: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Add ``score`` under the matching fit, or even odds where there was nothing to fit.
+
+    ``fits`` has one small row per fold and setting, or per year.
+    """
+    coefficients = F.broadcast(fits.select(*on, "coefficients", F.col("n").alias("train_rows")))
+    score = F.coalesce(fitted_probability(NUMERIC_FEATURES), F.lit(0.5))
+    return rows.join(coefficients, on, how).withColumn("score", score)
 
 
 def out_of_fold_predictions(split: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -44,7 +48,7 @@ def out_of_fold_predictions(split: DataFrame, folds: int = FOLDS) -> DataFrame:
     rows = split.where(has_label())
     tallies = tally_outcomes(rows, ["fold", *NUMERIC_FEATURES])
     fits = fit_logistic_by(_for_each_other_fold(tallies, folds), ["fold"], NUMERIC_FEATURES)
-    return _scored_by(rows, fits, "fold", "left").select(*split.columns, "score", decision().alias("prediction"))
+    return _scored_by(rows, fits, ["fold"], "left").select(*split.columns, "score", decision().alias("prediction"))
 
 
 def cross_validate_penalties(
@@ -66,7 +70,7 @@ def cross_validate_penalties(
     )
     positives, negatives = F.col("positives"), F.col("negatives")
     mean_loss = F.sum(log_loss(F.col("score"), positives, negatives)) / F.sum(positives + negatives)
-    held_out = merge_equal_scores(_scored_by(tallies, fits, "fold"), by)
+    held_out = merge_equal_scores(_scored_by(tallies.withColumn("setting", settings), fits, by, "left"), by)
     results = areas_of_tallies(held_out, by, mean_loss.alias("log_loss"))
 
     mean_auc = F.avg("auc").over(Window.partitionBy("setting")).alias("mean_auc")
@@ -93,5 +97,6 @@ def backtest_by_year(rows: DataFrame, group: str = "gender") -> DataFrame:
     by = ["admit_year", group, "train_rows"]
     n = F.col("positives") + F.col("negatives")
     mean_score = (F.sum(n * F.col("score")) / F.sum(n)).alias("mean_score")
-    results = areas_of_tallies(merge_equal_scores(_scored_by(tallies, fits, "admit_year"), by), by, mean_score)
+    tested = _scored_by(tallies, fits, ["admit_year"], "inner")
+    results = areas_of_tallies(merge_equal_scores(tested, by), by, mean_score)
     return results.select(*by, n.alias("n"), F.col("positives").alias("deaths"), "mean_score", "auc")

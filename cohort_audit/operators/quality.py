@@ -140,7 +140,8 @@ def frequent_keys(rows: DataFrame, key: str, share: float = 0.0025) -> DataFrame
         .groupBy("merge_task")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; a sketch combined from nothing cannot be read.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(16 * most)).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -48,6 +48,10 @@ def test_frequent_keys_among_more_keys_than_the_sketch_holds(spark):
     assert found == {-1: pytest.approx(333_000, abs=0.001 * total), -2: pytest.approx(3_000, abs=0.001 * total)}
 
 
+def test_no_rows_have_no_frequent_keys(spark, empty_dir):
+    assert quality.frequent_patient_keys(spark, empty_dir).collect() == []
+
+
 def test_frequent_patient_keys(spark, medium_dir):
     exact = view("stays", medium_dir).subject_id.value_counts()
     found = dict(quality.frequent_patient_keys(spark, medium_dir).collect())
