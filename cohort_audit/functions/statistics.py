@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def logistic_probability(coefficients: Column, features: Sequence[str]) -> Column:
+    """A logistic model's probability of label 1. ``coefficients`` is an array with the intercept first."""
+    return sigmoid(sum((coefficients[at] * F.col(name) for at, name in enumerate(features, 1)), coefficients[0]))
+
+
 def logit(probability: Column) -> Column:
     """The log odds of a probability strictly between 0 and 1."""
     return F.log(probability / (1 - probability))

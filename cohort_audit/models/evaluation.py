@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.rates import GAPS, as_positive
-from cohort_audit.models.training import score_rows
+from cohort_audit.models.scoring import score_rows
 from cohort_audit.operators.fairness import BY_MODEL, group_metrics, with_gaps
 from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.ranking import areas_of_tallies, exact_areas, merge_equal_scores

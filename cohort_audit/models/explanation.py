@@ -13,7 +13,8 @@ from cohort_audit.frames import record, union_all
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import count_where, has_label
 from cohort_audit.functions.statistics import Z_95
-from cohort_audit.models.training import at_nearest_level, predict
+from cohort_audit.models.scoring import predict
+from cohort_audit.models.training import at_nearest_level
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.fairness import of_side
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast

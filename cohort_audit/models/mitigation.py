@@ -19,7 +19,8 @@ from cohort_audit.frames import one_row_each, record, union_all
 from cohort_audit.functions.rates import GAPS, cell_conditions, decision, rate, rate_fractions
 from cohort_audit.models.classifiers import BOOSTED
 from cohort_audit.models.evaluation import AREAS
-from cohort_audit.models.training import TrainingSet, at_nearest_level, predict, score_rows
+from cohort_audit.models.scoring import predict, score_rows
+from cohort_audit.models.training import TrainingSet, at_nearest_level
 from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
 from cohort_audit.operators.ranking import exact_areas

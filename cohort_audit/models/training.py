@@ -1,4 +1,4 @@
-"""Train classifiers on condensed rows, and score with them.
+"""Train classifiers on condensed rows.
 
 MLlib passes over its input once per iteration or tree level: about 250 times for the default boosted
 trees. The inputs here have few distinct values, so the rows are counted once and MLlib then trains on
@@ -21,15 +21,8 @@ from pyspark.sql import functions as F
 
 from cohort_audit.frames import with_count_below
 from cohort_audit.functions.arrays import constant_array
-from cohort_audit.functions.rates import DEFAULT_THRESHOLD, decision, has_label
-from cohort_audit.models.classifiers import (
-    FOREST,
-    TREE_BINS,
-    TREE_LEVELS,
-    TREE_MODELS,
-    build_classifier,
-    positive_probability,
-)
+from cohort_audit.functions.rates import has_label
+from cohort_audit.models.classifiers import FOREST, TREE_BINS, TREE_LEVELS, TREE_MODELS, build_classifier
 from cohort_audit.models.encoding import apply_steps, fit_feature_steps
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
@@ -37,8 +30,6 @@ from cohort_audit.runtime import checkpoint, materialize, small_frame
 
 log = logging.getLogger(__name__)
 
-PREDICTION_COLUMNS = ("subject_id", "hadm_id", "gender", "label", *NUMERIC_FEATURES, "score", "prediction")
-
 # A forest resamples its input for each tree. It draws the rows of a cell one by one, or, where the cell has
 # more rows than this, in so many equal bundles.
 BUNDLES_PER_CELL = 64
@@ -48,20 +39,6 @@ TREE_VISITS_PER_TASK = 200_000
 HISTOGRAM_RESOLUTION = 64
 
 
-def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
-    """Add the model's probability of label 1. Rows without a length of stay drop."""
-    return apply_steps(model, rows).select(
-        *(column for column in rows.columns if column not in ("features", "age_bucket")),
-        F.col("age_bucket").alias("age_bucket", metadata={}),
-        positive_probability(model.stages[-1]).alias(name),
-    )
-
-
-def predict(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``score``, and the ``prediction`` that is 1 where it exceeds ``threshold``."""
-    return score_rows(model, rows).withColumn("prediction", decision(threshold))
-
-
 @dataclass(frozen=True)
 class TreeGrid:
     """Training cells in which each length of stay has been moved to the nearest of a few ``levels``.

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import decision, has_label
-from cohort_audit.functions.statistics import log_loss
+from cohort_audit.functions.statistics import log_loss, logistic_probability
 from cohort_audit.functions.times import utc_year
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
-from cohort_audit.operators.logistic import fit_logistic_by, fitted_probability, tally_outcomes
+from cohort_audit.operators.logistic import fit_logistic_by, tally_outcomes
 from cohort_audit.operators.ranking import areas_of_tallies, merge_equal_scores
 from cohort_audit.operators.splits import FOLDS
 from cohort_audit.runtime import materialize
@@ -36,7 +36,7 @@ def _scored_by(rows: DataFrame, fits: DataFrame, on: list[str], how: str) -> Dat
     ``fits`` has one small row per fold and setting, or per year.
     """
     coefficients = F.broadcast(fits.select(*on, "coefficients", F.col("n").alias("train_rows")))
-    score = F.coalesce(fitted_probability(NUMERIC_FEATURES), F.lit(0.5))
+    score = F.coalesce(logistic_probability(F.col("coefficients"), NUMERIC_FEATURES), F.lit(0.5))
     return rows.join(coefficients, on, how).withColumn("score", score)
 
 

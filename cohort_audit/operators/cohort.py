@@ -12,7 +12,7 @@ from cohort_audit.functions.ages import age_bucket, is_study_age
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.times import stay_hours
 from cohort_audit.operators.groups import GENDER
-from cohort_audit.operators.joins import lookup
+from cohort_audit.operators.joins import join_many_to_many, lookup
 from cohort_audit.sources.tables import require_columns
 
 COHORT_COLUMNS = ("subject_id", "hadm_id", "gender", "age", "admittime", "dischtime", "label", "los_hours")
@@ -57,7 +57,7 @@ def build_cohort(patients: DataFrame, admissions: DataFrame, keep: Sequence[str]
     extra = [name for name in dict.fromkeys(keep) if name not in COHORT_COLUMNS]
     stays = typed_stays(admissions, [name for name in extra if name in admissions.columns])
     people = eligible_patients(patients, [name for name in extra if name not in admissions.columns])
-    return lookup(stays, people, ["subject_id"], keys_from=admissions).select(*COHORT_COLUMNS, *extra)
+    return join_many_to_many(stays, people, ["subject_id"], right_keys_from=patients).select(*COHORT_COLUMNS, *extra)
 
 
 def with_model_inputs(cohort: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when a few keys hold most of the rows."""
+"""Equi-joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -30,20 +30,45 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
-    on = list(on)
-    if _fits_broadcast(table) or rows.select(on).dtypes != table.select(on).dtypes:
-        return rows.join(table, on, how)
-    hot, pieces = _hot_keys(rows if keys_from is None else keys_from, on)
-    if not hot:
-        return rows.join(table, on, how)
+    salts = []
+    if _needs_salt(rows, table, on):
+        rows, table, salts = _spread(rows, table, on, rows if keys_from is None else keys_from, "salt")
+    return rows.join(table, [*on, *salts], how).drop(*salts)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str], right_keys_from: DataFrame) -> DataFrame:
+    """An inner :func:`lookup` in which either side may have hot keys."""
+    salts = []
+    if _needs_salt(left, right, on):
+        left, right, left_salt = _spread(left, right, on, left, "left_salt")
+        right, left, right_salt = _spread(right, left, on, right_keys_from, "right_salt")
+        salts = left_salt + right_salt
+    return left.join(right, [*on, *salts]).drop(*salts)
+
+
+def _needs_salt(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> bool:
+    """Whether the join shuffles, on keys that have the same type, and hence the same hash, on both sides."""
+    return not _fits_broadcast(table) and rows.select(*on).dtypes == table.select(*on).dtypes
 
+
+def _spread(
+    skewed: DataFrame, partners: DataFrame, on: Sequence[str], sampled: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with the further join key ``salt``, and a list of that name; unchanged if no key is hot."""
+    hot, pieces = _hot_keys(sampled, on)
+    if not hot:
+        return skewed, partners, []
     is_hot = F.xxhash64(*on).isin(hot)
     # The row's content spreads different rows and the task's number spreads exact copies. Unlike a
     # random salt, both come out the same when a lost task runs again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(pieces))
-    salted = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))))
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    piece = F.pmod(F.hash(*_identifying_columns(skewed), F.spark_partition_id()), F.lit(pieces))
+    every_piece = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
+    return skewed.withColumn(salt, F.when(is_hot, piece).otherwise(0)), partners.withColumn(salt, every_piece), [salt]
+
+
+def _identifying_columns(rows: DataFrame) -> list[str]:
+    """The id columns, or else all. Hashing every column would make Spark compute those that no one reads."""
+    return [name for name in rows.columns if name.endswith("_id")] or rows.columns
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

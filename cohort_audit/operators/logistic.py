@@ -46,12 +46,6 @@ def tally_outcomes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(tallies.repartition(shuffle_width(rows.sparkSession), *columns))
 
 
-def fitted_probability(features: Sequence[str]) -> Column:
-    """A row's probability of label 1 under the ``coefficients`` that have been joined to it."""
-    coefficients = F.col("coefficients")
-    return sigmoid(sum((coefficients[at] * F.col(name) for at, name in enumerate(features, 1)), coefficients[0]))
-
-
 def fit_logistic_by(
     tallies: DataFrame,
     by: Sequence[str],

@@ -9,7 +9,8 @@ from cohort_audit.functions.rates import CELLS, GAPS
 from cohort_audit.models.classifiers import LOGISTIC, TREE_MODELS
 from cohort_audit.models.evaluation import AREAS, reported
 from cohort_audit.models.mitigation import BY_STRATEGY, compare_mitigations, rank_strategies, search_equal_recall_weight
-from cohort_audit.models.training import PREDICTION_COLUMNS, TrainingSet, predict
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
+from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators import thresholds
 from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER

@@ -20,7 +20,8 @@ from cohort_audit.frames import union_all
 from cohort_audit.functions.rates import has_label
 from cohort_audit.models.classifiers import hyperparameters
 from cohort_audit.models.evaluation import AREAS, dashboard
-from cohort_audit.models.training import PREDICTION_COLUMNS, TrainingSet, predict
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
+from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import build_cohort, cohort_sizes, featurize, preview_features
 from cohort_audit.operators.ranking import exact_areas
 from cohort_audit.operators.splits import split_at_random, train_and_test

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohort_audit.models import explanation, selection, validation
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS
 from cohort_audit.models.evaluation import log_dashboard, reported
-from cohort_audit.models.training import PREDICTION_COLUMNS, TrainingSet, predict, score_rows
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict, score_rows
+from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.outcomes import also_as_everyone

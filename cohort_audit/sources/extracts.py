@@ -1,7 +1,7 @@
 """CSV files delivered by other hospitals, each with its own column order, quoting and line ends.
 
 Spark's CSV reader applies one header to all files, so it cannot pool these. Here a delivery is a row
-``(extract_id, table_name, file_name, body)``, and each is read by its own header, without a shuffle.
+``(extract_id, table_name, file_name, body)``, and each is read by its own header.
 """
 
 from __future__ import annotations
@@ -62,6 +62,8 @@ def extract_rows(extracts: DataFrame, table: str) -> DataFrame:
     records = (
         layouts.select("extract_id", "width", "at", F.posexplode("lines").alias("line_number", "line"))
         .where(F.col("line_number") > 0)
+        # A file is one row, so without this the lines of a very large one would all be parsed by one task.
+        .repartition("extract_id", "line_number")
         .withColumn("fields", csv_fields(F.col("line")))
     )
     return records.select(

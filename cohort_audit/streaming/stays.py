@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD
-from cohort_audit.models.training import PREDICTION_COLUMNS, predict
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.operators.changes import CHANGE_VERSION, effective_changes, is_upsert
 from cohort_audit.operators.cohort import build_cohort, typed_stays
 from cohort_audit.sources.merged import MergedTable, id_shard

@@ -3,9 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from cohort_audit.operators import running
 from tests.awkward import awkward_tables
-from tests.support import sample_dir, session_settings, write_tables
+from tests.support import like_a_cluster, sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,11 +24,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """No table counts as small, so joins are salted and running totals are cut. The session is not in UTC."""
-    monkeypatch.setattr(running, "MAX_ROWS_UNCUT", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
-    with session_settings(spark, settings):
+def as_on_a_cluster(spark):
+    with like_a_cluster(spark):
         yield
 
 

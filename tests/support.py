@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cohort_audit.operators import running
 from cohort_audit.plans import sql
 
 # For tests of how a job handles its models rather than of how good they are.
@@ -122,10 +124,10 @@ def _close(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple]) -> None:
     """The same rows in any order, repeats included; doubles may differ in their last digits."""
     if not isinstance(expected, list):
-        assert actual.columns == expected.schema.names
+        assert actual.schema.names == expected.schema.names
     found = tuples(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else tuples(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -146,6 +148,14 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def like_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """No table counts as small, so joins are salted and running totals are cut. The session is not in UTC."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/St_Johns"}
+    with session_settings(spark, settings), patch.object(running, "MAX_ROWS_UNCUT", 0):
+        yield
+
+
 def auc(scores: Iterable[float], labels: Iterable[int]) -> float:
     """The chance that a positive outscores a negative, by trying all pairs."""
     scores, labels = np.asarray(scores), np.asarray(labels)

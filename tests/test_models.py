@@ -1,6 +1,7 @@
 """Training, saving, choosing and explaining the classifiers."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from cohort_audit.models import encoding
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, build_classifier
 from cohort_audit.models.explanation import shapley_by_group
+from cohort_audit.models.scoring import STAY_SPLIT, predict, score_rows, score_with_mllib
 from cohort_audit.models.selection import resolve_requests
-from cohort_audit.models.training import TrainingSet, at_nearest_level, predict, score_rows
+from cohort_audit.models.training import TrainingSet, at_nearest_level
 from cohort_audit.operators.categories import with_one_hot_vectors
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.splits import train_and_test
 from cohort_audit.plans import training
 from cohort_audit.plans.features import ONE_HOT_COLUMNS, one_hot_features
 from cohort_audit.plans.inputs import cohort_rows, stored_examples
-from cohort_audit.runtime import small_frame
+from cohort_audit.runtime import materialize, small_frame
 from tests.support import (
     SMALL_ENSEMBLES,
     arrow_table,
@@ -95,6 +97,18 @@ def test_boosting_on_counts_equals_boosting_on_the_rows(sides):
     assert_rows(found.select("hadm_id", "score"), expected.select("hadm_id", "score"))
 
 
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_scoring_by_expression_equals_mllib_s_even_at_the_splits(spark, sides, capsys, name):
+    model = TrainingSet(sides[0]).fit(name, SMALL_ENSEMBLES.get(name))
+    splits = map(float, STAY_SPLIT.findall(getattr(model.stages[-1], "toDebugString", "")))
+    lengths = {-1e6, 0.0, 1e6, *(math.nextafter(at, towards) for at in splits for towards in (-math.inf, at, math.inf))}
+    rows = small_frame(spark, product([18, 30, 59, 60, 95], [*lengths, None]), "age int, los_hours double")
+    scored = score_rows(model, materialize(rows))
+    assert_rows(scored, score_with_mllib(model, rows).select(scored.columns))
+    scored.explain()
+    assert "features" not in capsys.readouterr().out
+
+
 def test_a_forest_does_not_depend_on_layout(sides):
     train, test = sides
     one, other = (TrainingSet(rows).fit(FOREST, SMALL_ENSEMBLES[FOREST]) for rows in (train, train.repartition(5)))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_audit.operators.joins import lookup
+from cohort_audit.operators.joins import join_many_to_many, lookup
 from cohort_audit.operators.running import exact_quantiles, with_ranges, with_running
 from cohort_audit.plans import audits, description, scores
 from cohort_audit.plans.inputs import labelled_rows
@@ -24,6 +24,11 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def skewed(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key).cast("bigint")).otherwise(F.col("id") % 5_000)
     return spark.range(30_000, numPartitions=50).select(key.alias("key"), "id")
@@ -38,8 +43,15 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, as_on_a_clu
     with session_settings(spark, FIXED_TASKS):
         joined = lookup(rows, table, ["key"], how)
         assert_rows(joined, rows.join(table, "key", how))
-        per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
-    assert max(per_task.values()) < 0.2 * per_task.total()
+        assert largest_task_share(joined) < 0.2
+
+
+def test_a_join_spreads_hot_keys_of_both_sides(spark, as_on_a_cluster):
+    left, right = skewed(spark, 1), skewed(spark, 2).select("key")
+    with session_settings(spark, FIXED_TASKS):
+        joined = join_many_to_many(left, right, ["key"], right_keys_from=right)
+        assert_rows(joined.groupBy("key", "id").count(), left.join(right, "key").groupBy("key", "id").count())
+        assert largest_task_share(joined) < 0.15
 
 
 def test_a_lookup_in_a_small_table_shuffles_nothing(spark, capsys):

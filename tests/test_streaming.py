@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohort_audit.models.classifiers import LOGISTIC
-from cohort_audit.models.training import PREDICTION_COLUMNS, TrainingSet, predict
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
+from cohort_audit.models.training import TrainingSet
 from cohort_audit.plans.inputs import cohort_rows, labelled_rows
 from cohort_audit.sources.merged import MergedTable
 from cohort_audit.sources.tables import MissingColumnsError, load_table
