@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def verbatim(names: Iterable[str]) -> list[str]:
+    """Column names quoted for ``select``, which would read a dot in a source's name as a path into a struct."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def record(**fields: Column | str | float | bool | None) -> Column:
     """A struct of named fields. Anything that is not a ``Column`` is a literal."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
@@ -30,8 +36,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into each later filter that uses it. It does not copy the output
     of a generator, so the values pass through one that yields exactly one row.
     """
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, one_row_each([record(**columns)])).select(*dict.fromkeys([*rows.columns, *columns]))
+    others = verbatim(name for name in rows.columns if name not in columns)
+    in_order = verbatim(dict.fromkeys([*rows.columns, *columns]))
+    return rows.select(*others, one_row_each([record(**columns)])).select(*in_order)
 
 
 def with_count_below(rows: DataFrame, name: str, ascending: Column, value: Column, max_length: int) -> DataFrame:
@@ -65,4 +72,4 @@ def time_slices(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
     if first is None:
         return [rows]
     edges = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)) for step in range(count + 1)]
-    return [rows.where((F.col(instant) >= start) & (F.col(instant) < end)) for start, end in zip(edges, edges[1:])]
+    return [rows.where((F.col(instant) >= start) & (F.col(instant) < end)) for start, end in pairwise(edges)]

@@ -54,7 +54,7 @@ def compare_mitigations(
     def fit(name: str, weight: Column | float = 1.0) -> PipelineModel:
         return training.fit(name, (overrides or {}).get(name), weight)
 
-    def judge(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
+    def evaluate(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
         """The group metrics of each strategy that decides on this model's scores, with their shared areas."""
         rows = score_rows(model, test_rows).select(F.lit(name).alias("model"), contrast.column, "label", "score")
         scored = materialize(rows)
@@ -68,16 +68,16 @@ def compare_mitigations(
         validated = materialize(predict(baseline, deaths))
 
         def with_thresholds() -> DataFrame:
-            return judge(name, baseline, baseline=decision(), thresholds=_tuned_decision(validated, contrast))
+            return evaluate(name, baseline, baseline=decision(), thresholds=_tuned_decision(validated, contrast))
 
         def with_class_weights() -> DataFrame:
             weight = counts.class_weight(underserved_side(validated, contrast))
-            return judge(name, fit(name, weight), class_weights=decision())
+            return evaluate(name, fit(name, weight), class_weights=decision())
 
         return union_all(concurrently(spark, call, [with_thresholds, with_class_weights]))
 
     def reweighed(name: str) -> DataFrame:
-        return judge(name, fit(name, counts.reweighing()), reweighing=decision())
+        return evaluate(name, fit(name, counts.reweighing()), reweighing=decision())
 
     branches = [partial(branch, name) for branch in (building_on_baseline, reweighed) for name in models]
     compared = with_gaps(union_all(concurrently(spark, call, branches)), contrast, BY_STRATEGY)

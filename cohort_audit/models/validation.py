@@ -1,24 +1,26 @@
-"""Judge the logistic model on rows that it has not seen: fold by fold, and year by year.
+"""Measure logistic models on rows that they have not seen: by fold, by year and by choice of inputs.
 
 All the models of a job are fitted together, in the same few passes, by ``operators.logistic``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import union_all
 from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import decision, has_label
 from cohort_audit.functions.statistics import log_loss, logistic_probability
 from cohort_audit.functions.times import utc_year
+from cohort_audit.models.evaluation import dashboard
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.logistic import fit_logistic_by, tally_outcomes
 from cohort_audit.operators.ranking import areas_of_tallies, merge_equal_scores
 from cohort_audit.operators.splits import FOLDS
-from cohort_audit.runtime import materialize
+from cohort_audit.runtime import concurrently, materialize
 
 # The penalties to choose from, as (strength, share of it that is lasso).
 PENALTIES = ((0.0, 0.0), (0.1, 0.0), (0.01, 0.5), (0.1, 0.5))
@@ -79,6 +81,23 @@ def cross_validate_penalties(
     return table.withColumn("best", F.col("setting").isin([row.setting for row in winners]))
 
 
+def compare_inputs(train: DataFrame, test: DataFrame, choices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The dashboard of a logistic model for each named choice of numeric ``inputs``.
+
+    A stay is flagged if its risk is above the training death rate. At one half, a weak model flags nobody.
+    """
+
+    def held_out(name: str) -> DataFrame:
+        features = choices[name]
+        tallies = tally_outcomes(train, features).withColumn("inputs", F.lit(name))
+        fit = fit_logistic_by(tallies, ["inputs"], features)
+        score = logistic_probability(fit.select("coefficients").scalar(), features)
+        scored = test.select(F.lit(name).alias("inputs"), "gender", "label", score.alias("score"))
+        return materialize(scored.withColumn("prediction", decision(fit.select(F.col("events") / F.col("n")).scalar())))
+
+    return dashboard(union_all(concurrently(train.sparkSession, held_out, choices)), by=["inputs"], if_absent="null")
+
+
 def backtest_by_year(rows: DataFrame, group: str = "gender") -> DataFrame:
     """Per UTC year of admission and group: how a model of all stays that ended before that year fares.
 

@@ -22,7 +22,8 @@ STAY_ATTRIBUTES = ("admission_type", "insurance", "language", "marital_status",
 
 def typed_patients(patients: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``subject_id``, ``gender`` as written, and ``age`` as a number, for every registration."""
-    return computed_once(patients, age=read_int("anchor_age")).select("subject_id", "gender", "age", *keep)
+    typed = patients.select("subject_id", "gender", read_int("anchor_age").alias("age"), *keep)
+    return computed_once(typed, age=F.col("age"))
 
 
 def is_eligible() -> Column:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohort_audit.frames import verbatim
 from cohort_audit.runtime import shuffle_width
 
 # A key is hot when it fills more than one piece, and is then cut into as many pieces as it fills.
@@ -68,7 +69,7 @@ def _spread(
 
 def _identifying_columns(rows: DataFrame) -> list[str]:
     """The id columns, or else all. Hashing every column would make Spark compute those that no one reads."""
-    return [name for name in rows.columns if name.endswith("_id")] or rows.columns
+    return verbatim([name for name in rows.columns if name.endswith("_id")] or rows.columns)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -57,9 +57,10 @@ def fit_logistic_by(
 ) -> DataFrame:
     """Fit a logistic model with intercept to each group of rows shaped like :func:`tally_outcomes`.
 
-    The result has a row per group that meets the aggregate condition ``having``: its ``n``, mean
-    ``log_loss``, and the arrays ``coefficients`` and ``std_errors``, the intercept first. Standard errors
-    come from the inverse information matrix. They are null if the data do not determine a finite fit.
+    The result has a row per group that meets the aggregate condition ``having``: its ``n`` rows, the
+    ``events`` with label 1 among them, the mean ``log_loss``, and the arrays ``coefficients`` and
+    ``std_errors``, the intercept first. Standard errors come from the inverse information matrix. They are
+    null if the data do not determine a finite fit.
 
     ``lasso`` and ``ridge`` may depend on ``by``. They add ``lasso * sum(abs(b)) + ridge * sum(b^2) / 2`` to
     the mean loss, where ``b`` are the coefficients of the standardized features.
@@ -98,7 +99,7 @@ def _fit_groups(
 
     fits = _Fits.of(listed, len(features))
     solution = _minimize(fits, _measure_with_spark(tallies, listed, by, features))
-    result = listed.select([*by, "n"])
+    result = listed.select([*by, "n", "events"])
     for name, values in _in_original_units(fits, *solution).items():
         result = result.append_column(name, values)
     return spark.createDataFrame(result)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import computed_once, one_row_each, record
+from cohort_audit.frames import computed_once, one_row_each, record, verbatim
 from cohort_audit.functions.ages import is_study_age
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.rates import count_where, has_label
@@ -77,7 +77,7 @@ def with_faults(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     }
     reasons = (F.when(applies, F.lit([reason])).otherwise(F.array()) for reason, applies in faults.items())
     return read.select(
-        *admissions.columns,
+        *verbatim(admissions.columns),
         F.coalesce("copies", F.lit(1)).alias("copies"),
         F.concat(*reasons).alias("reasons"),
     )

@@ -48,7 +48,7 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_validation_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rows to fit on (folds 2 and up), to choose between fits on (fold 1), and to judge on (fold 0)."""
+    """Rows to fit on (folds 2 and up), to choose between fits on (fold 1), and to measure on (fold 0)."""
     fold = F.col("fold")
     return split.where(fold > VALIDATION_FOLD), split.where(fold == VALIDATION_FOLD), split.where(fold == TEST_FOLD)
 

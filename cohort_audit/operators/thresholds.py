@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,13 +101,18 @@ def threshold_frontier(scored: DataFrame, contrast: Contrast = GENDER, by: Seque
 
 
 def tune_cutoffs(
-    scored: DataFrame, contrast: Contrast = GENDER, by: Sequence[str] = BY_MODEL, threshold: float = DEFAULT_THRESHOLD
+    scored: DataFrame,
+    contrast: Contrast = GENDER,
+    by: Sequence[str] = BY_MODEL,
+    threshold: float = DEFAULT_THRESHOLD,
+    target: float | None = None,
 ) -> DataFrame:
-    """For each group, the ``cutoff`` that brings its recall closest to the better group's at ``threshold``.
+    """For each group, the ``cutoff`` that brings its recall closest to ``target``.
 
-    Candidates are the scores of the group's deaths, a row being flagged from the cutoff up. Recalls are
-    compared as exact fractions, and the higher cutoff wins a tie. Audits without deaths in both groups get
-    no rows. Tune on other people than those on whom the result is judged.
+    The target defaults to the better group's recall at ``threshold``. Candidates are the scores of the group's
+    deaths, a row being flagged from the cutoff up. Recalls are compared as exact fractions, and the higher
+    cutoff wins a tie. Audits without deaths in both groups get no rows. Tune on other people than those on
+    whom the result is measured.
     """
     deaths = rankable(scored).where(contrast.covers() & (F.col("label") == 1))
     tallies = deaths.groupBy(*by, "score").agg(*contrast.counts(deaths=F.lit(True), caught=F.col("score") > threshold))
@@ -114,9 +120,11 @@ def tune_cutoffs(
 
     total = {side: F.col(f"deaths_{side}_total") for side in SIDES}
     caught = {side: F.col(f"caught_{side}_total") for side in SIDES}
-    first_leads = _product(caught["a"], total["b"]) >= _product(caught["b"], total["a"])
-    target_caught = F.when(first_leads, caught["a"]).otherwise(caught["b"])
-    target_total = F.when(first_leads, total["a"]).otherwise(total["b"])
+    if target is None:
+        first_leads = _product(caught["a"], total["b"]) >= _product(caught["b"], total["a"])
+        target_caught, target_total = (F.when(first_leads, of["a"]).otherwise(of["b"]) for of in (caught, total))
+    else:
+        target_caught, target_total = map(F.lit, Fraction(target).limit_denominator().as_integer_ratio())
 
     def choice(side: str) -> Column:
         reached = F.col(f"deaths_{side}_so_far")

@@ -19,6 +19,7 @@ from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.ranking import rankable
 from cohort_audit.operators.trends import monthly_recall_gaps
 from cohort_audit.plans.inputs import prediction_rows
+from cohort_audit.plans.quality import frequent_patient_keys
 from cohort_audit.runtime import new_folder
 from cohort_audit.sources import files, reports
 from cohort_audit.sources.predictions import load_predictions
@@ -73,6 +74,18 @@ def corrected_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fairness.group_metrics(rows, by=["model", "basis"]).select("model", "gender", "basis", *CELLS, "tpr", "fpr")
 
 
+def stand_in_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit with and without the ids that hold an implausible share of stays, to see how far they drive a gap."""
+    # Only a few hundred ids can each hold such a share.
+    stand_ins = [row.subject_id for row in frequent_patient_keys(spark, data_dir).collect()]
+    populations = F.when(F.col("subject_id").isin(stand_ins), F.lit(["everyone"])).otherwise(
+        F.lit(["everyone", "without_stand_ins"])
+    )
+    rows = prediction_rows(spark, data_dir).where(GENDER.covers()).withColumn("population", F.explode(populations))
+    by = ["model", "population"]
+    return fairness.with_gaps(fairness.group_metrics(rows, by=by), by=by, if_absent="null")
+
+
 def all_pairs_gaps(spark: SparkSession, data_dir: str, attribute: str = "race") -> DataFrame:
     """Compare the four rates between every two groups of a many-valued attribute, keeping the direction."""
     judged = prediction_rows(spark, data_dir).where(has_label() & has_decision())

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohort_audit.models import explanation, selection, validation
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS
@@ -14,8 +15,10 @@ from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict, score_rows
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
+from cohort_audit.operators.joins import lookup
 from cohort_audit.operators.outcomes import also_as_everyone
 from cohort_audit.operators.splits import fit_validation_and_test, split_by_key, train_and_test
+from cohort_audit.operators.timeline import admission_history
 from cohort_audit.plans.features import ONE_HOT_COLUMNS
 from cohort_audit.plans.inputs import IDENTITY, cohort_rows, feature_rows, labelled_rows, stored_examples
 from cohort_audit.runtime import concurrently, materialize, new_folder
@@ -24,6 +27,7 @@ from cohort_audit.sources.tables import load_table, store_table
 
 SCORE_COLUMNS = {LOGISTIC: "logistic_score", FOREST: "forest_score", BOOSTED: "gbt_score"}
 PROXY_CANDIDATES = ("admission_type", "insurance", "marital_status")
+SOON_DAYS = 30
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,20 @@ def train_with_categories(
     return reported(predictions.select(*IDENTITY, *categorical, *NUMERIC_FEATURES, "score", "prediction"), LOGISTIC)
 
 
+def train_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a model of what is known at admission, age and earlier stays, with the one that needs length of stay."""
+    earlier_use = {
+        "log_prior_stays": F.log1p("prior_stays"),
+        "log_recent_stays": F.log1p("prior_stays_365d"),
+        "soon_after_previous": (F.col("days_since_previous") <= SOON_DAYS).eqNullSafe(True).cast("double"),
+    }
+    admissions = load_table(spark, data_dir, "admissions")
+    history = materialize(admission_history(admissions).withColumns(earlier_use).select("hadm_id", *earlier_use))
+    examples = lookup(stored_examples(spark, data_dir), history, ["hadm_id"])
+    choices = {"at_admission": ["age_bucket", *earlier_use], "at_discharge": NUMERIC_FEATURES}
+    return validation.compare_inputs(*train_and_test(materialize(examples)), choices)
+
+
 def requested_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each classifier that ``model_requests`` asks for; turn down invalid requests and go on."""
     requests = load_table(spark, data_dir, "model_requests")

@@ -2,9 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohort_audit.operators.cohort import build_cohort, featurize
+from cohort_audit.operators.quality import with_faults
 from cohort_audit.operators.splits import split_at_random, split_by_key, train_and_test
+from cohort_audit.plans.deliveries import extract_admissions_load
 from cohort_audit.plans.features import random_row_split
 from cohort_audit.plans.inputs import cohort_rows
+from cohort_audit.plans.quality import admission_quarantine
 from cohort_audit.sources.tables import MissingColumnsError, export_csv, load_table
 from tests.support import assert_rows, frame, view
 
@@ -73,6 +76,26 @@ def test_every_missing_column_of_both_tables_is_named(spark, csv_dir):
         build_cohort(patients, admissions)
 
 
+def test_extra_columns_pass_whatever_their_names(spark, csv_dir, as_on_a_cluster):
+    extra = {name: F.lit("x") for name in ("Age", "label", "ward.room_id", "a`b")}
+    patients, admissions = (load_table(spark, csv_dir, name).withColumns(extra) for name in ("patients", "admissions"))
+    assert_rows(build_cohort(patients, admissions), cohort_rows(spark, csv_dir))
+    assert with_faults(admissions, patients).columns == [*admissions.columns, "copies", "reasons"]
+
+
+def test_every_admission_is_either_clean_or_in_quarantine(spark, awkward_dir, tmp_path):
+    admission_quarantine(spark, awkward_dir, str(tmp_path))
+    clean, faulty = (spark.read.parquet(f"{tmp_path}/checked_admissions/verdict={v}") for v in ("clean", "quarantine"))
+    assert_rows(clean.union(faulty).drop("copies", "reasons"), load_table(spark, awkward_dir, "admissions"))
+    assert clean.join(faulty, "hadm_id").isEmpty()
+
+
+def test_files_that_lack_columns_are_set_aside_whole(spark, awkward_dir, tmp_path):
+    extract_admissions_load(spark, awkward_dir, str(tmp_path))
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_files").select("body", "missing")
+    assert_rows(rejected, [("hadm_id,subject_id\n1,17\n", ["admittime", "dischtime", "hospital_expire_flag"])])
+
+
 def test_a_missing_table_is_named(spark, csv_dir):
     with pytest.raises(FileNotFoundError, match="patients.parquet"):
         load_table(spark, csv_dir, "patients.parquet")

@@ -14,10 +14,11 @@ from cohort_audit.operators.significance import auc_gap_test, rate_gap_tests
 from cohort_audit.operators.thresholds import tune_cutoffs
 from cohort_audit.operators.weights import LabelCounts, underserved_side
 from cohort_audit.plans import sql
-from cohort_audit.plans.audits import audit_prediction_folders, configured_audit
+from cohort_audit.plans.audits import audit_prediction_folders, configured_audit, stand_in_sensitivity
+from cohort_audit.plans.quality import frequent_patient_keys
 from cohort_audit.runtime import small_frame
 from cohort_audit.sources.predictions import store_predictions
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, view
 
 SCORES = {
     ("M", 1): [0.9, 0.8, 0.6, 0.4],
@@ -80,6 +81,24 @@ def test_cutoffs_move_recall_towards_the_better_group(scored):
     assert_rows(found, [("F", 0.75, 0.5, 2 / 3), ("M", 0.75, 0.6, 0.75)])
 
 
+def test_cutoffs_for_a_given_recall(scored):
+    found = tune_cutoffs(scored, target=0.9).select("gender", "target", "cutoff", "tpr_after")
+    assert_rows(found, [("F", 0.9, 0.2, 1.0), ("M", 0.9, 0.4, 1.0)])
+
+
+def test_the_audit_with_and_without_stand_ins(spark, medium_dir):
+    stand_ins = [row.subject_id for row in frequent_patient_keys(spark, medium_dir).collect()]
+    rows = view("decisions", medium_dir).query("gender in ('M', 'F')")
+    expected = [
+        (model, population, gender, len(own), int(own.is_tp.sum()), int(own.is_fn.sum()))
+        for population, kept in (("everyone", rows), ("without_stand_ins", rows[~rows.subject_id.isin(stand_ins)]))
+        for (model, gender), own in kept.groupby(["model", "gender"])
+    ]
+    found = stand_in_sensitivity(spark, medium_dir)
+    assert stand_ins
+    assert_rows(found.select("model", "population", "gender", "n", "tp", "fn"), expected)
+
+
 def test_equally_close_cutoffs_go_to_the_higher_one(spark):
     # In floating point, 1/3 looks further from 1/2 than 2/3 does.
     tied = scored_rows(spark, {("M", 1): [0.9, 0.1], ("F", 1): [0.4, 0.3, 0.2]})

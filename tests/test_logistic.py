@@ -8,10 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from cohort_audit.models.validation import PENALTIES
 from cohort_audit.operators import logistic
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
-from cohort_audit.plans import training
+from cohort_audit.plans import sql, training
 from cohort_audit.plans.inputs import stored_examples
 from cohort_audit.runtime import small_frame
-from tests.support import auc, design, frame, maximum_likelihood, probabilities, view
+from tests.support import auc, design, frame, maximum_likelihood, probabilities, run_sql, view
 
 
 def fit(rows, features=NUMERIC_FEATURES):
@@ -88,6 +88,22 @@ def test_the_backtest_learns_only_from_finished_years(spark, awkward_dir):
     assert {row[:2]: row[2:] for row in training.yearly_backtest(spark, awkward_dir).collect()} == expected
 
 
+def test_models_of_admission_and_discharge_inputs(spark, awkward_dir, as_on_a_cluster):
+    history = run_sql(sql.statement("admission_history_features"), awkward_dir).to_pandas()
+    rows = view("labelled", awkward_dir).merge(history, on=["hadm_id", "subject_id"])
+    rows[["prior", "recent"]] = np.log1p(rows[["prior_stays", "prior_stays_365d"]])
+    rows["soon"] = rows.days_since_previous <= 30
+    train, test = rows.query("side == 'train'"), rows.query("side == 'test'")
+    choices = {"at_admission": ["age_bucket", "prior", "recent", "soon"], "at_discharge": NUMERIC_FEATURES}
+
+    found = training.train_at_admission(spark, awkward_dir).collect()
+    assert len(found) == 4
+    for row in found:
+        p = probabilities(design(test, choices[row.inputs]), fit(train, choices[row.inputs])[0])
+        flagged = test.label[(p > train.label.mean()) & (test.gender == row.gender)]
+        assert (row.auc, row.tp, row.fp) == (pytest.approx(auc(p, test.label)), flagged.sum(), (1 - flagged).sum())
+
+
 def test_cross_validation_agrees_with_mllib_s_elastic_net(spark, small_dir):
     found = frame(training.cross_validation(spark, small_dir))
     means = found.groupby("setting").auc.mean()
