@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from cohort_audit import files
 from cohort_audit.config import Study
 from cohort_audit.plans import study
 from cohort_audit.plans.catalog import JOBS
-from cohort_audit.sources import files
 from cohort_audit.sources.tables import store_table
 
 STAGES = {

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from cohort_audit import files
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD
 from cohort_audit.models.classifiers import MODEL_NAMES, UnknownModelError
 from cohort_audit.operators.categories import refuse_protected
 from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.splits import SEED, TEST_SHARE
-from cohort_audit.sources import files
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cohort_audit.frames import latest_rows, one_row_each, record
 from cohort_audit.functions.parsing import read_int
 from cohort_audit.functions.rates import has_label
-from cohort_audit.operators.cohort import COHORT_COLUMNS, eligible_patients, typed_stays
+from cohort_audit.operators.cohort import build_cohort
 from cohort_audit.operators.joins import lookup
-from cohort_audit.sources.tables import REQUIRED_COLUMNS
+from cohort_audit.schema import REQUIRED_COLUMNS
 
 CHANGE_VERSION = ("changed_at", "change_id")
 PREDICTION_VERSION = ("scored_at", "prediction_id")
@@ -47,13 +47,13 @@ def current_predictions(predictions: DataFrame, columns: Sequence[str] | None =
 def changed_cohort_rows(changes: DataFrame, patients: DataFrame) -> DataFrame:
     """What each changed stay now contributes to the cohort, with the version of its deciding change.
 
-    A stay that was deleted, or whose person is not eligible, yields one row with ``in_cohort`` false. That
-    row keeps an older change from bringing the stay back.
+    Each stay also yields one row with ``in_cohort`` false. It records the version even if the stay was deleted
+    or left the cohort, and so keeps an older change from bringing it back.
     """
     deciding = latest_rows(effective_changes(changes), ["hadm_id"], CHANGE_VERSION)
-    stays = typed_stays(deciding, CHANGE_VERSION)
-    paired = lookup(stays, eligible_patients(patients), ["subject_id"], "left", keys_from=changes)
-    return paired.select(*COHORT_COLUMNS, *CHANGE_VERSION, F.col("gender").isNotNull().alias("in_cohort"))
+    members = build_cohort(patients, deciding, CHANGE_VERSION).withColumn("in_cohort", F.lit(True))
+    versions = deciding.select("hadm_id", *CHANGE_VERSION, F.lit(False).alias("in_cohort"))
+    return members.unionByName(versions, allowMissingColumns=True)
 
 
 def on_both_label_bases(predictions: DataFrame, changes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.times import stay_hours
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.joins import join_many_to_many, lookup
-from cohort_audit.sources.tables import require_columns
+from cohort_audit.schema import require_columns
 
 COHORT_COLUMNS = ("subject_id", "hadm_id", "gender", "age", "admittime", "dischtime", "label", "los_hours")
 NUMERIC_FEATURES = ("age_bucket", "los_hours")

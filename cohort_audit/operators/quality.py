@@ -16,7 +16,7 @@ from cohort_audit.operators.cohort import is_eligible, typed_patients, typed_sta
 from cohort_audit.operators.groups import GENDER, SIDES
 from cohort_audit.operators.joins import lookup
 from cohort_audit.runtime import materialize
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, require_columns
+from cohort_audit.schema import REQUIRED_COLUMNS, require_columns
 
 ID_COLUMNS = ("subject_id", "hadm_id")
 INTEGER_COLUMNS = ("anchor_age", "hospital_expire_flag")

@@ -10,6 +10,7 @@ from cohort_audit.functions.ages import age_bucket
 from cohort_audit.functions.rates import count_where
 from cohort_audit.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from cohort_audit.operators.cohort import eligible_patients, typed_stays
+from cohort_audit.operators.joins import lookup
 from cohort_audit.operators.running import with_running
 
 # Kinds of marks on a timeline. At one instant, both ends of a period come before an admission.
@@ -88,7 +89,7 @@ def readmission_rates(patients: DataFrame, admissions: DataFrame, within_hours:
         .agg(F.sum("copies").alias("discharges"), count_where(returned, "copies").alias("readmitted"))
     )
     return (
-        per_person.join(eligible_patients(patients), "subject_id")
+        lookup(eligible_patients(patients), per_person, ["subject_id"], keys_from=patients)
         .groupBy("gender", age_bucket().alias("age_bucket"))
         .agg(F.sum("discharges").alias("discharges"), F.sum("readmitted").alias("readmitted"))
         .withColumn("rate", F.col("readmitted") / F.col("discharges"))

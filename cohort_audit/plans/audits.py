@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.functions.ages import age_bucket
 from cohort_audit.functions.rates import CELLS, has_decision, has_label
 from cohort_audit.models.classifiers import BOOSTED, MODEL_NAMES
@@ -21,7 +22,7 @@ from cohort_audit.operators.trends import monthly_recall_gaps
 from cohort_audit.plans.inputs import prediction_rows
 from cohort_audit.plans.quality import frequent_patient_keys
 from cohort_audit.runtime import new_folder
-from cohort_audit.sources import files, reports
+from cohort_audit.sources import reports
 from cohort_audit.sources.predictions import load_predictions
 from cohort_audit.sources.tables import load_table
 

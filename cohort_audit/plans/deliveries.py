@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.operators.cohort import build_cohort
 from cohort_audit.runtime import concurrently, new_folder
-from cohort_audit.sources import files
 from cohort_audit.sources.extracts import check_extracts, extract_rows, rejected_extracts
 from cohort_audit.sources.tables import load_table, store_table
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.frames import union_all
 from cohort_audit.operators import quality
 from cohort_audit.plans.inputs import cohort_rows, prediction_rows, source_tables
 from cohort_audit.runtime import new_folder
-from cohort_audit.sources import files
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, load_table, store_table
+from cohort_audit.schema import REQUIRED_COLUMNS
+from cohort_audit.sources.tables import load_table, store_table
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.config import Study
 from cohort_audit.frames import union_all
 from cohort_audit.functions.rates import has_label
@@ -26,11 +27,11 @@ from cohort_audit.operators.cohort import build_cohort, cohort_sizes, featurize,
 from cohort_audit.operators.ranking import exact_areas
 from cohort_audit.operators.splits import split_at_random, train_and_test
 from cohort_audit.runtime import concurrently, materialize, new_folder
-from cohort_audit.sources import files
+from cohort_audit.schema import REQUIRED_COLUMNS
 from cohort_audit.sources.predictions import load_predictions
 from cohort_audit.sources.reports import log_rows, store_audit_report
 from cohort_audit.sources.stages import StageOutput, read_finished, version_of
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, find_table, load_table
+from cohort_audit.sources.tables import find_table, load_table
 
 log = logging.getLogger(__name__)
 

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.models import explanation, selection, validation
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS
 from cohort_audit.models.evaluation import log_dashboard, reported
@@ -22,7 +23,6 @@ from cohort_audit.operators.timeline import admission_history
 from cohort_audit.plans.features import ONE_HOT_COLUMNS
 from cohort_audit.plans.inputs import IDENTITY, cohort_rows, feature_rows, labelled_rows, stored_examples
 from cohort_audit.runtime import concurrently, materialize, new_folder
-from cohort_audit.sources import files
 from cohort_audit.sources.tables import load_table, store_table
 
 SCORE_COLUMNS = {LOGISTIC: "logistic_score", FOREST: "forest_score", BOOSTED: "gbt_score"}

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.frames import time_slices
 from cohort_audit.operators.changes import CHANGE_VERSION, PREDICTION_VERSION, changed_cohort_rows, current_predictions
 from cohort_audit.operators.cohort import COHORT_COLUMNS, build_cohort
 from cohort_audit.plans.inputs import prediction_rows, source_tables
 from cohort_audit.runtime import new_folder
-from cohort_audit.sources import files
 from cohort_audit.sources.merged import MergedTable, folder_name, id_shard
 from cohort_audit.sources.tables import load_table
 
@@ -21,7 +21,9 @@ class CurrentCohort:
     """The stored cohort, into which batches of the change feed can be merged in any order, and again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergedTable(spark, path, key=("hadm_id",), version=CHANGE_VERSION, partitions=("shard",))
+        self.table = MergedTable(
+            spark, path, key=("hadm_id",), version=CHANGE_VERSION, partitions=("shard",), starts_unversioned=True
+        )
 
     def create(self, cohort: DataFrame) -> None:
         """Store the first cohort. Its rows have no version, so any change outranks them."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohort_audit.sources import files
+from cohort_audit import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohort_audit.frames import computed_once
 from cohort_audit.functions.csv_text import csv_fields, csv_lines, unquoted
-from cohort_audit.sources.tables import REQUIRED_COLUMNS
+from cohort_audit.schema import REQUIRED_COLUMNS
 
 
 def _required_names() -> Column:

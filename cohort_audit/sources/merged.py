@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohort_audit.sources import files
+from cohort_audit import files
+from cohort_audit.frames import union_all
+from cohort_audit.operators.joins import lookup
 
 IDS_PER_BLOCK = 1 << 20
 SHARDS = 1024
@@ -38,7 +40,9 @@ def folder_name(column: str) -> Column:
 class MergedTable:
     """A table that keeps, for each ``key``, the rows of the greatest ``version`` that it has been given.
 
-    That rule makes the content independent of batch boundaries, order and replays.
+    That rule makes the content independent of batch boundaries, order and replays. With
+    ``starts_unversioned``, the first rows may have a null version, which yields to any other, and may repeat a
+    key any number of times.
 
     Rewriting a huge table for every small batch would cost far more than the batch. So a batch is stored
     beside the table, where :meth:`read` applies it, until the waiting batches reach ``rewrite_at`` of the
@@ -52,14 +56,15 @@ class MergedTable:
     key: tuple[str, ...]
     version: tuple[str, ...]
     partitions: tuple[str, ...]
-    rewrite_at: float = 0.2
+    starts_unversioned: bool = False
+    rewrite_at: float = 0.25
 
     def exists(self) -> bool:
         """Whether the table has been created completely."""
         return bool(files.read_text(self.spark, self._own("schema.json")))
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table from ``rows``. A null version yields to any other."""
+        """Start the table from ``rows``."""
         if self.exists():
             raise FileExistsError(f"There is a table at {self.path} already")
         self._write(rows.hint("rebalance", *self.partitions), self.path, "dynamic")
@@ -109,23 +114,17 @@ class MergedTable:
 
     def _apply(self, batches: list[str], stored: DataFrame) -> DataFrame:
         """``stored`` with the newest rows of ``batches`` in place of older ones."""
-        newest = self._scan(*batches)
-        if len(batches) > 1:
-            # A replayed batch repeats a version, so the folder breaks ties. A key occurs once per batch.
-            folder = F.substring_index("_metadata.file_path", "/", -2)
-            order = [*map(F.desc, self.version), F.substring_index(folder, "/", 1)]
-            rank = F.rank().over(Window.partitionBy(*self.key).orderBy(*order))
-            newest = newest.withColumn("recency", rank).where(F.col("recency") == 1).drop("recency")
-        kept = self._unless_outranked(stored, newest, ties_survive=True)
-        return kept.unionByName(self._unless_outranked(newest, stored, ties_survive=False))
-
-    def _unless_outranked(self, rows: DataFrame, rivals: DataFrame, *, ties_survive: bool) -> DataFrame:
-        # Structs compare null fields as equal, so null can be part of a key.
-        key, version = F.struct(*self.key), F.struct(*self.version)
-        versioned = rivals.where(F.col(self.version[0]).isNotNull())
-        claims = versioned.select(key.alias("rival_key"), version.alias("rival_version"))
-        outranked = F.col("rival_version") > version if ties_survive else F.col("rival_version") >= version
-        return rows.join(claims, (F.col("rival_key") == key) & outranked, "left_anti")
+        has_version = F.col(self.version[0]).isNotNull()
+        arrived = self._scan(*batches).withColumn("origin", F.element_at(F.split("_metadata.file_path", "/"), -2))
+        rivals = stored.where(has_version).unionByName(arrived, allowMissingColumns=True)
+        # A key has one version in each origin, which bounds this window. A replay ties, so the origin decides.
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.version), "origin")
+        newest = rivals.withColumn("recency", F.rank().over(newest_first)).where(F.col("recency") == 1)
+        parts = [newest]
+        if self.starts_unversioned:
+            changed = arrived.select(*self.key, F.lit(True).alias("changed")).distinct()
+            parts.append(lookup(stored.where(~has_version), changed, self.key, "left").where(F.col("changed").isNull()))
+        return union_all(part.select(*stored.columns) for part in parts)
 
     def _finish_swap(self) -> None:
         rewritten = self._own("rewritten")

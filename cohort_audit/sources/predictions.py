@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.frames import union_all
-from cohort_audit.sources import files
 
 
 def store_predictions(predictions: DataFrame, folder: str, model: str) -> None:

@@ -10,7 +10,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_audit.sources import files
+from cohort_audit import files
 from cohort_audit.sources.tables import store_table
 
 log = logging.getLogger(__name__)

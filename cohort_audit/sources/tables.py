@@ -1,41 +1,16 @@
-"""Load tables by name, check their columns and store results."""
+"""Load tables by name, and store results."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_audit.sources import files
-
-# The columns that each source table must have, in the order in which missing ones are reported.
-REQUIRED_COLUMNS = {
-    "patients": ("subject_id", "gender", "anchor_age"),
-    "admissions": ("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag"),
-}
+from cohort_audit import files
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz")
 
 
-class MissingColumnsError(ValueError):
-    """Source tables lack required columns. ``missing`` maps each such table to all the names it lacks."""
-
-    def __init__(self, missing: dict[str, list[str]]):
-        self.missing = missing
-        super().__init__("; ".join(f"{table} lacks {', '.join(names)}" for table, names in missing.items()))
-
-
-def require_columns(**columns_of_table: Iterable[str]) -> None:
-    """Fail once for every missing column of all the given tables. Case matters; extra columns pass."""
-    missing = {}
-    for table, columns in columns_of_table.items():
-        present = set(columns)
-        if absent := [name for name in REQUIRED_COLUMNS[table] if name not in present]:
-            missing[table] = absent
-    if missing:
-        raise MissingColumnsError(missing)
-
-
 def find_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a table. A name without a suffix finds the first of ``SUFFIXES`` that exists."""
     path = files.child(folder, name)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, require_columns
+from cohort_audit.schema import REQUIRED_COLUMNS, require_columns
 
 _STAY = "hadm_id bigint, subject_id bigint, admittime string, dischtime string, hospital_expire_flag string"
 

@@ -11,8 +11,8 @@ from cohort_audit.functions.rates import DEFAULT_THRESHOLD
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.operators.changes import CHANGE_VERSION, effective_changes, is_upsert
 from cohort_audit.operators.cohort import build_cohort, typed_stays
+from cohort_audit.schema import REQUIRED_COLUMNS, require_columns
 from cohort_audit.sources.merged import MergedTable, id_shard
-from cohort_audit.sources.tables import REQUIRED_COLUMNS, require_columns
 from cohort_audit.streaming.feeds import once_each
 from cohort_audit.streaming.targets import StreamTarget
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohort_audit.sources import files
+from cohort_audit import files
 from cohort_audit.sources.merged import MergedTable
 
 STATE_STORE = "spark.sql.streaming.stateStore"

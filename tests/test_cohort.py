@@ -8,7 +8,8 @@ from cohort_audit.plans.deliveries import extract_admissions_load
 from cohort_audit.plans.features import random_row_split
 from cohort_audit.plans.inputs import cohort_rows
 from cohort_audit.plans.quality import admission_quarantine
-from cohort_audit.sources.tables import MissingColumnsError, export_csv, load_table
+from cohort_audit.schema import MissingColumnsError
+from cohort_audit.sources.tables import export_csv, load_table
 from tests.support import assert_rows, frame, view
 
 # Made-up records, one for each edge of the cohort's rules.

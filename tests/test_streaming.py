@@ -11,8 +11,9 @@ from cohort_audit.models.classifiers import LOGISTIC
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.plans.inputs import cohort_rows, labelled_rows
+from cohort_audit.schema import MissingColumnsError
 from cohort_audit.sources.merged import MergedTable
-from cohort_audit.sources.tables import MissingColumnsError, load_table
+from cohort_audit.sources.tables import load_table
 from cohort_audit.streaming import monitors, stays
 from cohort_audit.streaming.feeds import arriving
 from cohort_audit.streaming.targets import StreamTarget
