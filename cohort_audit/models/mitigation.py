@@ -12,7 +12,7 @@ from functools import partial
 from operator import call
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import one_row_each, record, union_all
@@ -29,6 +29,7 @@ from cohort_audit.operators.weights import LabelCounts, underserved_side
 from cohort_audit.runtime import concurrently, materialize, small_frame
 
 BY_STRATEGY = ("model", "strategy")
+WEIGHTS_PER_STEP = 3
 WEIGHT_GROWTH = 4.0
 
 
@@ -114,52 +115,65 @@ def search_equal_recall_weight(
     contrast: Contrast = GENDER,
     overrides: Mapping[str, float] | None = None,
     tolerance: float = 0.02,
-    max_attempts: int = 6,
+    max_steps: int = 2,
 ) -> DataFrame:
     """Refit boosted trees with more weight on the under-served group's deaths until both recalls agree.
 
-    The first attempt only balances the labels, and shows which group is under-served. The weight then grows
-    until the validation gap is within ``tolerance``, and is bisected if it overshoots. There is one row per
-    attempt; ``chosen`` marks the smallest gap. The model cannot see the group, so closing the gap raises
-    false alarms for everybody, which ``accuracy`` and the false-positive rates show.
+    The first attempt only balances the labels, and shows which group is under-served. Each step then tries a
+    few weights side by side, until one brings the validation gap within ``tolerance``. There is one row per
+    attempt; ``chosen`` marks the smallest weight that closes the gap or, failing that, the smallest gap.
+
+    The model cannot see the group, so closing the gap raises false alarms for everybody, which ``accuracy``
+    and the false-positive rates show.
     """
+    spark = fit_rows.sparkSession
     training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
     balanced = LabelCounts.of(training.cells, contrast, copies="n").balanced()
-    validation = materialize(
-        at_nearest_level(validation_rows, training.grid.levels)
-        .groupBy(*training.inputs, contrast.column, "label")
-        .agg(F.count("*").alias("n"))
-    )
+    levelled = at_nearest_level(validation_rows, training.grid.levels)
+    validation = materialize(levelled.groupBy(*training.inputs, contrast.column, "label").agg(F.count("*").alias("n")))
 
-    def attempt(weight: Column) -> dict[str, float]:
-        decided = predict(training.fit(BOOSTED, overrides, weight), validation)
-        cells = decided.agg(*contrast.counts("n", **cell_conditions()), F.sum("n").alias("rows"))
-        right = F.col("tp_a") + F.col("tn_a") + F.col("tp_b") + F.col("tn_b")
-        rates = (rate(*rate_fractions(f"_{s}")[name]).alias(f"{name}_{s}") for name in ("tpr", "fpr") for s in SIDES)
-        return cells.select(*rates, rate(right, "rows").alias("accuracy")).first().asDict()
+    def attempt(weight: Column) -> Row:
+        return _error_profile(predict(training.fit(BOOSTED, overrides, weight), validation), contrast)
 
     results = {1.0: attempt(balanced)}
-    behind, ahead = ("a", "b") if results[1.0]["tpr_a"] < results[1.0]["tpr_b"] else ("b", "a")
+    behind, ahead = ("a", "b") if results[1.0].tpr_a < results[1.0].tpr_b else ("b", "a")
     boosted = contrast.member(behind) & (F.col("label") == 1)
 
-    def shortfall(weight: float) -> float:
-        return results[weight][f"tpr_{ahead}"] - results[weight][f"tpr_{behind}"]
+    def shortfalls() -> dict[float, float]:
+        return {weight: result[f"tpr_{ahead}"] - result[f"tpr_{behind}"] for weight, result in results.items()}
 
-    weight, too_low, too_high = 1.0, 1.0, math.inf
-    while abs(shortfall(weight)) > tolerance and len(results) < max_attempts:
-        too_low, too_high = (weight, too_high) if shortfall(weight) > 0 else (too_low, weight)
-        weight = too_low * WEIGHT_GROWTH if math.isinf(too_high) else math.sqrt(too_low * too_high)
-        results[weight] = attempt(balanced * F.when(boosted, weight).otherwise(1.0))
+    for _ in range(max_steps):
+        if min(map(abs, shortfalls().values())) <= tolerance:
+            break
+        weights = _next_weights(shortfalls())
+        columns = [balanced * F.when(boosted, weight).otherwise(1.0) for weight in weights]
+        results.update(zip(weights, concurrently(spark, attempt, columns)))
 
-    gaps = {weight: abs(shortfall(weight)) for weight in results}
-    best = min(gaps, key=gaps.get)
+    gaps = {weight: abs(shortfall) for weight, shortfall in shortfalls().items()}
+    best = min(gaps, key=lambda weight: (max(gaps[weight], tolerance), weight))
     report = small_frame(
-        fit_rows.sparkSession,
+        spark,
         [
-            (number, contrast.values[behind], weight, *results[weight].values(), gap, gap <= tolerance, weight == best)
+            (number, contrast.values[behind], weight, *results[weight], gap, gap <= tolerance, weight == best)
             for number, (weight, gap) in enumerate(gaps.items(), 1)
         ],
         "attempt int, underserved string, weight double, tpr_a double, tpr_b double, fpr_a double, fpr_b double, "
         "accuracy double, equal_opportunity_gap double, closed boolean, chosen boolean",
     )
     return contrast.named(report, "tpr", "fpr")
+
+
+def _error_profile(decided: DataFrame, contrast: Contrast) -> Row:
+    """Both sides' recall and false-positive rate, and the accuracy, of cells that stand for ``n`` rows each."""
+    counts = decided.agg(*contrast.counts("n", **cell_conditions()), F.sum("n").alias("rows"))
+    right = F.col("tp_a") + F.col("tn_a") + F.col("tp_b") + F.col("tn_b")
+    rates = (rate(*rate_fractions(f"_{s}")[name]).alias(f"{name}_{s}") for name in ("tpr", "fpr") for s in SIDES)
+    return counts.select(*rates, rate(right, "rows").alias("accuracy")).first()
+
+
+def _next_weights(shortfalls: Mapping[float, float]) -> list[float]:
+    """Larger weights while all fall short; once one overshoots, weights between it and the one before."""
+    too_high = min((weight for weight, shortfall in shortfalls.items() if shortfall < 0), default=math.inf)
+    too_low = max(weight for weight in shortfalls if weight < too_high)
+    ratio = WEIGHT_GROWTH if math.isinf(too_high) else (too_high / too_low) ** (1 / (WEIGHTS_PER_STEP + 1))
+    return [too_low * ratio**power for power in range(1, WEIGHTS_PER_STEP + 1)]

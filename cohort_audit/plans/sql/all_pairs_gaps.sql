@@ -1,6 +1,8 @@
 WITH groups AS (
-    SELECT model, race, count(*) AS n, avg(prediction) AS positive_rate, coalesce(avg(prediction) FILTER (label = 1), 0) AS tpr,
-           coalesce(avg(prediction) FILTER (label = 0), 0) AS fpr, coalesce(avg(label) FILTER (prediction = 1), 0) AS precision
+    SELECT model, race, count(*) AS n, avg(prediction) AS positive_rate,
+           coalesce(avg(prediction) FILTER (label = 1), 0) AS tpr,
+           coalesce(avg(prediction) FILTER (label = 0), 0) AS fpr,
+           coalesce(avg(label) FILTER (prediction = 1), 0) AS precision
     FROM judged JOIN stay_attributes USING (hadm_id)
     GROUP BY ALL
 )

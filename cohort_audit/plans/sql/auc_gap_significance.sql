@@ -11,7 +11,8 @@ WITH placements AS (
     SELECT model, gender, label, avg(placement) AS auc, var_samp(placement) / count(*) AS variance
     FROM placements GROUP BY ALL HAVING count(*) >= 2
 )
-SELECT model, max(auc) FILTER (gender = 'M' AND label = 1) AS auc_m, max(auc) FILTER (gender = 'F' AND label = 1) AS auc_f,
+SELECT model, max(auc) FILTER (gender = 'M' AND label = 1) AS auc_m,
+       max(auc) FILTER (gender = 'F' AND label = 1) AS auc_f,
        sum(variance) FILTER (gender = 'M') AS var_m, sum(variance) FILTER (gender = 'F') AS var_f,
        (auc_m - auc_f) / nullif(sqrt(var_m + var_f), 0) AS z, abs(z) > 1.959964 AS significant
 FROM classes

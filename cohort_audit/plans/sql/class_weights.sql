@@ -1,5 +1,6 @@
 WITH underserved AS (
-    SELECT if(coalesce(avg(prediction) FILTER (gender = 'M'), 0) < coalesce(avg(prediction) FILTER (gender = 'F'), 0), 'M', 'F')
+    SELECT if(coalesce(avg(prediction) FILTER (gender = 'M'), 0) < coalesce(avg(prediction) FILTER (gender = 'F'), 0),
+           'M', 'F')
     FROM deaths
     WHERE model = 'logistic_regression'
 )

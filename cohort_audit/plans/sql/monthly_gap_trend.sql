@@ -5,7 +5,8 @@ SELECT model, month::DATE AS month,
        avg(prediction) FILTER (male AND ago < 6) - avg(prediction) FILTER (NOT male AND ago < 6) AS difference_6m,
        avg(prediction) FILTER (male) - avg(prediction) FILTER (NOT male) AS difference_to_date
 FROM (SELECT *, date_diff('month', died_in, month) AS ago
-      FROM (SELECT model, unnest(generate_series(min(died_in), max(died_in), INTERVAL 1 MONTH)) AS month FROM dated GROUP BY model)
+      FROM (SELECT model, unnest(generate_series(min(died_in), max(died_in), INTERVAL 1 MONTH)) AS month
+            FROM dated GROUP BY model)
       JOIN dated USING (model)
       WHERE died_in <= month)
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT model, gender, score, least(floor(10 * score), 9) AS own_bin, date_trunc('quarter', scored_at)::DATE AS quarter,
+    SELECT model, gender, score, least(floor(10 * score), 9) AS own_bin,
+           date_trunc('quarter', scored_at)::DATE AS quarter,
            year(scored_at) = min(year(scored_at)) OVER (PARTITION BY model, gender) AS in_baseline
     FROM decisions
     WHERE gender IN ('M', 'F') AND score BETWEEN 0 AND 1 AND NOT isnan(score)

@@ -9,7 +9,8 @@ WITH groups AS (
     GROUP BY model, strategy, gender
 )
 SELECT model, strategy, a.gender, a.tp, a.fp, a.fn, a.tn, (a.tp + a.tn + b.tp + b.tn) / (a.n + b.n) AS accuracy,
-       abs((a.tp + a.fp) / a.n - (b.tp + b.fp) / b.n) AS demographic_parity_gap, abs(a.tpr - b.tpr) AS equal_opportunity_gap,
+       abs((a.tp + a.fp) / a.n - (b.tp + b.fp) / b.n) AS demographic_parity_gap,
+       abs(a.tpr - b.tpr) AS equal_opportunity_gap,
        abs(a.fpr - b.fpr) AS fpr_gap, abs(a.precision - b.precision) AS precision_gap
 FROM groups a JOIN groups b USING (model, strategy)
 WHERE a.gender <> b.gender

@@ -9,7 +9,8 @@ WITH populations AS (
     WINDOW flagged AS (PARTITION BY population, model ORDER BY score DESC)
 ), strips AS (
     SELECT *, (fp - lag(fp, 1, 0) OVER curve) * (tp + lag(tp, 1, 0) OVER curve) / 2 AS roc,
-           (tp - lag(tp, 1, 0) OVER curve) * (tp / (tp + fp) + lag(tp / (tp + fp), 1, tp / (tp + fp)) OVER curve) / 2 AS pr
+           (tp - lag(tp, 1, 0) OVER curve)
+               * (tp / (tp + fp) + lag(tp / (tp + fp), 1, tp / (tp + fp)) OVER curve) / 2 AS pr
     FROM points
     WINDOW curve AS (PARTITION BY population, model ORDER BY score DESC)
 )

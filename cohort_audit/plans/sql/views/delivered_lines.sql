@@ -8,10 +8,12 @@ WITH lines AS (
 ), pieces AS (
     SELECT *, coalesce(sum(length(piece) - length(replace(piece, '"', ''))) OVER earlier, 0) % 2 = 0 AS starts_field
     FROM (SELECT extract_id, line_number, generate_subscripts(pieces, 1) AS place, unnest(pieces) AS piece FROM lines)
-    WINDOW earlier AS (PARTITION BY extract_id, line_number ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (PARTITION BY extract_id, line_number ORDER BY place
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ), fields AS (
     SELECT extract_id, line_number, field, string_agg(piece, ',' ORDER BY place) AS text
-    FROM (SELECT *, count_if(starts_field) OVER (PARTITION BY extract_id, line_number ORDER BY place) AS field FROM pieces)
+    FROM (SELECT *, count_if(starts_field) OVER (PARTITION BY extract_id, line_number ORDER BY place) AS field
+          FROM pieces)
     GROUP BY ALL
 )
 SELECT extract_id, line_number, list(if(text LIKE '"%"', replace(text[2:-2], '""', '"'), text) ORDER BY field) AS fields

@@ -6,7 +6,8 @@ WITH groups AS (
     FROM decisions
     GROUP BY model, gender
 )
-SELECT g.*, abs(m.positive_rate - f.positive_rate) AS demographic_parity_gap, abs(m.tpr - f.tpr) AS equal_opportunity_gap,
+SELECT g.*, abs(m.positive_rate - f.positive_rate) AS demographic_parity_gap,
+       abs(m.tpr - f.tpr) AS equal_opportunity_gap,
        abs(m.fpr - f.fpr) AS fpr_gap, abs(m.precision - f.precision) AS precision_gap
 FROM groups g
 LEFT JOIN groups m ON m.model = g.model AND m.gender = 'M'

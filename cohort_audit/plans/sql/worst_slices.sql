@@ -16,5 +16,6 @@ WITH traits AS (
 SELECT model, row_number() OVER widest::INTEGER AS rank, * EXCLUDE (model)
 FROM slices
 WINDOW widest AS (PARTITION BY model
-                  ORDER BY round(abs(difference), 9) DESC, attribute_a, value_a, attribute_b NULLS FIRST, value_b NULLS FIRST)
+                  ORDER BY round(abs(difference), 9) DESC,
+                           attribute_a, value_a, attribute_b NULLS FIRST, value_b NULLS FIRST)
 QUALIFY rank <= 20

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohort_audit.models.mitigation import search_equal_recall_weight
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.plans import mitigation
+from cohort_audit.runtime import small_frame
 from tests.support import auc, design, frame, maximum_likelihood, probabilities, view
 
 
@@ -95,3 +96,15 @@ def test_the_weight_search_closes_a_gap_that_weights_can_close(spark):
     assert attempts.equal_opportunity_gap[0] == 1 and not attempts.closed[0]
     (chosen,) = attempts[attempts.chosen].itertuples()
     assert chosen.closed and chosen.tpr_m == chosen.tpr_f and chosen.accuracy < attempts.accuracy[0]
+
+
+def test_the_weight_search_turns_back_after_overshooting(spark):
+    # Made-up cells of (gender, hours, deaths, survivors). Half of the men's deaths are caught at any weight. The
+    # women's first cell is flagged from a weight of 1.5 up, and their second from 3.
+    cells = [("M", 1.0, 100, 0), ("M", 2.0, 100, 130), ("F", 3.0, 10, 15), ("F", 4.0, 10, 30), ("F", 5.0, 0, 45)]
+    stays = [(gender, 2.0, hours, label) for gender, hours, died, lived in cells for label in [1] * died + [0] * lived]
+    rows = small_frame(spark, stays, "gender string, age_bucket double, los_hours double, label int")
+    attempts = frame(search_equal_recall_weight(rows, rows, overrides={"max_iter": 1, "max_depth": 4}))
+    (chosen,) = attempts[attempts.chosen].itertuples()
+    assert list(attempts.weight[:4]) == [1, 4, 16, 64] and not attempts.closed[:4].any()
+    assert (chosen.weight, chosen.tpr_m, chosen.tpr_f) == pytest.approx((2, 0.5, 0.5))
