@@ -57,8 +57,10 @@ def build_cohort(patients: DataFrame, admissions: DataFrame, keep: Sequence[str]
     require_columns(patients=patients.columns, admissions=admissions.columns)
     extra = [name for name in dict.fromkeys(keep) if name not in COHORT_COLUMNS]
     stays = typed_stays(admissions, [name for name in extra if name in admissions.columns])
-    people = eligible_patients(patients, [name for name in extra if name not in admissions.columns])
-    return join_many_to_many(stays, people, ["subject_id"], right_keys_from=patients).select(*COHORT_COLUMNS, *extra)
+    # One table may come from CSV, with text ids, and the other from Parquet.
+    comparable = patients.withColumn("subject_id", F.col("subject_id").try_cast(stays.schema["subject_id"].dataType))
+    people = eligible_patients(comparable, [name for name in extra if name not in admissions.columns])
+    return join_many_to_many(stays, people, ["subject_id"], right_keys_from=comparable).select(*COHORT_COLUMNS, *extra)
 
 
 def with_model_inputs(cohort: DataFrame) -> DataFrame:

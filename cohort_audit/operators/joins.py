@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohort_audit.frames import verbatim
 from cohort_audit.runtime import shuffle_width
 
-# A key is hot when it fills more than one piece, and is then cut into as many pieces as it fills.
+# Think of the rows as so many equal pieces for each shuffle task. A key that fills more than one is hot.
 PIECES_PER_TASK = 8
 MAX_PIECES = 20_000
 SAMPLED_ROWS_PER_PIECE = 25

@@ -84,6 +84,17 @@ def test_extra_columns_pass_whatever_their_names(spark, csv_dir, as_on_a_cluster
     assert with_faults(admissions, patients).columns == [*admissions.columns, "copies", "reasons"]
 
 
+def test_text_ids_meet_numeric_ones(spark, as_on_a_cluster):
+    def tables(patient_ids, stay_ids):
+        patients = spark.sql(f"SELECT explode({patient_ids}) subject_id, 'F' gender, 50 anchor_age")
+        stay = "1 hadm_id, '2150-01-01' admittime, '2150-01-02' dischtime, 0 hospital_expire_flag"
+        return patients, spark.sql(f"SELECT explode({stay_ids}) subject_id, {stay}")
+
+    text, numbers = "array('17', 'n/a')", "array(17L, 18L)"
+    assert_rows(build_cohort(*tables(text, numbers)).select("subject_id"), [(17,)])
+    assert_rows(build_cohort(*tables(numbers, text)).select("subject_id"), [("17",)])
+
+
 def test_every_admission_is_either_clean_or_in_quarantine(spark, awkward_dir, tmp_path):
     admission_quarantine(spark, awkward_dir, str(tmp_path))
     clean, faulty = (spark.read.parquet(f"{tmp_path}/checked_admissions/verdict={v}") for v in ("clean", "quarantine"))

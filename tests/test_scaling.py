@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -113,3 +114,11 @@ def test_filters_on_parsed_values_do_not_parse_again(spark, small_dir, capsys):
 )
 def test_plans_have_no_python_no_product_and_no_single_task_stage(spark, small_dir, as_on_a_cluster, capsys, job):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|remark", plan_of(job(spark, small_dir), capsys))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    # A made-up stand-in for a session on a cluster.
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)

@@ -1,6 +1,7 @@
 """The continuous jobs on a few made-up messages. Each job is stopped and resumed between deliveries."""
 
 import uuid
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -37,7 +38,8 @@ def deliver(spark, tmp_path):
     def drop_file(feed, rows):
         folder = tmp_path / feed
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(feed, rows), folder / f"{uuid.uuid4().hex}.parquet")
+        pq.write_table(arrow_table(feed, rows), folder / "_incomplete")
+        (folder / "_incomplete").rename(folder / f"{uuid.uuid4().hex}.parquet")
         return arriving(spark, str(folder), feed)
 
     return drop_file
@@ -146,3 +148,16 @@ def test_outcomes_match_whichever_side_comes_first(spark, deliver, target):
         monitors.match_outcomes(*streams, target).awaitTermination()
     found = target.appended_rows(spark).select("prediction_id", "change_id", "wait_hours")
     assert_rows(found, [(10, 1, 0.0), (10, 2, 1440.0), (11, 1, 0.0), (11, 2, 1440.0)])
+
+
+def test_a_job_that_keeps_running_picks_up_later_files(spark, deliver, target):
+    query = monitors.monitor_fairness(deliver("predictions", [scoring(1)]), replace(target, every="1 second"))
+    try:
+        query.processAllAvailable()
+        deliver("predictions", [scoring(1), scoring(2)])
+        # The first wait may end on a look at the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(monitors.weekly_dashboard(spark, target).select("n"), [(2,)])
