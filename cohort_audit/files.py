@@ -37,6 +37,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{system.getFileStatus(location).getModificationTime()}/{content.getFileCount()}/{content.getLength()}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder. Only for one that this application made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have Hadoop remove a scratch folder when the application ends. Only for one that the caller just made."""
     system, location = _locate(spark, path)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +24,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# The folders that were made inside the innermost ``scratch`` block.
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -44,17 +49,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cohort-audit-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the copies that :func:`materialize` made inside it are removed."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for path in made:
+            files.remove(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
-    Unlike a cache, the copy outlives lost executors and needs no release. Spark also learns its true
-    size, on which it bases the choice between a broadcast and a shuffle. The copy is removed when the
-    application ends.
+    Unlike a cache, the copy outlives lost executors. Spark also learns its true size, on which it bases the
+    choice between a broadcast and a shuffle. The copy is removed at the end of the enclosing :func:`scratch`
+    block, or else of the application.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the copies that it made on the way."""
     path = new_folder(spark, "step")
-    rows.write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(spark, path)
+    if (made := _scratch_folders.get()) is not None:
+        made.append(path)
+    with scratch(spark):
+        rows = build()
+        rows.write.parquet(path, mode="errorifexists")
+    if made is None:
+        files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -82,5 +109,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     Training is a long chain of short jobs, so one chain alone leaves most of a cluster idle.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
