@@ -24,13 +24,12 @@ from cohort_audit.frames import union_all
 from cohort_audit.llm.documents import (
     KEY,
     ROW_BYTES,
-    key_columns,
     keyed_texts,
     map_texts,
-    packed,
     stored_findings,
     text_bytes,
     unpacked,
+    with_findings,
 )
 from cohort_audit.llm.ragged import Ragged, distinct, find, is_first, ranges
 from cohort_audit.llm.shingles import AT_PUNCTUATION_TOO, Words, odd_multipliers
@@ -130,7 +129,7 @@ def find_contamination(
     Null and empty texts match nothing, on either side. An item without an id contaminates but is not listed. Repeated
     items count once, and every row of ``docs`` is judged by its own text, whatever its id.
     """
-    found = packed(docs, *key_columns()).join(_findings(docs, items, rule, block_bytes), KEY, "left")
+    found = with_findings(docs, _findings(docs, items, rule, block_bytes))
     return unpacked(
         found,
         contaminated=F.col("containment").isNotNull(),
@@ -143,7 +142,7 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: ContainmentRule = ContainmentRule(), block_bytes: int = 16 << 20
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds no item."""
-    return unpacked(packed(docs, *key_columns()).join(_findings(docs, items, rule, block_bytes), KEY, "anti"))
+    return unpacked(with_findings(docs, _findings(docs, items, rule, block_bytes), "anti"))
 
 
 def _findings(docs: DataFrame, items: DataFrame, rule: ContainmentRule, block_bytes: int) -> DataFrame:

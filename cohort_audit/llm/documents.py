@@ -54,6 +54,16 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(value.alias(name) for name, value in merged.items()))
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that a join never gathers it for a broadcast, however small it is."""
+    return rows.hint("merge")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """The :func:`packed` documents, joined to a table that has at most one row per ``KEY``."""
+    return packed(docs, *key_columns()).join(per_document(findings), KEY, how)
+
+
 def stored_findings(spark: SparkSession, search: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of a search that has several stored steps, and keep nothing else on disk.
 

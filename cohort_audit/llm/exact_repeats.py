@@ -27,13 +27,13 @@ from cohort_audit.llm.documents import (
     KEY,
     excerpt,
     join_spans,
-    key_columns,
     keyed_texts,
     map_batches,
-    packed,
+    per_document,
     stored_findings,
     text_bytes,
     unpacked,
+    with_findings,
     without_spans,
 )
 from cohort_audit.llm.grouping import group_size, join_groups, recurring, with_summary
@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = MAX_SH
         spans = join_spans(_repeated_spans(pieces, KEY, length, grams[1:], shard_bytes))
         return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
-    found = packed(docs, *key_columns()).join(stored_findings(docs.sparkSession, search), KEY, "left")
+    found = with_findings(docs, stored_findings(docs.sparkSession, search))
     rows = found.withColumns({"spans": F.coalesce("spans", F.array()), "data": text_bytes("doc.text")})
     return unpacked(rows, removed_spans=F.col("spans"), kept_bytes=without_spans(F.col("data"), F.col("spans")))
 
@@ -132,7 +132,7 @@ def _shared_pieces(texts: DataFrame, length: int, gram: int) -> DataFrame:
     dealt = with_summary(shared, "anchor", F.xxhash64(F.min(F.struct(*KEY, "stretch"))).alias("shard"))
     piece = excerpt(F.col("text"), F.col("start"), F.col("end") + (length - 1)).alias("piece")
     wanted = materialize(join_spans(dealt, ["stretch", "shard"]))
-    return texts.join(wanted, KEY).select(*KEY, "start", "shard", piece, F.lit(1).alias("copies"))
+    return texts.join(per_document(wanted), KEY).select(*KEY, "start", "shard", piece, F.lit(1).alias("copies"))
 
 
 def _repeated_spans(

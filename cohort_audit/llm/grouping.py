@@ -23,8 +23,13 @@ def group_size() -> Column:
     return F.count("*").alias("group_size")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to stored ``groups``, which have a row per key with the ``group_size`` in ``rows``."""
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner", strategy: str | None = "merge"
+) -> DataFrame:
+    """An inner or left join to stored ``groups``, which have a row per key with the ``group_size`` in ``rows``.
+
+    ``strategy`` is a join hint. Groups that do not grow with the rows need none: Spark broadcasts them if they fit.
+    """
     most = SALTED_GROUPS_PER_TASK * shuffle_width(rows.sparkSession)
     largest = groups.where(F.col("group_size") > ROWS_PER_SALT).orderBy(F.desc("group_size"), *on).limit(most)
     needed = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(most)).cast("int")
@@ -34,7 +39,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     left = rows.join(salted, list(on), "left").withColumn("salt", salt).drop("salts")
     right = groups.join(salted, list(on), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right.drop("salts"), [*on, "salt"], how).drop("salt")
+    return left.join(right.hint(strategy) if strategy else right, [*on, "salt"], how).drop("salt", "salts")
 
 
 def with_summary(rows: DataFrame, key: str, summary: Column) -> DataFrame:

@@ -70,8 +70,9 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     rows = _measured(docs, mixture, word_count() if tokens is None else tokens)
     cutoffs = stored_findings(docs.sparkSession, lambda: _cutoffs(materialize(rows.drop("doc")), mixture))
     in_prefix = F.coalesce(_turn(mixture) <= F.col("cutoff"), F.lit(False))
-    drawn = join_groups(rows, cutoffs, ["node"]).withColumn("draws", F.col("epochs") + in_prefix.cast("int"))
-    repeated = drawn.select("*", F.posexplode(F.array_repeat(F.lit(0), "draws")).alias("epoch", "repeat"))
+    drawn = join_groups(rows, cutoffs, ["node"], strategy=None)
+    draws = F.array_repeat(F.lit(0), F.col("epochs") + in_prefix.cast("int"))
+    repeated = drawn.select("*", F.posexplode(draws).alias("epoch", "repeat"))
     return unpacked(repeated, domain=F.col("domain"), n_tokens=F.col("tokens"), epoch=F.col("epoch"))
 
 
@@ -90,7 +91,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
             funded = children.withColumn("funds", F.lit(wanted).cast("long"))
         else:
             parents = nodes.select(_node(depth - 1), "budget", "leaves").toDF("parent", "funds", "group_size")
-            funded = join_groups(children, parents, ["parent"])
+            funded = join_groups(children, parents, ["parent"], strategy=None)
         nodes = materialize(_shared_out(funded, level).select(*LEVELS[:depth], "tokens", "leaves", "budget"))
     return nodes.drop("leaves")
 
@@ -116,7 +117,7 @@ def _shared_out(children: DataFrame, name: str) -> DataFrame:
 
     share = F.least(claim(later_weight + weight) - claim(later_weight), supply)
     budget = F.when(F.col("short"), supply).otherwise(share)
-    return join_groups(marked, materialize(families), ["parent"]).withColumn("budget", budget)
+    return join_groups(marked, materialize(families), ["parent"], strategy=None).withColumn("budget", budget)
 
 
 def _cutoffs(rows: DataFrame, mixture: Mixture) -> DataFrame:
@@ -128,7 +129,7 @@ def _cutoffs(rows: DataFrame, mixture: Mixture) -> DataFrame:
         (F.col("budget") % F.col("tokens")).alias("remainder"),
     )
     leaves = materialize(budgets.join(sizes.select("node", "group_size"), "node"))
-    turns = join_groups(rows.select("node", "identity", "tokens"), leaves.where("remainder > 0"), ["node"])
+    turns = join_groups(rows.drop(*LEVELS), leaves.where("remainder > 0"), ["node"], strategy=None)
     tallies = turns.groupBy("node", "remainder", _turn(mixture).alias("turn")).agg(F.sum("tokens").alias("tokens"))
     running = with_running(tallies, ["node"], [F.col("turn")], sums=["tokens"])
     last_turns = running.where("tokens_so_far - tokens < remainder").groupBy("node").agg(F.max("turn").alias("cutoff"))

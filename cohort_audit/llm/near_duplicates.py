@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from cohort_audit.frames import one_row_each, record
 from cohort_audit.llm import hyperminhash
-from cohort_audit.llm.documents import KEY, key_columns, map_texts, packed, stored_findings, text_bytes, unpacked
+from cohort_audit.llm.documents import (
+    KEY,
+    key_columns,
+    map_texts,
+    packed,
+    per_document,
+    stored_findings,
+    text_bytes,
+    unpacked,
+)
 from cohort_audit.llm.grouping import connected_components, group_size, join_groups, recurring, with_summary
 from cohort_audit.llm.ragged import Ragged, find, ranges
 from cohort_audit.llm.shingles import Words
@@ -53,8 +62,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps. Of rows with the same id and text, one stays."""
     dropped = _grouped(docs, shingle_words, threshold).where(~F.col("kept"))
-    rows = packed(docs, *key_columns()).dropDuplicates(KEY)
-    return unpacked(rows.join(dropped.select(F.col("doc_id").alias("id"), "fingerprint").distinct(), KEY, "anti"))
+    keys = dropped.select("doc_id", "fingerprint").toDF(*KEY).distinct()
+    return unpacked(packed(docs, *key_columns()).dropDuplicates(KEY).join(per_document(keys), KEY, "anti"))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -70,7 +79,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         copied = sets.where("group_size > 1").select("digest", F.col("id").alias("b"), "group_size")
         copies = join_groups(linkable.select("digest", F.col("id").alias("a")), copied, ["digest"]).select("a", "b")
         components = connected_components(copies.union(_links(sets, texts, shingle_words, threshold)))
-        return sketched.join(components, "id", "left").select(
+        return sketched.join(per_document(components), "id", "left").select(
             F.col("id").alias("doc_id"),
             "fingerprint",
             "n_shingles",
@@ -102,78 +111,78 @@ def _links(sets: DataFrame, texts: DataFrame, shingle_words: int, threshold: flo
     ranked = materialize(members.select("id", "band", F.struct(-reach, "id").alias("standing")))
     led = with_summary(ranked, "band", F.min("standing").alias("best"))
     leaders = materialize(led.groupBy("id").agg(F.min("best")["id"].alias("leader")))
-    candidates = materialize(_with_sets(texts.join(leaders, "id"), shingle_words))
+    candidates = materialize(_with_sets(texts.join(per_document(leaders), "id"), shingle_words))
+    slim = candidates.drop("shingles")
 
-    to_leaders = materialize(_links_to_leaders(candidates, threshold))
+    to_leaders = materialize(_compare_blocks(_seats_beside_leaders(slim), candidates, threshold))
     follows = to_leaders.select(F.col("b").alias("id"), F.lit(True).alias("follows")).distinct()
     linked = F.col("follows").isNotNull() | (F.col("id") == F.col("leader"))
     family = F.struct("leader", linked.alias("linked")).alias("family")
-    families = materialize(leaders.join(follows, "id", "left").select("id", family))
-    return to_leaders.union(_links_between_families(candidates, members, families, threshold))
+    families = materialize(slim.join(per_document(follows), "id", "left").select("id", "size", family))
+    return to_leaders.union(_compare_blocks(_seats_of_families(families, members), candidates, threshold))
 
 
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``id``, ``leader`` and the bytes of the ascending ``shingles``, once for repeated rows."""
+    """``id``, ``leader``, the set's ``size`` and the bytes of its ascending ``shingles``; once for repeated rows."""
 
     def shingle(rows: pa.RecordBatch) -> list:
         sets = Words.of(Ragged.of_bytes(rows["text"])).shingle_sets(shingle_words)
-        return [rows["id"], rows["leader"], [sets[row].tobytes() for row in range(len(sets))]]
+        return [rows["id"], rows["leader"], sets.lengths, [sets[row].tobytes() for row in range(len(sets))]]
 
-    return map_texts(texts, shingle, "id long, leader long, shingles binary").distinct()
+    return map_texts(texts, shingle, "id long, leader long, size long, shingles binary").distinct()
 
 
 def _sliced(candidates: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
     """The candidates, each in a ``slice`` of its group that fits a block, and each group's number of ``slices``."""
-    needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES)
+    needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)
     groups = materialize(candidates.groupBy(by).agg(F.ceil(needed).alias("slices"), group_size()))
     return join_groups(candidates, groups, [by]).withColumn("slice", F.pmod(F.xxhash64("id"), "slices")), groups
 
 
-def _each_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(slices) - 1))
+def _each_slice() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
 
 
-def _links_to_leaders(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Links from leaders (``a``) to their followers (``b``)."""
+def _seats_beside_leaders(candidates: DataFrame) -> DataFrame:
+    """Blocks of a leader, on the left, and a slice of its followers."""
     followers, groups = _sliced(candidates.where("id != leader"), "leader")
-    heads = candidates.select("id", "shingles").join(groups, F.col("id") == F.col("leader"))
-    columns = [F.struct("leader", "slice").alias("block"), "id", "shingles"]
-    left = heads.withColumn("slice", _each_slice("slices")).select(*columns, F.lit(True).alias("is_left"))
-    return _compare_blocks(left.union(followers.select(*columns, F.lit(False))), threshold)
-
-
-def _links_between_families(
-    candidates: DataFrame, members: DataFrame, families: DataFrame, threshold: float
-) -> DataFrame:
-    """Links within the unlinked families, and between any two families that meet in a band."""
-    sliced, groups = _sliced(candidates.join(families, "id"), "family")
-    present = members.join(families, "id").select("band", "family").distinct()
+    heads = groups.select("leader", _each_slice().alias("slice"), F.col("leader").alias("id"))
+    seated = heads.union(followers.select(*heads.columns))
+    return seated.select(F.struct("leader", "slice").alias("block"), "id", F.expr("id = leader").alias("is_left"))
+
+
+def _seats_of_families(families: DataFrame, members: DataFrame) -> DataFrame:
+    """Blocks of two slices, of the same unlinked family or of two families that meet in a band."""
+    sliced, groups = _sliced(families, "family")
+    present = members.join(per_document(families), "id").select("band", "family").distinct()
     meetings = (
         present.toDF("band", "one")
-        .join(present.toDF("band", "other"), "band")
+        .join(per_document(present.toDF("band", "other")), "band")
         .where("one < other OR one = other AND NOT one.linked")
         .select("one", "other")
         .distinct()
     )
     for side in ("one", "other"):
-        meetings = meetings.join(groups.select(F.col("family").alias(side), "slices"), side)
-        meetings = meetings.withColumn(f"{side}_slice", _each_slice("slices")).drop("slices")
+        meetings = meetings.join(per_document(groups.select(F.col("family").alias(side), "slices")), side)
+        meetings = meetings.withColumn(f"{side}_slice", _each_slice()).drop("slices")
     sides = [
         record(family=F.col(side), slice=F.col(f"{side}_slice"), is_left=side == "one") for side in ("one", "other")
     ]
     blocks = meetings.where("one != other OR one_slice <= other_slice")
     seats = blocks.select(F.struct(*blocks.columns).alias("block"), one_row_each(sides))
-    seated = sliced.join(seats, ["family", "slice"]).select("block", "id", "shingles", "is_left")
-    return _compare_blocks(seated, threshold)
+    return sliced.join(per_document(seats), ["family", "slice"]).select("block", "id", "is_left")
+
 
+def _compare_blocks(seats: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Links from the left documents (``a``) to the right ones (``b``) of each block."""
 
-def _compare_blocks(seated: DataFrame, threshold: float) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         raw = Ragged.of_bytes(block["shingles"].combine_chunks())
         sets = Ragged(raw.values.view(np.uint64), raw.offsets // 8)
         found = np.array(list(spanning_links(sets, block["is_left"].to_numpy(), threshold)), int).reshape(-1, 2)
         return pa.table(dict(zip("ab", block["id"].to_numpy()[found.T])))
 
+    seated = candidates.select("id", "shingles").join(per_document(seats), "id")
     return seated.groupBy("block").applyInArrow(compare, "a long, b long")
 
 

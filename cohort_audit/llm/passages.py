@@ -20,13 +20,13 @@ from cohort_audit.llm.documents import (
     KEY,
     excerpt,
     join_spans,
-    key_columns,
     keyed_texts,
     map_texts,
-    packed,
+    per_document,
     stored_findings,
     text_bytes,
     unpacked,
+    with_findings,
     without_spans,
 )
 from cohort_audit.llm.grouping import group_size, join_groups, recurring, with_summary
@@ -96,7 +96,7 @@ def _cut(docs: DataFrame, rule: PassageRule) -> DataFrame:
         spans = join_spans(_verified(_with_excerpts(_candidates(texts, rule), texts), rule))
         return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
-    found = packed(docs, *key_columns()).join(stored_findings(docs.sparkSession, search), KEY, "left")
+    found = with_findings(docs, stored_findings(docs.sparkSession, search))
     rest = without_spans(F.col("data"), F.col("spans")).cast("string")
     kept = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(rest)
     rows = found.withColumn("data", text_bytes("doc.text"))
@@ -137,7 +137,7 @@ def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     places = pairs.select(F.explode(F.array("place", "source")).alias("place"))
     wanted = places.groupBy("place").agg(group_size()).select("place.*", "place", "group_size")
     cut = excerpt(F.col("text"), F.col("start"), F.col("end")).alias("text")
-    excerpts = materialize(texts.join(wanted, KEY).select("place", cut, "group_size").distinct())
+    excerpts = materialize(texts.join(per_document(wanted), KEY).select("place", cut, "group_size").distinct())
     own = join_groups(pairs, excerpts, ["place"]).drop("group_size")
     return join_groups(own, excerpts.toDF("source", "source_text", "group_size"), ["source"])
 

@@ -115,7 +115,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         said_json = _json(content=F.col("text"), role=F.col("role"), tool_calls=F.col("calls"))
         fault = F.when(F.coalesce("calls", F.lit(0)) == 0, "orphan_result")
         fault = fault.when(F.col("message") != F.col("result.message"), "duplicate_result")
-        stray = join_groups(results, links, ["link"], "left").where(fault.isNotNull())
+        stray = _with_links(results, links).where(fault.isNotNull())
         stray_json = _json(content=F.col("text"), role=F.col("role"), tool_call_id=F.col("tool_call_id"))
         return said.select("conv_id", "turn", said_json.alias("json"), faults).union(
             stray.select("conv_id", "turn", stray_json, F.array(fault))
@@ -168,7 +168,11 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     answered = results.select("link", F.struct("turn", "message", "text").alias("result"))
     mentions = called.unionByName(answered, True).unionByName(_needs(calls).select("link"), True)
     earliest = (F.min(name).alias(name) for name in ("called_at", "result"))
-    return mentions.dropna(subset="link").groupBy("link").agg(F.count("calls").alias("calls"), *earliest, group_size())
+    return mentions.groupBy("link").agg(F.count("calls").alias("calls"), *earliest, group_size())
+
+
+def _with_links(rows: DataFrame, links: DataFrame) -> DataFrame:
+    return join_groups(rows, links, ["link"], "left", strategy="shuffle_hash")
 
 
 def _needs(calls: DataFrame) -> DataFrame:
@@ -178,19 +182,18 @@ def _needs(calls: DataFrame) -> DataFrame:
 
 def _answered_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``message``: its ``calls`` in order, each with its result, and all their ``faults``."""
-    hashed = links.hint("shuffle_hash")
     unmet = (
-        join_groups(_needs(calls), hashed, ["link"])
+        _with_links(_needs(calls), links)
         .where("calls = 0 OR called_at > turn")
         .select("message", F.array(F.lit("unknown_dependency")).alias("faults"))
     )
     faults = _faults(
-        duplicate_id=F.col("calls") > 1,
+        duplicate_id=F.col("call.id").isNotNull() & (F.col("calls") > 1),
         missing_result=F.col("result").isNull(),
         early_result=F.col("result.turn") < F.col("turn"),
     )
     entry = F.struct(F.col("level").isNull(), "level", "written", "call", F.col("result.text").alias("result"))
-    answered = join_groups(calls, hashed, ["link"], "left").select(
+    answered = _with_links(calls, links).select(
         "message", entry.alias("entry"), F.concat("faults", faults).alias("faults")
     )
 
@@ -210,8 +213,8 @@ def _digest() -> Column:
 
 
 def _link(identifier: str) -> Column:
-    """The join key of an identifier within its conversation; null without an identifier."""
-    return F.concat(F.to_json(F.array("conv_id")), F.col(identifier))
+    """The join key of an identifier within its conversation. A missing one gets a key that no other message has."""
+    return F.coalesce(F.concat(F.to_json(F.array("conv_id")), F.col(identifier)), F.hex("message"))
 
 
 def _json(**fields: Column) -> Column:
