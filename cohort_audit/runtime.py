@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +53,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[None]:
-    """A block at whose end the copies that :func:`materialize` made inside it are removed."""
+    """A block at whose end the copies that :func:`materialize` and :func:`checkpoint` made inside it are removed."""
     made: list[str] = []
     outer = _scratch_folders.set(made)
     try:
@@ -85,10 +87,28 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job, whose first argument is the session, return a stored result and leave no other copy behind."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **settings) -> DataFrame:
+        return materialize_result(spark, lambda: job(spark, *arguments, **settings))
+
+    return run
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for rows whose partitioning and order must stay exactly as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _scratch_folders.get()) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
+
+
+def ship_with_tasks(module: str) -> None:
+    """Have tasks carry the code that they use from a module or package, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
 def shuffle_width(spark: SparkSession) -> int:
