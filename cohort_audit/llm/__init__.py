@@ -13,9 +13,6 @@
 ``jobs``             each of them applied to a folder of tables
 """
 
-import sys
+from cohort_audit.runtime import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -57,17 +57,18 @@ def signature_runs(tokens: Ragged, multipliers: np.ndarray, span: int) -> tuple[
 
 
 def similar_passages(
-    tokens: np.ndarray, source: np.ndarray, span: int, threshold: Fraction, latest: np.ndarray
+    tokens: np.ndarray, source: np.ndarray, span: int, threshold: Fraction, usable: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The passages of ``span`` tokens whose exact Jaccard similarity to one in ``source`` reaches ``threshold``.
 
-    Passage ``i`` is laid against source passages that start at ``latest[i]`` or before: at the most common shift
-    between equal tokens, and at the shifts of its own first, middle and last shared token. Returns the positions of
-    the first and the last shared token of each confirmed passage.
+    Only the first ``usable[i]`` tokens of the source come before token ``i``, and only those count for it. A passage is
+    laid against the source at the most common shift between equal tokens, and at the shifts of its own first, middle
+    and last shared token. Returns the positions of the first and the last shared token of each confirmed passage.
     """
     vocabulary, first_at = np.unique(source, return_index=True)
     entries = find(vocabulary, tokens)
-    shared = np.flatnonzero(entries >= 0)
+    shared = np.flatnonzero((entries >= 0) & (first_at[entries] < usable))
+    latest = usable[: len(tokens) - span + 1] - span
     foreign = np.zeros(len(tokens) + 1, np.int64)
     foreign[np.unique(tokens, return_index=True)[1] + 1] = 1
     foreign[shared + 1] = 0

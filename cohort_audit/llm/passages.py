@@ -114,9 +114,11 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
         runs = zip(*(signature_runs(tokens, band, rule.span) for band in bands))
         signatures, firsts, lasts = map(np.concatenate, runs)
         rows = tokens.row_at(firsts)
-        to_word = (words.hashes.offsets - tokens.offsets)[rows]
-        starts = words.starts[firsts + to_word] - data.offsets[rows]
-        ends = words.ends[lasts + to_word + rule.words - 1] - data.offsets[rows]
+        own_words = words.hashes.offsets[rows], words.hashes.offsets[rows + 1] - 1
+        # Half a passage on either side is verified too, so that a repeat is followed to its ends.
+        to_word, margin = own_words[0] - tokens.offsets[rows], rule.words // 2
+        starts = words.starts[np.clip(firsts + to_word - margin, *own_words)] - data.offsets[rows]
+        ends = words.ends[np.clip(lasts + to_word + rule.words - 1 + margin, *own_words)] - data.offsets[rows]
         return [signatures, batch["id"].take(rows), batch["fingerprint"].take(rows), starts, ends]
 
     runs = map_texts(texts, sign, "signature long, id long, fingerprint long, start int, end int")
@@ -153,9 +155,9 @@ def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         found = [np.empty((3, 0), np.int64)]
         for row, (offset, lead) in enumerate(zip(batch["start"].to_pylist(), batch["lead"].to_pylist())):
             starts, ends = words.bounds(row, data)
-            source_ends = source_words.bounds(row, source_data)[1][rule.words - 1 :]
-            latest = np.searchsorted(source_ends, starts[: len(starts) - rule.words + 1] + lead, "right") - 1
-            firsts, lasts = similar_passages(tokens[row], sources[row], rule.span, threshold, latest)
+            source_ends = source_words.bounds(row, source_data)[1][rule.shingle_words - 1 :]
+            usable = np.searchsorted(source_ends, starts[: len(tokens[row])] + lead, "right")
+            firsts, lasts = similar_passages(tokens[row], sources[row], rule.span, threshold, usable)
             if len(firsts):
                 spans = merge_spans(starts[firsts] + offset, ends[lasts + rule.shingle_words - 1] + offset)
                 found.append(np.stack([np.full(len(spans[0]), row), *spans]))
