@@ -96,7 +96,12 @@ class ByteNetwork(NamedTuple):
         d_seen = (d_peak[:, :, None] * self.filters.T).reshape(-1, EMBEDDING)
         d_embedding = np.column_stack([np.bincount(seen, column, PADDING + 1) for column in d_seen.T])
         return ByteNetwork(
-            d_embedding, d_filters, peaks.T @ d_hidden, d_hidden.sum(axis=0), d_logit @ pooled, d_logit.sum(keepdims=True)
+            embedding=d_embedding,
+            filters=d_filters,
+            hidden=peaks.T @ d_hidden,
+            hidden_bias=d_hidden.sum(axis=0),
+            output=d_logit @ pooled,
+            output_bias=d_logit.sum(keepdims=True),
         )
 
     def _windows(self, chunks: np.ndarray) -> np.ndarray:

@@ -165,7 +165,8 @@ def _dealt_again(pieces: DataFrame, length: int, gram: int) -> DataFrame:
         for batch in batches:
             parents = Ragged.of_bytes(batch["piece"])
             for rows, starts, ends, anchors, _ in anchor_runs(parents, length, gram):
-                parts = [parents[row][start : end + length - 1].tobytes() for row, start, end in zip(rows, starts, ends)]
+                spans = zip(rows, starts, ends + length - 1)
+                parts = [parents[row][start:end].tobytes() for row, start, end in spans]
                 yield [batch["digest"].take(rows), starts, anchors, parts, batch["copies"].take(rows)]
 
     schema = "parent binary, start int, shard long, piece binary, copies long"

@@ -98,7 +98,8 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _amounts_removed() -> list[Column]:
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    sizes = F.transform("removed_spans", lambda span: span["end"] - span["start"])
+    removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return [
         F.length(text_bytes()).cast("long").alias("n_bytes"),
         removed.alias("n_removed"),

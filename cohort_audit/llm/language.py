@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.llm.documents import map_batches, map_texts, packed, text_bytes, text_function, text_portions, unpacked
+from cohort_audit.llm.documents import (
+    map_batches,
+    map_texts,
+    packed,
+    text_bytes,
+    text_function,
+    text_portions,
+    unpacked,
+)
 from cohort_audit.llm.ragged import Ragged, distinct
 from cohort_audit.llm.shingles import odd_multipliers
 from cohort_audit.runtime import materialize, scratch

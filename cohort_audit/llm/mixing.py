@@ -62,7 +62,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
 
     These replace any columns of their names. ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``tokens``
     gives a row's length and defaults to :func:`word_count`. A leaf stops with the document that reaches its budget, so
-    it is over by less than one document. If the input cannot supply the budget, all of it is drawn ``max_epochs`` times.
+    it is over by less than one document. An input that cannot supply the budget is drawn ``max_epochs`` times.
 
     A null language or source is a branch of its own. Rows without tokens, null texts among them, and branches of
     weight 0 are never drawn. Rows of a leaf that agree in id and text all count, and are drawn together.
@@ -83,10 +83,9 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     usable = leaves.where(F.least(*(_weight(mixture, level) for level in LEVELS)) > 0)
     nodes = None
     for depth, level in enumerate(LEVELS, start=1):
+        weight, supply = _weight(mixture, level), F.col("tokens") * mixture.max_epochs
         children = usable.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("leaves"))
-        children = children.withColumns(
-            {"parent": _node(depth - 1), "weight": _weight(mixture, level), "supply": F.col("tokens") * mixture.max_epochs}
-        )
+        children = children.withColumns({"parent": _node(depth - 1), "weight": weight, "supply": supply})
         if nodes is None:
             funded = children.withColumn("funds", F.lit(wanted).cast("long"))
         else:

@@ -49,7 +49,7 @@ class Search:
 
     def __post_init__(self) -> None:
         if self.k < 1 or not 0 < self.confidence < 1 or self.projections < 2 or self.projections % 2:
-            raise ValueError("A search needs a positive k, a confidence between 0 and 1 and an even number of projections")
+            raise ValueError("k must be positive, the confidence between 0 and 1, and the number of projections even")
 
     def stretch(self) -> float:
         """The factor by which a projected distance exceeds the true one with a chance of ``1 - confidence``."""

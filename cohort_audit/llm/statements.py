@@ -25,7 +25,8 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 WITH words AS (
     SELECT is_item, id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^[:space:][:punct:]]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)),
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)),
 widths AS (SELECT DISTINCT least(len(words), 5) AS width FROM words WHERE is_item AND len(words) >= 3),
 shingles AS (
     SELECT DISTINCT is_item, id,

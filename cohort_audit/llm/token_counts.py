@@ -53,7 +53,8 @@ class UnigramModel:
         joined = np.zeros(1 << 16, bool)
         joined[[int.from_bytes(prefix[-2:]) for prefix in states if len(prefix) > 1]] = True
         edges = np.array([states[prefix[:-1]] << 8 | prefix[-1] for prefix in states if prefix])
-        return cls(edges, np.round(np.array([pieces.get(prefix, -math.inf) for prefix in states]) * SCORE_UNITS), joined)
+        scores = np.array([pieces.get(prefix, -math.inf) for prefix in states])
+        return cls(edges, np.round(scores * SCORE_UNITS), joined)
 
     @classmethod
     def load(cls, path: str) -> UnigramModel:
@@ -101,7 +102,8 @@ class UnigramModel:
             origins = ranges(attempts.offsets[children >> 8], inherited)
             states = find(self.edges, attempts.values[origins] << 8 | (children & 255)[owners]) + 1
             alive = np.flatnonzero(states)
-            owners, states, scores, counts = owners[alive], states[alive], scores[origins[alive]], counts[origins[alive]]
+            owners, states, origins = owners[alive], states[alive], origins[alive]
+            scores, counts = scores[origins], counts[origins]
 
             # Every single byte is a piece, so each node has a finished attempt. The fewest tokens win a tie.
             firsts, totals = np.flatnonzero(is_first(owners)), scores + self.scores[states]

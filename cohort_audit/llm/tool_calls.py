@@ -202,10 +202,12 @@ def _answered_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
         arguments = F.coalesce(F.try_parse_json(call["arguments"]), call["arguments"].cast("variant"))
         needs = F.sort_array(F.array_distinct(F.array_compact(call["depends_on"])))
         depends_on = F.when(F.size(needs) > 0, needs)
-        return record(arguments=arguments, depends_on=depends_on, id=call["id"], name=call["name"], result=one["result"])
+        named = {"id": call["id"], "name": call["name"]}
+        return record(arguments=arguments, depends_on=depends_on, **named, result=one["result"])
 
     in_order = F.transform(F.sort_array(F.collect_list("entry")), as_written)
-    return answered.unionByName(unmet, True).groupBy("message").agg(in_order.alias("calls"), _all_faults().alias("faults"))
+    per_message = answered.unionByName(unmet, allowMissingColumns=True).groupBy("message")
+    return per_message.agg(in_order.alias("calls"), _all_faults().alias("faults"))
 
 
 def _digest() -> Column:

@@ -67,7 +67,8 @@ def test_every_string_gets_one_anchor_which_recurs_if_the_string_does(texts, gra
             occurrences[anchor] += times
             for at in range(start, end):
                 anchors.setdefault(texts[row][at : at + length], []).append(anchor)
-    assert {one: len(own) for one, own in anchors.items()} == Counter(s for text in texts for s in strings(text, length))
+    expected = Counter(string for text in texts for string in strings(text, length))
+    assert {string: len(own) for string, own in anchors.items()} == expected
     assert all(len(set(own)) == 1 and occurrences[own[0]] >= len(own) for own in anchors.values())
 
 
@@ -79,7 +80,8 @@ def test_awkward_documents_whatever_the_size_of_a_shard(spark, as_on_a_cluster,
     texts += [f"<{just_enough}>", f"[{just_enough}]", f"<{one_short}>", f"[{one_short}]", f"{twice}|{twice}"]
     texts += [f"é{one_short}", f"ũ{one_short}", long[100:250], long[250:400]]
     texts += [f"{prose(rng, 9)} {edited(rng, passage, copy % 3)}\n{line}{copy}" for copy in range(30)]
-    rows = [*enumerate(texts), (None, prose(rng, 50)), (None, passage), (2, prose(rng, 50)), *[(99, prose(rng, 50))] * 2]
+    odd_ids = [(None, prose(rng, 50)), (None, passage), (2, prose(rng, 50)), *[(99, prose(rng, 50))] * 2]
+    rows = [*enumerate(texts), *odd_ids]
 
     docs = with_clashing_columns(documents(spark, rows), "kept_bytes")
     found = remove_repeats(docs, shard_bytes=shard_bytes).collect()

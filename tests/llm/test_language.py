@@ -42,7 +42,8 @@ def test_the_kernel_counts_the_shared_grams_of_every_length(monkeypatch):
 def test_whole_texts_decide_and_letterless_ones_are_undetermined(spark, labelled, rng):
     model = fit_language_model(labelled, texts_per_language=20, landmarks=30)
     cases = [(lang, prose(rng, 25, letters)) for lang, letters in ALPHABETS.items() for _ in range(20)]
-    cases += [("one", prose(rng, 20, ALPHABETS["one"]).upper()), cases[0], ("und", None), ("und", ""), ("und", "1 + €2")]
+    cases += [("one", prose(rng, 20, ALPHABETS["one"]).upper()), cases[0]]
+    cases += [("und", None), ("und", ""), ("und", "1 + €2")]
     cases.append(("three", "kas " * 300_000 + prose(rng, 200, ALPHABETS["three"])))
     docs = with_clashing_columns(documents(spark, [(at, text) for at, (_, text) in enumerate(cases)]), "Score")
 

@@ -29,7 +29,8 @@ def by_recursion(supplies, funds, mixture, depth=0):
     for name in sorted(children, key=lambda name: sum(children[name].values()) / weights[name]):
         fair = (funds - sum(shares.values())) * weights[name] / sum(weights[n] for n in children if n not in shares)
         shares[name] = min(fair, sum(children[name].values()))
-    return {p: b for name, own in children.items() for p, b in by_recursion(own, shares[name], mixture, depth + 1).items()}
+    below = (by_recursion(own, shares[name], mixture, depth + 1) for name, own in children.items())
+    return {path: budget for subtree in below for path, budget in subtree.items()}
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_up(spark):
@@ -104,6 +105,7 @@ def test_bad_weights_are_refused():
 def test_the_job_meets_its_domain_weights_without_python(spark, medium_dir, capsys):
     mixed = jobs.training_mixture(spark, medium_dir)
     tokens = frame(mixed).groupby("domain").n_tokens.sum()
-    assert dict(tokens / tokens.sum()) == pytest.approx({"web": 0.4, "news": 0.2, "books": 0.2, "science": 0.2}, abs=0.02)
+    targets = {"web": 0.4, "news": 0.2, "books": 0.2, "science": 0.2}
+    assert dict(tokens / tokens.sum()) == pytest.approx(targets, abs=0.02)
     mixed.explain()
     assert "Python" not in capsys.readouterr().out

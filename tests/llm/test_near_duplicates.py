@@ -94,4 +94,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_returns_what_its_statement_says(spark, medium_dir):
-    assert_rows(jobs.near_duplicate_documents(spark, medium_dir), run_corpus_sql(NEAR_DUPLICATE_DOCUMENTS_SQL, medium_dir))
+    expected = run_corpus_sql(NEAR_DUPLICATE_DOCUMENTS_SQL, medium_dir)
+    assert_rows(jobs.near_duplicate_documents(spark, medium_dir), expected)

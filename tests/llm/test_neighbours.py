@@ -53,7 +53,12 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     vectors = np.repeat(10 * random.standard_normal((100, 32)), 40, axis=0) + random.standard_normal((4_000, 32))
     points = vectors @ random.standard_normal((32, 12))
     table = pa.table({"id": range(4_000), "vector": list(vectors), "point": list(points), "bound": [math.inf] * 4_000})
-    monkeypatch.setattr(neighbours, "distances_to", lambda rows, to: verified.append(len(rows)) or distances_to(rows, to))
+
+    def counted(rows, point):
+        verified.append(len(rows))
+        return distances_to(rows, point)
+
+    monkeypatch.setattr(neighbours, "distances_to", counted)
     ((_, found, _),) = search_shard(table, table[:1], Search())
     assert found.tolist() == [row[2] for row in by_all_distances(dict(enumerate(vectors)), [0])] and sum(verified) < 100
 
@@ -69,7 +74,7 @@ def test_recall_over_many_cells_with_a_third_of_the_rows_on_one_vector(spark, as
 
 
 def test_odd_rows_and_ties(spark):
-    usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (4, [1.0, 0.0, 0.0])]
+    usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (4, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     table = with_clashing_columns(small_frame(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])], VECTORS))
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"))

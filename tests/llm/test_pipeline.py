@@ -24,12 +24,13 @@ def test_each_stage_takes_out_its_own_cases_and_leaves_the_rest(spark, rng, item
     texts = {doc_id: prose(rng, 100) for doc_id in range(20)}
     texts |= {20: None, 21: "", 22: "1234 !!", 23: texts[0], 24: edited(rng, texts[1], 1), None: prose(rng, 30)}
     texts |= {25: f"{passage} {prose(rng, 100)}", 26: f"{own} {passage}", 27: f"{prose(rng, 50_000)} {item}"}
-    rows = [(doc_id, text, rng.choice(["en", None]), rng.choice(["src1", None]), None) for doc_id, text in texts.items()]
+    rows = [(*row, rng.choice(["en", None]), rng.choice(["src1", None]), None) for row in texts.items()]
     docs = with_clashing_columns(small_frame(spark, [*rows, rows[5]], DOCUMENTS))
 
     *filters, (_, mixing) = corpus_pipeline.STAGES
     expected = [*texts.items(), (5, texts[5])]
-    for (_, stage), gone, added in zip(filters, ([20, 21, 22], [5, 23, 24], [26], [27]), ([], [], [(26, f"{own} ")], [])):
+    changes = [([20, 21, 22], []), ([5, 23, 24], []), ([26], [(26, f"{own} ")]), ([27], [])]
+    for (_, stage), (gone, added) in zip(filters, changes, strict=True):
         result = materialize(stage(spark, docs, str(tmp_path)))
         for doc_id in gone:
             expected.remove((doc_id, texts[doc_id]))

@@ -48,7 +48,8 @@ def formatted(spark, conversations, **options):
 
 
 def test_arguments_against_a_nested_schema(spark):
-    good = [{}, {"count": 9}, {"count": 2.0}, {"size": 2}, {"size": None}, {"extras": [{"x": 1.5}, None]}, {"extras": []}]
+    good = [{}, {"count": 9}, {"count": 2.0}, {"size": 2}, {"size": None}]
+    good += [{"extras": [{"x": 1.5}, None]}, {"extras": []}]
     bad = [{"item": 1}, {"item": None}, {"count": 0}, {"count": 10}, {"count": 1.5}, {"count": "2"}, {"size": "2"}]
     bad += [{"extras": {}}, {"extras": [1]}, {"extras": [{"x": "y"}]}, {"Item": "tea"}]
     expected = {json.dumps({"item": "tea"} | change): change in good for change in good + bad}
@@ -61,7 +62,8 @@ def test_arguments_against_a_nested_schema(spark):
 
 def test_calls_follow_their_dependencies_and_carry_their_results(spark):
     arguments = ' { "item": "thé", "extras": [ {"z": 1, "a": 2} ] } '
-    written = [call("d", "c", "b"), call("c", "a"), call("b", "a", "early"), call("a", name="order", arguments=arguments)]
+    order = call("a", name="order", arguments=arguments)
+    written = [call("d", "c", "b"), call("c", "a"), call("b", "a", "early"), order]
     results = [answers(9 - at, name, f"of {name}") for at, name in enumerate("abcd")]
     opening = [says(0, 'say "hi"\n'), asks(1, call("early")), answers(2, "early", None)]
     (record,) = formatted(spark, {1: [*opening, *opening, asks(3, *written), *results]})
@@ -73,7 +75,10 @@ def test_calls_follow_their_dependencies_and_carry_their_results(spark):
     messages = [
         {"content": 'say "hi"\n', "role": "user"},
         {"role": "assistant", "tool_calls": [{"arguments": {}, "id": "early", "name": "any"}]},
-        {"role": "assistant", "tool_calls": [first, linked("c", "a"), linked("b", "a", "early"), linked("d", "b", "c")]},
+        {
+            "role": "assistant",
+            "tool_calls": [first, linked("c", "a"), linked("b", "a", "early"), linked("d", "b", "c")],
+        },
     ]
     canonical = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     assert record == (1, 0, 3, canonical, [], True)
@@ -100,7 +105,8 @@ def test_every_fault_is_named_and_no_message_is_lost(spark):
     assert [(row.faults, row.valid) for row in records] == [(faults, False) for faults, _ in cases]
     messages = [json.loads(row.json)["messages"] for row in records]
     assert messages[2][0]["tool_calls"][0]["arguments"] == '{"x": 1, "x": 2}'
-    assert messages[5] == [{"content": "done", "role": "tool", "tool_call_id": "a"}, {"content": "done", "role": "tool"}]
+    stray = {"content": "done", "role": "tool"}
+    assert messages[5] == [stray | {"tool_call_id": "a"}, stray]
     assert (messages[6][0]["tool_calls"][0]["result"], messages[6][1]["content"]) == ("done", "again")
     assert [one["id"] for one in messages[-1][0]["tool_calls"]] == list("zwxy")
 
