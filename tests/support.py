@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_audit.operators import running
@@ -66,6 +67,8 @@ SCHEMAS = {
 
 def sample_dir(scale: str) -> str:
     """One of the sample folders ``sf0.001``, ``sf0.01`` and ``sf0.1`` under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -168,15 +171,23 @@ def design(rows: pd.DataFrame, features: Iterable[str]) -> np.ndarray:
 
 
 def probabilities(x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """A logistic model's probability of label 1."""
-    return 1 / (1 + np.exp(-x @ coefficients))
+    """A logistic model's probability of label 1.
+
+    Each distinct row is scored once. A matrix product may round equal rows differently, which would break their tie.
+    """
+    distinct, places = np.unique(x, axis=0, return_inverse=True)
+    return _sigmoid(distinct @ coefficients)[places]
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
 
 
 def maximum_likelihood(x: np.ndarray, labels: Iterable[int], weights=1.0) -> tuple[np.ndarray, np.ndarray]:
     """Coefficients and standard errors of a logistic model, by textbook Newton steps on the single rows."""
     coefficients, labels, weights = np.zeros(x.shape[1]), np.asarray(labels, float), np.asarray(weights, float)
     for _ in range(50):
-        p = probabilities(x, coefficients)
+        p = _sigmoid(x @ coefficients)
         information = (x.T * (weights * p * (1 - p))) @ x
         coefficients += np.linalg.solve(information, x.T @ (weights * (labels - p)))
     return coefficients, np.sqrt(np.diag(np.linalg.inv(information)))
