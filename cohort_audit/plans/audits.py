@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +18,13 @@ from cohort_audit.operators.cohort import STAY_ATTRIBUTES, with_stay_attributes
 from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.ranking import rankable
 from cohort_audit.operators.trends import monthly_recall_gaps
-from cohort_audit.plans.inputs import prediction_rows
+from cohort_audit.plans.inputs import PROTECTED_ATTRIBUTES, PROTECTED_STAY_ATTRIBUTES, audit_settings, prediction_rows
 from cohort_audit.plans.quality import frequent_patient_keys
 from cohort_audit.runtime import new_folder
 from cohort_audit.sources import reports
 from cohort_audit.sources.predictions import load_predictions
 from cohort_audit.sources.tables import load_table
 
-PROTECTED_STAY_ATTRIBUTES = ("insurance", "language", "marital_status", "race")
-
 
 def audit_prediction_folders(
     spark: SparkSession, folder: str, models: Sequence[str] = MODEL_NAMES, contrast: Contrast = GENDER
@@ -60,12 +57,8 @@ def audit_report_json(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def configured_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the scores under each row of ``audit_settings``. Rows naming an unknown attribute are logged."""
-    attributes = (GENDER.column, *PROTECTED_STAY_ATTRIBUTES)
-    configured = settings.with_defaults(load_table(spark, data_dir, "audit_settings"))
-    unknown = configured.where(~F.col("protected_attribute").isin(*attributes))
-    reports.log_rows(f"Setting skipped (known attributes: {', '.join(attributes)})", unknown, logging.WARNING)
     rows = _with_attributes(prediction_rows(spark, data_dir), data_dir, PROTECTED_STAY_ATTRIBUTES, "left")
-    return settings.audit_under_settings(rows, configured, attributes)
+    return settings.audit_under_settings(rows, audit_settings(spark, data_dir), PROTECTED_ATTRIBUTES)
 
 
 def corrected_outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohort_audit.functions.rates import has_label
 from cohort_audit.operators.cohort import NUMERIC_FEATURES, build_cohort, with_model_inputs
-from cohort_audit.operators.splits import split_by_key
+from cohort_audit.operators.settings import with_defaults
+from cohort_audit.operators.splits import FOLDS, split_by_key
 from cohort_audit.runtime import materialize
-from cohort_audit.sources.tables import load_table
+from cohort_audit.sources.reports import log_rows
+from cohort_audit.sources.tables import load_table, load_tables
 
 IDENTITY = ("subject_id", "hadm_id", "gender", "label")
+PROTECTED_STAY_ATTRIBUTES = ("insurance", "language", "marital_status", "race")
+PROTECTED_ATTRIBUTES = ("gender", *PROTECTED_STAY_ATTRIBUTES)
 
 
-def source_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw ``patients`` and ``admissions``."""
-    return load_table(spark, data_dir, "patients"), load_table(spark, data_dir, "admissions")
+def source_tables(spark: SparkSession, data_dir: str, keep: Sequence[str] | None = None) -> list[DataFrame]:
+    """The raw ``patients`` and ``admissions``, with at least the required columns and ``keep``; all by default."""
+    return load_tables(spark, data_dir, ("patients", "admissions"), keep)
 
 
 def cohort_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The cohort, with the further source columns named in ``keep``."""
-    return build_cohort(*source_tables(spark, data_dir), keep)
+    return build_cohort(*source_tables(spark, data_dir, keep), keep)
 
 
 def feature_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,14 +36,24 @@ def feature_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -
     return with_model_inputs(cohort_rows(spark, data_dir, keep))
 
 
-def labelled_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = (), folds: int = FOLDS) -> DataFrame:
     """The rows that a model can learn from, with the ``fold`` and ``side`` of their person."""
-    return split_by_key(feature_rows(spark, data_dir, keep).where(has_label()))
+    return split_by_key(feature_rows(spark, data_dir, keep).where(has_label()), folds=folds)
 
 
-def stored_examples(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def stored_examples(spark: SparkSession, data_dir: str, keep: Sequence[str] = (), folds: int = FOLDS) -> DataFrame:
     """The columns of :func:`labelled_rows` that models need, stored for jobs that read several sides."""
-    return materialize(labelled_rows(spark, data_dir, keep).select(*IDENTITY, *keep, *NUMERIC_FEATURES, "fold", "side"))
+    rows = labelled_rows(spark, data_dir, keep, folds)
+    return materialize(rows.select(*IDENTITY, *keep, *NUMERIC_FEATURES, "fold", "side"))
+
+
+def audit_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings with their defaults. Those that name an unknown attribute are logged and left out."""
+    configured = with_defaults(load_table(spark, data_dir, "audit_settings"))
+    known = F.col("protected_attribute").isin(*PROTECTED_ATTRIBUTES)
+    skipped = f"Setting skipped (known attributes: {', '.join(PROTECTED_ATTRIBUTES)})"
+    log_rows(skipped, configured.where(~known), logging.WARNING)
+    return configured.where(known)
 
 
 def prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:

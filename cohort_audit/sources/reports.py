@@ -18,7 +18,6 @@ REPORT_SCHEMA = f"""
     fairness_gaps struct<{", ".join(f"{name} double" for name in GAPS)}>
 """
 NULL_GROUP_KEY = "<null>"
-LOGGED_ROWS = 20
 
 
 def store_audit_report(audit: DataFrame, group: str, path: str) -> None:
@@ -58,9 +57,6 @@ def report_numbers(report: DataFrame) -> DataFrame:
 
 
 def log_rows(title: str, rows: DataFrame, level: int = logging.INFO) -> None:
-    """Write a short table to the job log, a line per row. A longer one is cut off with a note."""
-    head = rows.take(LOGGED_ROWS + 1)
-    for row in head[:LOGGED_ROWS]:
+    """Write a table to the job log, a line for every row."""
+    for row in rows.toLocalIterator(prefetchPartitions=True):
         log.log(level, "%s: %s", title, row.asDict())
-    if len(head) > LOGGED_ROWS:
-        log.log(level, "%s: further rows are not shown", title)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohort_audit import files
+from cohort_audit.frames import verbatim
+from cohort_audit.runtime import concurrently, materialize
+from cohort_audit.schema import REQUIRED_COLUMNS, require_columns
+from cohort_audit.sources.csv_files import csv_layouts
 
 SUFFIXES = (".parquet", ".csv", ".csv.gz")
 
@@ -20,16 +25,39 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"No Parquet or CSV table named {name} in {folder}")
 
 
-def load_table(spark: SparkSession, folder: str, name: str, *, multiline: bool = True) -> DataFrame:
-    """Read a table, which may be a file or a folder of files, as Parquet or as CSV with a header.
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table; see :func:`load_tables`."""
+    (table,) = load_tables(spark, folder, [name])
+    return table
 
-    CSV values arrive as untrimmed text. Quoted ones may hold line breaks, at the price of one task per
-    file. Pass ``multiline=False`` for very large files that have none, and Spark splits them.
+
+def load_tables(
+    spark: SparkSession, folder: str, names: Collection[str], keep: Collection[str] | None = None
+) -> list[DataFrame]:
+    """Read tables, each of which may be a file or a folder of files, as Parquet or as CSV with a header.
+
+    It fails at once, naming every required column that any file lacks. CSV files are matched by column name, and
+    their values arrive as untrimmed text. They are parsed once, into a stored copy, which has only the required
+    columns and ``keep`` if that is given.
     """
-    path = find_table(spark, folder, name)
-    if path.endswith(".parquet"):
-        return spark.read.parquet(path)
-    return spark.read.csv(path, header=True, escape='"', multiLine=multiline)
+    paths = [find_table(spark, folder, name) for name in names]
+    tables = [name.partition(".")[0] for name in names]
+
+    def layouts_of(path: str) -> list[DataFrame]:
+        return [spark.read.parquet(path)] if path.endswith(".parquet") else csv_layouts(spark, path)
+
+    layouts = [own or [spark.range(0).select()] for own in concurrently(spark, layouts_of, paths)]
+    everywhere = (set.intersection(*(set(layout.columns) for layout in own)) for own in layouts)
+    require_columns(**{table: columns for table, columns in zip(tables, everywhere) if table in REQUIRED_COLUMNS})
+
+    def read(at: int) -> DataFrame:
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts[at])
+        if paths[at].endswith(".parquet"):
+            return rows
+        wanted = rows.columns if keep is None else {*REQUIRED_COLUMNS.get(tables[at], ()), *keep}
+        return materialize(rows.select(*verbatim(name for name in rows.columns if name in wanted)))
+
+    return concurrently(spark, read, range(len(paths)))
 
 
 def store_table(rows: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:
