@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,14 @@ from cohort_audit.functions.statistics import log_loss, logit, score_bin
 from cohort_audit.operators.logistic import fit_logistic_by, tally_outcomes
 from cohort_audit.operators.ranking import rankable, tally_scores
 from cohort_audit.operators.running import with_ranges
+from cohort_audit.runtime import ship_with_tasks
 
 # Scores are kept this far from 0 and 1, so that their log odds are finite.
 SCORE_MARGIN = 0.000001
 RANGES_MERGED_AT_ONCE = 64
 
+ship_with_tasks(__name__)
+
 
 def reliability_table(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and tenth of the score range: mean score against death rate.
@@ -97,32 +101,47 @@ def isotonic_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _pool_within_ranges(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge neighbouring steps of each range until the death rate strictly rises."""
-
-    def pool(table: pa.Table) -> pa.Table:
-        table = table.sort_by("low_score")
-        rows, deaths = (np.concatenate([[0], table[name].to_numpy().cumsum()]) for name in ("n", "deaths"))
-        # The steps are the edges of the lower convex hull of cumulative deaths over cumulative rows. A corner
-        # needs a death after it and no fall in the rate, which rules out most points before the exact loop.
-        rates = np.diff(deaths) / np.diff(rows)
-        inner = 1 + np.flatnonzero((rates[1:] > 0) & (rates[1:] >= rates[:-1]))
-        candidates = np.concatenate([[0], inner, [table.num_rows]])
-        hull: list[tuple[int, int, int]] = []
-        for at, x, y in zip(candidates.tolist(), rows[candidates].tolist(), deaths[candidates].tolist()):
-            while len(hull) > 1:
-                (_, x0, y0), (_, x1, y1) = hull[-2:]
-                if (y1 - y0) * (x - x1) < (y - y1) * (x1 - x0):
-                    break
-                hull.pop()
-            hull.append((at, x, y))
-
-        corners = np.array([at for at, _, _ in hull])
-        pooled = {name: table[name].take(corners[:-1]) for name in table.column_names}
-        pooled.update(
-            step=np.arange(1, len(corners), dtype=np.int32),
-            high_score=table["high_score"].take(corners[1:] - 1),
-            n=np.diff(rows[corners]),
-            deaths=np.diff(deaths[corners]),
-        )
-        return pa.table(pooled)
-
-    return steps.groupBy(*by, "range_id").applyInArrow(pool, steps.schema)
+    within = [*by, "range_id"]
+    opens_range = F.row_number().over(Window.partitionBy(*within).orderBy("low_score")) == 1
+    ordered = steps.withColumn("opens_range", opens_range).sortWithinPartitions(*within, "low_score")
+    return ordered.mapInArrow(pool_batches, steps.schema)
+
+
+def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool sorted ranges as they stream by. Only one batch and the few steps pooled so far are in memory."""
+    pooled: list[pa.RecordBatch] = []
+    for batch in batches:
+        opens, steps = batch["opens_range"].to_numpy(zero_copy_only=False), batch.drop_columns("opens_range")
+        for start, end in pairwise(np.union1d(np.flatnonzero(opens), [0, len(opens)])):
+            if opens[start]:
+                yield from pooled
+                pooled = []
+            pooled = [_pool(pa.concat_batches([*pooled, steps[start:end]]))]
+    yield from pooled
+
+
+def _pool(steps: pa.RecordBatch) -> pa.RecordBatch:
+    rows, deaths = (np.concatenate([[0], steps[name].to_numpy().cumsum()]) for name in ("n", "deaths"))
+    # The steps are the edges of the lower convex hull of cumulative deaths over cumulative rows. A corner
+    # needs a death after it and no fall in the rate, which rules out most points before the exact loop.
+    rates = np.diff(deaths) / np.diff(rows)
+    inner = 1 + np.flatnonzero((rates[1:] > 0) & (rates[1:] >= rates[:-1]))
+    candidates = np.concatenate([[0], inner, [steps.num_rows]])
+    hull: list[tuple[int, int, int]] = []
+    for at, x, y in zip(candidates.tolist(), rows[candidates].tolist(), deaths[candidates].tolist()):
+        while len(hull) > 1:
+            (_, x0, y0), (_, x1, y1) = hull[-2:]
+            if (y1 - y0) * (x - x1) < (y - y1) * (x1 - x0):
+                break
+            hull.pop()
+        hull.append((at, x, y))
+
+    corners = np.array([at for at, _, _ in hull])
+    pooled = {name: steps[name].take(corners[:-1]) for name in steps.column_names}
+    pooled.update(
+        step=np.arange(1, len(corners)),
+        high_score=steps["high_score"].take(corners[1:] - 1),
+        n=np.diff(rows[corners]),
+        deaths=np.diff(deaths[corners]),
+    )
+    return pa.record_batch(list(pooled.values()), steps.schema)

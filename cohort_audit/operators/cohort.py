@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cohort_audit.functions.ages import age_bucket, is_study_age
 from cohort_audit.functions.parsing import read_int, read_timestamp
 from cohort_audit.functions.times import stay_hours
 from cohort_audit.operators.groups import GENDER
-from cohort_audit.operators.joins import join_many_to_many, lookup
+from cohort_audit.operators.joins import lookup, many_to_many_join
 from cohort_audit.schema import require_columns
 
 COHORT_COLUMNS = ("subject_id", "hadm_id", "gender", "age", "admittime", "dischtime", "label", "los_hours")
@@ -54,13 +54,30 @@ def build_cohort(patients: DataFrame, admissions: DataFrame, keep: Sequence[str]
     Repeats on either side multiply, and stays keep odd lengths and labels; ``operators.quality`` finds
     those. ``keep`` names further columns of either table to carry along.
     """
+    return cohort_builder(patients, admissions, keep)(admissions)
+
+
+def cohort_builder(
+    patients: DataFrame,
+    admissions: DataFrame,
+    keep: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`build_cohort` as a function of any batch that has the columns of ``admissions``.
+
+    For many batches, ``store`` keeps the eligible patients, so that they are typed and sampled only once.
+    """
     require_columns(patients=patients.columns, admissions=admissions.columns)
     extra = [name for name in dict.fromkeys(keep) if name not in COHORT_COLUMNS]
-    stays = typed_stays(admissions, [name for name in extra if name in admissions.columns])
+    of_stays = [name for name in extra if name in admissions.columns]
     # One table may come from CSV, with text ids, and the other from Parquet.
-    comparable = patients.withColumn("subject_id", F.col("subject_id").try_cast(stays.schema["subject_id"].dataType))
-    people = eligible_patients(comparable, [name for name in extra if name not in admissions.columns])
-    return join_many_to_many(stays, people, ["subject_id"], right_keys_from=comparable).select(*COHORT_COLUMNS, *extra)
+    id_type = admissions.schema["subject_id"].dataType
+    comparable = patients.withColumn("subject_id", F.col("subject_id").try_cast(id_type))
+    people = eligible_patients(comparable, [name for name in extra if name not in of_stays])
+    if store is not None:
+        people = comparable = store(people)
+    join = many_to_many_join(people, ["subject_id"], keys_from=comparable)
+    return lambda batch: join(typed_stays(batch, of_stays)).select(*COHORT_COLUMNS, *extra)
 
 
 def with_model_inputs(cohort: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohort_audit.frames import verbatim
 from cohort_audit.runtime import shuffle_width
@@ -32,34 +34,52 @@ def lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     salts = []
-    if _needs_salt(rows, table, on):
-        rows, table, salts = _spread(rows, table, on, rows if keys_from is None else keys_from, "salt")
+    if not _fits_broadcast(table):
+        key = _key_hash(_compared_as(rows, table, on))
+        rows, table, salts = _spread(rows, table, key, _hot_keys(rows if keys_from is None else keys_from, key), "salt")
     return rows.join(table, [*on, *salts], how).drop(*salts)
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str], right_keys_from: DataFrame) -> DataFrame:
-    """An inner :func:`lookup` in which either side may have hot keys."""
-    salts = []
-    if _needs_salt(left, right, on):
-        left, right, left_salt = _spread(left, right, on, left, "left_salt")
-        right, left, right_salt = _spread(right, left, on, right_keys_from, "right_salt")
-        salts = left_salt + right_salt
-    return left.join(right, [*on, *salts]).drop(*salts)
+def many_to_many_join(right: DataFrame, on: Sequence[str], keys_from: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """An inner :func:`lookup` in ``right``, where either side may have hot keys, as a function of the left side.
+
+    The hot keys of ``right`` are sampled from ``keys_from`` once, however often the function is called.
+    """
+
+    @cache
+    def hot_on_the_right(types: StructType) -> tuple[list[int], int]:
+        return _hot_keys(keys_from, _key_hash(types))
+
+    def join(left: DataFrame) -> DataFrame:
+        if _fits_broadcast(right):
+            return left.join(right, list(on))
+        types = _compared_as(left, right, on)
+        key = _key_hash(types)
+        left, partners, left_salt = _spread(left, right, key, _hot_keys(left, key), "left_salt")
+        partners, left, right_salt = _spread(partners, left, key, hot_on_the_right(types), "right_salt")
+        return left.join(partners, [*on, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+
+    return join
+
+
+def _compared_as(left: DataFrame, right: DataFrame, on: Sequence[str]) -> StructType:
+    """The key columns in the types to which a join widens them."""
+    return left.select(*on).union(right.select(*on)).schema
 
 
-def _needs_salt(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> bool:
-    """Whether the join shuffles, on keys that have the same type, and hence the same hash, on both sides."""
-    return not _fits_broadcast(table) and rows.select(*on).dtypes == table.select(*on).dtypes
+def _key_hash(types: StructType) -> Column:
+    """A hash that equal keys share, whatever their types on either side."""
+    return F.xxhash64(*(F.col(field.name).try_cast(field.dataType) for field in types))
 
 
 def _spread(
-    skewed: DataFrame, partners: DataFrame, on: Sequence[str], sampled: DataFrame, salt: str
+    skewed: DataFrame, partners: DataFrame, key: Column, hot_keys: tuple[list[int], int], salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with the further join key ``salt``, and a list of that name; unchanged if no key is hot."""
-    hot, pieces = _hot_keys(sampled, on)
+    hot, pieces = hot_keys
     if not hot:
         return skewed, partners, []
-    is_hot = F.xxhash64(*on).isin(hot)
+    is_hot = key.isin(hot)
     # The row's content spreads different rows and the task's number spreads exact copies. Unlike a
     # random salt, both come out the same when a lost task runs again.
     piece = F.pmod(F.hash(*_identifying_columns(skewed), F.spark_partition_id()), F.lit(pieces))
@@ -78,10 +98,10 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[list[int], int]:
+def _hot_keys(rows: DataFrame, key: Column) -> tuple[list[int], int]:
     """Hashes of the hot keys, and the number of pieces that the hottest needs."""
     wanted = min(shuffle_width(rows.sparkSession) * PIECES_PER_TASK, MAX_PIECES) * SAMPLED_ROWS_PER_PIECE
-    keys = rows.select(F.xxhash64(*on))
+    keys = rows.select(key)
     sample = keys.sample(fraction=wanted / max(keys.count(), wanted), seed=0)
     seen = Counter(row[0] for row in sample.collect())
     hot = sorted(key for key, count in seen.items() if count > SAMPLED_ROWS_PER_PIECE)

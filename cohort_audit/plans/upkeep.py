@@ -72,7 +72,6 @@ def cohort_upsert(
         cohort.create(build_cohort(patients, admissions))
     for changes in time_slices(load_table(spark, data_dir, "admission_changes"), "received_at", batches):
         cohort.merge(changes, patients)
-    cohort.table.rewrite()
     return cohort.rows()
 
 
@@ -83,5 +82,4 @@ def prediction_upsert(
     current = CurrentPredictions(spark, files.child(output_dir or new_folder(spark, "upkeep"), "current_predictions"))
     for predictions in time_slices(prediction_rows(spark, data_dir), "scored_at", batches):
         current.merge(predictions)
-    current.table.rewrite()
     return current.rows()

@@ -73,12 +73,16 @@ def _alert_table(spark: SparkSession, target: StreamTarget) -> MergedTable:
 
 
 def match_outcomes(
-    predictions: DataFrame, changes: DataFrame, target: StreamTarget, within_days: int = 60
+    predictions: DataFrame, changes: DataFrame, target: StreamTarget, within_days: int = 60, spread: int = 4
 ) -> StreamingQuery:
     """Pair each unlabelled prediction with every outcome reported for its stay in the days that follow.
 
     Either may arrive first. Time is cut into blocks as long as the wait, and the block is part of the join
-    key, so a stay with very many messages is spread over tasks and compared only with its neighbours in time.
+    key, so messages are compared only with their neighbours in time.
+
+    A stream cannot know its hot stays in advance, so every stay is laid over a grid of ``spread`` by ``spread``
+    join keys. A prediction goes to one row of it and an outcome to one column, where each pair meets once. That
+    multiplies the state by ``spread``, which cannot change after the first start.
     """
     longest_wait = within_days * MICROS_PER_DAY
     scored, reported = F.unix_micros("scored_at"), F.unix_micros("changed_at")
@@ -91,7 +95,12 @@ def match_outcomes(
     block = reported - F.pmod(reported, longest_wait)
     outcomes = once_each(reports, "change_id").withColumn("block", F.explode(F.array(block, block - longest_wait)))
 
+    def on_grid(messages: DataFrame, message_id: str, own: str, every: str) -> DataFrame:
+        placed = messages.withColumn(own, F.pmod(F.hash(message_id), F.lit(spread)))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+
     wait = reported - scored
-    pairs = waiting.join(outcomes, ["hadm_id", "block"]).where(wait.between(0, longest_wait))
+    rows, columns = on_grid(waiting, "prediction_id", "row", "column"), on_grid(outcomes, "change_id", "column", "row")
+    pairs = rows.join(columns, ["hadm_id", "block", "row", "column"]).where(wait.between(0, longest_wait))
     hours = (wait / MICROS_PER_HOUR).alias("wait_hours")
     return target.append(pairs.select("prediction_id", "change_id", *described, "outcome", hours))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohort_audit import files
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.operators.changes import CHANGE_VERSION, effective_changes, is_upsert
-from cohort_audit.operators.cohort import build_cohort, typed_stays
-from cohort_audit.schema import REQUIRED_COLUMNS, require_columns
+from cohort_audit.operators.cohort import cohort_builder, typed_stays
+from cohort_audit.schema import REQUIRED_COLUMNS
 from cohort_audit.sources.merged import MergedTable, id_shard
+from cohort_audit.sources.tables import store_table
 from cohort_audit.streaming.feeds import once_each
 from cohort_audit.streaming.targets import StreamTarget
 
@@ -20,11 +25,10 @@ from cohort_audit.streaming.targets import StreamTarget
 def ingest_cohort(admissions: DataFrame, patients: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Append the cohort rows of arriving admissions to the target's table. Each stay counts once.
 
-    The join with ``patients`` runs per batch, as the batch operator that spreads hot keys.
+    ``patients`` is read once per start. Each batch is joined with the eligible ones, with hot keys spread.
     """
-    require_columns(patients=patients.columns, admissions=admissions.columns)
-    new_stays = once_each(admissions.select(*REQUIRED_COLUMNS["admissions"]), "hadm_id")
-    return target.append(new_stays, lambda batch: build_cohort(patients, batch))
+    build = _builder(patients, admissions, target)
+    return target.append(once_each(admissions.select(*REQUIRED_COLUMNS["admissions"]), "hadm_id"), build)
 
 
 def score_admissions(
@@ -35,14 +39,9 @@ def score_admissions(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> StreamingQuery:
     """Score arriving admissions with a saved model and its feature steps, and append the predictions."""
-    require_columns(patients=patients.columns, admissions=admissions.columns)
-    model = PipelineModel.load(model_path)
     attributes = [name for name in admissions.columns if name not in REQUIRED_COLUMNS["admissions"]]
-
-    def score(batch: DataFrame) -> DataFrame:
-        return predict(model, build_cohort(patients, batch, attributes), threshold).select(*PREDICTION_COLUMNS)
-
-    return target.append(admissions, score)
+    build, model = _builder(patients, admissions, target, attributes), PipelineModel.load(model_path)
+    return target.append(admissions, lambda batch: predict(model, build(batch), threshold).select(*PREDICTION_COLUMNS))
 
 
 def track_stays(changes: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -62,6 +61,12 @@ def stay_states(spark: SparkSession, target: StreamTarget) -> DataFrame:
     return _state_table(spark, target).read().drop("shard")
 
 
+def _builder(
+    patients: DataFrame, admissions: DataFrame, target: StreamTarget, keep: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    return cohort_builder(patients, admissions, keep, partial(store_table, path=files.child(target.folder, "patients")))
+
+
 def _state_table(spark: SparkSession, target: StreamTarget) -> MergedTable:
     # A stay's number of changes only grows, so it serves as the version of its row.
     return MergedTable(spark, target.table, key=("hadm_id",), version=("changes",), partitions=("shard",))

@@ -4,17 +4,18 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_audit.operators.joins import join_many_to_many, lookup
+from cohort_audit.operators.joins import lookup, many_to_many_join
 from cohort_audit.operators.running import exact_quantiles, with_ranges, with_running
-from cohort_audit.plans import audits, description, scores
+from cohort_audit.plans import audits, description, scores, training
 from cohort_audit.plans.inputs import labelled_rows
-from cohort_audit.runtime import materialize, shared_folder, small_frame
+from cohort_audit.runtime import checkpoint, concurrently, materialize, scratch, shared_folder, small_frame
 from tests.support import assert_rows, session_settings
 
 FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -47,10 +48,18 @@ def test_a_lookup_spreads_a_hot_key_and_equals_the_plain_join(spark, as_on_a_clu
         assert largest_task_share(joined) < 0.2
 
 
+def test_a_hot_key_is_spread_although_the_key_types_differ(spark, as_on_a_cluster):
+    rows, table = skewed(spark, 1), spark.range(5_000).select(F.col("id").cast("int").alias("key"))
+    with session_settings(spark, FIXED_TASKS):
+        joined = lookup(rows, table, ["key"])
+        assert_rows(joined, rows)
+        assert largest_task_share(joined) < 0.2
+
+
 def test_a_join_spreads_hot_keys_of_both_sides(spark, as_on_a_cluster):
     left, right = skewed(spark, 1), skewed(spark, 2).select("key")
     with session_settings(spark, FIXED_TASKS):
-        joined = join_many_to_many(left, right, ["key"], right_keys_from=right)
+        joined = many_to_many_join(right, ["key"], keys_from=right)(left)
         assert_rows(joined.groupBy("key", "id").count(), left.join(right, "key").groupBy("key", "id").count())
         assert largest_task_share(joined) < 0.15
 
@@ -98,6 +107,25 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def stored_folders(spark):
+    return {path.parent for path in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+
+
+def test_a_scratch_block_removes_its_own_copies_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    before = stored_folders(spark)
+    with scratch(spark):
+        concurrently(spark, lambda store: store(kept), [materialize, checkpoint])
+        assert len(stored_folders(spark) - before) == 2
+    assert stored_folders(spark) == before and kept.count() == 3
+
+
+def test_a_training_job_leaves_only_its_result(spark, small_dir):
+    before = stored_folders(spark)
+    assert training.train_forest(spark, small_dir).count() > 0
+    assert len(stored_folders(spark) - before) == 1
+
+
 def test_an_audit_reads_only_its_columns_and_pushes_its_filters(spark, small_dir, capsys):
     plan = plan_of(audits.recall_gap_decomposition(spark, small_dir), capsys)
     assert "ReadSchema: struct<model:string,gender:string,age:int,label:int,prediction:double>" in plan

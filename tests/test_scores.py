@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -72,6 +73,22 @@ def test_isotonic_steps_equal_pooling_in_one_piece(spark, awkward_dir, as_on_a_c
     assert_rows(scores.group_isotonic_calibration(spark, awkward_dir), expected)
 
 
+def test_a_long_range_is_pooled_batch_by_batch_to_the_same_steps():
+    size, random = 400_000, np.random.default_rng(0)
+    score = np.tile(np.arange(size // 2) / (size // 2), 2)
+    counts = {"n": np.ones(size, int), "deaths": (random.random(size) < score).astype(int), "step": np.zeros(size, int)}
+    points = pa.record_batch({"low_score": score, "high_score": score, **counts, "opens_range": score == 0})
+    held, before = [], pa.total_allocated_bytes()
+
+    def batches():
+        for start in range(0, size, 7_000):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.concat_batches([points[start : start + 7_000]])
+
+    assert list(calibration.pool_batches(batches())) == list(calibration.pool_batches(iter([points])))
+    assert max(held) < points.nbytes / 20
+
+
 def test_recalibration_finds_the_maximum_likelihood(spark, awkward_dir):
     found = {(row.model, row.gender): row for row in scores.group_recalibration(spark, awkward_dir).collect()}
     groups = view("scored_by_gender", awkward_dir).groupby(["model", "gender"])

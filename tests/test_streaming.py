@@ -3,6 +3,7 @@
 import uuid
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from cohort_audit.models.classifiers import LOGISTIC
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.models.training import TrainingSet
+from cohort_audit.operators import cohort, joins
 from cohort_audit.plans.inputs import cohort_rows, labelled_rows
 from cohort_audit.schema import MissingColumnsError
 from cohort_audit.sources.merged import MergedTable
@@ -63,13 +65,22 @@ def test_ingest_ignores_resent_stays_and_survives_a_failed_batch(spark, deliver,
         stays.ingest_cohort(stream, patients, target).awaitTermination()
 
     ingest(1, 1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(stays, "build_cohort", None)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(cohort, "typed_stays", None)
         ingest(2, 3)
     ingest(1, 3, 4)
     assert_rows(target.appended_rows(spark).select("hadm_id", "gender"), [(n, g) for n in (1, 2, 3, 4) for g in "MF"])
 
 
+def test_patients_are_typed_and_sampled_once_for_all_batches(spark, awkward_dir, target, tmp_path):
+    load_table(spark, awkward_dir, "admissions").repartition(3).write.parquet(f"{tmp_path}/inbox")
+    stream = arriving(spark, f"{tmp_path}/inbox", "admissions", files_per_batch=1)
+    with patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as sampling:
+        stays.ingest_cohort(stream, load_table(spark, awkward_dir, "patients"), target).awaitTermination()
+    (people,) = (call.args[0] for call in sampling.call_args_list if "gender" in call.args[0].columns)
+    assert sampling.call_count == 4 and all(f"{target.folder}/patients/" in file for file in people.inputFiles())
+
+
 def test_files_without_required_columns_fail_at_the_start(spark, tmp_path):
     assert arriving(spark, str(tmp_path), "admissions").isStreaming
     pq.write_table(arrow_table("admissions", []).drop_columns(["hadm_id", "dischtime"]), tmp_path / "short.parquet")
@@ -150,6 +161,15 @@ def test_outcomes_match_whichever_side_comes_first(spark, deliver, target):
     assert_rows(found, [(10, 1, 0.0), (10, 2, 1440.0), (11, 1, 0.0), (11, 2, 1440.0)])
 
 
+def test_the_messages_of_a_hot_stay_are_spread_over_the_state_partitions(spark, deliver, target):
+    predictions = deliver("predictions", [scoring(number, label=None) for number in range(60)])
+    changes = deliver("admission_changes", [change(number, hospital_expire_flag="0") for number in range(40)])
+    monitors.match_outcomes(predictions, changes, replace(target, state_partitions=6)).awaitTermination()
+    pairs = target.appended_rows(spark).select("prediction_id", "change_id", "_metadata.file_name")
+    assert_rows(pairs.drop("file_name"), [(one, other) for one in range(60) for other in range(40)])
+    assert max(size for _, size in pairs.groupBy("file_name").count().collect()) < 1_200
+
+
 def test_a_job_that_keeps_running_picks_up_later_files(spark, deliver, target):
     query = monitors.monitor_fairness(deliver("predictions", [scoring(1)]), replace(target, every="1 second"))
     try:

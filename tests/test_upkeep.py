@@ -1,6 +1,7 @@
 """Merging into stored tables: any order, any replay, and stops at the worst moment."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cohort_audit.plans import sql
 from cohort_audit.plans.inputs import cohort_rows, prediction_rows
-from cohort_audit.plans.upkeep import CurrentCohort, CurrentPredictions
+from cohort_audit.plans.upkeep import CurrentCohort, CurrentPredictions, cohort_upsert, prediction_upsert
 from cohort_audit.runtime import small_frame
 from cohort_audit.sources.merged import MergedTable
 from cohort_audit.sources.tables import load_table
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, write_tables
 
 # Three parts of a feed, out of order and with one of them again.
 DELIVERY_ORDER = (2, 0, 1, 2)
@@ -88,3 +89,18 @@ def test_predictions_in_any_order_with_one_folder_per_model(spark, awkward_dir,
         current.merge(predictions.where(F.pmod("prediction_id", 3) == part))
     assert_rows(current.rows(), run_sql(sql.statement("prediction_upsert"), awkward_dir))
     assert len(list(tmp_path.glob("model_folder=*"))) == predictions.select("model").distinct().count()
+
+
+@pytest.mark.parametrize("job", [cohort_upsert, prediction_upsert])
+def test_a_job_with_a_small_feed_leaves_the_table_s_files_untouched(spark, medium_dir, tmp_path, job):
+    ids, now = {"hadm_id": -1, "subject_id": 1}, datetime(2160, 1, 1, tzinfo=UTC)
+    feed_dir = write_tables(
+        tmp_path / "feed",
+        patients=[{"subject_id": 1, "gender": "F", "anchor_age": "50"}],
+        admission_changes=[{"change_id": -1, "op": "upsert", "changed_at": now, "received_at": now, **ids}],
+        predictions=[{"prediction_id": -1, "model": "gbt", "scored_at": now, **ids}],
+    )
+    rows = job(spark, medium_dir, str(tmp_path), batches=1).count()
+    untouched = set(tmp_path.rglob("shard=*/*.parquet"))
+    assert job(spark, feed_dir, str(tmp_path), batches=1).count() == rows + 1
+    assert untouched and set(tmp_path.rglob("shard=*/*.parquet")) == untouched
