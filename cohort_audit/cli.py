@@ -21,6 +21,8 @@ STAGES = {
     "features": study.feature_stage,
     "training": study.training_stage,
     "audit": study.audit_stage,
+    "cross-validation": study.cross_validation_stage,
+    "mitigation": study.mitigation_stage,
 }
 
 

@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from pyspark.ml import Estimator
+
 from cohort_audit import files
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD
-from cohort_audit.models.classifiers import MODEL_NAMES, UnknownModelError
+from cohort_audit.models.classifiers import MODEL_NAMES, Classifier, UnknownModelError
 from cohort_audit.operators.categories import refuse_protected
 from cohort_audit.operators.groups import GENDER, Contrast
-from cohort_audit.operators.splits import SEED, TEST_SHARE
+from cohort_audit.operators.splits import FOLDS, SEED, TEST_SHARE
 
 
 @dataclass(frozen=True)
@@ -22,12 +24,14 @@ class Study:
     ``input_dir``            holds ``patients`` and ``admissions`` as Parquet or as CSV with a header
     ``output_dir``           receives the report and, in a staged run, every stage's folder
     ``test_share``, ``seed`` the chance that a row is held out, and the seed of those draws
+    ``split_by_person``      whether whole people are held out, rather than single rows
     ``protected_attribute``  the source column that forms the groups; ``groups`` are the two to compare
     ``models``               the classifiers to train; ``overrides`` maps a name to its hyperparameters
     ``categorical``          source columns to add to the features, one-hot encoded
     ``threshold``            death is predicted where its probability exceeds this
     ``positive_label``       the outcome that counts and rates call positive
-    ``multiline_csv``        whether quoted CSV values may hold line breaks; if not, large files can be split
+    ``added_models``         further MLlib estimators to train beside ``models``, each under a new name
+    ``folds``                the number of folds of people, for cross-validation and for comparing corrections
     """
 
     input_dir: str
@@ -41,12 +45,19 @@ class Study:
     categorical: Sequence[str] = ()
     threshold: float = DEFAULT_THRESHOLD
     positive_label: int = 1
-    multiline_csv: bool = True
+    added_models: Mapping[str, Estimator] = field(default_factory=dict)
+    folds: int = FOLDS
+    split_by_person: bool = False
 
     def __post_init__(self) -> None:
         for name in (*self.models, *self.overrides):
-            if name not in MODEL_NAMES:
+            if name not in (*MODEL_NAMES, *self.added_models):
                 raise UnknownModelError(name)
+        for name in self.added_models:
+            if name in MODEL_NAMES or not name.isidentifier():
+                raise ValueError(f"An added model needs a new name of letters, digits and underscores, not {name!r}")
+        if self.folds < 2:
+            raise ValueError(f"There must be at least two folds, not {self.folds}")
         for column in (GENDER.column, self.protected_attribute):
             refuse_protected(self.categorical, column)
 
@@ -67,6 +78,11 @@ class Study:
         """The two groups that the audit compares."""
         return Contrast(self.protected_attribute, *self.groups)
 
+    @property
+    def classifiers(self) -> dict[str, Classifier]:
+        """Everything that the study trains, by name."""
+        return {name: name for name in self.models} | dict(self.added_models)
+
     def output(self, *names: str) -> str:
         """A path under ``output_dir``."""
         return files.child(self.output_dir, *names)

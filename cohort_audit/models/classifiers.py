@@ -1,11 +1,11 @@
-"""The three classifiers, by name."""
+"""The three classifiers that have a name, and how any other MLlib estimator joins them."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
 
@@ -23,10 +23,12 @@ DEFAULTS = {
 }
 # Rare categories can separate the labels, which sends their weights to infinity without some penalty.
 LIGHT_RIDGE = {"reg_param": 0.001}
-# Trees see a continuous input as this many levels, which is MLlib's default resolution.
-TREE_LEVELS = 32
-# One bin to spare: MLlib may add zero to the values between which it considers splits.
-TREE_BINS = TREE_LEVELS + 1
+# The outputs that an MLlib model may have, the most telling first. Only that one is computed, as ``OUTPUT``.
+OUTPUT_PARAMETERS = ("probabilityCol", "rawPredictionCol", "predictionCol")
+OUTPUT = "model_output"
+
+# One of ``MODEL_NAMES``, or any MLlib classifier or regressor.
+Classifier = str | Estimator
 
 
 class UnknownModelError(KeyError):
@@ -49,20 +51,45 @@ def hyperparameters(name: str, overrides: Mapping[str, float] | None = None) ->
     return values
 
 
-def build_classifier(name: str, overrides: Mapping[str, float] | None = None) -> Estimator:
-    """The MLlib estimator of that name, reading ``features`` and ``label``.
+def build_classifier(classifier: Classifier, overrides: Mapping[str, float] | None = None) -> Estimator:
+    """An estimator that reads ``features`` and ``label`` and writes ``OUTPUT``. A given one is copied, not changed.
 
-    The forest is grown by regression on the 0/1 label. That picks the same splits as Gini impurity, and each
-    leaf keeps its death rate. MLlib's forest classifier instead merges all neighbouring leaves that predict
-    survival, which for a rare outcome gives most patients one score and ruins the ranking.
+    Overrides have the names of MLlib's parameters, in snake case.
     """
-    settings = {_camel_case(key): value for key, value in hyperparameters(name, overrides).items()}
+    if isinstance(classifier, str):
+        settings = hyperparameters(classifier, overrides)
+        estimator = _named_estimator(classifier, settings)
+    else:
+        settings, estimator = overrides or {}, classifier.copy()
+    parameters = {"featuresCol": "features", "labelCol": "label"}
+    parameters |= dict.fromkeys(filter(estimator.hasParam, OUTPUT_PARAMETERS), "")
+    parameters[output_parameter(estimator)] = OUTPUT
+    for name, value in (parameters | {_camel_case(key): value for key, value in settings.items()}).items():
+        estimator.set(estimator.getParam(name), value)
+    return estimator
+
+
+def output_parameter(stage: Estimator | Model) -> str:
+    """The parameter that names the most telling output of an estimator or its model."""
+    return next(filter(stage.hasParam, OUTPUT_PARAMETERS))
+
+
+def describe(estimator: Estimator) -> dict[str, str]:
+    """An estimator's class and chosen parameters, which tell whether a saved model is still the one asked for."""
+    chosen = {one.name: str(estimator.getOrDefault(one)) for one in estimator.params if estimator.isSet(one)}
+    return {"class": type(estimator).__name__, **chosen}
+
+
+def _named_estimator(name: str, settings: Mapping[str, float]) -> Estimator:
     if name == LOGISTIC:
         # Without a penalty the fit is meant to be the maximum of the likelihood, to many digits.
-        return LogisticRegression(tol=1e-6 if settings["regParam"] else 1e-9, **settings)
+        return LogisticRegression(tol=1e-6 if settings["reg_param"] else 1e-9)
     if name == FOREST:
-        return RandomForestRegressor(maxBins=TREE_BINS, featureSubsetStrategy="sqrt", **settings)
-    return GBTClassifier(maxBins=TREE_BINS, **settings)
+        # Regression on the 0/1 label picks the same splits as Gini impurity, and each leaf keeps its death rate.
+        # MLlib's forest classifier merges all neighbouring leaves that predict survival, which for a rare outcome
+        # gives most patients one score and ruins the ranking.
+        return RandomForestRegressor(featureSubsetStrategy="sqrt")
+    return GBTClassifier()
 
 
 def _camel_case(name: str) -> str:

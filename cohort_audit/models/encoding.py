@@ -5,38 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (
-    Bucketizer,
-    FeatureHasher,
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.ages import AGE_BUCKETS, AGE_EDGES
-from cohort_audit.operators.categories import count_values, refuse_protected
+from cohort_audit.operators.categories import refuse_protected
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
 
-# A model carries its vocabularies to every executor. Beyond this many values they are hashed instead.
-MAX_CATEGORY_SLOTS = 1 << 18
 # Column metadata that makes trees split the buckets as categories, as they do after MLlib's Bucketizer.
 AGE_BUCKET_METADATA = {"ml_attr": {"type": "nominal", "num_vals": AGE_BUCKETS}}
 
 
 def fit_feature_steps(
-    rows: DataFrame, categorical: Sequence[str] = (), protected: str = GENDER.column, copies: str | None = None
+    rows: DataFrame, categorical: Sequence[str] = (), protected: str = GENDER.column
 ) -> PipelineModel:
     """Learn the steps from cohort rows to ``features``: one-hot blocks, then ``age_bucket`` and ``los_hours``.
 
-    Nothing is scaled. A null or unseen category gives an empty block, and a row without a length of stay
-    drops. Without categorical columns there is nothing to learn and no job runs.
+    Every value has its own slot, however many there are, and nothing is scaled. A null or unseen category gives an
+    empty block, and a row without a length of stay drops. Without categorical columns no job runs.
     """
     refuse_protected(categorical, protected)
-    stages, blocks = _category_stages(rows, categorical, copies) if categorical else ([], [])
+    stages, blocks = _category_stages(rows, categorical) if categorical else ([], [])
     pipeline = Pipeline(
         stages=[
             Bucketizer(splits=list(map(float, AGE_EDGES)), inputCol="age", outputCol="age_bucket"),
@@ -44,8 +35,8 @@ def fit_feature_steps(
             VectorAssembler(inputCols=[*blocks, *NUMERIC_FEATURES], outputCol="features", handleInvalid="skip"),
         ]
     )
-    # The vocabularies are known by now, so fitting needs the columns but no rows.
-    return pipeline.fit(rows.select(*categorical, "los_hours", F.lit(None).cast("int").alias("age")).limit(0))
+    # Age buckets learn nothing, so fitting needs the column but not its values.
+    return pipeline.fit(rows.select(*categorical, "los_hours", F.lit(None).cast("int").alias("age")))
 
 
 def apply_steps(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -56,25 +47,17 @@ def apply_steps(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return PipelineModel(model.stages[1:]).transform(bucketed)
 
 
-def _category_stages(rows: DataFrame, columns: Sequence[str], copies: str | None) -> tuple[list, list[str]]:
-    """The stages that encode ``columns``, and the names of the vector columns that they add."""
-    counts = count_values(rows, columns, copies).where(F.col("value").isNotNull()).take(MAX_CATEGORY_SLOTS + 1)
-    if len(counts) > MAX_CATEGORY_SLOTS:
-        names = list(columns)
-        hasher = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=MAX_CATEGORY_SLOTS)
-        return [hasher.setOutputCol("categories_hashed")], ["categories_hashed"]
-
-    # MLlib names slots after values and refuses an empty name, so every value gets a prefix.
-    counts.sort(key=lambda row: (-row.n, row.value))
-    vocabularies = {name: [f"={row.value}" for row in counts if row.column_name == name] for name in columns}
-    names = [name for name in columns if vocabularies[name]]
+def _category_stages(rows: DataFrame, columns: Sequence[str]) -> tuple[list, list[str]]:
+    """The stages that encode those of ``columns`` that have any value, and the vector columns that they add."""
+    names = [name for name, filled in zip(columns, rows.agg(*map(F.count, columns)).first()) if filled]
     if not names:
         return [], []
     keys, indices, blocks = ([f"{name}_{step}" for name in names] for step in ("key", "idx", "enc"))
+    # MLlib names slots after values and refuses an empty name, so every value gets a prefix.
     prefixed = ", ".join(f"concat('=', `{name}`) AS `{key}`" for name, key in zip(names, keys))
     stages = [
         SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
-        *(StringIndexerModel.from_labels(vocabularies[name], f"{name}_key", f"{name}_idx", "keep") for name in names),
+        StringIndexer(inputCols=keys, outputCols=indices, handleInvalid="keep"),
         OneHotEncoder(inputCols=indices, outputCols=blocks),
     ]
     return stages, blocks

@@ -9,8 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.rates import GAPS, as_positive
-from cohort_audit.models.scoring import score_rows
+from cohort_audit.functions.rates import GAPS, as_positive, has_label
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, score_rows
 from cohort_audit.operators.fairness import BY_MODEL, group_metrics, with_gaps
 from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.ranking import areas_of_tallies, exact_areas, merge_equal_scores
@@ -29,16 +29,24 @@ def dashboard(
 ) -> DataFrame:
     """Per audit and group: confusion counts and rates, with the audit's exact areas and four gaps.
 
-    ``positive_label`` is the outcome that the counts and rates call positive. The rows are read twice, so
-    they should be stored ones.
+    ``positive_label`` is the outcome that the counts, rates and areas call positive. The rows are read twice,
+    so they should be stored ones.
     """
     outcomes = ("label", "prediction")
-    recoded = predictions.withColumns({name: as_positive(F.col(name), positive_label) for name in outcomes})
+    known = predictions.withColumn("has_label", has_label())
+    recoded = known.withColumns({name: as_positive(F.col(name), positive_label) for name in outcomes})
+    if positive_label == 0:
+        recoded = recoded.withColumn("score", 1 - F.col("score"))
     metrics = with_gaps(group_metrics(recoded, contrast.column, by), contrast, by, if_absent)
-    joined = metrics.join(exact_areas(predictions, by).select(*by, *AREAS), list(by))
+    joined = metrics.join(exact_areas(recoded.where("has_label"), by).select(*by, *AREAS), list(by))
     return joined.select(*(name for name in metrics.columns if name not in GAPS), *AREAS, *GAPS)
 
 
+def with_figures(predictions: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each prediction beside its model's areas and gaps. ``figures`` has one row per model that a job has trained."""
+    return predictions.join(F.broadcast(figures), "model").select("model", *PREDICTION_COLUMNS, *AREAS, *GAPS)
+
+
 def log_dashboard(predictions: DataFrame, by: Sequence[str], contrast: Contrast = GENDER) -> None:
     """Write each audit's areas and gaps to the job log."""
     summary = dashboard(predictions, contrast, by, if_absent="null").select(*by, *AREAS, *GAPS)

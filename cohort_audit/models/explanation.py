@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import record, union_all
+from cohort_audit.frames import one_row_each, record, union_all
 from cohort_audit.functions.ages import AGE_BUCKETS
+from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import count_where, has_label
 from cohort_audit.functions.statistics import Z_95
 from cohort_audit.models.scoring import predict
-from cohort_audit.models.training import at_nearest_level
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.fairness import of_side
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
@@ -72,10 +71,8 @@ def adjusted_odds_ratios(
     )
 
 
-def shapley_by_group(
-    models: Mapping[str, PipelineModel], levels: Sequence[float], rows: DataFrame, contrast: Contrast = GENDER
-) -> DataFrame:
-    """Exact Shapley values of the two inputs of tree models, averaged per model, group and ``feature``.
+def shapley_by_group(models: Mapping[str, PipelineModel], rows: DataFrame, contrast: Contrast = GENDER) -> DataFrame:
+    """Exact Shapley values of the two numeric inputs, averaged per model, group and ``feature``.
 
     ``importance``         mean absolute effect on the score, and ``importance_share`` its part of both inputs'
     ``score_effect``       mean signed effect on the score
@@ -83,48 +80,46 @@ def shapley_by_group(
     ``recall_gap_effect``  the first group's ``recall_effect`` minus the second's; over both inputs, these add
                            up to the difference in recall
 
-    Effects are measured against an input drawn from all of ``rows``. The trees tell apart only the age buckets
-    and the ``levels`` on which they were trained, so the rows are counted on that grid and every point of it is
-    scored once. All windows here hold a part of that grid.
+    Effects are measured against an input drawn from all of ``rows``. For that, every length of stay that occurs
+    is scored in each of the five age buckets.
     """
-    group, keys = contrast.column, [contrast.column, *NUMERIC_FEATURES]
-    every_point = small_frame(
-        rows.sparkSession,
-        [(*point, 0, 0) for point in product(contrast.values.values(), range(AGE_BUCKETS), levels)],
-        f"`{group}` string, age_bucket double, los_hours double, n int, deaths int",
-    )
-    observed = at_nearest_level(rows.where(contrast.covers() & has_label()), levels).select(
-        *keys, F.lit(1).alias("n"), F.col("label").alias("deaths")
-    )
-    counts = (F.sum(name).alias(name) for name in ("n", "deaths"))
-    grid = materialize(observed.unionByName(every_point).groupBy(*keys).agg(*counts))
-    scored = union_all(predict(model, grid).withColumn("model", F.lit(name)) for name, model in models.items())
+    group, outputs = contrast.column, ("score", "prediction")
+    observed = rows.where(contrast.covers() & has_label()).groupBy(group, *NUMERIC_FEATURES)
+    cells = materialize(observed.agg(F.count("*").alias("n"), F.sum("label").alias("deaths")))
+    of_age = dict(cells.groupBy("age_bucket").agg(F.sum("n")).collect())
+    buckets = F.posexplode(constant_array([of_age.get(bucket, 0) for bucket in range(AGE_BUCKETS)]))
+    stays = cells.groupBy("los_hours").agg(F.sum("n").alias("of_stay"))
+    points = stays.select("*", buckets.alias("age_bucket", "of_age"))
+    scored = union_all(predict(model, points).withColumn("model", F.lit(name)) for name, model in models.items())
+
+    def mean_over(value: Column, count: str) -> Column:
+        return F.try_divide(F.sum(value * F.col(count)), F.sum(count))
 
-    def mean_given(output: str, *known: str) -> Column:
-        points = Window.partitionBy("model", *known)
-        return F.sum(F.col(output) * F.col("chance")).over(points) / F.sum("chance").over(points)
+    def across_ages(value: str, *known: str) -> Column:
+        ages = Window.partitionBy("model", *known)
+        return F.sum(F.col(value) * F.col("of_age")).over(ages) / F.sum("of_age").over(ages)
 
     def shapley(output: str, feature: str) -> Column:
         (other,) = set(NUMERIC_FEATURES) - {feature}
-        learned_first = mean_given(output, feature) - mean_given(output)
-        learned_last = F.col(output) - mean_given(output, other)
+        learned_first = F.col(f"{output}_given_{feature}") - F.col(f"{output}_overall")
+        learned_last = F.col(output) - F.col(f"{output}_given_{other}")
         return (learned_first + learned_last) / 2
 
-    def mean_over(value: Column, count: str) -> Column:
-        return F.try_divide(F.sum(value * F.col(count)), F.sum(count))
-
-    by_age, by_stay = (F.sum("n").over(Window.partitionBy("model", name)).cast("double") for name in NUMERIC_FEATURES)
-    effects = F.array(
-        *(
-            record(feature=name, on_score=shapley("score", name), on_decision=shapley("prediction", name))
-            for name in NUMERIC_FEATURES
-        )
+    given_stay = {f"{one}_given_los_hours": across_ages(one, "los_hours") for one in outputs}
+    by_stay = materialize(scored.withColumns(given_stay))
+    by_age = (
+        by_stay.groupBy("model", "age_bucket", "of_age")
+        .agg(*(mean_over(F.col(one), "of_stay").alias(f"{one}_given_age_bucket") for one in outputs))
+        .withColumns({f"{one}_overall": across_ages(f"{one}_given_age_bucket") for one in outputs})
+    )
+    effects = one_row_each(
+        record(feature=name, on_score=shapley("score", name), on_decision=shapley("prediction", name))
+        for name in NUMERIC_FEATURES
     )
     averaged = (
-        scored.withColumn("chance", by_age * by_stay)
-        .where(F.col("chance") > 0)
-        .withColumn("effects", effects)
-        .select("model", group, "n", "deaths", F.inline("effects"))
+        cells.join(by_stay, list(NUMERIC_FEATURES))
+        .join(F.broadcast(by_age), ["model", "age_bucket"])
+        .select("model", group, "n", "deaths", effects)
         .groupBy("model", group, "feature")
         .agg(
             F.sum("n").alias("n"),
@@ -137,4 +132,4 @@ def shapley_by_group(
     first, second = (of_side("recall_effect", side, contrast, ["model", "feature"]) for side in SIDES)
     both_inputs = F.sum("importance").over(Window.partitionBy("model", group))
     shares = {"importance_share": F.try_divide("importance", both_inputs), "recall_gap_effect": first - second}
-    return averaged.where(F.col("n") > 0).withColumns(shares)
+    return averaged.withColumns(shares)

@@ -1,179 +1,147 @@
 """Try to close a recall gap, and measure what each correction costs.
 
-Models learn from the fitting rows, every choice is made on the validation rows, and only the verdict
-uses the test rows.
+Models learn from the fitting rows, every choice is made on the validation rows, and only the verdict uses the test
+rows; ``operators.splits.split_by_key`` assigns them. Four strategies are compared:
+
+``baseline``       the uncorrected model
+``thresholds``     the same scores, with a cutoff per group that matches the best group's validation recall
+``class_weights``  refitted with balanced labels and double weight on the group with the lowest recall
+``reweighing``     refitted with weights that make label and group independent
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from fractions import Fraction
 from functools import partial
 from operator import call
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import one_row_each, record, union_all
-from cohort_audit.functions.rates import GAPS, cell_conditions, decision, rate, rate_fractions
-from cohort_audit.models.classifiers import BOOSTED
+from cohort_audit.functions.rates import DEFAULT_THRESHOLD, GAP_OF_RATE, GAPS, as_positive, decision
+from cohort_audit.models.classifiers import Classifier
 from cohort_audit.models.evaluation import AREAS
 from cohort_audit.models.scoring import predict, score_rows
-from cohort_audit.models.training import TrainingSet, at_nearest_level
+from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
 from cohort_audit.operators.ranking import exact_areas
-from cohort_audit.operators.thresholds import tune_cutoffs
-from cohort_audit.operators.weights import LabelCounts, underserved_side
-from cohort_audit.runtime import concurrently, materialize, small_frame
+from cohort_audit.operators.splits import fit_validation_and_test
+from cohort_audit.operators.thresholds import cutoffs_for_recall
+from cohort_audit.operators.weights import LabelCounts
+from cohort_audit.runtime import concurrently, materialize
 
 BY_STRATEGY = ("model", "strategy")
-WEIGHTS_PER_STEP = 3
-WEIGHT_GROWTH = 4.0
+MIN_GROUP_PERCENT = 5
 
 
-def compare_mitigations(
-    fit_rows: DataFrame,
-    validation_rows: DataFrame,
-    test_rows: DataFrame,
-    models: Sequence[str],
-    contrast: Contrast = GENDER,
-    overrides: Mapping[str, Mapping[str, float]] | None = None,
-) -> DataFrame:
-    """The dashboard of each model under four strategies, with one row per group.
+@dataclass(frozen=True)
+class Trial:
+    """The ``classifiers`` to correct, by name, and how they are trained and decide; see ``config.Study``."""
 
-    ``baseline``       the uncorrected model
-    ``thresholds``     the same scores, with a cutoff per group that equalizes validation recall
-    ``class_weights``  refitted with balanced labels and double weight on the under-served group
-    ``reweighing``     refitted with weights that make label and group independent
-    """
-    spark = fit_rows.sparkSession
-    training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
-    counts = LabelCounts.of(training.cells, contrast, copies="n")
+    classifiers: Mapping[str, Classifier]
+    overrides: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    categorical: Sequence[str] = ()
+    threshold: float = DEFAULT_THRESHOLD
+    positive_label: int = 1
 
-    def fit(name: str, weight: Column | float = 1.0) -> PipelineModel:
-        return training.fit(name, (overrides or {}).get(name), weight)
 
-    def evaluate(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
-        """The group metrics of each strategy that decides on this model's scores, with their shared areas."""
-        rows = score_rows(model, test_rows).select(F.lit(name).alias("model"), contrast.column, "label", "score")
-        scored = materialize(rows)
-        each = one_row_each(record(strategy=strategy, prediction=rule) for strategy, rule in decisions.items())
-        metrics = group_metrics(scored.select("*", each), contrast.column, BY_STRATEGY)
-        return materialize(metrics.join(exact_areas(scored).select("model", *AREAS), "model"))
+def compare_mitigations(split: DataFrame, trial: Trial, contrast: Contrast = GENDER) -> DataFrame:
+    """The dashboard of each model and strategy for two groups, with one row per group.
 
-    def building_on_baseline(name: str) -> DataFrame:
-        baseline = fit(name)
-        deaths = validation_rows.where(F.col("label") == 1).withColumn("model", F.lit(name))
-        validated = materialize(predict(baseline, deaths))
-
-        def with_thresholds() -> DataFrame:
-            return evaluate(name, baseline, baseline=decision(), thresholds=_tuned_decision(validated, contrast))
-
-        def with_class_weights() -> DataFrame:
-            weight = counts.class_weight(underserved_side(validated, contrast))
-            return evaluate(name, fit(name, weight), class_weights=decision())
-
-        return union_all(concurrently(spark, call, [with_thresholds, with_class_weights]))
-
-    def reweighed(name: str) -> DataFrame:
-        return evaluate(name, fit(name, counts.reweighing()), reweighing=decision())
+    A group without positive validation rows has recall 0, and then neither group gets a cutoff.
+    """
+    metrics = _corrected_metrics(split.where(contrast.covers()), trial, contrast.column, list(contrast.values.values()))
+    return with_gaps(metrics, contrast, BY_STRATEGY)
 
-    branches = [partial(branch, name) for branch in (building_on_baseline, reweighed) for name in models]
-    compared = with_gaps(union_all(concurrently(spark, call, branches)), contrast, BY_STRATEGY)
-    return with_overall_accuracy(compared, BY_STRATEGY)
 
+def compare_across_groups(
+    split: DataFrame, trial: Trial, group: str, min_percent: int = MIN_GROUP_PERCENT
+) -> DataFrame:
+    """The dashboard and ``rank`` of each model and strategy, with one row per value of ``group``.
 
-def _tuned_decision(validated: DataFrame, contrast: Contrast) -> Column:
-    """Predict 1 from each group's tuned cutoff up; as usual if a group has no deaths to tune on."""
-    cutoffs = dict(tune_cutoffs(validated, contrast).select(contrast.column, "cutoff").collect())
-    if not cutoffs:
-        return decision()
-    own = F.when(contrast.member("a"), cutoffs[contrast.first]).otherwise(cutoffs[contrast.second])
-    return (F.col("score") >= own).cast("double")
+    Values that hold under ``min_percent`` of the fitting rows are too rare to tune on, and join the null group. Each
+    gap is the highest rate less the lowest. The areas are those for label 1, whichever label is positive.
+    """
+    fit_rows, _, _ = fit_validation_and_test(split)
+    common = fit_rows.groupBy(group).count().where(100 * F.col("count") >= min_percent * fit_rows.count())
+    pooled = F.when(F.col(group).isin([value for value, _ in common.collect()]), F.col(group))
+    strategy = Window.partitionBy(*BY_STRATEGY)
+    gaps = {gap: F.max(name).over(strategy) - F.min(name).over(strategy) for name, gap in GAP_OF_RATE.items()}
+    return _ranked(_corrected_metrics(split.withColumn(group, pooled), trial, group).withColumns(gaps))
 
 
 def rank_strategies(comparison: DataFrame, contrast: Contrast = GENDER) -> DataFrame:
-    """One row per model and strategy of :func:`compare_mitigations`. ``rank`` 1 is the recommendation.
-
-    The smallest recall gap wins, then the highest accuracy.
-    """
+    """One row per model and strategy of :func:`compare_mitigations`, with its ``rank``."""
     strategies = comparison.groupBy(*BY_STRATEGY).agg(
         F.sum("n").alias("n"),
         *(F.first(name).alias(name) for name in (*AREAS, "accuracy")),
         *(F.max(F.when(contrast.member(side), F.col("tpr"))).alias(f"tpr_{side}") for side in SIDES),
         *(F.first(name).alias(name) for name in GAPS),
     )
+    return contrast.named(_ranked(strategies), "tpr")
+
+
+def _ranked(strategies: DataFrame) -> DataFrame:
+    """Rank 1 is the recommendation: the smallest recall gap wins, then the highest accuracy."""
     best_first = Window.partitionBy("model").orderBy("equal_opportunity_gap", F.desc("accuracy"), "strategy")
-    return contrast.named(strategies.withColumn("rank", F.row_number().over(best_first)), "tpr")
+    return strategies.withColumn("rank", F.dense_rank().over(best_first))
 
 
-def search_equal_recall_weight(
-    fit_rows: DataFrame,
-    validation_rows: DataFrame,
-    contrast: Contrast = GENDER,
-    overrides: Mapping[str, float] | None = None,
-    tolerance: float = 0.02,
-    max_steps: int = 2,
-) -> DataFrame:
-    """Refit boosted trees with more weight on the under-served group's deaths until both recalls agree.
+def _corrected_metrics(split: DataFrame, trial: Trial, group: str, required: Sequence[str] = ()) -> DataFrame:
+    """Counts, rates, areas and accuracy per model, strategy and value of ``group``, which has only a few."""
+    spark, (fit_rows, validation_rows, test_rows) = split.sparkSession, fit_validation_and_test(split)
+    training = TrainingSet(fit_rows, trial.categorical, protected=group, weighted_by=[group])
+    counts = LabelCounts.of(training.cells, group, copies="n")
+    as_usual = decision(trial.threshold)
 
-    The first attempt only balances the labels, and shows which group is under-served. Each step then tries a
-    few weights side by side, until one brings the validation gap within ``tolerance``. There is one row per
-    attempt; ``chosen`` marks the smallest weight that closes the gap or, failing that, the smallest gap.
+    def fit(name: str, weight: Column | None = None) -> PipelineModel:
+        return training.fit(trial.classifiers[name], trial.overrides.get(name), weight)
 
-    The model cannot see the group, so closing the gap raises false alarms for everybody, which ``accuracy``
-    and the false-positive rates show.
-    """
-    spark = fit_rows.sparkSession
-    training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
-    balanced = LabelCounts.of(training.cells, contrast, copies="n").balanced()
-    levelled = at_nearest_level(validation_rows, training.grid.levels)
-    validation = materialize(levelled.groupBy(*training.inputs, contrast.column, "label").agg(F.count("*").alias("n")))
-
-    def attempt(weight: Column) -> Row:
-        return _error_profile(predict(training.fit(BOOSTED, overrides, weight), validation), contrast)
-
-    results = {1.0: attempt(balanced)}
-    behind, ahead = ("a", "b") if results[1.0].tpr_a < results[1.0].tpr_b else ("b", "a")
-    boosted = contrast.member(behind) & (F.col("label") == 1)
-
-    def shortfalls() -> dict[float, float]:
-        return {weight: result[f"tpr_{ahead}"] - result[f"tpr_{behind}"] for weight, result in results.items()}
-
-    for _ in range(max_steps):
-        if min(map(abs, shortfalls().values())) <= tolerance:
-            break
-        weights = _next_weights(shortfalls())
-        columns = [balanced * F.when(boosted, weight).otherwise(1.0) for weight in weights]
-        results.update(zip(weights, concurrently(spark, attempt, columns)))
-
-    gaps = {weight: abs(shortfall) for weight, shortfall in shortfalls().items()}
-    best = min(gaps, key=lambda weight: (max(gaps[weight], tolerance), weight))
-    report = small_frame(
-        spark,
-        [
-            (number, contrast.values[behind], weight, *results[weight], gap, gap <= tolerance, weight == best)
-            for number, (weight, gap) in enumerate(gaps.items(), 1)
-        ],
-        "attempt int, underserved string, weight double, tpr_a double, tpr_b double, fpr_a double, fpr_b double, "
-        "accuracy double, equal_opportunity_gap double, closed boolean, chosen boolean",
-    )
-    return contrast.named(report, "tpr", "fpr")
+    def evaluate(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
+        """The group metrics of each strategy that decides on this model's scores, with their shared areas."""
+        scored = materialize(score_rows(model, test_rows).select(F.lit(name).alias("model"), group, "label", "score"))
+        each = one_row_each(record(strategy=strategy, prediction=rule) for strategy, rule in decisions.items())
+        recoded = {column: as_positive(F.col(column), trial.positive_label) for column in ("label", "prediction")}
+        metrics = group_metrics(scored.select("*", each).withColumns(recoded), group, BY_STRATEGY)
+        return materialize(metrics.join(exact_areas(scored).select("model", *AREAS), "model"))
 
+    def building_on_baseline(name: str) -> DataFrame:
+        baseline = fit(name)
+        positives = validation_rows.where(F.col("label") == trial.positive_label)
+        validated = materialize(predict(baseline, positives, trial.threshold).select(group, "score", "prediction"))
+        tallies = validated.groupBy(group).agg(F.count_if(F.col("prediction") == trial.positive_label), F.count("*"))
+        recalls = {value: Fraction(recalled, total) for value, recalled, total in tallies.collect()}
+
+        def with_thresholds() -> DataFrame:
+            cutoffs = []
+            if recalls and recalls.keys() >= set(required):
+                cutoffs = cutoffs_for_recall(validated, group, max(recalls.values()), trial.positive_label).collect()
+            own = (
+                F.when(F.col(group).eqNullSafe(value), (F.col("score") >= cutoff).cast("double"))
+                for value, cutoff in cutoffs
+            )
+            return evaluate(name, baseline, baseline=as_usual, thresholds=F.coalesce(*own, as_usual))
+
+        def with_class_weights() -> DataFrame:
+            weight = counts.class_weight(_has_lowest_recall(group, dict.fromkeys(required, Fraction(0)) | recalls))
+            return evaluate(name, fit(name, weight), class_weights=as_usual)
+
+        return union_all(concurrently(spark, call, [with_thresholds, with_class_weights]))
+
+    def reweighed(name: str) -> DataFrame:
+        return evaluate(name, fit(name, counts.reweighing()), reweighing=as_usual)
 
-def _error_profile(decided: DataFrame, contrast: Contrast) -> Row:
-    """Both sides' recall and false-positive rate, and the accuracy, of cells that stand for ``n`` rows each."""
-    counts = decided.agg(*contrast.counts("n", **cell_conditions()), F.sum("n").alias("rows"))
-    right = F.col("tp_a") + F.col("tn_a") + F.col("tp_b") + F.col("tn_b")
-    rates = (rate(*rate_fractions(f"_{s}")[name]).alias(f"{name}_{s}") for name in ("tpr", "fpr") for s in SIDES)
-    return counts.select(*rates, rate(right, "rows").alias("accuracy")).first()
+    branches = [partial(branch, name) for branch in (building_on_baseline, reweighed) for name in trial.classifiers]
+    return with_overall_accuracy(union_all(concurrently(spark, call, branches)), BY_STRATEGY)
 
 
-def _next_weights(shortfalls: Mapping[float, float]) -> list[float]:
-    """Larger weights while all fall short; once one overshoots, weights between it and the one before."""
-    too_high = min((weight for weight, shortfall in shortfalls.items() if shortfall < 0), default=math.inf)
-    too_low = max(weight for weight in shortfalls if weight < too_high)
-    ratio = WEIGHT_GROWTH if math.isinf(too_high) else (too_high / too_low) ** (1 / (WEIGHTS_PER_STEP + 1))
-    return [too_low * ratio**power for power in range(1, WEIGHTS_PER_STEP + 1)]
+def _has_lowest_recall(group: str, recalls: Mapping[str | None, Fraction]) -> Column:
+    """Whether a row is in the under-served group. A tie goes to null, and then to the first in sorted order."""
+    if not recalls:
+        return F.lit(False)
+    return F.col(group).eqNullSafe(min(recalls, key=lambda value: (recalls[value], value is not None, value)))

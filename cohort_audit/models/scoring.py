@@ -1,80 +1,51 @@
-"""Score rows with a fitted or loaded model.
-
-MLlib builds a vector for each row and walks every tree with it, which costs many times more than building the
-cohort. A model of only age bucket and length of stay is a formula or a small table, so it is turned into a
-column expression that gives the same scores. Models with categories go through MLlib.
-"""
+"""Score rows with a fitted or loaded model."""
 
 from __future__ import annotations
 
-import math
-import re
-from itertools import product
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import with_count_below
-from cohort_audit.functions.ages import AGE_BUCKETS
-from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD, decision
-from cohort_audit.functions.statistics import logistic_probability
+from cohort_audit.models.classifiers import OUTPUT, output_parameter
 from cohort_audit.models.encoding import apply_steps
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
-from cohort_audit.runtime import small_frame
 
 PREDICTION_COLUMNS = ("subject_id", "hadm_id", "gender", "label", *NUMERIC_FEATURES, "score", "prediction")
-# How MLlib describes a tree's split on the length of stay. It prints the threshold without rounding.
-STAY_SPLIT = re.compile(rf"feature {NUMERIC_FEATURES.index('los_hours')} <= (\S+)\)")
-
-
-def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
-    """Add ``age_bucket`` and the model's probability of label 1. Rows without a length of stay drop."""
-    classifier = model.stages[-1]
-    if classifier.numFeatures > len(NUMERIC_FEATURES):
-        scored = score_with_mllib(model, rows, name)
-    elif isinstance(classifier, LogisticRegressionModel):
-        coefficients = constant_array([classifier.intercept, *classifier.coefficients.toArray()])
-        scored = _prepared(model, rows).withColumn(name, logistic_probability(coefficients, NUMERIC_FEATURES))
-    else:
-        scored = _score_from_table(model, rows, name)
-    carried = (column for column in rows.columns if column not in ("features", "age_bucket", name))
-    return scored.select(*carried, F.col("age_bucket").alias("age_bucket", metadata={}), name)
 
+# SQL cannot index an MLlib vector, but its text is a JSON array of the exact values. A model that never saw
+# label 1 has no second value.
+_SECOND_VALUE = f"get(from_json(CAST({OUTPUT} AS STRING), 'array<double>'), 1)"
+# The probability of label 1, for each kind of output. Rounding can leave a mean a hair outside the unit interval.
+_SCORE_OF_OUTPUT = {
+    "probabilityCol": f"nanvl(coalesce({_SECOND_VALUE}, 0D), 0.5D)",
+    "rawPredictionCol": f"1 / (1 + exp(-{_SECOND_VALUE}))",
+    "predictionCol": f"least(greatest({OUTPUT}, 0D), 1D)",
+}
 
-def predict(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``score``, and the ``prediction`` that is 1 where it exceeds ``threshold``."""
-    return score_rows(model, rows.drop("prediction")).withColumn("prediction", decision(threshold))
 
+def scoring_step(classifier: Model | None) -> SQLTransformer:
+    """The last stage of every model: ``score`` and the 0/1 ``prediction``; even odds without a classifier.
 
-def score_with_mllib(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
-    """The rows after all of the model's stages, with the probability of label 1."""
-    classifier = model.stages[-1]
-    if classifier.hasParam("probabilityCol"):
-        probability = vector_to_array(F.col(classifier.getProbabilityCol()))[1]
-    else:
-        # Rounding can leave the mean of a forest's leaves a hair outside the unit interval.
-        probability = F.least(F.greatest(F.col(classifier.getPredictionCol()), F.lit(0.0)), F.lit(1.0))
-    return apply_steps(model, rows).withColumn(name, probability)
+    It is a standard stage, so a saved model gives both through plain MLlib, without this library.
+    """
+    score = "0.5D" if classifier is None else _SCORE_OF_OUTPUT[output_parameter(classifier)]
+    prediction = f"CAST(score > {DEFAULT_THRESHOLD}D AS DOUBLE) AS prediction"
+    return SQLTransformer(statement=f"SELECT *, {prediction} FROM (SELECT *, {score} AS score FROM __THIS__)")
 
 
-def _prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """The rows after the model's feature steps. Spark does not build the vectors if nothing reads them."""
-    return apply_steps(PipelineModel(model.stages[:-1]), rows)
+def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> DataFrame:
+    """Add ``age_bucket`` and the model's probability of label 1. Rows without a length of stay drop.
 
+    An earlier ``score`` and ``prediction`` are left out.
+    """
+    unscored = rows.drop("score", "prediction", name)
+    carried = (column for column in unscored.columns if column not in ("features", "age_bucket"))
+    bucket = F.col("age_bucket").alias("age_bucket", metadata={})
+    return apply_steps(model, unscored).select(*carried, bucket, F.col("score").alias(name))
 
-def _score_from_table(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Have the trees score one length of stay between every two of their splits, and look the rows up."""
-    splits = sorted(set(map(float, STAY_SPLIT.findall(model.stages[-1].toDebugString))))
-    if not splits:
-        return score_with_mllib(model, rows, name)
-    lengths = [*splits, math.inf]
-    grid = small_frame(rows.sparkSession, product(range(AGE_BUCKETS), lengths), "age_bucket double, los_hours double")
-    points = sorted(score_with_mllib(model, grid).select(*NUMERIC_FEATURES, "score").collect())
 
-    placed = with_count_below(_prepared(model, rows), "passed", constant_array(splits), F.col("los_hours"), len(splits))
-    position = F.col("age_bucket").cast("int") * len(lengths) + F.col("passed")
-    return placed.withColumn(name, constant_array([point.score for point in points])[position])
+def predict(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Add ``score``, and the ``prediction`` that is 1 where it exceeds ``threshold``."""
+    return score_rows(model, rows).withColumn("prediction", decision(threshold))

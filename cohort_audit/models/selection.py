@@ -1,20 +1,21 @@
-"""Train several candidate classifiers side by side: a fixed search over trees, and runs on request."""
+"""Train several candidate classifiers side by side: cross-validation, a search over trees, and runs on request."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cohort_audit.models.classifiers import BOOSTED, DEFAULTS, FOREST, MODEL_NAMES
-from cohort_audit.models.evaluation import areas_of_model
+from cohort_audit.models.classifiers import BOOSTED, DEFAULTS, FOREST, MODEL_NAMES, Classifier
+from cohort_audit.models.evaluation import AREAS, areas_of_model
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.logistic import tally_outcomes
-from cohort_audit.runtime import concurrently, small_frame
+from cohort_audit.runtime import concurrently, scratch, small_frame
 from cohort_audit.sources.reports import log_rows
 
 TREE_CANDIDATES = ((FOREST, 4), (FOREST, 8), (BOOSTED, 3), (BOOSTED, 5))
@@ -32,6 +33,50 @@ PARAMETER_RANGES = {
 }
 
 
+def cross_validate(
+    split: DataFrame,
+    classifiers: Mapping[str, Classifier],
+    grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None,
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Per ``model`` and ``fold``: the exact areas of a fit to all other folds, and the model's means over the folds.
+
+    ``split`` holds stored, labelled rows with a ``fold``. A grid lists values for some hyperparameters of the
+    classifier of its name; each combination is a model, named like ``gbt(max_depth=3)``. ``best`` marks the highest
+    ``mean_aupr``, and the first name on a tie.
+    """
+    spark = split.sparkSession
+    candidates = list(_candidates(classifiers, grids or {}))
+
+    def measure(size: Row) -> list[tuple]:
+        with scratch(spark):
+            training = TrainingSet(split.where(F.col("fold") != size.fold), categorical)
+            held_out = tally_outcomes(split.where(F.col("fold") == size.fold), training.inputs)
+            areas = concurrently(spark, lambda one: areas_of_model(training.fit(*one[1:]), held_out), candidates)
+        return [(one[0], size.fold, training.row_count, *size[1:], *own) for one, own in zip(candidates, areas)]
+
+    sizes = split.groupBy("fold").agg(F.count("*"), F.sum("label")).collect()
+    schema = "model string, fold int, train_rows bigint, n bigint, deaths bigint, auc double, aupr double"
+    measured = small_frame(spark, (row for rows in concurrently(spark, measure, sizes) for row in rows), schema)
+    # Summing in a fixed order gives models with equal areas exactly equal means.
+    all_folds = Window.unboundedPreceding, Window.unboundedFollowing
+    in_order = Window.partitionBy("model").orderBy("fold").rowsBetween(*all_folds)
+    results = measured.withColumns({f"mean_{area}": F.avg(area).over(in_order) for area in AREAS})
+    winners = results.orderBy(F.desc("mean_aupr"), "model").take(1)
+    return results.withColumn("best", F.col("model").isin([row.model for row in winners]))
+
+
+def _candidates(
+    classifiers: Mapping[str, Classifier], grids: Mapping[str, Mapping[str, Sequence[float]]]
+) -> Iterator[tuple[str, Classifier, dict[str, float]]]:
+    """The name, classifier and overrides of every point of the grids. Names show the values that vary."""
+    for name, classifier in classifiers.items():
+        grid = grids.get(name, {})
+        for values in product(*grid.values()):
+            varied = ", ".join(f"{key}={value}" for key, value in zip(grid, values) if len(grid[key]) > 1)
+            yield f"{name}({varied})" if varied else name, classifier, dict(zip(grid, values))
+
+
 def search_tree_models(
     fit_rows: DataFrame,
     validation_rows: DataFrame,

@@ -1,9 +1,4 @@
-"""Train classifiers on condensed rows.
-
-MLlib passes over its input once per iteration or tree level: about 250 times for the default boosted
-trees. The inputs here have few distinct values, so the rows are counted once and MLlib then trains on
-the counts, as weights. Every row contributes, and only that first pass grows with the cohort.
-"""
+"""Train classifiers with MLlib, on all labelled rows with their real values."""
 
 from __future__ import annotations
 
@@ -11,81 +6,46 @@ import logging
 import math
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import with_count_below
-from cohort_audit.functions.arrays import constant_array
+from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import has_label
-from cohort_audit.models.classifiers import FOREST, TREE_BINS, TREE_LEVELS, TREE_MODELS, build_classifier
+from cohort_audit.models.classifiers import LOGISTIC, Classifier, build_classifier
 from cohort_audit.models.encoding import apply_steps, fit_feature_steps
+from cohort_audit.models.scoring import scoring_step
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
-from cohort_audit.runtime import checkpoint, materialize, small_frame
+from cohort_audit.runtime import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-# A forest resamples its input for each tree. It draws the rows of a cell one by one, or, where the cell has
-# more rows than this, in so many equal bundles.
-BUNDLES_PER_CELL = 64
-TREE_VISITS_PER_TASK = 200_000
-# Lengths of stay are sorted into a histogram of asinh(hours) with so many bins per unit, which makes fewer
-# than 100,000 bins over the whole range of a double.
-HISTOGRAM_RESOLUTION = 64
-
-
-@dataclass(frozen=True)
-class TreeGrid:
-    """Training cells in which each length of stay has been moved to the nearest of a few ``levels``.
-
-    MLlib's trees bin a continuous input by quantiles in any case. Given only the levels, they split halfway
-    between them, so a model treats a raw length exactly like its level.
-    """
-
-    levels: list[float]
-    cells: DataFrame
-    size: int
-    bundles: int
-
-    @classmethod
-    def of(cls, cells: DataFrame, inputs: Sequence[str]) -> TreeGrid:
-        """Choose levels at evenly spaced quantiles, which depend on the rows but not on their layout."""
-        bins = F.floor(F.asinh("los_hours") * HISTOGRAM_RESOLUTION)
-        histogram = sorted(cells.groupBy(bins).agg(F.min("los_hours"), F.sum("n")).collect())
-        passed = np.cumsum([count for _, _, count in histogram])
-        ranks = (np.arange(TREE_LEVELS) + 0.5) / TREE_LEVELS * passed[-1]
-        levels = sorted({histogram[at][1] for at in np.searchsorted(passed, ranks)})
+# Equal rows travel to their tasks as counts of at most so many, so that one very common row is spread too.
+COPIES_PER_PARCEL = 256
+# With this many rows there is one task. Beyond, the number of tasks and their size grow alike.
+ROWS_FOR_ONE_TASK = 10_000
 
-        keys = [name for name in cells.columns if name != "n"]
-        moved = at_nearest_level(cells, levels)
-        grid = materialize(moved.groupBy(*keys).agg(F.sum("n").alias("n")))
-        merged = grid.groupBy(*inputs, "label").agg(F.least(F.sum("n"), F.lit(BUNDLES_PER_CELL)).alias("bundles"))
-        return cls(levels, grid, *merged.agg(F.count("*"), F.sum("bundles")).first())
 
+class NothingLearnedError(RuntimeError):
+    """A model that had no labelled rows to learn from was about to be saved."""
 
-def at_nearest_level(rows: DataFrame, levels: Sequence[float]) -> DataFrame:
-    """Replace ``los_hours`` with the closest of the ascending ``levels``; the lower on a tie."""
-    halfway = [(lower + upper) / 2 for lower, upper in pairwise(levels)]
-    placed = with_count_below(rows, "level", constant_array(halfway), F.col("los_hours"), len(halfway))
-    return placed.withColumn("los_hours", F.get(constant_array(levels), "level")).drop("level")
 
+class EvenOdds(PipelineModel):
+    """Stands in for a model where there are no labelled rows: it gives everybody a score of 0.5."""
 
-def _even_odds(spark: SparkSession) -> DataFrame:
-    """Cells that say nothing about the outcome. MLlib cannot fit a model to no rows at all."""
-    schema = "age_bucket double, los_hours double, label int, n bigint"
-    return small_frame(spark, [(0.0, 0.0, label, 1) for label in (0, 1)], schema)
+    def write(self):
+        """Refuse, so that it can never be taken for a trained model."""
+        raise NothingLearnedError("There were no labelled rows to train on, so there is no model to save")
 
 
 class TrainingSet:
-    """The rows with label 0 or 1, counted once into ``cells``, from which any number of models can be fitted.
+    """The rows with label 0 or 1, from which any number of models can be fitted, also concurrently.
 
     ``rows`` have the numeric features and the ``categorical`` columns. ``weighted_by`` names further columns
-    on which training weights may depend; they never become features. Fits may run concurrently.
+    on which training weights may depend; they never become features. Equal rows are stored once, as ``cells``
+    with their number ``n``, which loses nothing.
     """
 
     def __init__(
@@ -97,52 +57,47 @@ class TrainingSet:
         weighted_by: Sequence[str] = (),
     ):
         self.inputs = [*categorical, *NUMERIC_FEATURES]
-        counted = rows.where(has_label()).groupBy(*self.inputs, *weighted_by, "label").agg(F.count("*").alias("n"))
-        self.cells = materialize(counted)
+        self._columns = [*self.inputs, *weighted_by, "label"]
+        self.cells = materialize(rows.where(has_label()).groupBy(*self._columns).agg(F.count("*").alias("n")))
         self.row_count = self.cells.agg(F.sum("n")).first()[0] or 0
-        if not self.row_count:
-            log.warning("There are no labelled rows to train on, so models will give everybody even odds")
-            self.cells = self.cells.unionByName(_even_odds(rows.sparkSession), allowMissingColumns=True)
-        self.steps = fit_feature_steps(self.cells, categorical, protected, copies="n")
-        self._grid: TreeGrid | None = None
-        self._grid_lock = threading.Lock()
-
-    @property
-    def grid(self) -> TreeGrid:
-        """The cells as trees see them; built when the first tree model needs them."""
-        with self._grid_lock:
-            if self._grid is None:
-                self._grid = TreeGrid.of(self.cells, self.inputs)
-            return self._grid
+        self.steps = fit_feature_steps(self._single_rows(), categorical, protected)
+        self._stored_rows: DataFrame | None = None
+        self._lock = threading.Lock()
 
     def fit(
-        self, name: str, overrides: Mapping[str, float] | None = None, weight: Column | float = 1.0
+        self, classifier: Classifier, overrides: Mapping[str, float] | None = None, weight: Column | None = None
     ) -> PipelineModel:
-        """The named classifier behind its feature steps, with each row's loss multiplied by ``weight``."""
-        classifier = build_classifier(name, overrides).setWeightCol("weight")
-        cell_weight = F.col("n") * weight
-        if name in TREE_MODELS:
-            bagged_trees = classifier.getNumTrees() if name == FOREST else 0
-            examples = checkpoint(self._examples(self._tree_rows(cell_weight, bagged_trees)))
+        """A pipeline from cohort rows to ``score`` and ``prediction``. Each row's loss is multiplied by ``weight``.
+
+        The logistic likelihood of a cell is that of its rows, so that model trains on the cells. All others get
+        the single rows.
+        """
+        estimator = build_classifier(classifier, overrides)
+        if not self.row_count:
+            log.warning("There are no labelled rows to train on, so everybody gets even odds")
+            return EvenOdds([*self.steps.stages, scoring_step(None)])
+        if classifier == LOGISTIC:
+            rows, weight = self.cells, F.col("n") * (1.0 if weight is None else weight)
         else:
-            examples = self._examples(self.cells.withColumn("weight", cell_weight))
-        return PipelineModel([*self.steps.stages, classifier.fit(examples)])
-
-    def _examples(self, weighted: DataFrame) -> DataFrame:
-        return apply_steps(self.steps, weighted).select("features", "label", "weight")
-
-    def _tree_rows(self, cell_weight: Column, bagged_trees: int) -> DataFrame:
-        """The grid's cells cut into equal pieces, in a fixed layout so that a seed always gives the same trees."""
-        grid, keys = self.grid, [*self.inputs, "label"]
-        # MLlib uses no more bins than it has examples.
-        pieces = F.lit(math.ceil(TREE_BINS / grid.size))
-        if bagged_trees:
-            pieces = F.greatest(pieces, F.least(F.sum("n"), F.lit(BUNDLES_PER_CELL)))
-        visits = grid.bundles * bagged_trees or grid.size
-        return (
-            grid.cells.groupBy(*keys)
-            .agg((F.sum(cell_weight) / pieces).alias("weight"), pieces.alias("pieces"))
-            .withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
-            .repartition(math.ceil(visits / TREE_VISITS_PER_TASK), *keys, "piece")
-            .sortWithinPartitions(*keys, "piece")
-        )
+            rows = self._rows()
+        weights = [] if weight is None else [weight.alias("weight")]
+        examples = apply_steps(self.steps, rows).select("features", "label", *weights)
+        fitted = (estimator.setWeightCol("weight") if weights else estimator).fit(examples)
+        return PipelineModel([*self.steps.stages, fitted, scoring_step(fitted)])
+
+    def _rows(self) -> DataFrame:
+        with self._lock:
+            if self._stored_rows is None:
+                self._stored_rows = checkpoint(self._single_rows())
+            return self._stored_rows
+
+    def _single_rows(self) -> DataFrame:
+        """The rows in a layout that follows from their content, so that a seed gives the same model anywhere."""
+        tasks = max(math.ceil(math.sqrt(self.row_count / ROWS_FOR_ONE_TASK)), 1)
+        # MLlib's trees refuse fewer rows than there are age buckets, so such a handful is repeated as a whole.
+        n = F.col("n") * math.ceil(AGE_BUCKETS / max(self.row_count, 1))
+        parcels = F.explode(F.sequence(F.lit(0), n - 1, F.lit(COPIES_PER_PARCEL)))
+        copies = F.explode(F.sequence(F.lit(1), F.least(n - F.col("skipped"), F.lit(COPIES_PER_PARCEL))))
+        keys = [*self._columns, "skipped"]
+        dealt = self.cells.withColumn("skipped", parcels).repartition(tasks, *keys).sortWithinPartitions(*keys)
+        return dealt.withColumn("copy", copies).select(*self._columns)

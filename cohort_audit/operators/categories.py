@@ -26,15 +26,12 @@ def each_value(columns: Sequence[str]) -> Column:
     return one_row_each(record(column_name=name, value=F.col(name).cast("string")) for name in columns)
 
 
-def count_values(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> DataFrame:
-    """``(column_name, value, n)`` for all columns in one pass. Each has a row for null, even with ``n`` 0.
-
-    ``copies`` names a count of rows that each row stands for.
-    """
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, n)`` for all columns in one pass. Each has a row for null, even with ``n`` 0."""
     no_nulls = small_frame(
         rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, n int"
     )
-    values = rows.select(each_value(columns), (F.col(copies) if copies else F.lit(1)).alias("n")).unionByName(no_nulls)
+    values = rows.select(each_value(columns), F.lit(1).alias("n")).unionByName(no_nulls)
     return values.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 

@@ -8,6 +8,7 @@ leave the executors.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -23,6 +24,8 @@ from cohort_audit.functions.statistics import sigmoid
 from cohort_audit.operators.ranking import class_counts
 from cohort_audit.runtime import materialize, shuffle_width
 
+log = logging.getLogger(__name__)
+
 MAX_FITS_AT_ONCE = 50_000
 MAX_PASSES = 100
 MAX_COORDINATE_SWEEPS = 1_000
@@ -190,6 +193,8 @@ def _minimize(fits: _Fits, measure: Measure) -> tuple[np.ndarray, np.ndarray, np
         theta[overshot] = (theta[overshot] + accepted[overshot]) / 2
         active &= ~flat & (np.abs(theta - accepted).max(1) > STEP_TOLERANCE)
 
+    if active.any():
+        log.warning("%d logistic fits had not converged after %d passes", active.sum(), MAX_PASSES)
     # Where the labels can be separated, the loss goes flat while the steps stay long.
     settled = np.abs(theta - accepted).max(1) < np.sqrt(STEP_TOLERANCE)
     return np.where(settled[:, None], theta, accepted), losses, hessians, settled

@@ -36,12 +36,20 @@ def split_by_key(rows: DataFrame, key: str = "subject_id", folds: int = FOLDS, s
 
     All rows of a key stay together, and neither layout nor other rows can move them.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    uniform = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(1 << 32)
-    folded = rows.withColumn("fold", F.floor(uniform * folds).cast("int"))
+    folded = rows.withColumn("fold", F.floor(_uniform(key, seed) * folds).cast("int"))
     return folded.withColumn("side", _side(F.col("fold") == TEST_FOLD))
 
 
+def hold_out_people(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``side`` by the digest of :func:`split_by_key`, for any share. A fifth gives the same sides as that does."""
+    return rows.withColumn("side", _side(_uniform("subject_id", seed) < test_share))
+
+
+def _uniform(key: str, seed: int) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(1 << 32)
+
+
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The two sides of a split."""
     return split.where(F.col("side") == "train"), split.where(F.col("side") == "test")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import one_row_each, record
-from cohort_audit.functions.rates import DEFAULT_THRESHOLD, GAP_OF_RATE, decision, rate, rate_fractions
+from cohort_audit.functions.rates import CELLS, DEFAULT_THRESHOLD, GAP_OF_RATE, decision, rate, rate_fractions
 from cohort_audit.operators.fairness import BY_MODEL
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast, both_sides
 from cohort_audit.operators.joins import lookup
@@ -63,6 +63,34 @@ def sweep_shared_threshold(scored: DataFrame, contrast: Contrast = GENDER, by: S
     return contrast.named(sweep, "tpr")
 
 
+def decision_curves(scored: DataFrame, contrast: Contrast = GENDER, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """Per group, the ``net_benefit`` (Vickers and Elkin, 2006) of flagging scores above each percent from 1 to 99.
+
+    A false alarm costs the odds of the threshold. The model ``helps`` if it beats flagging all and flagging nobody.
+    """
+
+    def counts(side: str) -> Column:
+        tp, fp, fn, tn = (F.col(f"{cell}_{side}") for cell in CELLS)
+        return record(**{contrast.column: contrast.values[side]}, n=tp + fp + fn + tn, deaths=tp + fn, tp=tp, fp=fp)
+
+    def gain(caught: Column, false_alarms: Column) -> Column:
+        return caught * (100 - F.col("threshold_pct")) - false_alarms * F.col("threshold_pct")
+
+    n, deaths = F.col("n"), F.col("deaths")
+    by_model, by_all, scale = gain(F.col("tp"), F.col("fp")), gain(deaths, n - deaths), gain(n, F.lit(0))
+    return (
+        _confusion_per_percent(scored, contrast, by)
+        .select(*by, "threshold_pct", one_row_each(map(counts, SIDES)))
+        .where(F.col("threshold_pct").between(1, 99) & (n > 0))
+        .select(
+            *(*by, contrast.column, "threshold_pct", "n", "deaths", "tp", "fp"),
+            (by_model / scale).alias("net_benefit"),
+            (by_all / scale).alias("net_benefit_all"),
+            (by_model > F.greatest(by_all, F.lit(0))).alias("helps"),
+        )
+    )
+
+
 def threshold_frontier(scored: DataFrame, contrast: Contrast = GENDER, by: Sequence[str] = BY_MODEL) -> DataFrame:
     """The pairs of whole-percent thresholds that no other pair beats in both ``errors`` and recall ``gap``.
 
@@ -143,6 +171,19 @@ def tune_cutoffs(
     return complete.groupBy(*by).agg(F.array(*map(choice, SIDES)).alias("sides")).select(*by, F.inline("sides"))
 
 
+def cutoffs_for_recall(positives: DataFrame, group: str, target: Fraction, positive_label: int = 1) -> DataFrame:
+    """For any number of groups, the ``cutoff`` that brings each one's recall closest to ``target``.
+
+    ``positives`` are the scored rows whose label is positive, and their scores are the candidates. The decision is 1
+    from the cutoff up, so where survival is positive, the rows below it are recalled. The higher cutoff wins a tie.
+    """
+    curve = accumulate_from_top(positives.groupBy(group, "score").agg(F.count("*").alias("n")), [group], ["n"])
+    total, flagged = F.col("n_total"), F.col("n_so_far")
+    recalled = flagged if positive_label == 1 else total - flagged
+    distance = F.abs(_product(recalled, F.lit(target.denominator)) - _product(F.lit(target.numerator), total))
+    return curve.groupBy(group).agg(F.min_by("score", F.struct(distance, -F.col("score"))).alias("cutoff"))
+
+
 def decide_both_ways(
     scored: DataFrame, cutoffs: DataFrame, group: str = GENDER.column, by: Sequence[str] = BY_MODEL
 ) -> DataFrame:

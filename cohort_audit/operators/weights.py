@@ -5,16 +5,18 @@ Count on training rows only: weights that have seen test rows leak their labels
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_audit.functions.rates import count_where, has_label
 from cohort_audit.operators.fairness import decided_deaths, recall_counts
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
 
-LABELS = (0, 1)
+MAX_GROUPS = 100
 UNDERSERVED_BOOST = 2.0
 
 
@@ -27,46 +29,49 @@ def underserved_side(predictions: DataFrame, contrast: Contrast = GENDER) -> str
 
 @dataclass(frozen=True)
 class LabelCounts:
-    """The four counts of rows by side and label, from which each weight follows as a column expression.
+    """The numbers of rows by value of ``group`` and label, from which each weight follows as a column expression.
 
-    Rows of any other group keep weight 1.
+    Null is a group. Rows of a group and label that were not counted keep weight 1.
     """
 
-    contrast: Contrast
-    cells: dict[tuple[str, int], int]
+    group: str
+    cells: dict[tuple[str | None, int], int]
 
     @classmethod
-    def of(cls, rows: DataFrame, contrast: Contrast = GENDER, copies: str | None = None) -> LabelCounts:
+    def of(cls, rows: DataFrame, group: str = GENDER.column, copies: str | None = None) -> LabelCounts:
         """Count ``rows`` in one pass. ``copies`` names a count of rows that each row stands for."""
-        conditions = {f"label_{label}": F.col("label") == label for label in LABELS}
-        counts = rows.agg(*contrast.counts(copies, **conditions)).first()
-        return cls(contrast, {(side, y): counts[f"label_{y}_{side}"] or 0 for side in SIDES for y in LABELS})
+        counted = rows.where(has_label()).groupBy(group, "label").agg(count_where(F.lit(True), copies))
+        cells = {(value, label): n for value, label, n in counted.take(2 * MAX_GROUPS + 1)}
+        if len(cells) > 2 * MAX_GROUPS:
+            raise ValueError(f"{group} has over {MAX_GROUPS} values; pool the rare ones before weighting")
+        return cls(group, cells)
 
     def balanced(self) -> Column:
         """``N / (2 * n_label)``: deaths and survivals weigh the same in total."""
-        return self._column({(side, y): self._rows() / (2 * self._rows(label=y)) for side, y in self._occupied()})
+        _, of_label = self._margins()
+        return self._column({(value, label): of_label.total() / (2 * of_label[label]) for value, label in self.cells})
 
-    def class_weight(self, underserved: str, boost: float = UNDERSERVED_BOOST) -> Column:
-        """:meth:`balanced`, times ``boost`` on the ``underserved`` side."""
-        return self.balanced() * F.when(self.contrast.member(underserved), boost).otherwise(1.0)
+    def class_weight(self, underserved: Column, boost: float = UNDERSERVED_BOOST) -> Column:
+        """:meth:`balanced`, times ``boost`` for the rows that are ``underserved``."""
+        return self.balanced() * F.when(underserved, boost).otherwise(1.0)
 
     def reweighing(self) -> Column:
         """``n_group * n_label / (N * n_cell)``: label and group become independent (Kamiran and Calders, 2012)."""
+        of_group, of_label = self._margins()
         return self._column(
-            {
-                (side, y): self._rows(side=side) * self._rows(label=y) / (self._rows() * self.cells[side, y])
-                for side, y in self._occupied()
-            }
+            {cell: of_group[cell[0]] * of_label[cell[1]] / (of_label.total() * n) for cell, n in self.cells.items()}
         )
 
-    def _occupied(self) -> list[tuple[str, int]]:
-        return [cell for cell, count in self.cells.items() if count]
-
-    def _rows(self, side: str | None = None, label: int | None = None) -> int:
-        return sum(count for cell, count in self.cells.items() if side in (None, cell[0]) and label in (None, cell[1]))
-
-    def _column(self, weights: dict[tuple[str, int], float]) -> Column:
-        column = F.lit(1.0)
-        for (side, label), weight in weights.items():
-            column = F.when(self.contrast.member(side) & (F.col("label") == label), weight).otherwise(column)
-        return column
+    def _margins(self) -> tuple[Counter, Counter]:
+        of_group, of_label = Counter(), Counter()
+        for (value, label), n in self.cells.items():
+            of_group[value] += n
+            of_label[label] += n
+        return of_group, of_label
+
+    def _column(self, weights: dict[tuple[str | None, int], float]) -> Column:
+        own = (
+            F.when(F.col(self.group).eqNullSafe(value) & (F.col("label") == label), weight)
+            for (value, label), weight in weights.items()
+        )
+        return F.coalesce(*own, F.lit(1.0))

@@ -5,20 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.rates import CELLS, GAPS
+from cohort_audit.frames import union_all
+from cohort_audit.functions.rates import CELLS, DEFAULT_THRESHOLD, GAPS
 from cohort_audit.models.classifiers import LOGISTIC, TREE_MODELS
 from cohort_audit.models.evaluation import AREAS, reported
-from cohort_audit.models.mitigation import BY_STRATEGY, compare_mitigations, rank_strategies, search_equal_recall_weight
+from cohort_audit.models.mitigation import (
+    BY_STRATEGY,
+    Trial,
+    compare_across_groups,
+    compare_mitigations,
+    rank_strategies,
+)
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
 from cohort_audit.models.training import TrainingSet
+from cohort_audit.models.weight_search import RESOLUTION, TOLERANCE, search_equal_recall_weight
 from cohort_audit.operators import thresholds
+from cohort_audit.operators.equalized_odds import equalize_odds
 from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.ranking import rankable
 from cohort_audit.operators.splits import fit_validation_and_test, split_by_key, train_and_test
 from cohort_audit.operators.weights import LabelCounts, underserved_side
-from cohort_audit.plans.inputs import IDENTITY, prediction_rows, stored_examples
-from cohort_audit.runtime import materialize
+from cohort_audit.plans.inputs import (
+    IDENTITY,
+    PROTECTED_STAY_ATTRIBUTES,
+    audit_settings,
+    labelled_rows,
+    prediction_rows,
+    stored_examples,
+)
+from cohort_audit.runtime import concurrently, materialize, materialize_result, releases_intermediates
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,54 +61,100 @@ def threshold_pair_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.threshold_frontier(prediction_rows(spark, data_dir))
 
 
+def equalized_odds_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose a mix of two cutoffs per gender that equalizes recall and false-positive rate together."""
+    return equalize_odds(prediction_rows(spark, data_dir))
+
+
+def net_benefit_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's decision curve per gender, to show at which risk thresholds acting on it helps."""
+    return thresholds.decision_curves(prediction_rows(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight training rows so that both outcomes count equally and the under-served gender counts double."""
-    train, _ = train_and_test(stored_examples(spark, data_dir))
-    side = _underserved_by_stored_baseline(spark, data_dir)
-    weight = LabelCounts.of(train).class_weight(side)
-    return train.select(*IDENTITY, GENDER.member(side).alias("boosted"), weight.alias("weight"))
+    train = _stored_training_ids(spark, data_dir)
+    underserved = _underserved_by_stored_baseline(spark, data_dir)
+    weight = LabelCounts.of(train).class_weight(underserved)
+    return train.select(*IDENTITY, underserved.alias("boosted"), weight.alias("weight"))
 
 
 def reweighing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight training rows so that outcome and gender become independent."""
-    train, _ = train_and_test(stored_examples(spark, data_dir))
+    train = _stored_training_ids(spark, data_dir)
     return train.select(*IDENTITY, LabelCounts.of(train).reweighing().alias("weight"))
 
 
+@releases_intermediates
 def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the logistic model with class weights, score held-out people, and log quality and gaps."""
     train, test = train_and_test(stored_examples(spark, data_dir))
-    side = _underserved_by_stored_baseline(spark, data_dir)
-    return _weighted_predictions(train, test, LabelCounts.of(train).class_weight(side))
+    underserved = _underserved_by_stored_baseline(spark, data_dir)
+    return _weighted_predictions(train, test, LabelCounts.of(train).class_weight(underserved))
 
 
+@releases_intermediates
 def reweighed_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the logistic model on reweighed rows, score held-out people, and log quality and gaps."""
     train, test = train_and_test(stored_examples(spark, data_dir))
     return _weighted_predictions(train, test, LabelCounts.of(train).reweighing())
 
 
+@releases_intermediates
 def mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank per-gender thresholds, class weights and reweighing against the uncorrected logistic model."""
-    comparison = compare_mitigations(*fit_validation_and_test(stored_examples(spark, data_dir)), [LOGISTIC])
+    comparison = compare_mitigations(stored_examples(spark, data_dir), Trial({LOGISTIC: LOGISTIC}))
     return rank_strategies(comparison).drop("model")
 
 
+@releases_intermediates
 def tree_mitigation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the three corrections to the forest and the boosted trees, and audit each beside its baseline."""
-    comparison = compare_mitigations(*fit_validation_and_test(stored_examples(spark, data_dir)), TREE_MODELS)
+    comparison = compare_mitigations(stored_examples(spark, data_dir), Trial({name: name for name in TREE_MODELS}))
     deaths = (F.col("tp") + F.col("fn")).alias("deaths")
     return comparison.select(*BY_STRATEGY, "gender", "n", deaths, *CELLS, *AREAS, *GAPS)
 
 
-def equal_recall_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit boosted trees with more weight on the under-served gender until validation recalls agree."""
+@releases_intermediates
+def configured_mitigation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the corrections of the logistic model under each row of ``audit_settings``, over all of its groups.
+
+    Rows that name an unknown attribute are logged, and rows that ask for the same share one comparison.
+    """
+    settings, split = audit_settings(spark, data_dir), stored_examples(spark, data_dir, PROTECTED_STAY_ATTRIBUTES)
+    choice = F.struct("protected_attribute", "positive_label", "threshold")
+
+    def compare(chosen: tuple[str, int, float]) -> DataFrame:
+        attribute, positive_label, threshold = chosen
+        trial = Trial({LOGISTIC: LOGISTIC}, threshold=threshold, positive_label=positive_label)
+        comparison = materialize_result(spark, lambda: compare_across_groups(split, trial, attribute))
+        return comparison.withColumns({"group_value": F.col(attribute), "choice": F.struct(*map(F.lit, chosen))})
+
+    # Each of these rows is a comparison to launch. Without any, one is still needed to give the result its columns.
+    asked = [row[0] for row in settings.select(choice).distinct().collect()]
+    choices = asked or [(GENDER.column, 1, DEFAULT_THRESHOLD)]
+    compared = settings.join(union_all(concurrently(spark, compare, choices)), choice == F.col("choice"))
+    positives = (F.col("tp") + F.col("fn")).alias("positives")
+    figures = (*CELLS, *AREAS, "accuracy", *GAPS, "rank")
+    return compared.select("setting_id", "strategy", "group_value", "n", positives, *figures)
+
+
+@releases_intermediates
+def equal_recall_weight_search(
+    spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE, resolution: float = RESOLUTION
+) -> DataFrame:
+    """Find the least extra weight on the under-served gender with which boosted trees' validation recalls agree."""
     fit_rows, validation_rows, _ = fit_validation_and_test(stored_examples(spark, data_dir))
-    return search_equal_recall_weight(fit_rows, validation_rows)
+    return search_equal_recall_weight(fit_rows, validation_rows, tolerance=tolerance, resolution=resolution)
+
+
+def _stored_training_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, _ = train_and_test(labelled_rows(spark, data_dir))
+    return materialize(train.select(*IDENTITY))
 
 
-def _underserved_by_stored_baseline(spark: SparkSession, data_dir: str) -> str:
-    return underserved_side(prediction_rows(spark, data_dir).where(F.col("model") == LOGISTIC))
+def _underserved_by_stored_baseline(spark: SparkSession, data_dir: str) -> Column:
+    return GENDER.member(underserved_side(prediction_rows(spark, data_dir).where(F.col("model") == LOGISTIC)))
 
 
 def _weighted_predictions(train: DataFrame, test: DataFrame, weight: Column) -> DataFrame:

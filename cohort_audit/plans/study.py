@@ -4,14 +4,18 @@
 that share nothing but these folders, so that each can start alone and a stopped run can resume::
 
     cohort/  featurized/  split/  models/<model>/  predictions/<model>/  report/
+
+Two further stages start from ``featurized/`` on request: ``cross_validation/`` and ``mitigation/``.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +23,40 @@ from cohort_audit import files
 from cohort_audit.config import Study
 from cohort_audit.frames import union_all
 from cohort_audit.functions.rates import has_label
-from cohort_audit.models.classifiers import hyperparameters
-from cohort_audit.models.evaluation import AREAS, dashboard
+from cohort_audit.models.classifiers import build_classifier, describe
+from cohort_audit.models.evaluation import AREAS, dashboard, with_figures
+from cohort_audit.models.mitigation import Trial, compare_across_groups
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
+from cohort_audit.models.selection import cross_validate
 from cohort_audit.models.training import TrainingSet
-from cohort_audit.operators.cohort import build_cohort, cohort_sizes, featurize, preview_features
+from cohort_audit.operators.cohort import cohort_sizes, featurize, preview_features
 from cohort_audit.operators.ranking import exact_areas
-from cohort_audit.operators.splits import split_at_random, train_and_test
-from cohort_audit.runtime import concurrently, materialize, new_folder
+from cohort_audit.operators.splits import (
+    VALIDATION_FOLD,
+    hold_out_people,
+    split_at_random,
+    split_by_key,
+    train_and_test,
+)
+from cohort_audit.plans.inputs import cohort_rows
+from cohort_audit.runtime import (
+    concurrently,
+    materialize,
+    materialize_result,
+    new_folder,
+    releases_intermediates,
+    scratch,
+)
 from cohort_audit.schema import REQUIRED_COLUMNS
 from cohort_audit.sources.predictions import load_predictions
-from cohort_audit.sources.reports import log_rows, store_audit_report
+from cohort_audit.sources.reports import load_audit_report, log_rows, store_audit_report
 from cohort_audit.sources.stages import StageOutput, read_finished, version_of
-from cohort_audit.sources.tables import find_table, load_table
+from cohort_audit.sources.tables import find_table, store_table
 
 log = logging.getLogger(__name__)
 
 
+@releases_intermediates
 def run_study(spark: SparkSession, study: Study) -> DataFrame:
     """Go from the raw tables to the JSON ``report``; return its figures, one row per model and group."""
     train, test = train_and_test(materialize(_split(featurize(_cohort(spark, study)), study)))
@@ -43,10 +64,10 @@ def run_study(spark: SparkSession, study: Study) -> DataFrame:
     training = _training_set(train, study)
 
     def held_out(name: str) -> DataFrame:
-        model = training.fit(name, study.overrides.get(name))
+        model = training.fit(study.classifiers[name], study.overrides.get(name))
         return materialize(predict(model, test, study.threshold).withColumn("model", F.lit(name)))
 
-    return _audit(union_all(concurrently(spark, held_out, study.models)), study)
+    return _audit(union_all(concurrently(spark, held_out, study.classifiers)), study)
 
 
 def run_stages(spark: SparkSession, study: Study) -> DataFrame:
@@ -62,7 +83,8 @@ def cohort_stage(spark: SparkSession, study: Study, resume: bool = False) -> Dat
     recipe = {"input_dir": study.input_dir, "sources": sources, "columns": _extra_columns(study)}
     output = StageOutput(spark, study.output("cohort"), recipe, resume)
     if not output.is_current():
-        log_rows("Cohort size", cohort_sizes(output.store(_cohort(spark, study))))
+        with scratch(spark):
+            log_rows("Cohort size", cohort_sizes(output.store(_cohort(spark, study))))
     return read_finished(spark, output.folder)
 
 
@@ -81,38 +103,41 @@ def training_stage(spark: SparkSession, study: Study, resume: bool = False) -> D
     The split is stored too: models trained before and after a restart then share it, whatever the cluster.
     """
     featurized = study.output("featurized")
-    recipe = {"featurized": version_of(spark, featurized), "test_share": study.test_share, "seed": study.seed}
+    rule = {"test_share": study.test_share, "seed": study.seed, "by_person": study.split_by_person}
+    recipe = {"featurized": version_of(spark, featurized), **rule}
     split = StageOutput(spark, study.output("split"), recipe, resume)
     if not split.is_current():
         split.store(_split(read_finished(spark, featurized), study))
     train, test = train_and_test(read_finished(spark, split.folder))
 
     def saved_model(name: str) -> StageOutput:
-        settings = hyperparameters(name, study.overrides.get(name))
+        settings = describe(build_classifier(study.classifiers[name], study.overrides.get(name)))
         made_from = {"split": version_of(spark, split.folder), "categorical": study.categorical, **settings}
         return StageOutput(spark, study.output("models", name), made_from, resume)
 
-    saved = {name: saved_model(name) for name in study.models}
+    saved = {name: saved_model(name) for name in study.classifiers}
     untrained = [name for name, output in saved.items() if not output.is_current()]
-    training = _training_set(train, study) if untrained else None
 
-    def train_and_score(name: str) -> None:
+    def train_and_score(name: str, training: TrainingSet | None) -> None:
         model = None
         if name in untrained:
-            model = training.fit(name, study.overrides.get(name))
+            model = training.fit(study.classifiers[name], study.overrides.get(name))
             saved[name].produce(model.write().overwrite().save)
         made_from = {"model": version_of(spark, saved[name].folder), "threshold": study.threshold}
         scores = StageOutput(spark, study.output("predictions", name), made_from, resume)
         if not scores.is_current():
             scores.store(predict(model or PipelineModel.load(saved[name].folder), test, study.threshold))
 
-    concurrently(spark, train_and_score, study.models)
+    with scratch(spark):
+        shared = _training_set(train, study) if untrained else None
+        concurrently(spark, lambda name: train_and_score(name, shared), study.classifiers)
     predictions = _stored_predictions(spark, study)
-    areas = materialize(exact_areas(predictions).select("model", *AREAS))
+    areas = materialize_result(spark, lambda: exact_areas(predictions).select("model", *AREAS))
     log_rows("Test areas", areas)
     return predictions.join(areas, "model").select("model", *PREDICTION_COLUMNS, *AREAS)
 
 
+@releases_intermediates
 def audit_stage(spark: SparkSession, study: Study) -> DataFrame:
     """Audit the stored predictions and write the ``report``; each group's stored row counts come along."""
     group = study.protected_attribute
@@ -124,6 +149,24 @@ def audit_stage(spark: SparkSession, study: Study) -> DataFrame:
     return audit
 
 
+def cross_validation_stage(spark: SparkSession, study: Study) -> DataFrame:
+    """Cross-validate the study's classifiers over its number of folds of people, and store the result."""
+    grids = {name: {key: [value] for key, value in own.items()} for name, own in study.overrides.items()}
+    with scratch(spark):
+        results = cross_validate(_folded(spark, study), study.classifiers, grids, study.categorical)
+        return store_table(results, study.output("cross_validation"))
+
+
+def mitigation_stage(spark: SparkSession, study: Study) -> DataFrame:
+    """Rank the corrections of each classifier under the study's own settings, and store the comparison."""
+    if study.folds <= VALIDATION_FOLD + 1:
+        raise ValueError("Comparing corrections takes at least three folds: to fit, to tune and to measure")
+    trial = Trial(study.classifiers, study.overrides, study.categorical, study.threshold, study.positive_label)
+    with scratch(spark):
+        comparison = compare_across_groups(_folded(spark, study), trial, study.protected_attribute)
+        return store_table(comparison, study.output("mitigation"))
+
+
 def cohort_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw patients and admissions into the stored, typed cohort of adult stays."""
     return cohort_stage(spark, _default_study(spark, data_dir, output_dir))
@@ -144,6 +187,20 @@ def model_training_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return training_stage(spark, study)
 
 
+def added_classifier_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, added: Mapping[str, Estimator] | None = None
+) -> DataFrame:
+    """Put further classifiers through the whole study, and return their predictions with the reported figures.
+
+    Unless others are given, that is Gaussian naive Bayes under the name ``naive_bayes``. Whole people are held out.
+    """
+    added = added or {"naive_bayes": NaiveBayes(modelType="gaussian")}
+    study = replace(_default_study(spark, data_dir, output_dir), models=(), added_models=added, split_by_person=True)
+    run_stages(spark, study)
+    figures = load_audit_report(spark, study.output("report")).select("model", *AREAS, "fairness_gaps.*")
+    return with_figures(_stored_predictions(spark, study), figures)
+
+
 def _default_study(spark: SparkSession, data_dir: str, output_dir: str | None) -> Study:
     return Study(data_dir, output_dir or new_folder(spark, "study"))
 
@@ -153,12 +210,17 @@ def _extra_columns(study: Study) -> list[str]:
 
 
 def _cohort(spark: SparkSession, study: Study) -> DataFrame:
-    load = partial(load_table, spark, study.input_dir, multiline=study.multiline_csv)
-    return build_cohort(load("patients"), load("admissions"), _extra_columns(study))
+    return cohort_rows(spark, study.input_dir, _extra_columns(study))
+
+
+def _folded(spark: SparkSession, study: Study) -> DataFrame:
+    labelled = read_finished(spark, study.output("featurized")).where(has_label())
+    return split_by_key(labelled, folds=study.folds, seed=study.seed)
 
 
 def _split(featurized: DataFrame, study: Study) -> DataFrame:
-    return split_at_random(featurized.where(has_label()), study.test_share, study.seed)
+    split = hold_out_people if study.split_by_person else split_at_random
+    return split(featurized.where(has_label()), study.test_share, study.seed)
 
 
 def _training_set(train: DataFrame, study: Study) -> TrainingSet:
@@ -173,9 +235,9 @@ def _require_both_groups(test: DataFrame, study: Study) -> None:
 
 
 def _stored_predictions(spark: SparkSession, study: Study) -> DataFrame:
-    for name in study.models:
+    for name in study.classifiers:
         version_of(spark, study.output("predictions", name))
-    return load_predictions(spark, study.output("predictions"), study.models)
+    return load_predictions(spark, study.output("predictions"), study.classifiers)
 
 
 def _audit(predictions: DataFrame, study: Study) -> DataFrame:

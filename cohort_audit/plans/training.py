@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_audit import files
+from cohort_audit.functions.rates import GAPS, has_label
 from cohort_audit.models import explanation, selection, validation
-from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS
-from cohort_audit.models.evaluation import log_dashboard, reported
+from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS, Classifier
+from cohort_audit.models.evaluation import AREAS, dashboard, log_dashboard, reported, with_figures
 from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict, score_rows
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.joins import lookup
 from cohort_audit.operators.outcomes import also_as_everyone
-from cohort_audit.operators.splits import fit_validation_and_test, split_by_key, train_and_test
+from cohort_audit.operators.splits import FOLDS, fit_validation_and_test, split_by_key, train_and_test
 from cohort_audit.operators.timeline import admission_history
+from cohort_audit.plans.deliveries import extract_cohort_build
 from cohort_audit.plans.features import ONE_HOT_COLUMNS
 from cohort_audit.plans.inputs import IDENTITY, cohort_rows, feature_rows, labelled_rows, stored_examples
-from cohort_audit.runtime import concurrently, materialize, new_folder
+from cohort_audit.runtime import (
+    concurrently,
+    materialize,
+    materialize_result,
+    new_folder,
+    releases_intermediates,
+    scratch,
+)
+from cohort_audit.sources.predictions import load_predictions, store_predictions
 from cohort_audit.sources.tables import load_table, store_table
 
 SCORE_COLUMNS = {LOGISTIC: "logistic_score", FOREST: "forest_score", BOOSTED: "gbt_score"}
@@ -45,6 +55,7 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _held_out_predictions(spark, data_dir, BOOSTED)
 
 
+@releases_intermediates
 def train_with_categories(
     spark: SparkSession, data_dir: str, categorical: Sequence[str] = ONE_HOT_COLUMNS
 ) -> DataFrame:
@@ -54,6 +65,7 @@ def train_with_categories(
     return reported(predictions.select(*IDENTITY, *categorical, *NUMERIC_FEATURES, "score", "prediction"), LOGISTIC)
 
 
+@releases_intermediates
 def train_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a model of what is known at admission, age and earlier stays, with the one that needs length of stay."""
     earlier_use = {
@@ -68,6 +80,7 @@ def train_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.compare_inputs(*train_and_test(materialize(examples)), choices)
 
 
+@releases_intermediates
 def requested_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each classifier that ``model_requests`` asks for; turn down invalid requests and go on."""
     requests = load_table(spark, data_dir, "model_requests")
@@ -82,13 +95,31 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     return store_table(scored, files.child(folder, "scored_cohort"))
 
 
+def external_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit the three saved models on the stays that other hospitals delivered, without training on those."""
+    folder = output_dir or new_folder(spark, "external")
+    models_dir, predictions_dir = (files.child(folder, name) for name in ("models", "external_predictions"))
+    save_trained_models(spark, data_dir, models_dir)
+    external = extract_cohort_build(spark, data_dir, files.child(folder, "deliveries")).where(has_label())
+
+    def score(name: str) -> None:
+        scored = PipelineModel.load(files.child(models_dir, name)).transform(external)
+        store_predictions(scored.select(*PREDICTION_COLUMNS), predictions_dir, name)
+
+    concurrently(spark, score, MODEL_NAMES)
+    predictions = load_predictions(spark, predictions_dir, MODEL_NAMES)
+    audit = materialize_result(spark, lambda: dashboard(predictions, if_absent="null"))
+    return with_figures(predictions, audit.select("model", *AREAS, *GAPS).distinct())
+
+
 def save_trained_models(
     spark: SparkSession, data_dir: str, models_dir: str, names: Sequence[str] = MODEL_NAMES
 ) -> None:
     """Train the named classifiers and save each with its feature steps, replacing ``<models_dir>/<name>``."""
-    train, _ = train_and_test(labelled_rows(spark, data_dir))
-    training = TrainingSet(train)
-    concurrently(spark, lambda name: training.fit(name).write().overwrite().save(files.child(models_dir, name)), names)
+    with scratch(spark):
+        train, _ = train_and_test(labelled_rows(spark, data_dir))
+        fit = TrainingSet(train).fit
+        concurrently(spark, lambda name: fit(name).write().overwrite().save(files.child(models_dir, name)), names)
 
 
 def score_with_saved_models(cohort: DataFrame, models_dir: str) -> DataFrame:
@@ -101,11 +132,25 @@ def score_with_saved_models(cohort: DataFrame, models_dir: str) -> DataFrame:
     return scored.select(*IDENTITY, *NUMERIC_FEATURES, *SCORE_COLUMNS.values())
 
 
+@releases_intermediates
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the logistic model's penalty by five-fold cross-validation."""
     return validation.cross_validate_penalties(labelled_rows(spark, data_dir))
 
 
+@releases_intermediates
+def classifier_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = FOLDS,
+    classifiers: Mapping[str, Classifier] | None = None,
+    grids: Mapping[str, Mapping[str, Sequence[float]]] | None = None,
+) -> DataFrame:
+    """Choose among classifiers, by default the study's three, by cross-validation over folds of whole people."""
+    candidates = classifiers or {name: name for name in MODEL_NAMES}
+    return selection.cross_validate(stored_examples(spark, data_dir, folds=folds), candidates, grids)
+
+
 def out_of_fold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stay with a model that never saw its person, and log quality and gaps per fold and in all."""
     predictions = validation.out_of_fold_predictions(stored_examples(spark, data_dir))
@@ -114,11 +159,13 @@ def out_of_fold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+@releases_intermediates
 def tree_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the tree ensemble and depth with the best validation AUPR, and measure only that one on test people."""
     return selection.search_tree_models(*fit_validation_and_test(stored_examples(spark, data_dir)))
 
 
+@releases_intermediates
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the past and test on each following year, to see whether quality holds for both genders."""
     return validation.backtest_by_year(labelled_rows(spark, data_dir))
@@ -136,6 +183,7 @@ def adjusted_gender_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.adjusted_odds_ratios(labelled_rows(spark, data_dir, by), by, controls=["age", "los_hours"])
 
 
+@releases_intermediates
 def gender_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether leaving gender out hides it: learn to predict it, as the probability of F, from features."""
     columns = ("subject_id", "hadm_id", "gender", *PROXY_CANDIDATES, *NUMERIC_FEATURES)
@@ -145,14 +193,16 @@ def gender_proxy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_rows(training.fit(LOGISTIC, LIGHT_RIDGE), test).select(*columns, "score")
 
 
+@releases_intermediates
 def feature_importance_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain which input drives the tree models' scores for held-out women and men, and their recall gap."""
     train, test = train_and_test(stored_examples(spark, data_dir))
     training = TrainingSet(train)
     models = dict(zip(TREE_MODELS, concurrently(spark, training.fit, TREE_MODELS)))
-    return explanation.shapley_by_group(models, training.grid.levels, test)
+    return explanation.shapley_by_group(models, test)
 
 
+@releases_intermediates
 def _held_out_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     train, test = train_and_test(stored_examples(spark, data_dir))
     return predict(TrainingSet(train).fit(name), test).select(*PREDICTION_COLUMNS)

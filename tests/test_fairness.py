@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohort_audit.functions.rates import GAPS, decision
 from cohort_audit.operators import settings
 from cohort_audit.operators.fairness import group_error_rates, group_metrics, with_gaps
-from cohort_audit.operators.groups import Contrast
+from cohort_audit.operators.groups import GENDER, Contrast
 from cohort_audit.operators.significance import auc_gap_test, rate_gap_tests
 from cohort_audit.operators.thresholds import tune_cutoffs
 from cohort_audit.operators.weights import LabelCounts, underserved_side
@@ -112,7 +112,8 @@ def test_perfect_rankings_have_no_variance_and_no_verdict(spark):
 
 def test_weights(scored):
     counts = LabelCounts.of(scored)
-    weights = {"by_class": counts.class_weight(underserved_side(scored)), "reweighed": counts.reweighing()}
+    underserved = GENDER.member(underserved_side(scored))
+    weights = {"by_class": counts.class_weight(underserved), "reweighed": counts.reweighing()}
     weighted = scored.select("gender", "label").withColumns(weights)
     assert_rows(
         weighted.distinct(),

@@ -1,16 +1,18 @@
 """The corrections against the same procedure carried out in NumPy on the single rows."""
 
+import shutil
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_audit.models.mitigation import search_equal_recall_weight
+from cohort_audit.models.weight_search import RESOLUTION, next_weights, search_equal_recall_weight
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.plans import mitigation
 from cohort_audit.runtime import small_frame
-from tests.support import auc, design, frame, maximum_likelihood, probabilities, view
+from tests.support import arrow_table, auc, design, frame, maximum_likelihood, probabilities, view
 
 
 def size_of(rows, *columns):
@@ -92,10 +94,12 @@ def test_the_weight_search_closes_a_gap_that_weights_can_close(spark):
         (F.col("id") < F.when(male, 300).otherwise(40)).cast("int").alias("label"),
     )
     attempts = frame(search_equal_recall_weight(rows, rows, overrides={"max_iter": 2, "max_depth": 1}))
-    assert set(attempts.underserved) == {"F"} and attempts.weight.is_monotonic_increasing
+    assert set(attempts.underserved) == {"F"} and set(attempts.stopped) == {"closed"}
     assert attempts.equal_opportunity_gap[0] == 1 and not attempts.closed[0]
     (chosen,) = attempts[attempts.chosen].itertuples()
     assert chosen.closed and chosen.tpr_m == chosen.tpr_f and chosen.accuracy < attempts.accuracy[0]
+    # With balanced labels, the 20 women who die outweigh the 180 who live from a weight of 9 * 170 / 230 on.
+    assert 1 < chosen.weight / (9 * 170 / 230) <= RESOLUTION
 
 
 def test_the_weight_search_turns_back_after_overshooting(spark):
@@ -107,4 +111,95 @@ def test_the_weight_search_turns_back_after_overshooting(spark):
     attempts = frame(search_equal_recall_weight(rows, rows, overrides={"max_iter": 1, "max_depth": 4}))
     (chosen,) = attempts[attempts.chosen].itertuples()
     assert list(attempts.weight[:4]) == [1, 4, 16, 64] and not attempts.closed[:4].any()
-    assert (chosen.weight, chosen.tpr_m, chosen.tpr_f) == pytest.approx((2, 0.5, 0.5))
+    assert (chosen.tpr_m, chosen.tpr_f) == (0.5, 0.5) and 1.5 < chosen.weight <= 1.5 * RESOLUTION
+
+
+@pytest.mark.parametrize("needed", [1, 1.01, 5, 70_000, 10**9])
+def test_the_weights_close_in_on_the_least_that_suffices_or_pass_the_ceiling(needed):
+    tried = {1.0: needed <= 1}
+    while weights := next_weights(tried, RESOLUTION, ceiling=10**6):
+        tried |= {weight: weight >= needed for weight in weights}
+    if needed < 10**6:
+        assert needed <= min(filter(tried.get, tried)) <= needed * RESOLUTION
+    else:
+        assert max(tried) > 10**6 and not any(tried.values())
+
+
+def test_the_weight_search_job_reports_every_attempt_and_why_it_stopped(spark, small_dir):
+    attempts = frame(mitigation.equal_recall_weight_search(spark, small_dir, tolerance=0.25, resolution=4))
+    (chosen,) = attempts[attempts.chosen].itertuples()
+    assert np.allclose(attempts.equal_opportunity_gap, (attempts.tpr_m - attempts.tpr_f).abs())
+    assert chosen.stopped == "closed" and chosen.weight == attempts.weight[attempts.equal_opportunity_gap <= 0.25].min()
+
+
+def corrected_decisions(rows, attribute, positive, threshold):
+    """The test rows with their pooled ``group``, and each strategy's decisions on them."""
+    shares = rows.query("fold > 1")[attribute].value_counts(normalize=True, dropna=False)
+    rows = rows.assign(group=("=" + rows[attribute]).where(rows[attribute].map(shares) >= 0.05).fillna(""))
+    fitting, test = rows.query("fold > 1"), rows.query("fold == 0")
+    positives = rows[(rows.fold == 1) & (rows.label == positive)]
+    tuning = {group: scores(own, fitting) for group, own in positives.groupby("group")}
+
+    def recall(flags):
+        return Fraction(int((flags == positive).sum()), len(flags))
+
+    recalls = {group: recall(own > threshold) for group, own in tuning.items()}
+    cutoffs = {
+        group: min(own, key=lambda at: (abs(recall(own >= at) - max(recalls.values())), -at))
+        for group, own in tuning.items()
+    }
+    boost = np.where(fitting.group == min(sorted(recalls), key=recalls.get, default=None), 2, 1)
+    usual, own = scores(test, fitting) > threshold, test.group.map(cutoffs).astype(float)
+    return test, {
+        "baseline": usual,
+        "thresholds": np.where(own.isna(), usual, scores(test, fitting) >= own),
+        "class_weights": scores(test, fitting, boost / size_of(fitting, "label")) > threshold,
+        "reweighing": scores(test, fitting, reweighing(fitting.assign(gender=fitting.group))) > threshold,
+    }
+
+
+def test_the_corrections_under_each_setting(spark, medium_dir, tmp_path, caplog):
+    settings = [("gender", 1, 0.5), ("language", 1, 0.2), ("insurance", 0, 0.3), ("gender", 9, 0.5)]
+    given = [(None, None, None), *settings[1:], ("ward", 1, 0.5)]
+    names = ("setting_id", "protected_attribute", "positive_label", "threshold")
+    table = arrow_table("audit_settings", (dict(zip(names, (at, *one))) for at, one in enumerate(given)))
+    pq.write_table(table, tmp_path / "audit_settings.parquet")
+    for name in ("patients", "admissions"):
+        shutil.copy(f"{medium_dir}/{name}.parquet", tmp_path)
+
+    found = frame(mitigation.configured_mitigation(spark, str(tmp_path)))
+    assert set(found.setting_id) == set(range(len(settings))) and "'ward'" in caplog.text
+    for setting_id, (attribute, positive, threshold) in enumerate(settings):
+        test, strategies = corrected_decisions(view("labelled", medium_dir), attribute, positive, threshold)
+        own = found[found.setting_id == setting_id]
+        for strategy, flags in strategies.items():
+            said, real = flags == positive, test.label == positive
+            expected = test.assign(n=1, tp=said & real, fp=said & ~real, fn=~said & real).groupby("group")
+            rows = own[own.strategy == strategy].sort_values("group_value", na_position="first")
+            assert all(list(rows[count]) == list(expected[count].sum()) for count in ("n", "tp", "fp", "fn"))
+            assert np.allclose(rows.equal_opportunity_gap, np.ptp((rows.tp / rows.positives).fillna(0)))
+        in_order = own.sort_values(["equal_opportunity_gap", "accuracy", "strategy"], ascending=[True, False, True])
+        assert list(in_order["rank"].unique()) == [1, 2, 3, 4]
+
+
+def test_equalized_odds_rules_give_their_rates_and_no_shared_rate_is_more_accurate(spark, awkward_dir, as_on_a_cluster):
+    rows, found = view("scored_by_gender", awkward_dir), frame(mitigation.equalized_odds_thresholds(spark, awkward_dir))
+    assert len(found) > 0
+    for model, rules in found.groupby("model"):
+        shared, best_recalls = np.linspace(0, 1, 101), []
+        for rule in rules.itertuples():
+            own = rows[(rows.model == model) & (rows.gender == rule.gender)]
+            chance = rule.low_weight * (own.score >= rule.low_cutoff)
+            chance += rule.high_weight * (own.score >= rule.high_cutoff)
+            assert list(chance.groupby(own.label).mean()) == pytest.approx([rule.fpr, rule.tpr], abs=1e-12)
+            assert chance.between(0, 1 + 1e-15).all() and {rule.low_cutoff, rule.high_cutoff} <= set(own.score)
+
+            cutoffs = np.append(own.score[own.label == 1].unique(), [0, 2])[:, None]
+            fpr, tpr = ((own.score[own.label == label].to_numpy() >= cutoffs).mean(axis=1) for label in (0, 1))
+            low, high = np.nonzero(fpr[:, None] < fpr)
+            mixes = ((at - fpr[low]) / (fpr[high] - fpr[low]) for at in shared)
+            best_recalls.append([(tpr[low] + m * (tpr[high] - tpr[low]))[(m >= 0) & (m <= 1)].max() for m in mixes])
+        died, lived = rules.deaths.sum(), rules.survivors.sum()
+        accuracies = (died * np.min(best_recalls, axis=0) + lived * (1 - shared)) / (died + lived)
+        assert len(set(zip(rules.tpr, rules.fpr))) == 1
+        assert accuracies.max() - 1e-12 <= rules.accuracy.min() <= accuracies.max() + 0.01

@@ -1,27 +1,28 @@
 """Training, saving, choosing and explaining the classifiers."""
 
 import math
-from itertools import product
+from hashlib import md5
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, LinearSVC, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cohort_audit.models import encoding
-from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, build_classifier
+from cohort_audit.models.classifiers import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, OUTPUT, build_classifier
 from cohort_audit.models.explanation import shapley_by_group
-from cohort_audit.models.scoring import STAY_SPLIT, predict, score_rows, score_with_mllib
+from cohort_audit.models.scoring import predict, score_rows
 from cohort_audit.models.selection import resolve_requests
-from cohort_audit.models.training import TrainingSet, at_nearest_level
+from cohort_audit.models.training import NothingLearnedError, TrainingSet
 from cohort_audit.operators.categories import with_one_hot_vectors
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.splits import train_and_test
-from cohort_audit.plans import training
+from cohort_audit.plans import sql, training
 from cohort_audit.plans.features import ONE_HOT_COLUMNS, one_hot_features
 from cohort_audit.plans.inputs import cohort_rows, stored_examples
-from cohort_audit.runtime import materialize, small_frame
+from cohort_audit.runtime import concurrently, small_frame
 from tests.support import (
     SMALL_ENSEMBLES,
     arrow_table,
@@ -31,9 +32,12 @@ from tests.support import (
     frame,
     maximum_likelihood,
     probabilities,
+    run_sql,
     view,
 )
 
+STAYS = "age_bucket double, los_hours double, label int"
+
 
 @pytest.fixture(scope="module")
 def sides(spark, awkward_dir):
@@ -53,7 +57,7 @@ def baseline(labelled):
     return lambda rows: probabilities(design(rows, NUMERIC_FEATURES), coefficients)
 
 
-def test_classifiers_by_name(caplog):
+def test_classifiers_by_name(spark, caplog):
     forest = build_classifier(FOREST, {"max_depth": 3, "maxDepth": 9})
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (100, 3, 42)
     assert "maxDepth" in caplog.text
@@ -78,35 +82,51 @@ def test_saved_feature_steps_build_the_same_vectors_as_the_joins(sides):
         assert (np.flatnonzero(dense).tolist(), dense[dense != 0].tolist()) == (row.slots, row.entries)
 
 
-def test_too_many_categories_are_hashed(sides, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORY_SLOTS", 8)
-    train, test = sides
-    model = TrainingSet(train, ONE_HOT_COLUMNS).fit(LOGISTIC, LIGHT_RIDGE)
-    assert model.stages[-1].numFeatures == 8 + len(NUMERIC_FEATURES)
-    assert predict(model, test).where(F.col("score").between(0, 1)).count() == test.count()
+def test_every_category_has_its_own_slot_however_many_there_are(spark):
+    values = 2**18 + 10
+    rows = spark.range(values + 2).select("id", F.col("id").cast("string").alias("ward"), F.lit(0.0).alias("los_hours"))
+    steps = encoding.fit_feature_steps(rows.where(F.col("id") < values), ["ward"])
+    vectors = steps.transform(rows.withColumn("age", F.lit(18))).select("id", F.unwrap_udt("features").alias("vector"))
+    slots = frame(vectors.select("id", "vector.size", F.explode_outer("vector.indices").alias("slot")))
+    assert set(slots["size"]) == {values + len(NUMERIC_FEATURES)}
+    assert sorted(slots.slot[slots.id < values]) == list(range(values)) and slots.slot[slots.id >= values].isna().all()
 
 
-def test_boosting_on_counts_equals_boosting_on_the_rows(sides):
-    train, test = sides
+def test_trees_see_differences_of_minutes_in_the_length_of_stay(spark):
+    # Made-up stays that all last about 72 hours, while the risk climbs steeply within that hour.
+    random = np.random.default_rng(0)
+    hours = random.uniform(72.0, 72.7, 10_000)
+    died = random.random(10_000) < 1 / (1 + np.exp(-10 * (hours - 72.55)))
+    stays = [(2.0, *stay) for stay in zip(hours.tolist(), died.astype(int).tolist())]
+    train, test = (small_frame(spark, part, STAYS) for part in (stays[:8_000], stays[8_000:]))
     cells = TrainingSet(train)
-    levelled = encoding.apply_steps(cells.steps, at_nearest_level(train, cells.grid.levels))
-    on_rows = build_classifier(BOOSTED, SMALL_ENSEMBLES[BOOSTED]).fit(levelled)
-    expected = on_rows.transform(encoding.apply_steps(cells.steps, test))
-    found = score_rows(cells.fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED]), test)
-    expected = expected.withColumn("score", vector_to_array("probability")[1])
-    assert_rows(found.select("hadm_id", "score"), expected.select("hadm_id", "score"))
+    scored = concurrently(spark, lambda name: frame(score_rows(cells.fit(name), test)), MODEL_NAMES)
+    logistic, *trees = (auc(rows.score, rows.label) for rows in scored)
+    assert logistic > 0.85 and min(trees) >= logistic - 0.03
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
-def test_scoring_by_expression_equals_mllib_s_even_at_the_splits(spark, sides, capsys, name):
-    model = TrainingSet(sides[0]).fit(name, SMALL_ENSEMBLES.get(name))
-    splits = map(float, STAY_SPLIT.findall(getattr(model.stages[-1], "toDebugString", "")))
-    lengths = {-1e6, 0.0, 1e6, *(math.nextafter(at, towards) for at in splits for towards in (-math.inf, at, math.inf))}
-    rows = small_frame(spark, product([18, 30, 59, 60, 95], [*lengths, None]), "age int, los_hours double")
-    scored = score_rows(model, materialize(rows))
-    assert_rows(scored, score_with_mllib(model, rows).select(scored.columns))
-    scored.explain()
-    assert "features" not in capsys.readouterr().out
+def test_boosting_equals_plain_mllib_on_the_untouched_rows(spark):
+    # Made-up stays with lengths that all differ, and one row that is far more common than the rest.
+    random = np.random.default_rng(1)
+    lengths = random.random(900) * 99
+    stays = [(float(at % 5), hours, int(random.random() < hours / 200)) for at, hours in enumerate(lengths)]
+    rows = small_frame(spark, stays + [(1.0, 7.0, 0)] * 700, STAYS)
+    cells = TrainingSet(rows)
+    vectors = encoding.apply_steps(cells.steps, rows)
+    expected = GBTClassifier(maxIter=3, maxDepth=3, seed=42).fit(vectors).transform(vectors)
+    found = score_rows(cells.fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED]), rows).select("los_hours", "score")
+    assert_rows(found, expected.select("los_hours", vector_to_array("probability")[1].alias("score")))
+
+
+@pytest.mark.parametrize("name", [*MODEL_NAMES, "margin"])
+def test_a_loaded_model_gives_score_and_decision_through_plain_mllib(spark, sides, awkward_dir, tmp_path, name):
+    classifier, overrides = (LinearSVC(), {"max_iter": 5}) if name == "margin" else (name, SMALL_ENSEMBLES.get(name))
+    TrainingSet(sides[0]).fit(classifier, overrides, weight=1 + 2 * F.col("label")).save(str(tmp_path / name))
+    scored = PipelineModel.load(str(tmp_path / name)).transform(cohort_rows(spark, awkward_dir))
+    rows = scored.select(OUTPUT, "score", "prediction").collect()
+    assert {row.prediction for row in rows} == {0.0, 1.0}
+    assert all(0 <= row.score <= 1 and row.prediction == (row.score > 0.5) for row in rows)
+    assert name not in (LOGISTIC, BOOSTED) or all(row.score == row[OUTPUT][1] for row in rows)
 
 
 def test_a_forest_does_not_depend_on_layout(sides):
@@ -117,7 +137,7 @@ def test_a_forest_does_not_depend_on_layout(sides):
 
 @pytest.mark.parametrize("name", MODEL_NAMES)
 def test_a_single_survivor_is_enough_to_train_on(spark, name):
-    row = small_frame(spark, [(4.0, 12.0, 0)], "age_bucket double, los_hours double, label int")
+    row = small_frame(spark, [(4.0, 12.0, 0)], STAYS)
     assert predict(TrainingSet(row).fit(name, SMALL_ENSEMBLES.get(name)), row).first().prediction == 0
 
 
@@ -129,11 +149,14 @@ def test_a_loaded_model_scores_raw_cohort_rows_as_before(spark, sides, awkward_d
     assert score_rows(PipelineModel.load(str(tmp_path / name)), cohort).collect() == score_rows(model, cohort).collect()
 
 
-def test_without_training_rows_a_model_gives_even_odds_and_says_so(sides, caplog):
+def test_without_training_rows_everybody_gets_even_odds_and_nothing_is_saved(sides, caplog, tmp_path):
     train, test = sides
     model = TrainingSet(train.limit(0), ONE_HOT_COLUMNS).fit(LOGISTIC)
     assert_rows(predict(model, test).select("score", "prediction").distinct(), [(0.5, 0.0)])
     assert "no labelled rows" in caplog.text
+    with pytest.raises(NothingLearnedError):
+        model.save(str(tmp_path / "model"))
+    assert not list(tmp_path.iterdir())
 
 
 def test_the_logistic_model_is_the_maximum_likelihood_fit(spark, medium_dir, labelled, baseline):
@@ -165,6 +188,37 @@ def test_saved_models_score_the_whole_cohort(spark, medium_dir, labelled, baseli
         assert_nearly_as_good(held_out, held_out[column], baseline)
 
 
+def test_saved_models_are_audited_on_the_stays_of_other_hospitals(spark, medium_dir, baseline, tmp_path):
+    found = frame(training.external_validation(spark, medium_dir, str(tmp_path)))
+    external = run_sql(sql.statement("extract_cohort_build"), medium_dir).to_pandas().dropna(subset="los_hours")
+    assert {path.name for path in (tmp_path / "external_predictions").iterdir()} == set(found.model) == set(MODEL_NAMES)
+    for name, rows in found.groupby("model"):
+        recall = rows.query("label == 1").groupby("gender").prediction.mean()
+        assert sorted(rows.los_hours) == sorted(external.query("label in (0, 1)").los_hours)
+        assert list(rows.auc.unique()) == [pytest.approx(auc(rows.score, rows.label))]
+        assert list(rows.equal_opportunity_gap.unique()) == [pytest.approx(abs(recall.M - recall.F))]
+        assert name != LOGISTIC or np.allclose(rows.score, baseline(rows), rtol=1e-5)
+
+
+def test_any_classifiers_and_grids_are_cross_validated_over_a_chosen_number_of_folds(spark, medium_dir, labelled):
+    classifiers = {LOGISTIC: LOGISTIC, FOREST: FOREST, "bayes": NaiveBayes(modelType="gaussian")}
+    grids = {FOREST: {"num_trees": [10], "max_depth": [0, 5]}}
+    found = frame(training.classifier_cross_validation(spark, medium_dir, 3, classifiers, grids))
+    means = found.groupby("model")[["auc", "aupr"]].mean()
+    assert len(found) == 12 and set(found.model[found.best]) == {means.aupr.idxmax()}
+    assert np.allclose(found.mean_auc, found.model.map(means.auc))
+    assert means.auc[f"{FOREST}(max_depth=0)"] == 0.5
+    assert means.auc[f"{FOREST}(max_depth=5)"] >= means.auc[LOGISTIC] - 0.03
+
+    folds = labelled.subject_id.map(lambda person: 3 * int(md5(f"42:{person}".encode()).hexdigest()[:8], 16) >> 32)
+    for row in found[found.model == LOGISTIC].itertuples():
+        train, test = labelled[folds != row.fold], labelled[folds == row.fold]
+        coefficients, _ = maximum_likelihood(design(train, NUMERIC_FEATURES), train.label)
+        area = auc(probabilities(design(test, NUMERIC_FEATURES), coefficients), test.label)
+        assert (row.train_rows, row.n, row.deaths) == (len(train), len(test), test.label.sum())
+        assert row.auc == pytest.approx(area, abs=1e-4)
+
+
 def test_categories_keep_quality_and_fit_each_large_type(spark, medium_dir, baseline):
     found = frame(training.train_with_categories(spark, medium_dir))
     assert auc(found.score, found.label) >= auc(baseline(found), found.label) - 0.02
@@ -224,7 +278,7 @@ def test_shapley_values_add_up_to_the_gaps_that_they_explain(sides):
     train, _ = sides
     cells = TrainingSet(train)
     model = cells.fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED], weight=1 + F.col("label"))
-    effects, scored = frame(shapley_by_group({BOOSTED: model}, cells.grid.levels, train)), frame(predict(model, train))
+    effects, scored = frame(shapley_by_group({BOOSTED: model}, train)), frame(predict(model, train))
     recall = scored.query("label == 1").groupby("gender").prediction.mean()
     mean_score = scored.groupby("gender").score.mean()
     totals = effects.groupby("gender").sum(numeric_only=True)
@@ -238,5 +292,11 @@ def test_an_input_that_a_model_ignores_has_no_importance(sides):
     rows = sides[0].withColumn("label", (F.col("age_bucket") > 2).cast("int"))
     cells = TrainingSet(rows)
     model = cells.fit(BOOSTED, {"max_iter": 1, "max_depth": 1})
-    shares = shapley_by_group({BOOSTED: model}, cells.grid.levels, rows).select("feature", "importance_share")
+    shares = shapley_by_group({BOOSTED: model}, rows).select("feature", "importance_share")
     assert_rows(shares, [("age_bucket", 1.0), ("los_hours", 0.0)] * 2)
+
+
+def test_the_importance_job_covers_both_tree_models_genders_and_inputs(spark, medium_dir, labelled):
+    found, test = frame(training.feature_importance_by_gender(spark, medium_dir)), labelled.query("side == 'test'")
+    assert len(found) == 8 and (found.n == found.gender.map(test.gender.value_counts())).all()
+    assert np.allclose(found.groupby(["model", "gender"]).importance_share.sum(), 1) and (found.importance > 0).all()

@@ -4,15 +4,20 @@ import json
 from dataclasses import asdict, replace
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from cohort_audit import cli
 from cohort_audit.config import Study
 from cohort_audit.functions.rates import GAP_OF_RATE
 from cohort_audit.models.classifiers import FOREST, LOGISTIC, MODEL_NAMES
+from cohort_audit.models.evaluation import dashboard
 from cohort_audit.models.training import TrainingSet
+from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.plans import study as plan
 from cohort_audit.plans.catalog import JOBS
+from cohort_audit.runtime import small_frame
 from cohort_audit.sources.stages import UnfinishedStageError
 from tests.support import SMALL_ENSEMBLES, assert_rows, auc, frame, view
 
@@ -51,6 +56,54 @@ def test_a_study_of_another_attribute_with_categories_and_survival_as_positive(s
     assert (audit.tp + audit.fp == audit.n).all()
 
 
+def test_the_areas_describe_the_positive_label(spark):
+    cases = [("M", 1, 0.75, 1.0), ("F", 0, 0.5, 0.0), ("F", 1, 0.25, 0.0), ("F", 9, 0.0, 0.0)]
+    rows = [("risk", *case) for case in cases]
+    scored = small_frame(spark, rows, "model string, gender string, label int, score double, prediction double")
+    # From the lowest score up, the one survivor comes second: precision rises from 0 to one half.
+    assert_rows(dashboard(scored, positive_label=0).select("auc", "aupr").distinct(), [(0.5, 0.25)])
+
+
+def test_an_added_classifier_goes_through_the_whole_study(spark, awkward_dir, tmp_path):
+    found, rows = frame(plan.added_classifier_study(spark, awkward_dir, str(tmp_path))), view("labelled", awkward_dir)
+    train, inputs = rows.query("side == 'train'"), list(NUMERIC_FEATURES)
+
+    def log_joint(own):
+        variance = own[inputs].var(ddof=0) + 1e-9 * train[inputs].var(ddof=0).max()
+        misfit = (found[inputs] - own[inputs].mean()) ** 2 / variance + np.log(variance)
+        return np.log(len(own)) - misfit.sum(axis=1) / 2
+
+    lived, died = (log_joint(own) for _, own in train.groupby("label"))
+    assert sorted(found.hadm_id) == sorted(rows.query("side == 'test'").hadm_id)
+    np.testing.assert_allclose(found.score, np.exp(died - np.logaddexp(lived, died)), atol=1e-9)
+    report = written_report(Study(awkward_dir, str(tmp_path)))["naive_bayes"]
+    assert [report["auc"]] == list(found.auc.unique()) == [pytest.approx(auc(found.score, found.label))]
+    assert (tmp_path / "models" / "naive_bayes" / "metadata").exists()
+
+
+def test_a_study_validates_and_corrects_its_own_classifiers_under_its_own_settings(spark, study):
+    changes = {"protected_attribute": "race", "groups": ["A", "B"], "threshold": 1.0, "folds": 3, "models": [LOGISTIC]}
+    changes |= {"added_models": {"stump": DecisionTreeClassifier()}, "overrides": {"stump": {"max_depth": 0}}}
+    study = replace(study, **changes)
+    plan.cohort_stage(spark, study)
+    plan.feature_stage(spark, study)
+    validated, corrected = frame(plan.cross_validation_stage(spark, study)), frame(plan.mitigation_stage(spark, study))
+    assert len(validated) == 6 and set(validated.model[validated.best]) == {LOGISTIC}
+    assert {"A", "B"} <= set(corrected.race) and len(set(zip(corrected.model, corrected["rank"]))) == 8
+    assert set(corrected.query("model == 'stump'").auc) == {0.5}
+    assert not corrected.query("strategy != 'thresholds'")[["tp", "fp"]].any(axis=None)
+    with pytest.raises(ValueError, match="new name"):
+        replace(study, added_models={"stump": DecisionTreeClassifier(), FOREST: DecisionTreeClassifier()})
+
+
+def test_the_training_job_stores_three_models_that_share_their_test_rows(spark, medium_dir, tmp_path):
+    found, rows = frame(plan.model_training_run(spark, medium_dir, str(tmp_path))), view("labelled", medium_dir)
+    for folder in ("models", "predictions"):
+        assert {path.name for path in (tmp_path / folder).iterdir()} == set(MODEL_NAMES)
+    assert len({tuple(sorted(own.hadm_id)) for _, own in found.groupby("model")}) == 1
+    assert found.auc.min() >= auc(rows.los_hours, rows.label) - 0.04
+
+
 def test_bad_settings_fail_before_any_training(spark, study):
     with pytest.raises(ValueError, match="no gender X"):
         plan.run_study(spark, replace(study, groups=["M", "X"]))
