@@ -8,8 +8,9 @@ Documents that share a band are candidates. Their pairs are never listed, becaus
 3. A leader's linked followers form one *family*, and its other followers another. Wherever families meet in a band
    they are compared in blocks of bounded size, so no link is lost. Only a linked family is not compared with itself.
 
-Step 3 costs the product of two families' sizes, spread over many tasks. A task reports only links that join two of
-its components, hence fewer links than it has documents.
+Step 3 costs the product of two families' sizes, spread over many tasks. So a large family first loses the members
+that provably have no link, such as pages that share only a template. A task reports only links that join two of its
+components, hence fewer links than it has documents.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from cohort_audit.llm import hyperminhash
 from cohort_audit.llm.documents import (
     KEY,
     key_columns,
+    map_batches,
     map_texts,
     packed,
     per_document,
     stored_findings,
     text_bytes,
+    text_portions,
     unpacked,
 )
 from cohort_audit.llm.grouping import connected_components, group_size, join_groups, recurring, with_summary
@@ -43,6 +46,8 @@ from cohort_audit.runtime import materialize
 # One side of a block of comparisons holds about so many documents, and about so many shingles, at most.
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 1_000_000
+# An id may be repeated with another text, so a candidate is known by its id and a hash of its set.
+SET = ["id", "variant"]
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -118,27 +123,38 @@ def _links(sets: DataFrame, texts: DataFrame, shingle_words: int, threshold: flo
     follows = to_leaders.select(F.col("b").alias("id"), F.lit(True).alias("follows")).distinct()
     linked = F.col("follows").isNotNull() | (F.col("id") == F.col("leader"))
     family = F.struct("leader", linked.alias("linked")).alias("family")
-    families = materialize(slim.join(per_document(follows), "id", "left").select("id", "size", family))
-    return to_leaders.union(_compare_blocks(_seats_of_families(families, members), candidates, threshold))
+    families = materialize(slim.join(per_document(follows), "id", "left").select(*SET, "size", family))
+    meetings = materialize(_meetings(families, members))
+    seats = _seats_of_families(_without_loners(families, meetings, candidates, threshold), meetings)
+    return to_leaders.union(_compare_blocks(seats, candidates, threshold))
 
 
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``id``, ``leader``, the set's ``size`` and the bytes of its ascending ``shingles``; once for repeated rows."""
+    """``SET``, ``leader``, the set's ``size`` and the bytes of its ascending ``shingles``; once for repeated rows."""
 
     def shingle(rows: pa.RecordBatch) -> list:
         sets = Words.of(Ragged.of_bytes(rows["text"])).shingle_sets(shingle_words)
         return [rows["id"], rows["leader"], sets.lengths, [sets[row].tobytes() for row in range(len(sets))]]
 
-    return map_texts(texts, shingle, "id long, leader long, size long, shingles binary").distinct()
+    sets = map_texts(texts, shingle, "id long, leader long, size long, shingles binary")
+    return sets.distinct().withColumn("variant", F.xxhash64("shingles"))
+
+
+def _unpacked_sets(shingles: pa.Array) -> Ragged:
+    raw = Ragged.of_bytes(shingles)
+    return Ragged(raw.values.view(np.uint64), raw.offsets // 8)
 
 
 def _sliced(candidates: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
     """The candidates, each in a ``slice`` of its group that fits a block, and each group's number of ``slices``."""
-    needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)
-    groups = materialize(candidates.groupBy(by).agg(F.ceil(needed).alias("slices"), group_size()))
+    groups = materialize(candidates.groupBy(by).agg(_slices(), group_size()))
     return join_groups(candidates, groups, [by]).withColumn("slice", F.pmod(F.xxhash64("id"), "slices")), groups
 
 
+def _slices() -> Column:
+    return F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)).alias("slices")
+
+
 def _each_slice() -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
 
@@ -151,17 +167,47 @@ def _seats_beside_leaders(candidates: DataFrame) -> DataFrame:
     return seated.select(F.struct("leader", "slice").alias("block"), "id", F.expr("id = leader").alias("is_left"))
 
 
-def _seats_of_families(families: DataFrame, members: DataFrame) -> DataFrame:
-    """Blocks of two slices, of the same unlinked family or of two families that meet in a band."""
-    sliced, groups = _sliced(families, "family")
+def _meetings(families: DataFrame, members: DataFrame) -> DataFrame:
+    """The families ``one`` and ``other`` that share a band. An unlinked family also meets itself."""
     present = members.join(per_document(families), "id").select("band", "family").distinct()
-    meetings = (
-        present.toDF("band", "one")
-        .join(per_document(present.toDF("band", "other")), "band")
-        .where("one < other OR one = other AND NOT one.linked")
-        .select("one", "other")
-        .distinct()
-    )
+    met = present.toDF("band", "one").join(per_document(present.toDF("band", "other")), "band")
+    return met.where("one < other OR one = other AND NOT one.linked").select("one", "other").distinct()
+
+
+def _without_loners(families: DataFrame, meetings: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the members of large families who cannot reach the threshold with anybody whom they would meet.
+
+    Shingles that occur in none of those documents add to every union and to no intersection.
+    """
+    sizes = materialize(families.groupBy("family").agg(_slices(), F.min("size").alias("smallest"), group_size()))
+    large = sizes.where("slices > 1").select("family", "group_size")
+    if large.isEmpty():
+        return families
+    both_ways = meetings.union(meetings.select("other", "one")).union(large.select("family", "family"))
+    around = materialize(both_ways.toDF("family", "met").join(large, "family"))
+    involved = families.join(around.select(F.col("met").alias("family")).distinct(), "family").select(*SET)
+
+    def one_row_per_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["shingles"])):
+            sets = _unpacked_sets(rows["shingles"])
+            yield [*rows.select(SET).take(sets.rows).columns, sets.values.view(np.int64)]
+
+    sets = candidates.join(per_document(involved), SET)
+    shingles = map_batches(sets, one_row_per_shingle, "id long, variant long, shingle long").groupBy("shingle")
+    unshared = shingles.agg(group_size(), *(F.min(name).alias(name) for name in SET)).where("group_size = 1")
+    private = unshared.groupBy(*SET).agg(F.count("*").alias("private"))
+    partners = around.join(sizes.select(F.col("family").alias("met"), "smallest"), "met").groupBy(*large.columns)
+    marked = join_groups(families, materialize(partners.agg(F.min("smallest").alias("smallest"))), ["family"], "left")
+
+    shared = F.col("size") - F.col("private")
+    at_best = shared / (F.col("private") + F.greatest(shared, "smallest"))
+    hopeful = F.col("smallest").isNull() | F.col("private").isNull() | (at_best >= threshold)
+    return materialize(marked.join(per_document(private), SET, "left").where(hopeful).select(*families.columns))
+
+
+def _seats_of_families(families: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Blocks of two slices of families that meet."""
+    sliced, groups = _sliced(families, "family")
     for side in ("one", "other"):
         meetings = meetings.join(per_document(groups.select(F.col("family").alias(side), "slices")), side)
         meetings = meetings.withColumn(f"{side}_slice", _each_slice()).drop("slices")
@@ -177,8 +223,7 @@ def _compare_blocks(seats: DataFrame, candidates: DataFrame, threshold: float) -
     """Links from the left documents (``a``) to the right ones (``b``) of each block."""
 
     def compare(block: pa.Table) -> pa.Table:
-        raw = Ragged.of_bytes(block["shingles"].combine_chunks())
-        sets = Ragged(raw.values.view(np.uint64), raw.offsets // 8)
+        sets = _unpacked_sets(block["shingles"].combine_chunks())
         found = np.array(list(spanning_links(sets, block["is_left"].to_numpy(), threshold)), int).reshape(-1, 2)
         return pa.table(dict(zip("ab", block["id"].to_numpy()[found.T])))
 

@@ -1,6 +1,7 @@
 """Near-duplicate groups against all pairs, and the statistics of the sketch."""
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -79,6 +80,20 @@ def test_chains_crowds_and_borderline_pairs_equal_all_pairs(spark, as_on_a_clust
     assert_rows(near_duplicate_groups(documents(spark, rows), width), expected)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_but_their_near_copies_are_found(spark, rng):
+    template, seats, compare = prose(rng, 120), [], near_duplicates._compare_blocks
+    pages = [f"{template} {prose(rng, 20)}" for _ in range(700)]
+    rows = list(enumerate([*pages, *(edited(rng, page, 1) for page in pages[:5])]))
+
+    def counted(seated, *arguments):
+        seats.append(seated.count())
+        return compare(seated, *arguments)
+
+    with patch.object(near_duplicates, "_compare_blocks", counted):
+        assert_rows(near_duplicate_groups(documents(spark, rows)), by_all_pairs(rows, 5))
+    assert seats[0] > 700 and seats[1] < 50
+
+
 def test_dropping_keeps_one_of_each_group_with_all_its_columns(spark, rng):
     text, other, third = (prose(rng, 100) for _ in range(3))
     rows = [(3, text), (3, text), (4, edited(rng, text, 1)), (None, text), (5, other), (5, third), (6, None), (7, None)]
