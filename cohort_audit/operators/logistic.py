@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -22,7 +23,7 @@ from cohort_audit.frames import union_all
 from cohort_audit.functions.rates import has_label
 from cohort_audit.functions.statistics import sigmoid
 from cohort_audit.operators.ranking import class_counts
-from cohort_audit.runtime import materialize, shuffle_width
+from cohort_audit.runtime import materialize, materialize_result, shuffle_width
 
 log = logging.getLogger(__name__)
 
@@ -97,8 +98,12 @@ def _fit_groups(
     listed = groups.limit(MAX_FITS_AT_ONCE + 1).toArrow()
     if listed.num_rows > MAX_FITS_AT_ONCE:
         stored, half = materialize(groups), F.pmod(F.xxhash64(F.lit(depth), F.to_json(F.struct(*by))), F.lit(2))
-        halves = (_fit_groups(tallies, stored.where(half == side), by, features, depth + 1) for side in (0, 1))
-        return union_all(map(materialize, halves))
+
+        def fit_half(side: int) -> DataFrame:
+            own_tallies = materialize(tallies.where(half == side))
+            return _fit_groups(own_tallies, stored.where(half == side), by, features, depth + 1)
+
+        return union_all(materialize_result(spark, partial(fit_half, side)) for side in (0, 1))
 
     fits = _Fits.of(listed, len(features))
     solution = _minimize(fits, _measure_with_spark(tallies, listed, by, features))

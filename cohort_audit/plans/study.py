@@ -55,6 +55,9 @@ from cohort_audit.sources.tables import find_table, store_table
 
 log = logging.getLogger(__name__)
 
+# The report holds all groups of a model in one object.
+MAX_REPORTED_GROUPS = 10_000
+
 
 @releases_intermediates
 def run_study(spark: SparkSession, study: Study) -> DataFrame:
@@ -241,6 +244,8 @@ def _stored_predictions(spark: SparkSession, study: Study) -> DataFrame:
 
 
 def _audit(predictions: DataFrame, study: Study) -> DataFrame:
+    if predictions.select(study.protected_attribute).distinct().count() > MAX_REPORTED_GROUPS:
+        raise ValueError(f"{study.protected_attribute} has over {MAX_REPORTED_GROUPS} values, too many for a report")
     audit = materialize(dashboard(predictions, study.contrast, positive_label=study.positive_label))
     store_audit_report(audit, study.protected_attribute, study.output("report"))
     log.info("The report is in %s", study.output("report"))

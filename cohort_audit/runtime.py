@@ -33,7 +33,7 @@ _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", d
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session that names none gets a temporary folder; on a cluster that is an error.
+    Only a local session that names none gets a temporary folder, for its own lifetime; on a cluster that is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -41,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="cohort-audit-")
+        files.remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -113,6 +113,12 @@ def test_bad_settings_fail_before_any_training(spark, study):
         replace(study, overrides={"svm": {}})
 
 
+def test_an_attribute_with_too_many_values_for_a_report_is_refused(spark, study, monkeypatch):
+    monkeypatch.setattr(plan, "MAX_REPORTED_GROUPS", 1)
+    with pytest.raises(ValueError, match="too many"):
+        plan.run_study(spark, replace(study, models=[LOGISTIC]))
+
+
 def test_a_stopped_run_resumes_and_ends_like_an_undisturbed_one(spark, study, tmp_path, monkeypatch):
     fit = TrainingSet.fit
 
