@@ -34,7 +34,7 @@ def lookup(
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     salts = []
-    if not _fits_broadcast(table):
+    if not fits_broadcast(table):
         key = _key_hash(_compared_as(rows, table, on))
         rows, table, salts = _spread(rows, table, key, _hot_keys(rows if keys_from is None else keys_from, key), "salt")
     return rows.join(table, [*on, *salts], how).drop(*salts)
@@ -51,7 +51,7 @@ def many_to_many_join(right: DataFrame, on: Sequence[str], keys_from: DataFrame)
         return _hot_keys(keys_from, _key_hash(types))
 
     def join(left: DataFrame) -> DataFrame:
-        if _fits_broadcast(right):
+        if fits_broadcast(right):
             return left.join(right, list(on))
         types = _compared_as(left, right, on)
         key = _key_hash(types)
@@ -62,6 +62,12 @@ def many_to_many_join(right: DataFrame, on: Sequence[str], keys_from: DataFrame)
     return join
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _compared_as(left: DataFrame, right: DataFrame, on: Sequence[str]) -> StructType:
     """The key columns in the types to which a join widens them."""
     return left.select(*on).union(right.select(*on)).schema
@@ -92,12 +98,6 @@ def _identifying_columns(rows: DataFrame) -> list[str]:
     return verbatim([name for name in rows.columns if name.endswith("_id")] or rows.columns)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _hot_keys(rows: DataFrame, key: Column) -> tuple[list[int], int]:
     """Hashes of the hot keys, and the number of pieces that the hottest needs."""
     wanted = min(shuffle_width(rows.sparkSession) * PIECES_PER_TASK, MAX_PIECES) * SAMPLED_ROWS_PER_PIECE
