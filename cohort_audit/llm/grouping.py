@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohort_audit.operators.joins import fits_broadcast
 from cohort_audit.runtime import materialize, materialize_result, shuffle_width
 
 ROWS_PER_SALT = 200
@@ -30,13 +31,16 @@ def join_groups(
 
     ``strategy`` is a join hint. Groups that do not grow with the rows need none: Spark broadcasts them if they fit.
     """
+    if strategy is None and fits_broadcast(groups):
+        return rows.join(groups, list(on), how)
     most = SALTED_GROUPS_PER_TASK * shuffle_width(rows.sparkSession)
     largest = groups.where(F.col("group_size") > ROWS_PER_SALT).orderBy(F.desc("group_size"), *on).limit(most)
     needed = F.least(F.ceil(F.col("group_size") / ROWS_PER_SALT), F.lit(most)).cast("int")
     salted = F.broadcast(largest.select(*on, needed.alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
     # Content spreads different rows and the task's number spreads copies; both repeat when a task runs again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), salts)
     left = rows.join(salted, list(on), "left").withColumn("salt", salt).drop("salts")
     right = groups.join(salted, list(on), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint(strategy) if strategy else right, [*on, "salt"], how).drop("salt", "salts")
