@@ -4,8 +4,9 @@ The token budget flows down the tree. Each node shares its budget among its chil
 than its subtree can supply, and the siblings take up the shortage. Only what a whole family cannot supply is left to
 its ancestors' other branches. Each leaf then takes a prefix of its documents, epoch after epoch in seeded orders.
 
-Everything is Spark SQL. Running totals are cut into ranges, so neither a huge source nor a huge number of sources
-meets in one task, and the texts are only joined to their leaf's cutoff.
+Everything is Spark SQL. The documents are never sorted: the end of a leaf's prefix is found in ever finer histograms
+of its order, and the texts are only joined to that cutoff. Neither a huge source nor a huge number of sources meets
+in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import computed_once
@@ -25,6 +26,8 @@ from cohort_audit.runtime import materialize
 
 LEVELS = ("domain", "lang", "source")
 OTHER_DOMAIN = "other"
+# How many low bits of a 64-bit turn each histogram ignores. The last one holds a millionth of a leaf.
+HISTOGRAM_SHIFTS = (56, 44, 0)
 
 
 @dataclass(frozen=True)
@@ -128,11 +131,23 @@ def _cutoffs(rows: DataFrame, mixture: Mixture) -> DataFrame:
         (F.col("budget") % F.col("tokens")).alias("remainder"),
     )
     leaves = materialize(budgets.join(sizes.select("node", "group_size"), "node"))
-    turns = join_groups(rows.drop(*LEVELS), leaves.where("remainder > 0"), ["node"], strategy=None)
-    tallies = turns.groupBy("node", "remainder", _turn(mixture).alias("turn")).agg(F.sum("tokens").alias("tokens"))
-    running = with_running(tallies, ["node"], [F.col("turn")], sums=["tokens"])
-    last_turns = running.where("tokens_so_far - tokens < remainder").groupBy("node").agg(F.max("turn").alias("cutoff"))
-    return leaves.drop("remainder").join(last_turns, "node", "left")
+    partial = join_groups(rows.drop(*LEVELS), leaves.where("remainder > 0"), ["node"], strategy=None)
+    turns = partial.select("node", "remainder", "tokens", _turn(mixture).alias("turn"))
+    return leaves.drop("remainder").join(_last_turns(turns), "node", "left")
+
+
+def _last_turns(turns: DataFrame) -> DataFrame:
+    """Per ``node``, the ``cutoff``: the turn with which the tokens so far reach its ``remainder``."""
+    earlier = F.sum("tokens").over(Window.partitionBy("node").orderBy("bin")) - F.col("tokens")
+    for shift in HISTOGRAM_SHIFTS:
+        binned = turns.withColumn("bin", F.shiftright("turn", shift))
+        bins = binned.groupBy("node", "bin", "remainder").agg(F.sum("tokens").alias("tokens"), group_size())
+        last = bins.withColumn("remainder", F.col("remainder") - earlier).where("remainder BETWEEN 1 AND tokens")
+        last_bins = materialize(last.drop("tokens"))
+        if shift:
+            inside = join_groups(binned.drop("remainder"), last_bins, ["node", "bin"], strategy=None)
+            turns = materialize(inside.select(*turns.columns))
+    return last_bins.select("node", F.col("bin").alias("cutoff"))
 
 
 def _measured(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:

@@ -82,6 +82,12 @@ def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, rng):
     assert first != drawn(docs, replace(mixture, seed=1))
 
 
+def test_a_huge_leaf_stops_exactly_with_the_document_that_reaches_its_budget(spark, as_on_a_cluster):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'a b c' AS text", "'en' AS lang", "'hot' AS source")
+    mixed = mix(docs.withColumn("tags", F.create_map("lang", "source")), Mixture(tokens=30_001))
+    assert mixed.select("doc_id").distinct().count() == mixed.count() == 10_001
+
+
 def test_a_budget_beyond_the_supply_takes_every_row_with_tokens(spark):
     usable = [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, "c", None, None), (2, "w " * 200_000, "null", "")]
     docs = small_frame(spark, [*usable, (3, None, "en", "s"), (4, " \n", "fr", "s")], DOCUMENTS)
