@@ -5,8 +5,8 @@ all of it. As in LSH Ensemble (Zhu et al., 2016), the items are therefore partit
 implies a known similarity. A partition with sets of up to ``u`` shingles is probed with every window of ``2u``
 shingles that starts at a multiple of ``u``. An item lies inside one of these and makes up over a quarter of it.
 
-Items that share a min-hash with any window are then verified against all shingles of the document. The documents are
-never shuffled: the items are indexed in blocks of bounded size, and each block visits them.
+Items that share a min-hash with any window are then verified against all shingles of the document. The search
+shuffles no document: the items are indexed in blocks of bounded size, and each block visits them.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohort_audit.frames import record, verbatim
+from cohort_audit.frames import verbatim
 from cohort_audit.llm.ragged import portions
 from cohort_audit.runtime import materialize_result
 
@@ -51,10 +51,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns in ``doc`` and then the ``results``. A result takes the place of a column of its name."""
     names = rows.schema["doc"].dataType.names
     own = {name.lower() if name.lower() in results else name: F.col("doc")[name] for name in names}
-    merged = own | {name: F.col("results")[name] for name in results}
-    # In a single projection, Spark could read a name in a result as that of an unpacked column.
-    computed = rows.select("doc", record(**results).alias("results"))
-    return computed.select(*(value.alias(name) for name, value in merged.items()))
+    merged = own | results
+    # The names come last, or Spark could read a working column in a result as the unpacked column of that name.
+    return rows.select(*(value.alias(f"column_{at}") for at, value in enumerate(merged.values()))).toDF(*merged)
 
 
 def per_document(rows: DataFrame) -> DataFrame:
