@@ -12,11 +12,12 @@ from fractions import Fraction
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cohort_audit.llm.ragged import Ragged, distinct, find, is_first
+from cohort_audit.llm.ragged import Ragged, distinct, find, ranges
 from cohort_audit.llm.shingles import scramble
 
 # Equal tokens are ordered by their position times this odd number, which keeps the tree of repetitive text shallow.
 TIE_BREAKER = 0x9E3779B1
+TIE_INVERSE = pow(TIE_BREAKER, -1, 2**32)
 
 
 def compact_windows(tokens: Ragged, multiplier: np.uint64, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,12 +26,12 @@ def compact_windows(tokens: Ragged, multiplier: np.uint64, span: int) -> tuple[n
     The trees of all the texts grow together from their roots, a level at a time.
     """
     keys = np.zeros(len(tokens.values) + 1, np.uint64)
-    keys[:-1] = tokens.values * multiplier >> 32 << 32
-    keys |= np.arange(len(keys), dtype=np.uint32) * np.uint32(TIE_BREAKER)
+    positions = ranges(np.zeros(len(tokens), np.int64), tokens.lengths).astype(np.uint32)
+    keys[:-1] = tokens.values * multiplier >> 32 << 32 | positions * np.uint32(TIE_BREAKER)
     bounds, levels = np.column_stack([tokens.offsets[:-1], tokens.offsets[1:]]), [np.empty((0, 3), np.int64)]
     while len(bounds := bounds[bounds[:, 1] - bounds[:, 0] >= span]):
         least = np.minimum.reduceat(keys[: bounds[-1, 1] + 1], bounds.ravel())[::2]
-        centres = (least.astype(np.uint32) * np.uint32(pow(TIE_BREAKER, -1, 2**32))).astype(np.int64)
+        centres = tokens.offsets[tokens.row_at(bounds[:, 0])] + least.astype(np.uint32) * np.uint32(TIE_INVERSE)
         levels.append(np.column_stack([bounds[:, 0], centres, bounds[:, 1]]))
         bounds = np.column_stack([bounds[:, 0], centres, centres + 1, bounds[:, 1]]).reshape(-1, 2)
     nodes = np.concatenate(levels)
@@ -41,7 +42,7 @@ def signature_runs(tokens: Ragged, multipliers: np.ndarray, span: int) -> tuple[
     """Runs of passages of ``span`` tokens that agree in the min-hash of every multiplier.
 
     This is the interval join of each hash function's compact windows. Returns a run's signature, and the flat
-    positions at which its first and last passage start.
+    positions at which its first and last passage start. No run holds more than ``span`` passages.
     """
     windows = []
     for multiplier in multipliers:
@@ -52,8 +53,7 @@ def signature_runs(tokens: Ragged, multipliers: np.ndarray, span: int) -> tuple[
     for first, last, min_hash in windows:
         holder = np.searchsorted(first, firsts, "right") - 1
         lasts, signatures = np.minimum(lasts, last[holder]), scramble(signatures + min_hash[holder])
-    opens = is_first(signatures, tokens.row_at(firsts))
-    return signatures[opens].view(np.int64), firsts[opens], lasts[np.roll(opens, -1)]
+    return signatures.view(np.int64), firsts, lasts
 
 
 def similar_passages(

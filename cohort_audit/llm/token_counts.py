@@ -7,6 +7,7 @@ trie, computes one forward score per node, and reads each pre-token's count at i
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -28,6 +29,8 @@ TRIE_TEXT_BYTES = 4 << 20
 SCORE_UNITS = 1 << 20
 # How far a byte that no piece covers scores below the rarest piece.
 FALLBACK_PENALTY = 10.0
+# From this depth on, a trie level with fewer branches than this is quicker to follow branch by branch.
+LONE_BRANCH_DEPTH, LONE_BRANCHES = 128, 32
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,7 @@ class UnigramModel:
         walking, nodes = np.arange(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64)
         attempts, scores, counts = Ragged(np.zeros(1, np.int64), np.arange(2)), np.zeros(1), np.zeros(1, np.int64)
         depth = 0
-        while len(walking):
+        while len(walking) > (LONE_BRANCHES if depth >= LONE_BRANCH_DEPTH else 0):
             steps = nodes << 8 | pre_tokens.values[pre_tokens.offsets[walking] + depth]
             children, nodes = np.unique(steps, return_inverse=True)
             inherited = attempts.lengths[children >> 8]
@@ -117,8 +120,22 @@ class UnigramModel:
             ended = lengths[walking] == depth
             result[walking[ended]] = tokens[nodes[ended]]
             walking, nodes = walking[~ended], nodes[~ended]
+
+        for row, node in zip(walking, nodes):
+            own = slice(*attempts.offsets[node : node + 2])
+            begun = list(zip(attempts.values[own].tolist(), scores[own].tolist(), counts[own].tolist()))
+            result[row] = self._follow_branch(pre_tokens[row][depth:].tobytes(), begun)
         return result
 
+    def _follow_branch(self, rest: bytes, attempts: list[tuple[int, float, int]]) -> int:
+        """The same steps along one long branch, from a node's ``attempts`` to the terminal count."""
+        following, finished = dict(zip(self.edges.tolist(), itertools.count(1))), self.scores.tolist()
+        for byte in rest:
+            attempts = [(to, *before) for state, *before in attempts if (to := following.get(state << 8 | byte))]
+            cost, tokens = min((-score - finished[state], count + 1) for state, score, count in attempts)
+            attempts.append((0, -cost, tokens))
+        return tokens
+
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_tokens`` for the whole ``text``, in place of any column of that name. Nothing is shuffled.

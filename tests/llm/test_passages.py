@@ -77,6 +77,7 @@ def test_the_first_occurrence_stays_and_only_repeats_are_cut(spark, as_on_a_clus
     cases[0] = (cases[0][0],) * 2
     cases += [(text, text) for text in (long, None, "", "tiny", "tiny", f"{prose(rng, 40)} {brief}", f"{brief} end")]
     cases += [(f"{twice} | {twice}", f"{twice} | "), ("x\n" + "\n".join(long.upper().split()[500:2_500]), "x\n")]
+    cases += [("la " * 100_000, "la " * 50 + " "), ("la " * 100_000, " ")]
 
     docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
     found = find_repeated_passages(with_clashing_columns(docs, "kept_text")).collect()

@@ -38,6 +38,15 @@ def test_the_trie_finds_the_best_split_of_each_whole_text(pieces, texts):
     assert found.tolist() == [by_whole_text(text, pieces) for text in texts]
 
 
+def test_long_pre_tokens_that_share_a_prefix_and_then_part(rng):
+    pieces = {"".join(rng.choices("ab", k=rng.randint(1, 5))): -rng.randint(1, 9) for _ in range(30)}
+    stem = "".join(rng.choices("ab", k=120))
+    texts = [stem + "".join(rng.choices("ab", k=size)) for size in range(0, 150, 3)]
+    found = UnigramModel.of(pieces).count(Ragged.of_bytes(pa.array(texts)))
+    assert found.tolist() == [by_whole_text(text, pieces) for text in texts]
+    assert UnigramModel.of({"aaaa": -1}).count(Ragged.of_bytes(pa.array(["a" * 200_001]))) == [50_001]
+
+
 def test_odd_rows(spark):
     model = UnigramModel.of({"▁": -3, "▁a": -2, "a": -2, "b": -2, "ab": -1, "▁ab": -4})
     cases = [(1, None, 0), (2, "", 0), (3, "ab", 1), (3, "ab", 1), (None, "ab▁ab", 2), (4, "€", 4), (5, "  ", 3)]
