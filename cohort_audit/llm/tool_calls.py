@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import computed_once, record
+from cohort_audit.llm.documents import stored_findings
 from cohort_audit.llm.grouping import group_size, join_groups
 from cohort_audit.operators.running import with_running
-from cohort_audit.runtime import materialize, materialize_result
+from cohort_audit.runtime import materialize
 
 Schema = Mapping[str, Any]
 
@@ -104,13 +105,15 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
 
     def link() -> DataFrame:
-        rows = materialize(messages.select(*MESSAGE_COLUMNS).distinct().withColumn("message", _digest()))
+        rows = messages.select(*MESSAGE_COLUMNS).withColumn("message", _digest())
         is_result = F.col("role").eqNullSafe("tool")
-        spoken, results = rows.where(~is_result), rows.where(is_result).withColumn("link", _link("tool_call_id"))
-        calls = materialize(_checked_calls(spoken, tools))
+        results = materialize(rows.where(is_result).distinct().withColumn("link", _link("tool_call_id")))
+        calling = rows.where(~is_result & (F.size("tool_calls") > 0)).drop("role", "text", "tool_call_id")
+        calls = materialize(_checked_calls(calling.distinct(), tools))
         links = materialize(_links(calls, results))
 
         faults = F.coalesce("faults", F.array()).alias("faults")
+        spoken = rows.where(~is_result).dropDuplicates(["message"])
         said = spoken.join(_answered_calls(calls, links), "message", "left")
         said_json = _json(content=F.col("text"), role=F.col("role"), tool_calls=F.col("calls"))
         fault = F.when(F.coalesce("calls", F.lit(0)) == 0, "orphan_result")
@@ -121,20 +124,25 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
             stray.select("conv_id", "turn", stray_json, F.array(fault))
         )
 
-    return materialize_result(messages.sparkSession, link)
+    return stored_findings(messages.sparkSession, link)
 
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], max_messages: int = 256) -> DataFrame:
     """The messages of :func:`link_tool_calls` as records: ``conv_id``, ``part``, ``n_messages``, ``json``, ``faults``.
 
     A conversation of more than ``max_messages`` goes on in further parts, numbered from 0. Messages are in order of
-    turn, a null turn first and ties by their JSON. ``valid`` says that a part has no fault.
+    turn, a null turn first; within a part, ties go by their JSON. ``valid`` says that a part has no fault.
     """
-    linked = link_tool_calls(messages, tools).withColumn("messages", F.lit(1))
-    order = [F.col("turn"), F.left("json", F.lit(64)), F.xxhash64("json", "faults")]
-    placed = with_running(linked, ["conv_id"], order, sums=["messages"])
-    in_order = F.sort_array(F.collect_list(F.struct("messages_so_far", "json")))["json"]
-    part = F.floor((F.col("messages_so_far") - 1) / max_messages).alias("part")
+    linked = link_tool_calls(messages, tools).withColumn("conversation", _conversation())
+    sizes = linked.groupBy("conversation").agg(group_size())
+    long = materialize(sizes.where(F.col("group_size") > max_messages))
+    marked = join_groups(linked, long, ["conversation"], "left", strategy=None).withColumn("messages", F.lit(1))
+    order = [F.col("turn"), F.xxhash64("json", "faults")]
+    numbered = with_running(marked.where("group_size IS NOT NULL"), ["conversation"], order, sums=["messages"])
+    placed = marked.where("group_size IS NULL").unionByName(numbered, allowMissingColumns=True)
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "json")))["json"]
+    part = F.zeroifnull(F.floor((F.col("messages_so_far") - 1) / max_messages)).alias("part")
     records = placed.groupBy("conv_id", part).agg(
         F.count("*").alias("n_messages"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
@@ -143,9 +151,9 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], max_m
     return records.withColumn("valid", F.size("faults") == 0)
 
 
-def _checked_calls(spoken: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def _checked_calls(calling: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per call, with its ``level`` and the ``faults`` that show without looking at other messages."""
-    leveled = computed_once(spoken.where(F.size("tool_calls") > 0), levels=dependency_levels(F.col("tool_calls")))
+    leveled = computed_once(calling, levels=dependency_levels(F.col("tool_calls")))
     listed = leveled.select("conv_id", "turn", "message", "levels", F.posexplode("tool_calls").alias("written", "call"))
     calls = computed_once(listed, parsed=F.try_parse_json("call.arguments"))
     call, parsed = F.col("call"), F.col("parsed")
@@ -166,7 +174,9 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """Per identifier: its number of ``calls``, the turn that it is ``called_at``, and its earliest ``result``."""
     called = calls.select("link", F.lit(1).alias("calls"), F.col("turn").alias("called_at"))
     answered = results.select("link", F.struct("turn", "message", "text").alias("result"))
-    mentions = called.unionByName(answered, True).unionByName(_needs(calls).select("link"), True)
+    mentions = _needs(calls).select("link")
+    for more in (called, answered):
+        mentions = mentions.unionByName(more, allowMissingColumns=True)
     earliest = (F.min(name).alias(name) for name in ("called_at", "result"))
     return mentions.groupBy("link").agg(F.count("calls").alias("calls"), *earliest, group_size())
 
@@ -214,9 +224,14 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*MESSAGE_COLUMNS)), 256))
 
 
+def _conversation() -> Column:
+    """A join key for ``conv_id`` that is never null."""
+    return F.to_json(F.array("conv_id"))
+
+
 def _link(identifier: str) -> Column:
     """The join key of an identifier within its conversation. A missing one gets a key that no other message has."""
-    return F.coalesce(F.concat(F.to_json(F.array("conv_id")), F.col(identifier)), F.hex("message"))
+    return F.coalesce(F.concat(_conversation(), F.col(identifier)), F.hex("message"))
 
 
 def _json(**fields: Column) -> Column:
