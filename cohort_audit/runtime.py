@@ -25,6 +25,13 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# Intermediates need no marker files, and on a mounted folder no checksum files either. There, Hadoop may start
+# several processes for each file, just to set its permissions.
+LEAN_WRITING = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # The folders that were made inside the innermost ``scratch`` block.
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -82,7 +89,7 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         made.append(path)
     with scratch(spark):
         rows = build()
-        rows.write.parquet(path, mode="errorifexists")
+        rows.write.options(**LEAN_WRITING).parquet(path, mode="errorifexists")
     if made is None:
         files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
