@@ -128,7 +128,8 @@ def configured_mitigation(spark: SparkSession, data_dir: str) -> DataFrame:
         attribute, positive_label, threshold = chosen
         trial = Trial({LOGISTIC: LOGISTIC}, threshold=threshold, positive_label=positive_label)
         comparison = materialize_result(spark, lambda: compare_across_groups(split, trial, attribute))
-        return comparison.withColumns({"group_value": F.col(attribute), "choice": F.struct(*map(F.lit, chosen))})
+        labelled = comparison.withColumn("choice", F.struct(*map(F.lit, chosen)))
+        return labelled.withColumnRenamed(attribute, "group_value")
 
     # Each of these rows is a comparison to launch. Without any, one is still needed to give the result its columns.
     asked = [row[0] for row in settings.select(choice).distinct().collect()]

@@ -15,7 +15,7 @@ from cohort_audit.operators.joins import lookup, many_to_many_join
 from cohort_audit.operators.running import exact_quantiles, with_ranges, with_running
 from cohort_audit.plans import audits, description, scores, training
 from cohort_audit.plans.inputs import labelled_rows
-from cohort_audit.runtime import checkpoint, concurrently, materialize, scratch, shared_folder, small_frame
+from cohort_audit.runtime import checkpoint, concurrently, materialize, new_folder, scratch, shared_folder, small_frame
 from tests.support import assert_rows, session_settings
 
 FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -108,7 +108,9 @@ def test_intermediates_go_to_the_folder_that_the_session_names(spark):
 
 
 def stored_folders(spark):
-    return {path.parent for path in Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")}
+    """The tables and checkpoints of this application. Others may be using the same shared folder."""
+    own = new_folder(spark, "unused").rpartition("/")[0], spark.sparkContext.getCheckpointDir()
+    return {path.parent for folder in own for path in Path(folder.removeprefix("file:")).rglob("part-*")}
 
 
 def test_a_scratch_block_removes_its_own_copies_and_no_others(spark):
