@@ -56,6 +56,13 @@ def signature_runs(tokens: Ragged, multipliers: np.ndarray, span: int) -> tuple[
     return signatures.view(np.int64), firsts, lasts
 
 
+def passage_digests(tokens: Ragged, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every passage of ``span`` tokens, a 64-bit hash of all of them and the flat position of the first."""
+    starts = ranges(tokens.offsets[:-1], np.maximum(tokens.lengths - span + 1, 0))
+    totals = np.append(np.uint64(0), np.cumsum(tokens.values))
+    return (totals[starts + span] - totals[starts]).view(np.int64), starts
+
+
 def similar_passages(
     tokens: np.ndarray, source: np.ndarray, span: int, threshold: Fraction, usable: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

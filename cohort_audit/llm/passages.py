@@ -3,19 +3,24 @@
 ``compact_windows`` gives every passage a few signatures, each made of several min-hashes. A run of passages is paired
 only with the earliest run of the same signature, so a passage in a million documents makes a million pairs. Pairs
 that lie close together in both documents are verified together, on excerpts of the two texts.
+
+The earliest run may share only a phrase with the later ones, which may still repeat each other. So wherever a signature
+has three runs or more, the passages that do not equal one of the earliest run are also grouped by a digest of all their
+shingles. Equal passages are thus always found, whatever else has their min-hashes.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.llm.compact_windows import signature_runs, similar_passages
+from cohort_audit.llm.compact_windows import passage_digests, signature_runs, similar_passages
 from cohort_audit.llm.documents import (
     KEY,
     excerpt,
@@ -30,7 +35,7 @@ from cohort_audit.llm.documents import (
     without_spans,
 )
 from cohort_audit.llm.grouping import group_size, join_groups, recurring, with_summary
-from cohort_audit.llm.ragged import Ragged, merge_spans
+from cohort_audit.llm.ragged import Ragged, distinct, find, merge_spans
 from cohort_audit.llm.shingles import Words, odd_multipliers
 from cohort_audit.runtime import materialize
 
@@ -61,6 +66,39 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def multipliers(self) -> np.ndarray:
+        """The hash functions, a row for each band."""
+        return odd_multipliers(self.bands * self.hashes_per_band).reshape(self.bands, -1)
+
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that rounding decides no comparison."""
+        return Fraction(self.threshold).limit_denominator()
+
+
+@dataclass(frozen=True)
+class _Texts:
+    """Some texts as bytes, as words and as the ``tokens`` that passages consist of: one for each shingle."""
+
+    data: Ragged
+    words: Words
+    tokens: Ragged
+
+    @classmethod
+    def of(cls, texts: pa.Array, rule: PassageRule) -> _Texts:
+        data = Ragged.of_bytes(texts)
+        words = Words.of(data)
+        return cls(data, words, words.shingles(rule.shingle_words))
+
+    def locate(self, firsts: np.ndarray, words: np.ndarray | int, margin: int = 0) -> tuple[np.ndarray, ...]:
+        """The row and byte span of so many ``words`` from each flat token position, and up to ``margin`` around."""
+        rows, offsets = self.tokens.row_at(firsts), self.words.hashes.offsets
+        first_words, origins = firsts - self.tokens.offsets[rows] + offsets[rows], self.data.offsets[rows]
+        starts = self.words.starts[np.maximum(first_words - margin, offsets[rows])]
+        ends = self.words.ends[np.minimum(first_words + words + margin, offsets[rows + 1]) - 1]
+        return rows, starts - origins, ends - origins
+
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Add ``removed_spans`` and ``kept_text``, in place of any columns of those names.
@@ -93,7 +131,9 @@ def _cut(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     def search() -> DataFrame:
         texts = keyed_texts(docs)
-        spans = join_spans(_verified(_with_excerpts(_candidates(texts, rule), texts), rule))
+        judged = materialize(_verified(_with_excerpts(_candidates(texts, rule), texts), rule))
+        confirmed = judged.where("digest IS NULL").drop("digest")
+        spans = join_spans(confirmed.union(_equal_to_earlier(judged.where("digest IS NOT NULL"))))
         return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     found = with_findings(docs, stored_findings(docs.sparkSession, search))
@@ -104,21 +144,17 @@ def _cut(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Stored pairs of a ``place`` and an earlier ``source``, each a struct of ``KEY``, ``start`` and ``end``."""
-    bands = odd_multipliers(rule.bands * rule.hashes_per_band).reshape(rule.bands, -1)
+    """Stored pairs of a ``place`` and an earlier ``source``, each a struct of ``KEY``, ``start`` and ``end``.
+
+    A pair is ``crowded`` if a third run has one of the signatures that brought it together.
+    """
 
     def sign(batch: pa.RecordBatch) -> list:
-        data = Ragged.of_bytes(batch["text"])
-        words = Words.of(data)
-        tokens = words.shingles(rule.shingle_words)
-        runs = zip(*(signature_runs(tokens, band, rule.span) for band in bands))
+        own = _Texts.of(batch["text"], rule)
+        runs = zip(*(signature_runs(own.tokens, band, rule.span) for band in rule.multipliers))
         signatures, firsts, lasts = map(np.concatenate, runs)
-        rows = tokens.row_at(firsts)
-        own_words = words.hashes.offsets[rows], words.hashes.offsets[rows + 1] - 1
         # Half a passage on either side is verified too, so that a repeat is followed to its ends.
-        to_word, margin = own_words[0] - tokens.offsets[rows], rule.words // 2
-        starts = words.starts[np.clip(firsts + to_word - margin, *own_words)] - data.offsets[rows]
-        ends = words.ends[np.clip(lasts + to_word + rule.words - 1 + margin, *own_words)] - data.offsets[rows]
+        rows, starts, ends = own.locate(firsts, lasts - firsts + rule.words, margin=rule.words // 2)
         return [signatures, batch["id"].take(rows), batch["fingerprint"].take(rows), starts, ends]
 
     runs = map_texts(texts, sign, "signature long, id long, fingerprint long, start int, end int")
@@ -131,7 +167,8 @@ def _candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
         keys.append(F.floor(F.col(side)["start"] / STRETCH_BYTES))
         bounds += [F.min(F.col(side)["start"]).alias(f"{side}_start"), F.max(F.col(side)["end"]).alias(f"{side}_end")]
         places.append(F.struct(*(F.col(f"{side}_{name}").alias(name) for name in (*KEY, "start", "end"))).alias(side))
-    return materialize(pairs.groupBy(*keys).agg(*bounds).select(*places))
+    crowded = (F.max("group_size") > 2).alias("crowded")
+    return materialize(pairs.groupBy(*keys).agg(*bounds, crowded).select(*places, "crowded"))
 
 
 def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -145,27 +182,71 @@ def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """``KEY`` and the byte spans (``start``, ``end``) of the passages that are like one of their source."""
-    threshold = Fraction(rule.threshold).limit_denominator()
+    """``KEY`` and byte spans (``start``, ``end``). Those without a ``digest`` are like a passage of their source.
+
+    Those with one are single passages that equal none of the source, but may equal one of another later run.
+    """
 
     def verify(batch: pa.RecordBatch) -> list:
-        data, source_data = Ragged.of_bytes(batch["text"]), Ragged.of_bytes(batch["source_text"])
-        words, source_words = Words.of(data), Words.of(source_data)
-        tokens, sources = words.shingles(rule.shingle_words), source_words.shingles(rule.shingle_words)
-        found = [np.empty((3, 0), np.int64)]
-        for row, (offset, lead) in enumerate(zip(batch["start"].to_pylist(), batch["lead"].to_pylist())):
-            starts, ends = words.bounds(row, data)
-            source_ends = source_words.bounds(row, source_data)[1][rule.shingle_words - 1 :]
-            usable = np.searchsorted(source_ends, starts[: len(tokens[row])] + lead, "right")
-            firsts, lasts = similar_passages(tokens[row], sources[row], rule.span, threshold, usable)
-            if len(firsts):
-                spans = merge_spans(starts[firsts] + offset, ends[lasts + rule.shingle_words - 1] + offset)
-                found.append(np.stack([np.full(len(spans[0]), row), *spans]))
-        rows, starts, ends = np.hstack(found)
-        return [batch["id"].take(rows), batch["fingerprint"].take(rows), starts, ends]
+        own, source = _Texts.of(batch["text"], rule), _Texts.of(batch["source_text"], rule)
+        leads, offsets = batch["lead"].to_numpy(), batch["start"].to_numpy()
+        digests, firsts = passage_digests(own.tokens, rule.span)
+        rows, starts, ends = passages = np.stack(own.locate(firsts, rule.words))
+        equal = _end_of_first_equal(digests, rows, source, rule) <= starts + leads[rows]
+        similar = (_similar_spans(own, source, row, leads[row], rule) for row in distinct(rows[~equal]))
+        confirmed = _merged(np.hstack([passages[:, equal], *similar]))
+
+        crowded = batch["crowded"].to_numpy(zero_copy_only=False)[rows]
+        undecided = crowded & ~equal & _shares_first_signature(own, source, rule)
+        rows, starts, ends = np.hstack([confirmed, passages[:, undecided]])
+        digests = pa.concat_arrays([pa.nulls(confirmed.shape[1], pa.int64()), pa.array(digests[undecided])])
+        return [*batch.select(KEY).take(rows).columns, starts + offsets[rows], ends + offsets[rows], digests]
 
     # How many bytes the source's excerpt starts before the place's. Another document lies wholly before it.
     same = (F.col("place.id") == F.col("source.id")) & (F.col("place.fingerprint") == F.col("source.fingerprint"))
     lead = F.when(same, F.col("place.start") - F.col("source.start")).otherwise(F.length("source_text"))
-    rows = pairs.select("place.*", lead.alias("lead"), "text", "source_text")
-    return map_texts(rows, verify, "id long, fingerprint long, start int, end int")
+    rows = pairs.select("place.*", lead.alias("lead"), "crowded", "text", "source_text")
+    return map_texts(rows, verify, "id long, fingerprint long, start int, end int, digest long")
+
+
+def _end_of_first_equal(digests: np.ndarray, rows: np.ndarray, source: _Texts, rule: PassageRule) -> np.ndarray:
+    """The byte at which the first passage with each digest ends in that row of ``source``; infinite without one."""
+    theirs, firsts = passage_digests(source.tokens, rule.span)
+    their_rows, _, ends = source.locate(firsts, rule.words)
+    # Adding its row to a hash keeps the rows apart.
+    known, first_at = np.unique(theirs + their_rows, return_index=True)
+    return np.append(ends[first_at], np.inf)[find(known, digests + rows)]
+
+
+def _shares_first_signature(own: _Texts, source: _Texts, rule: PassageRule) -> np.ndarray:
+    """For each passage, whether its row of ``source`` has its signature of the first band.
+
+    Equal passages agree in every band, so one band is enough to bring them together.
+    """
+    signatures, firsts, lasts = signature_runs(own.tokens, rule.multipliers[0], rule.span)
+    theirs, their_firsts, _ = signature_runs(source.tokens, rule.multipliers[0], rule.span)
+    known = np.sort(theirs + source.tokens.row_at(their_firsts))
+    return np.repeat(find(known, signatures + own.tokens.row_at(firsts)) >= 0, lasts - firsts + 1)
+
+
+def _similar_spans(own: _Texts, source: _Texts, row: int, lead: int, rule: PassageRule) -> np.ndarray:
+    """A column of row, start and end for each passage of one row that is like an earlier one of its source."""
+    starts, ends = own.words.bounds(row, own.data)
+    source_ends = source.words.bounds(row, source.data)[1][rule.shingle_words - 1 :]
+    usable = np.searchsorted(source_ends, starts[: len(own.tokens[row])] + lead, "right")
+    firsts, lasts = similar_passages(own.tokens[row], source.tokens[row], rule.span, rule.exact_threshold, usable)
+    return np.array([np.full(len(firsts), row), starts[firsts], ends[lasts + rule.shingle_words - 1]])
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Columns of row, start and end, with the spans of a row joined where they overlap."""
+    starts, ends = merge_spans(*(spans[0] << 32 | spans[1:]))
+    return np.array([starts >> 32, starts % 2**32, ends % 2**32])
+
+
+def _equal_to_earlier(passages: DataFrame) -> DataFrame:
+    """The spans of the stored ``passages`` that begin after the end of the first one with their ``digest``."""
+    begins, ends = (F.struct(*KEY, F.col(bound).alias("at")) for bound in ("start", "end"))
+    groups = passages.groupBy("digest").agg(F.min(ends).alias("first"), F.max(begins).alias("last"), group_size())
+    repeated = materialize(groups.where("last >= first").drop("last"))
+    return join_groups(passages, repeated, ["digest"]).where(begins >= F.col("first")).select(*KEY, "start", "end")

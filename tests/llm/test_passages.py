@@ -98,6 +98,17 @@ def test_edited_passages_go_and_merely_related_ones_stay(spark, rng):
     assert min(left) == 60 and left.count(60) >= 58
 
 
+def test_an_earlier_fragment_does_not_hide_that_two_later_passages_are_equal(spark, rng):
+    # Each fragment is just too short to be like its passage, and so has most of its min-hashes.
+    passages = [prose(rng, 50) for _ in range(80)]
+    fragments = [f"{' '.join(passage.split()[:43])} {prose(rng, 7)}" for passage in passages]
+    cases = [(text, text) for text in fragments + passages[:40]]
+    cases += [(f"x {passage} y", "x  y") for passage in passages[:40]]
+    cases += [(f"{passage} | {passage}", f"{passage} | ") for passage in passages[40:]]
+    found = find_repeated_passages(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+    assert [row.kept_text for row in found] == [kept for _, kept in cases]
+
+
 def test_removal_drops_emptied_rows_and_recounts_characters(spark, rng):
     text = prose(rng, 60)
     rows = [(1, text), (1, text), (2, f" {text} "), (None, f"é {text}"), (3, None), (4, " ")]
