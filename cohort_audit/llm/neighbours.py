@@ -7,7 +7,8 @@ before. How soon that is depends on the data; the chance of finding each true ne
 
 The top of the kd-tree is fitted to a sample and cuts the projected space into *cells*. Every vector is indexed in its
 cell, by a task that builds the rest of the tree; an overfull cell is split into shards. A query first searches its own
-cell, and then only those other cells that the stopping test does not rule out.
+cell, and then only those other cells that the stopping test does not rule out. Projections are cheaper to compute
+than to store or shuffle, so each task makes its own.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from cohort_audit.llm.documents import map_batches, stored_findings
 from cohort_audit.llm.grouping import group_size, join_groups
@@ -27,13 +30,13 @@ from cohort_audit.llm.kd_tree import KdTree, distances_to
 from cohort_audit.runtime import materialize
 
 LEAF_POINTS = 128
-QUERIES_PER_TASK = 512
+# A shard is shuffled once for every so many queries that visit it.
+QUERIES_PER_TASK = 2048
 SAMPLED_POINTS_PER_CELL = 32
 # The top of the tree is fitted in the application, to at most ``SAMPLED_POINTS_PER_CELL << MAX_CELL_DEPTH`` points.
 MAX_CELL_DEPTH = 15
 # Rounding may move a projected point by up to this share of its length.
 ROUNDING = 1e-9
-POINT_SCHEMA = "id long, vector array<double>, dimensions int, point array<double>"
 CELL = ["dimensions", "cell"]
 
 
@@ -60,6 +63,15 @@ class Search:
             low, high = (middle, high) if 1 - math.exp(-middle / 2) * sum(terms) < self.confidence else (low, middle)
         return math.sqrt(high)
 
+    def project(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """A row of projections for each vector. Vectors of equal length share their directions."""
+        sizes = pc.list_value_length(vectors).to_numpy()
+        points = np.zeros((len(vectors), self.projections))
+        for size in np.unique(sizes):
+            directions = np.random.default_rng([self.seed, size]).standard_normal((size, self.projections))
+            points[sizes == size] = _matrix(vectors.filter(sizes == size)) @ directions
+        return points
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: Search = Search(), key: str = "vec_id", vector: str = "embedding"
@@ -74,70 +86,77 @@ def nearest_neighbours(
     """
 
     def run() -> DataFrame:
-        points = materialize(_projected(vectors, key, vector, search))
-        top = _fit_cells(points, search)
-        placed = materialize(_in_cells(points, top))
+        usable = _usable(vectors, key, vector)
+        top = _fit_cells(usable, search)
+        placed = materialize(_in_cells(usable, top, search))
         counted = placed.groupBy(*CELL).agg(F.ceil(F.count("*") / search.shard_rows).alias("shards"), group_size())
         cells = materialize(counted)
 
-        asking = materialize(_projected(queries, key, vector, search))
-        unbounded = _in_cells(asking, top).withColumn("bound", F.lit(math.inf))
+        asking = materialize(_in_cells(_usable(queries, key, vector), top, search))
+        unbounded = asking.withColumn("bound", F.lit(math.inf))
         at_home = materialize(_best(_search_cells(placed, cells, unbounded, search), search.k))
         bounds = at_home.where(F.col("rank") == search.k).select("query_id", "score").toDF("id", "bound")
-        visits = _in_further_cells(asking.join(bounds, "id", "left").fillna({"bound": math.inf}), top, search.stretch())
+        visits = _in_further_cells(asking.join(bounds, "id", "left").fillna({"bound": math.inf}), top, search)
         return _best(at_home.drop("rank").union(_search_cells(placed, cells, visits, search)), search.k)
 
     return stored_findings(vectors.sparkSession, run)
 
 
-def _projected(rows: DataFrame, key: str, vector: str, search: Search) -> DataFrame:
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            sizes = batch["vector"].value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                alike = batch.filter(sizes == size)
-                directions = np.random.default_rng([search.seed, size]).standard_normal((size, search.projections))
-                points = (_matrix(alike["vector"]) @ directions).ravel()
-                lists = pa.ListArray.from_arrays(np.arange(0, len(points) + 1, search.projections), points)
-                yield [*alike.columns, np.full(len(alike), size), lists]
+def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """``id``, ``vector`` and its ``dimensions``. Single-precision vectors are widened only inside the tasks."""
+    given = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    component = "float" if given.schema["vector"].dataType.elementType == FloatType() else "double"
+    typed = given.withColumn("vector", F.col("vector").cast(f"array<{component}>"))
+    # Spark orders NaN above infinity.
+    least, greatest = F.array_min("vector"), F.array_max("vector")
+    finite = (least > -math.inf) & (greatest < math.inf) & (F.size(F.array_compact("vector")) == F.size("vector"))
+    usable = typed.where(F.col("id").isNotNull() & finite & ((least != 0) | (greatest != 0)))
+    return usable.withColumn("dimensions", F.size("vector"))
 
-    typed = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    usable = typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda component: component != 0))
-    return map_batches(usable, project, POINT_SCHEMA)
 
-
-def _fit_cells(points: DataFrame, search: Search) -> KdTree:
+def _fit_cells(vectors: DataFrame, search: Search) -> KdTree:
     """The top of the tree, deep enough for the average cell to fill at most a shard."""
-    count = points.count()
+    count = vectors.count()
     depth = min(max(math.ceil(count / max(search.shard_rows, 2)) - 1, 0).bit_length(), MAX_CELL_DEPTH)
     if not depth:
         return KdTree(np.zeros((0, search.projections)), 0)
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return ([batch["draw"], list(search.project(batch["vector"]))] for batch in batches)
+
     wanted, draw = SAMPLED_POINTS_PER_CELL << depth, F.xxhash64("id", "vector", F.lit(search.seed))
-    drawn = points.where((draw / 2.0**64 + 0.5) * count <= 2 * wanted).orderBy(draw).limit(wanted)
-    sample = drawn.select("point").toArrow()["point"].combine_chunks().flatten().to_numpy()
-    sample = sample.reshape(-1, search.projections)
+    drawn = vectors.where((draw / 2.0**64 + 0.5) * count <= 2 * wanted).select(draw.alias("draw"), "vector")
+    points = map_batches(drawn, project, "draw long, point array<double>").orderBy("draw").limit(wanted).toArrow()
+    sample = pc.list_flatten(points["point"]).to_numpy().reshape(-1, search.projections)
     return KdTree(sample, min(depth, max(len(sample).bit_length() - 1, 0)))
 
 
-def _in_cells(points: DataFrame, top: KdTree) -> DataFrame:
+def _in_cells(vectors: DataFrame, top: KdTree, search: Search) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return ([*batch.columns, top.leaf_of(_matrix(batch["point"]))] for batch in batches)
+        return ([*batch.columns, top.leaf_of(search.project(batch["vector"]))] for batch in batches)
 
-    return map_batches(points, place, f"{POINT_SCHEMA}, cell int")
+    return map_batches(vectors, place, f"{_columns_of(vectors)}, cell int")
 
 
-def _in_further_cells(queries: DataFrame, top: KdTree, stretch: float) -> DataFrame:
-    """Each query once for every other cell that it must search, given the ``bound`` from its own."""
+def _in_further_cells(queries: DataFrame, top: KdTree, search: Search) -> DataFrame:
+    """Each query once for every other ``cell`` that it must search, given the ``bound`` from its own."""
+    stretch = search.stretch()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            points, bounds = _matrix(batch["point"]), batch["bound"].to_numpy()
-            for row, home in enumerate(top.leaf_of(points)):
+            points, bounds = search.project(batch["vector"]), batch["bound"].to_numpy()
+            visitors = batch.drop_columns("cell")
+            for row, home in enumerate(batch["cell"].to_numpy()):
                 cells = top.leaves_within(points[row], _reach(points[row], bounds[row], stretch))[0]
-                yield [*batch.take(np.full(len(cells) - 1, row)).columns, cells[cells != home]]
+                further = cells[cells != home]
+                yield [*visitors.take(np.full(len(further), row)).columns, further]
+
+    cell_last = queries.select(*queries.drop("cell").columns, "cell")
+    return map_batches(cell_last, route, _columns_of(cell_last))
+
 
-    return map_batches(queries, route, f"{POINT_SCHEMA}, bound double, cell int")
+def _columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def _reach(point: np.ndarray, bound: float, stretch: float) -> float:
@@ -153,7 +172,8 @@ def _search_cells(placed: DataFrame, cells: DataFrame, visits: DataFrame, search
     grid = materialize(demand.select(*CELL, "shards", blocks, F.greatest("visitors", "group_size").alias("group_size")))
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
-        joined = join_groups(rows, grid, CELL).withColumn(own, F.pmod(F.xxhash64("id", "vector"), f"{own}s"))
+        joined = join_groups(rows, grid, CELL, strategy=None)
+        joined = joined.withColumn(own, F.pmod(F.xxhash64("id", "vector"), f"{own}s"))
         repeated = joined.withColumn(every, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{every}s") - 1)))
         return repeated.select(*rows.columns, "shard", "block")
 
@@ -170,10 +190,10 @@ def search_shard(indexed: pa.Table, asking: pa.Table, search: Search) -> Iterato
     """For each query, its id beside the ids and true distances of its best neighbours in one shard."""
     if not len(indexed) or not len(asking):
         return
-    ids, vectors, points = indexed["id"].to_numpy(), _matrix(indexed["vector"]), _matrix(indexed["point"])
+    ids, vectors, points = indexed["id"].to_numpy(), _matrix(indexed["vector"]), search.project(indexed["vector"])
     tree, stretch = KdTree(points, (len(ids) // LEAF_POINTS).bit_length()), search.stretch()
-    queries = asking["id"].to_numpy(), _matrix(asking["vector"]), _matrix(asking["point"]), asking["bound"].to_numpy()
-    for query_id, vector, point, bound in zip(*queries):
+    queries = asking["id"].to_numpy(), _matrix(asking["vector"]), search.project(asking["vector"])
+    for query_id, vector, point, bound in zip(*queries, asking["bound"].to_numpy()):
         best, scores = ids[:0], np.zeros(0)
         for lot, projected in tree.nearest_first(points, point, 4 * search.k):
             due = lot[(projected <= _reach(point, bound, stretch)) & (ids[lot] != query_id)]
@@ -195,5 +215,5 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
+    """Lists of equal length as the rows of a matrix, in double precision."""
+    return pc.list_flatten(lists).to_numpy().astype(float, copy=False).reshape(len(lists), -1)

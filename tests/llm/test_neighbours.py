@@ -51,8 +51,7 @@ def test_the_stretch_is_a_chi_square_quantile():
 def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     random, verified = np.random.default_rng(1), []
     vectors = np.repeat(10 * random.standard_normal((100, 32)), 40, axis=0) + random.standard_normal((4_000, 32))
-    points = vectors @ random.standard_normal((32, 12))
-    table = pa.table({"id": range(4_000), "vector": list(vectors), "point": list(points), "bound": [math.inf] * 4_000})
+    table = pa.table({"id": range(4_000), "vector": list(vectors), "bound": [math.inf] * 4_000})
 
     def counted(rows, point):
         verified.append(len(rows))
@@ -75,13 +74,21 @@ def test_recall_over_many_cells_with_a_third_of_the_rows_on_one_vector(spark, as
 
 def test_odd_rows_and_ties(spark):
     usable = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [9.0, 9.0]), (4, [1.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [math.inf, 1.0]]
     table = with_clashing_columns(small_frame(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])], VECTORS))
     found = nearest_neighbours(table, table.where("vec_id NOT IN (2, 3)"))
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0)])
     assert nearest_neighbours(table.limit(0), table).collect() == []
 
 
+def test_single_precision_vectors_are_measured_in_double_precision(spark):
+    # The squares of these components overflow single precision.
+    vectors = dict(enumerate((1e30 * np.random.default_rng(3).standard_normal((200, 6))).astype(np.float32).tolist()))
+    table = small_frame(spark, vectors.items(), "vec_id bigint, embedding array<float>")
+    found = nearest_neighbours(table, small_frame(spark, vectors.items(), VECTORS), Search(shard_rows=30))
+    assert_high_recall(found.collect(), vectors, range(200))
+
+
 def test_the_job_on_the_sample(spark):
     table = pq.read_table(f"{sample_dir('sf0.1')}/embeddings.parquet").to_pydict()
     vectors = dict(zip(table["vec_id"], table["embedding"]))
