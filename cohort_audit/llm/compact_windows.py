@@ -65,12 +65,12 @@ def passage_digests(tokens: Ragged, span: int) -> tuple[np.ndarray, np.ndarray]:
 
 def similar_passages(
     tokens: np.ndarray, source: np.ndarray, span: int, threshold: Fraction, usable: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of ``span`` tokens whose exact Jaccard similarity to one in ``source`` reaches ``threshold``.
 
     Only the first ``usable[i]`` tokens of the source come before token ``i``, and only those count for it. A passage is
     laid against the source at the most common shift between equal tokens, and at the shifts of its own first, middle
-    and last shared token. Returns the positions of the first and the last shared token of each confirmed passage.
+    and last shared token. Returns the positions of each confirmed passage, and of its first and last shared token.
     """
     vocabulary, first_at = np.unique(source, return_index=True)
     entries = find(vocabulary, tokens)
@@ -82,7 +82,7 @@ def similar_passages(
     foreign = np.cumsum(foreign)
     waiting = np.flatnonzero((foreign[span:] - foreign[:-span] <= int((1 - threshold) * span)) & (latest >= 0))
     if not len(waiting) or not len(shared):
-        return shared[:0], shared[:0]
+        return shared[:0], shared[:0], shared[:0]
 
     shifts = first_at[entries[shared]] - shared
     commonest = np.bincount(shifts + len(tokens)).argmax() - len(tokens)
@@ -95,7 +95,7 @@ def similar_passages(
         if not len(waiting := waiting[~similar]):
             break
     starts = np.concatenate(confirmed)
-    return shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + span) - 1]
+    return starts, shared[np.searchsorted(shared, starts)], shared[np.searchsorted(shared, starts + span) - 1]
 
 
 def _reach(one: np.ndarray, other: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -7,17 +7,22 @@ that lie close together in both documents are verified together, on excerpts of
 The earliest run may share only a phrase with the later ones, which may still repeat each other. So wherever a signature
 has three runs or more, the passages that do not equal one of the earliest run are also grouped by a digest of all their
 shingles. Equal passages are thus always found, whatever else has their min-hashes.
+
+The different passages that remain of those runs are then searched for nearly equal ones, exactly: ``rare_shingles``
+gives any two similar ones a common shingle, and each is compared with all earlier holders of it, in bounded blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.llm.compact_windows import passage_digests, signature_runs, similar_passages
@@ -26,21 +31,29 @@ from cohort_audit.llm.documents import (
     excerpt,
     join_spans,
     keyed_texts,
+    map_batches,
     map_texts,
     per_document,
     stored_findings,
     text_bytes,
+    text_portions,
     unpacked,
     with_findings,
     without_spans,
 )
 from cohort_audit.llm.grouping import group_size, join_groups, recurring, with_summary
-from cohort_audit.llm.ragged import Ragged, distinct, find, merge_spans
+from cohort_audit.llm.ragged import Ragged, distinct, find, is_first, merge_spans
+from cohort_audit.llm.rare_shingles import bounded_runs, like_earlier, prefix_tokens, smallest_sets
 from cohort_audit.llm.shingles import Words, odd_multipliers
-from cohort_audit.runtime import materialize
+from cohort_audit.runtime import materialize, materialize_result, shuffle_width
 
 # Runs are verified together if they start in the same stretch of a document and in the same stretch of its source.
 STRETCH_BYTES = 4096
+# The runs of one shingle are compared in blocks of about this many. Every pair of blocks meets.
+RUNS_PER_BLOCK = 1024
+# The kinds of spans: bytes to cut; bytes to search further; a single passage with its digest; and bytes in which only
+# passages start that equal an earlier one, or that are like one.
+CUT, OPEN, SINGLE, EQUAL, ALIKE = range(5)
 
 
 @dataclass(frozen=True)
@@ -132,8 +145,11 @@ def _cut(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def search() -> DataFrame:
         texts = keyed_texts(docs)
         judged = materialize(_verified(_with_excerpts(_candidates(texts, rule), texts), rule))
-        confirmed = judged.where("digest IS NULL").drop("digest")
-        spans = join_spans(confirmed.union(_equal_to_earlier(judged.where("digest IS NOT NULL"))))
+        single = F.col("kind") == SINGLE
+        marks = judged.where(~single).select(*KEY, "kind", "start", "end")
+        marks = materialize(join_spans(marks.union(_equal_to_earlier(judged.where(single))), ["kind"]))
+        runs = materialize_result(docs.sparkSession, lambda: _prefix_runs(_open_regions(marks, texts), rule))
+        spans = join_spans(marks.where(F.col("kind") == CUT).drop("kind").union(_like_earlier(runs, rule)))
         return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     found = with_findings(docs, stored_findings(docs.sparkSession, search))
@@ -182,9 +198,10 @@ def _with_excerpts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """``KEY`` and byte spans (``start``, ``end``). Those without a ``digest`` are like a passage of their source.
+    """``KEY`` and byte spans (``start``, ``end``) of every ``kind``.
 
-    Those with one are single passages that equal none of the source, but may equal one of another later run.
+    A ``SINGLE`` passage equals none of the source, but may equal one of another later run. It has a ``digest``, and
+    the next passage starts ``step`` bytes after it.
     """
 
     def verify(batch: pa.RecordBatch) -> list:
@@ -193,20 +210,31 @@ def _verified(pairs: DataFrame, rule: PassageRule) -> DataFrame:
         digests, firsts = passage_digests(own.tokens, rule.span)
         rows, starts, ends = passages = np.stack(own.locate(firsts, rule.words))
         equal = _end_of_first_equal(digests, rows, source, rule) <= starts + leads[rows]
-        similar = (_similar_spans(own, source, row, leads[row], rule) for row in distinct(rows[~equal]))
-        confirmed = _merged(np.hstack([passages[:, equal], *similar]))
+        found = (_similar_spans(own, source, row, leads[row], rule) for row in distinct(rows[~equal]))
+        similar = np.hstack([np.empty((4, 0), np.int64), *found])
 
         crowded = batch["crowded"].to_numpy(zero_copy_only=False)[rows]
         undecided = crowded & ~equal & _shares_first_signature(own, source, rule)
-        rows, starts, ends = np.hstack([confirmed, passages[:, undecided]])
-        digests = pa.concat_arrays([pa.nulls(confirmed.shape[1], pa.int64()), pa.array(digests[undecided])])
-        return [*batch.select(KEY).take(rows).columns, starts + offsets[rows], ends + offsets[rows], digests]
+        steps = np.where(np.diff(rows, append=-1) == 0, np.diff(starts, append=0), 1)
+        heads = np.stack([rows, starts, starts + steps])
+        spans = {
+            CUT: _merged(np.hstack([passages[:, equal], similar[:3]])),
+            OPEN: _merged(passages[:, crowded & ~equal]),
+            EQUAL: _merged(heads[:, equal]),
+            ALIKE: _merged(heads[:, np.searchsorted(firsts, similar[3])]),
+            SINGLE: passages[:, undecided],
+        }
+        kinds = np.repeat(list(spans), [part.shape[1] for part in spans.values()])
+        rows, starts, ends = np.hstack(list(spans.values()))
+        blank = pa.nulls(np.count_nonzero(kinds != SINGLE), pa.int64())
+        details = (pa.concat_arrays([blank, pa.array(values[undecided])]) for values in (digests, steps))
+        return [*batch.select(KEY).take(rows).columns, kinds, starts + offsets[rows], ends + offsets[rows], *details]
 
     # How many bytes the source's excerpt starts before the place's. Another document lies wholly before it.
     same = (F.col("place.id") == F.col("source.id")) & (F.col("place.fingerprint") == F.col("source.fingerprint"))
     lead = F.when(same, F.col("place.start") - F.col("source.start")).otherwise(F.length("source_text"))
     rows = pairs.select("place.*", lead.alias("lead"), "crowded", "text", "source_text")
-    return map_texts(rows, verify, "id long, fingerprint long, start int, end int, digest long")
+    return map_texts(rows, verify, "id long, fingerprint long, kind int, start int, end int, digest long, step int")
 
 
 def _end_of_first_equal(digests: np.ndarray, rows: np.ndarray, source: _Texts, rule: PassageRule) -> np.ndarray:
@@ -230,12 +258,13 @@ def _shares_first_signature(own: _Texts, source: _Texts, rule: PassageRule) -> n
 
 
 def _similar_spans(own: _Texts, source: _Texts, row: int, lead: int, rule: PassageRule) -> np.ndarray:
-    """A column of row, start and end for each passage of one row that is like an earlier one of its source."""
+    """A column of row, start, end and flat position for each passage of one row that is like one of its source."""
     starts, ends = own.words.bounds(row, own.data)
     source_ends = source.words.bounds(row, source.data)[1][rule.shingle_words - 1 :]
     usable = np.searchsorted(source_ends, starts[: len(own.tokens[row])] + lead, "right")
-    firsts, lasts = similar_passages(own.tokens[row], source.tokens[row], rule.span, rule.exact_threshold, usable)
-    return np.array([np.full(len(firsts), row), starts[firsts], ends[lasts + rule.shingle_words - 1]])
+    at, firsts, lasts = similar_passages(own.tokens[row], source.tokens[row], rule.span, rule.exact_threshold, usable)
+    bounds = starts[firsts], ends[lasts + rule.shingle_words - 1]
+    return np.array([np.full(len(at), row), *bounds, at + own.tokens.offsets[row]])
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:
@@ -245,8 +274,137 @@ def _merged(spans: np.ndarray) -> np.ndarray:
 
 
 def _equal_to_earlier(passages: DataFrame) -> DataFrame:
-    """The spans of the stored ``passages`` that begin after the end of the first one with their ``digest``."""
+    """``CUT`` and ``EQUAL`` spans of the stored ``passages`` that begin after the first of their ``digest`` ends."""
     begins, ends = (F.struct(*KEY, F.col(bound).alias("at")) for bound in ("start", "end"))
     groups = passages.groupBy("digest").agg(F.min(ends).alias("first"), F.max(begins).alias("last"), group_size())
     repeated = materialize(groups.where("last >= first").drop("last"))
-    return join_groups(passages, repeated, ["digest"]).where(begins >= F.col("first")).select(*KEY, "start", "end")
+    later = join_groups(passages, repeated, ["digest"]).where(begins >= F.col("first"))
+    both = F.create_map(F.lit(CUT), F.col("end"), F.lit(EQUAL), F.col("start") + F.col("step"))
+    return later.select(*KEY, "start", F.explode(both).alias("kind", "end")).select(*KEY, "kind", "start", "end")
+
+
+def _open_regions(marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """The stored ``text`` of each ``OPEN`` span, with the ``equal`` and ``alike`` spans that reach into it."""
+    kinds, span = {"open": OPEN, "equal": EQUAL, "alike": ALIKE}, F.struct("start", "end")
+    lists = (F.collect_list(F.when(F.col("kind") == kind, span)).alias(name) for name, kind in kinds.items())
+    marked = marks.groupBy(*KEY).agg(*lists).where(F.size("open") > 0)
+    start, end = F.col("start"), F.col("end")
+    regions = texts.join(per_document(marked), KEY).select(*KEY, "text", "equal", "alike", F.inline("open"))
+
+    def inside(name: str) -> Column:
+        return F.filter(name, lambda one: (one["start"] < end) & (one["end"] > start)).alias(name)
+
+    region, cut = F.xxhash64(*KEY, start).alias("region"), excerpt(F.col("text"), start, end).alias("text")
+    return materialize(regions.select(region, *KEY, start, cut, inside("equal"), inside("alike")))
+
+
+def _unrepeated(regions: pa.RecordBatch, rule: PassageRule) -> tuple[_Texts, np.ndarray, np.ndarray]:
+    """The texts, the flat positions of their passages that equal no earlier one, and which still need a partner."""
+    own = _Texts.of(regions["text"], rule)
+    _, firsts = passage_digests(own.tokens, rule.span)
+    rows, starts, _ = own.locate(firsts, rule.words)
+    places = rows << 32 | starts + regions["start"].to_numpy()[rows]
+
+    def outside(name: str) -> np.ndarray:
+        owners = np.repeat(np.arange(len(regions)), regions[name].value_lengths().to_numpy())
+        begins, ends = (np.sort(owners << 32 | bound.to_numpy()) for bound in regions[name].flatten().flatten())
+        return np.searchsorted(begins, places, "right") == np.searchsorted(ends, places, "right")
+
+    kept = outside("equal")
+    return own, firsts[kept], outside("alike")[kept]
+
+
+def _prefix_runs(regions: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``text`` of runs of passages that have the same rare ``shingle``, and whether they are ``waiting``."""
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        own, firsts, _ = _unrepeated(batch, rule)
+        smallest = smallest_sets(own.tokens.values, firsts, rule.span)
+        held = smallest > 0
+        return [own.tokens.values[held].view(np.int64), batch["region"].take(own.tokens.rows[held]), smallest[held]]
+
+    def cut_runs(batch: pa.RecordBatch) -> list:
+        own, firsts, waiting = _unrepeated(batch, rule)
+        known, counts, smallest = (column.to_numpy() for column in batch["recurring"].flatten().flatten())
+        order, tokens = np.argsort(known), own.tokens.values.view(np.int64)
+        entries = find(known[order], tokens)
+        counts, smallest = np.append(counts[order], 1)[entries], np.append(smallest[order], rule.span)[entries]
+        shingles, at = prefix_tokens(tokens, counts, smallest, firsts, rule.span, rule.exact_threshold)
+        firsts, waiting = firsts[at], waiting[at]
+        begins = is_first(shingles, own.tokens.row_at(firsts), firsts - np.arange(len(at)), waiting)
+        heads, lengths = bounded_runs(begins, rule.span)
+        rows, starts, ends = own.locate(firsts[heads], lengths - 1 + rule.words)
+        cuts = [own.data[row][start:end].tobytes() for row, start, end in zip(rows, starts, ends)]
+        places = *batch.select(KEY).take(rows).columns, starts + batch["start"].to_numpy()[rows]
+        return [shingles[heads], *places, waiting[heads], cuts]
+
+    uses = map_texts(regions, list_shingles, "shingle long, region long, smallest int")
+    counted = uses.groupBy("shingle").agg(group_size(), F.min("smallest").alias("smallest"))
+    shared = join_groups(uses.drop("smallest"), materialize(counted.where("group_size > 1")), ["shingle"])
+    listed = F.collect_list(F.struct("shingle", "group_size", "smallest")).alias("recurring")
+    described = regions.join(per_document(shared.groupBy("region").agg(listed)), "region")
+    return map_texts(
+        described, cut_runs, "shingle long, id long, fingerprint long, start int, waiting boolean, text binary"
+    )
+
+
+def _like_earlier(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans of the waiting passages of the stored ``runs`` that are like any earlier one of their ``shingle``.
+
+    A ``cell`` has one block of a shingle's waiting runs and one block of all its runs.
+    """
+    sizes = runs.groupBy("shingle").agg(group_size(), F.count_if("waiting").alias("n_waiting"))
+    grouped = join_groups(runs, materialize(sizes.where("group_size > 1 AND n_waiting > 0")), ["shingle"])
+    lots, blocks = (F.ceil(F.col(count) / RUNS_PER_BLOCK) for count in ("n_waiting", "group_size"))
+    lot, block = (F.pmod(F.xxhash64(*KEY, "start"), count) for count in (lots, blocks))
+
+    def pair(lot: Column, block: Column) -> Column:
+        return F.struct(lot.alias("lot"), block.alias("block"))
+
+    offered = F.transform(F.sequence(F.lit(0), lots - 1), lambda other: pair(other, block))
+    sought = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: pair(lot, other))
+    dealt = grouped.select("*", F.inline(F.when(F.col("waiting"), F.array_union(offered, sought)).otherwise(offered)))
+    cell, waiting = F.xxhash64("shingle", "lot", "block"), F.col("waiting") & (F.col("lot") == lot)
+    cells = dealt.select(cell.alias("cell"), *KEY, "start", waiting.alias("waiting"), "text")
+    ordered = cells.repartition(shuffle_width(runs.sparkSession), "cell").sortWithinPartitions("cell", *KEY, "start")
+    return map_batches(
+        ordered,
+        lambda batches: (_compared(batch, rule) for batch in _whole_cells(batches)),
+        "id long, fingerprint long, start int, end int",
+    )
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are ordered by ``cell``, in portions that divide no cell."""
+    held = []
+    for portion in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+        cells = portion["cell"].to_numpy()
+        last = int(np.searchsorted(cells, cells[-1]))
+        if last or (held and held[-1]["cell"][0].as_py() != cells[0]):
+            yield pa.concat_batches([*held, portion[:last]])
+            held = []
+        held.append(portion[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _compared(runs: pa.RecordBatch, rule: PassageRule) -> list:
+    """``KEY``, start and end of the waiting passages that are like an earlier one of their cell."""
+    own, offsets = _Texts.of(runs["text"], rule), runs["start"].to_numpy()
+    cells, *keys = (runs[name].to_numpy() for name in ("cell", *KEY))
+    _, firsts = passage_digests(own.tokens, rule.span)
+    rows, starts, ends = own.locate(firsts, rule.words)
+    # With the number of its document in front, a byte offset orders the passages as the corpus does.
+    origins = (np.cumsum(is_first(cells, *keys)) << 32 | offsets)[rows]
+    order = np.argsort(origins + starts, kind="stable")
+    firsts, rows, starts, ends = (values[order] for values in (firsts, rows, origins + starts, origins + ends))
+    earlier, waiting = np.searchsorted(ends, starts, "right"), runs["waiting"].to_numpy(zero_copy_only=False)[rows]
+    found = [np.empty((2, 0), np.int64)]
+    for low, high in pairwise([*np.flatnonzero(is_first(cells[rows])), len(rows)]):
+        if len(sought := np.flatnonzero(waiting[low:high] & (earlier[low:high] > low))):
+            at, limits = firsts[low:high], earlier[low + sought] - low
+            tokens = own.tokens.values[at.min() : at.max() + rule.span]
+            matched, first, last = like_earlier(tokens, at - at.min(), sought, limits, rule.span, rule.exact_threshold)
+            found.append([at[matched] + first, last - first + rule.shingle_words])
+    rows, starts, ends = _merged(np.stack(own.locate(*np.hstack(found))))
+    return [*runs.select(KEY).take(rows).columns, starts + offsets[rows], ends + offsets[rows]]

@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from cohort_audit.llm import jobs
 from cohort_audit.llm.compact_windows import compact_windows, signature_runs
 from cohort_audit.llm.passages import find_repeated_passages, remove_repeated_passages
 from cohort_audit.llm.ragged import Ragged
+from cohort_audit.llm.rare_shingles import like_earlier, prefix_tokens, smallest_sets
 from cohort_audit.llm.shingles import odd_multipliers, scramble
 from tests.llm.corpus import assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -109,6 +112,34 @@ def test_an_earlier_fragment_does_not_hide_that_two_later_passages_are_equal(spa
     assert [row.kept_text for row in found] == [kept for _, kept in cases]
 
 
+@pytest.mark.parametrize("runs_per_block", [1024, 2])
+def test_earlier_fragments_do_not_hide_an_edited_copy(spark, rng, monkeypatch, runs_per_block):
+    monkeypatch.setattr("cohort_audit.llm.passages.RUNS_PER_BLOCK", runs_per_block, raising=False)
+    # Made-up copies with the last word replaced. The fragments are unlike them, but have most of their min-hashes.
+    passages = [prose(rng, 50).split() for _ in range(40)]
+    fragments = [f"{' '.join(parts[:size])} {prose(rng, 50 - size)}" for size in (43, 42, 44) for parts in passages]
+    cases = [(text, text) for text in (*fragments, *map(" ".join, passages[:20]))]
+    cases += [(f"{' '.join(parts[:49])} {last}", f" {last}") for last in "123" for parts in passages[:20]]
+    cases += [(f"{' '.join(parts)} | {' '.join(parts[:49])} 1", f"{' '.join(parts)} |  1") for parts in passages[20:]]
+    found = find_repeated_passages(documents(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+    assert sum(row.kept_text != kept for row, (_, kept) in zip(found, cases, strict=True)) == 0
+
+
+@EXAMPLES
+@given(TOKENS, st.integers(1, 8), st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]))
+def test_rare_shingles_bring_all_similar_passages_together(tokens, span, threshold):
+    values, starts = tokens.values, np.array(passage_starts(tokens, span), int)
+    sets, sizes = [set(values[at : at + span]) for at in starts], smallest_sets(values, starts, span)
+    uses = [sizes[(values == value) & (sizes > 0)] for value in values]
+    counts, smallest = np.array(list(map(len, uses)), int), np.array([min(use, default=0) for use in uses], int)
+    keys, holders = prefix_tokens(values, counts, smallest, starts, span, threshold)
+    numbers, earlier = np.arange(len(starts)), np.searchsorted(starts + span, starts, "right")
+    pairs = [(i, j) for i in numbers for j in range(earlier[i])]
+    similar = [(i, j) for i, j in pairs if len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j])]
+    assert all(set(keys[holders == i]) & set(keys[holders == j]) for i, j in similar)
+    assert set(like_earlier(values, starts, numbers, earlier, span, threshold)[0]) == {i for i, _ in similar}
+
+
 def test_removal_drops_emptied_rows_and_recounts_characters(spark, rng):
     text = prose(rng, 60)
     rows = [(1, text), (1, text), (2, f" {text} "), (None, f"é {text}"), (3, None), (4, " ")]
