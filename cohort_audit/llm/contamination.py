@@ -5,8 +5,9 @@ all of it. As in LSH Ensemble (Zhu et al., 2016), the items are therefore partit
 implies a known similarity. A partition with sets of up to ``u`` shingles is probed with every window of ``2u``
 shingles that starts at a multiple of ``u``. An item lies inside one of these and makes up over a quarter of it.
 
-Items that share a min-hash with any window are then verified against all shingles of the document. The search
-shuffles no document: the items are indexed in blocks of bounded size, and each block visits them.
+Items that share a min-hash with any window are then verified against all shingles of the document. Tasks shingle and
+min-hash the items. If they fit in one block, their index visits the documents. Otherwise the min-hashes of items and
+windows meet in a join, so the documents are read twice however many items there are.
 """
 
 from __future__ import annotations
@@ -20,24 +21,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_audit.frames import union_all
 from cohort_audit.llm.documents import (
     KEY,
     ROW_BYTES,
     keyed_texts,
+    map_batches,
     map_texts,
+    per_document,
     stored_findings,
     text_bytes,
+    text_portions,
     unpacked,
     with_findings,
 )
 from cohort_audit.llm.ragged import Ragged, distinct, find, is_first, ranges
-from cohort_audit.llm.shingles import AT_PUNCTUATION_TOO, Words, odd_multipliers
+from cohort_audit.llm.shingles import AT_PUNCTUATION_TOO, Words, odd_multipliers, scramble
 from cohort_audit.runtime import materialize
 
 # With so many min-hashes, a passage that holds four fifths of an item is missed about once in a million times.
 HASHES = 64
 FILTER_BITS = 22
+# A bitmap of fixed size keeps most min-hashes that no item has out of the join. It lets all others through.
+JOIN_FILTER_BITS = 26
+HITS = "id long, fingerprint long, item_id long, containment double"
 
 
 @dataclass(frozen=True)
@@ -93,11 +99,9 @@ class ItemIndex:
 
     @classmethod
     def of(cls, items: pa.Table, width: int) -> ItemIndex:
-        """Index the rows (``item_id``, ``text``), which all have at least ``width`` words."""
-        sets = _words(items["text"].combine_chunks()).shingle_sets(width)
-        short = sets.values.astype(np.uint32)
-        signatures = np.column_stack([np.minimum.reduceat(short * one, sets.offsets[:-1]) for one in _multipliers()])
-        bounds = 1 << np.ceil(np.log2(sets.lengths)).astype(int)
+        """Index rows of :func:`_signed` that all have this ``width``."""
+        sets, bounds = _unpack(items["shingles"].combine_chunks(), np.uint64), items["bound"].to_numpy()
+        signatures = _unpack(items["signature"].combine_chunks(), np.uint32).values.reshape(-1, HASHES)
         members = {int(bound): np.flatnonzero(bounds == bound) for bound in distinct(bounds)}
         partitions = {bound: SizePartition.of(own, signatures[own]) for bound, own in members.items()}
         return cls(width, items["item_id"].combine_chunks(), sets, partitions)
@@ -112,8 +116,7 @@ class ItemIndex:
         for row, lots in candidates.items():
             items = np.concatenate(lots)
             sought = Ragged.of_lengths(self.sets.values[ranges(self.sets.offsets[items], sizes[items])], sizes[items])
-            held = find(np.sort(shingles[row]), sought.values) >= 0
-            shares = np.add.reduceat(held, sought.offsets[:-1]) / sizes[items]
+            shares = _containment(sought, shingles[row])
             for item, share in zip(items[shares >= threshold], shares[shares >= threshold]):
                 yield row, self.item_ids[item].as_py(), share
 
@@ -123,8 +126,8 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, the ascending ``item_ids`` found and their highest ``containment`` (0 without any).
 
-    They replace any columns of those names. ``items`` has an integer ``item_id`` and a ``text``; about
-    ``block_bytes`` of them are indexed at a time, which never changes the result.
+    They replace any columns of those names. ``items`` has an integer ``item_id`` and a ``text``; up to about
+    ``block_bytes`` of them are indexed in memory and more are joined, which never changes the result.
 
     Null and empty texts match nothing, on either side. An item without an id contaminates but is not listed. Repeated
     items count once, and every row of ``docs`` is judged by its own text, whatever its id.
@@ -149,18 +152,39 @@ def _findings(docs: DataFrame, items: DataFrame, rule: ContainmentRule, block_by
     def search() -> DataFrame:
         stored = materialize(items.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct())
         blocks = math.ceil((stored.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 1) / block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        hits = union_all(materialize(_hits(docs, stored.where(block == one).toArrow(), rule)) for one in range(blocks))
+        texts, signed = keyed_texts(docs), _signed(stored, rule)
+        if blocks == 1:
+            hits = materialize(_indexed_hits(texts, signed.toArrow(), rule))
+        else:
+            hits = materialize(_joined_hits(texts, materialize(signed), blocks, rule))
         listed = F.sort_array(F.collect_set("item_id")).alias("item_ids")
         return hits.groupBy(*KEY).agg(listed, F.max("containment").alias("containment"))
 
     return stored_findings(docs.sparkSession, search)
 
 
-def _hits(docs: DataFrame, items: pa.Table, rule: ContainmentRule) -> DataFrame:
-    counts = _words(items["text"].combine_chunks()).hashes.lengths
-    widths = np.where(counts >= rule.min_words, np.minimum(counts, rule.shingle_words), 0)
-    indexes = [ItemIndex.of(items.filter(widths == width), int(width)) for width in distinct(widths) if width]
+def _signed(items: DataFrame, rule: ContainmentRule) -> DataFrame:
+    """Each item of enough words, with its partition (``width``, ``bound``), ``shingles`` and min-hash ``signature``."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            counts = _words(rows["text"]).hashes.lengths
+            widths = np.where(counts >= rule.min_words, np.minimum(counts, rule.shingle_words), 0)
+            for width in distinct(widths[widths > 0]):
+                own = rows.filter(widths == width)
+                sets = _words(own["text"]).shingle_sets(int(width))
+                short, bounds = sets.values.astype(np.uint32), 1 << np.ceil(np.log2(sets.lengths)).astype(int)
+                minima = np.column_stack([np.minimum.reduceat(short * one, sets.offsets[:-1]) for one in multipliers])
+                packed = ([values[row].tobytes() for row in range(len(own))] for values in (sets, minima))
+                yield [own["item"], own["item_id"], np.full(len(own), width), bounds, *packed]
+
+    multipliers, rows = _multipliers(), items.withColumn("item", F.xxhash64("item_id", "text"))
+    return map_batches(rows, sign, "item long, item_id long, width long, bound long, shingles binary, signature binary")
+
+
+def _indexed_hits(texts: DataFrame, items: pa.Table, rule: ContainmentRule) -> DataFrame:
+    widths = items["width"].to_numpy()
+    indexes = [ItemIndex.of(items.filter(widths == width), int(width)) for width in distinct(widths)]
 
     def search(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
@@ -168,7 +192,74 @@ def _hits(docs: DataFrame, items: pa.Table, rule: ContainmentRule) -> DataFrame:
         rows, item_ids, shares = map(list, zip(*found)) if found else ([], [], [])
         return [*batch.select(KEY).take(pa.array(rows, pa.int64())).columns, item_ids, shares]
 
-    return map_texts(keyed_texts(docs), search, "id long, fingerprint long, item_id long, containment double")
+    return map_texts(texts, search, HITS)
+
+
+def _joined_hits(texts: DataFrame, items: DataFrame, blocks: int, rule: ContainmentRule) -> DataFrame:
+    """Verify each document against its candidates among the stored ``items``, at most a block of them in one row."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            words, widths = _words(rows["text"]), rows["width"].to_pylist()
+            shingles = {width: words.shingles(width) for width in set(widths)}
+            sought = (_unpack(own.values.field("shingles"), np.uint64) for own in rows["items"])
+            shares = np.concatenate([_containment(own, shingles[widths[row]][row]) for row, own in enumerate(sought)])
+            owners = np.repeat(np.arange(len(rows)), rows["items"].value_lengths().to_numpy())
+            yield [*rows.select(KEY).take(owners).columns, rows["items"].flatten().field("item_id"), shares]
+
+    pairs = _joined_candidates(texts, items).join(items.hint("merge"), "item")
+    listed = F.collect_list(F.struct("item_id", "shingles")).alias("items")
+    lots = pairs.groupBy(*KEY, "width", F.pmod("item", F.lit(blocks)).alias("block")).agg(listed)
+    return map_batches(texts.join(per_document(lots), KEY), verify, HITS).where(F.col("containment") >= rule.threshold)
+
+
+def _joined_candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``KEY`` and ``item`` wherever a window and an item agree in partition, hash number and min-hash."""
+
+    def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for rows in batches:
+            signatures = _unpack(rows["signature"], np.uint32).values.reshape(-1, HASHES)
+            keys = _join_keys(rows["width"].to_numpy(), rows["bound"].to_numpy(), signatures)
+            yield [keys, np.repeat(rows["item"].to_numpy(), HASHES)]
+
+    sought = map_batches(items.drop("shingles"), item_keys, "key long, item long")
+    partitions = dict(items.groupBy("width").agg(F.collect_set("bound")).collect())
+    bitmap = np.zeros(1 << JOIN_FILTER_BITS - 6, np.int64)
+    slots = sought.groupBy(F.shiftright("key", 6).bitwiseAND(len(bitmap) - 1).alias("slot"))
+    filled = slots.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits")).toArrow()
+    bitmap[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+
+    def window_keys(batch: pa.RecordBatch) -> list:
+        words, found = _words(batch["text"]), [np.empty((2, 0), np.int64)]
+        for width, bounds in partitions.items():
+            for stride, windows in _window_signatures(words.shingles(width), min(bounds), max(bounds)):
+                if stride in bounds:
+                    keys = _join_keys(np.array([width]), np.array([stride]), windows.values)
+                    cells = np.flatnonzero(bitmap[keys >> 6 & len(bitmap) - 1] >> (keys & 63) & 1)
+                    found.append([windows.row_at(cells // HASHES), keys[cells]])
+        rows, keys = np.hstack(found)
+        order = np.lexsort((keys, rows))
+        kept = order[is_first(rows[order], keys[order])]
+        return [*batch.select(KEY).take(rows[kept]).columns, keys[kept]]
+
+    held = map_texts(texts, window_keys, "id long, fingerprint long, key long")
+    return held.join(sought.hint("merge"), "key").select(*KEY, "item").distinct()
+
+
+def _join_keys(widths: np.ndarray, bounds: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """One hash of the partition, the hash number and the value of every min-hash, row by row."""
+    partitions = scramble((widths << 32 | bounds).astype(np.uint64))[:, None]
+    return scramble(partitions + (np.arange(HASHES, dtype=np.uint64) << 32 | signatures)).view(np.int64).ravel()
+
+
+def _containment(sets: Ragged, shingles: np.ndarray) -> np.ndarray:
+    """The share of each set that is among the ``shingles``."""
+    return np.add.reduceat(find(np.sort(shingles), sets.values) >= 0, sets.offsets[:-1]) / sets.lengths
+
+
+def _unpack(packed: pa.Array, kind: type) -> Ragged:
+    raw = Ragged.of_bytes(packed)
+    return Ragged(raw.values.view(kind), raw.offsets // np.dtype(kind).itemsize)
 
 
 def _words(texts: pa.Array) -> Words:

@@ -55,6 +55,22 @@ def test_items_of_every_size_are_found_wherever_they_lie(spark, as_on_a_cluster,
     assert_clashing_columns_survive(found)
 
 
+def test_many_blocks_of_items_need_no_more_reads_of_the_documents(spark, rng):
+    items, reads = list(enumerate(prose(rng, 20) for _ in range(60))), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(at, f"{prose(rng, 30)} {item} {items[at + 30][1]}") for at, item in items[:30]])
+    benchmark = small_frame(spark, items, ITEMS)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark, block_bytes=3_000).collect()
+    assert {row.doc_id: row.item_ids for row in found} == {at: [at, at + 30] for at in range(30)}
+    # Twice for the search, and once to attach what it found.
+    assert reads.value / 30 <= 3
+
+
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, rng):
     item, clean = prose(rng, 20), [(1, "clean"), (1, "clean"), (None, None)]
     docs = documents(spark, [*clean, (1, item), (None, f"see {item}")])
