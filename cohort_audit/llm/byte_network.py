@@ -6,12 +6,13 @@ and each filter's maximum feeds a hidden layer. The mean and the maximum of that
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from cohort_audit.llm.ragged import Ragged, ranges
+from cohort_audit.llm.ragged import Ragged, distinct, ranges
 
 CHUNK_BYTES = 256
 # Chunks overlap by more than a filter's width, so every run of bytes that a filter can see lies in some chunk.
@@ -121,23 +122,33 @@ class ByteNetwork(NamedTuple):
         return states, pooled, 0.5 + 0.5 * np.tanh((pooled @ self.output + self.output_bias) / 2)
 
 
-def train(chunks: Ragged, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+def train(
+    sizes: np.ndarray, labels: np.ndarray, fetch: Callable[[np.ndarray], np.ndarray], steps: int, seed: int
+) -> ByteNetwork:
     """Fit by Adam with weight decay and a falling rate. Each step sees a few random chunks of some random texts.
 
+    Text ``i`` has ``sizes[i]`` chunks, which are numbered on through all texts. The draws of all steps are made first,
+    and ``fetch`` is asked once for the chunks with those ascending numbers.
+
     Both labels are drawn equally often and weighted back to their true shares, which steadies the rarer one.
     """
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(random)
-    if not len(labels):
+    if not len(labels) or not steps:
         return network
     odds = 1 / np.bincount(labels)[labels]
     odds /= odds.sum()
     momenta, energies = ([np.zeros_like(part) for part in network] for _ in range(2))
-    for step, texts in enumerate(random.choice(len(labels), (steps, TEXTS_PER_STEP), p=odds), start=1):
-        counts = np.minimum(chunks.lengths[texts], CHUNKS_PER_TEXT_AND_STEP)
+    draws, offsets = [], np.cumsum(sizes) - sizes
+    for texts in random.choice(len(labels), (steps, TEXTS_PER_STEP), p=odds):
+        counts = np.minimum(sizes[texts], CHUNKS_PER_TEXT_AND_STEP)
         owners = np.repeat(texts, counts)
         shares = (ranges(np.zeros_like(counts), counts) + random.random(len(owners))) / np.repeat(counts, counts)
-        drawn = chunks.values[chunks.offsets[owners] + (shares * chunks.lengths[owners]).astype(int)]
+        draws.append((texts, counts, offsets[owners] + (shares * sizes[owners]).astype(int)))
+    needed = distinct(np.concatenate([numbers for _, _, numbers in draws]))
+    chunks = fetch(needed)
+    for step, (texts, counts, numbers) in enumerate(draws, start=1):
+        drawn = chunks[np.searchsorted(needed, numbers)]
         weights = 1 / (odds[texts] * len(labels) * TEXTS_PER_STEP)
         gradient = network.gradient(Ragged.of_lengths(drawn, counts), labels[texts], weights)
 

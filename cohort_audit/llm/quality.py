@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohort_audit.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunk_counts, cut_chunks, train
 from cohort_audit.llm.documents import map_texts, packed, text_bytes, text_function, unpacked
-from cohort_audit.llm.ragged import Ragged
+from cohort_audit.llm.ragged import Ragged, find, ranges
+from cohort_audit.runtime import materialize, scratch
 
 
 def fit_quality_model(
@@ -18,14 +21,13 @@ def fit_quality_model(
     label: str = "quality",
     *,
     max_documents: int = 8000,
-    max_chunks: int = 12,
     steps: int = 600,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn the 0/1 column ``label`` of ``labels`` from the texts of the documents with the same ``doc_id``.
 
-    The network is fitted in the application, to a seeded sample of at most ``max_documents``, each represented by at
-    most ``max_chunks`` chunks spread over its whole text. With the defaults that is under 50 MB.
+    The network is fitted in the application, to a seeded sample of at most ``max_documents``. Each step draws from all
+    chunks of their texts, and only the chunks drawn are fetched: under 60 MB with the defaults, for any text length.
 
     Other labels, null ids and repeated rows are ignored; a document with both labels is an example of each. Without
     any example, the network gives every text 0.5.
@@ -34,17 +36,30 @@ def fit_quality_model(
     drawn = known.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     chosen = drawn.orderBy("draw", "label").limit(max_documents)
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
+    examples = texts.select("draw", "label", F.xxhash64("text").alias("fingerprint"), "text").distinct()
+    with scratch(docs.sparkSession):
+        stored = materialize(examples.withColumn("example", F.xxhash64("draw", "label", "fingerprint")))
+        described = stored.withColumn("length", F.length("text")).drop("text")
+        sample = described.orderBy("draw", "label", "fingerprint").limit(max_documents).toArrow()
+        sizes = chunk_counts(sample["length"].to_numpy().astype(np.int64))
+        fetch = partial(_fetch_chunks, stored, sample["example"].to_numpy(), sizes)
+        return train(sizes, sample["label"].to_numpy(), fetch, steps, seed)
+
+
+def _fetch_chunks(texts: DataFrame, examples: np.ndarray, sizes: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """The chunks with the ``needed`` numbers, counted through ``examples`` that have ``sizes`` chunks each."""
+    order, offsets = np.argsort(examples), np.cumsum(sizes) - sizes
 
     def cut(rows: pa.RecordBatch) -> list:
-        data = Ragged.of_bytes(rows["text"])
-        chunks = cut_chunks(data, np.minimum(chunk_counts(data.lengths), max_chunks))
-        return [rows["draw"], rows["label"], [chunks[row].tobytes() for row in range(len(chunks))]]
-
-    examples = map_texts(texts, cut, "draw long, label int, chunks binary").distinct()
-    sample = examples.orderBy(*examples.columns).limit(max_documents).toArrow()
-    raw = Ragged.of_bytes(sample["chunks"].combine_chunks())
-    chunks = Ragged(raw.values.view(np.uint16).reshape(-1, CHUNK_BYTES), raw.offsets // (2 * CHUNK_BYTES))
-    return train(chunks, sample["label"].to_numpy(), steps, seed)
+        entries = find(examples[order], rows["example"].to_numpy())
+        own = order[entries[entries >= 0]]
+        chunks = cut_chunks(Ragged.of_bytes(rows["text"].filter(entries >= 0)), sizes[own])
+        numbers = ranges(offsets[own], sizes[own])
+        drawn = find(needed, numbers) >= 0
+        return [numbers[drawn], [chunk.tobytes() for chunk in chunks.values[drawn]]]
+
+    fetched = map_texts(texts, cut, "number long, chunk binary").toArrow().sort_by("number")
+    return Ragged.of_bytes(fetched["chunk"].combine_chunks()).values.view(np.uint16).reshape(-1, CHUNK_BYTES)
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork, threshold: float = 0.5) -> DataFrame:

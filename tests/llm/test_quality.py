@@ -64,6 +64,18 @@ def test_junk_is_learned_and_seen_at_the_end_of_a_long_text(spark, rng):
     assert_clashing_columns_survive(found)
 
 
+def test_junk_is_learned_from_any_part_of_a_long_text(spark, rng):
+    # Made-up junk, which leaves twelve evenly spaced stretches of each bad text clean.
+    def text(good):
+        clean = prose(rng, 4_000)[: 11 * 2_000 + 256]
+        return "".join(char if good or at % 2_000 < 256 or at % 4 else "#" for at, char in enumerate(clean))
+
+    docs = documents(spark, [(at, text(at % 2)) for at in range(60)])
+    model = fit_quality_model(docs, small_frame(spark, [(at, at % 2) for at in range(40)], LABELS), steps=80)
+    found = score_quality(docs.where("doc_id >= 40"), model).collect()
+    assert len(found) == 20 and sum(abs(row.score - row.doc_id % 2) > 0.2 for row in found) == 0
+
+
 def test_without_examples_every_text_has_even_odds(spark):
     model = fit_quality_model(documents(spark, []), small_frame(spark, [], LABELS))
     assert score_quality(documents(spark, [(1, "text")]), model).collect() == [(1, "text", 0.5, 1)]
