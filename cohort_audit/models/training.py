@@ -7,14 +7,15 @@ import math
 import threading
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import has_label
-from cohort_audit.models.classifiers import LOGISTIC, Classifier, build_classifier
+from cohort_audit.models.classifiers import LOGISTIC, TREE_MODELS, Classifier, build_classifier
 from cohort_audit.models.encoding import apply_steps, fit_feature_steps
+from cohort_audit.models.pooling import fit_pooled, in_parcels, laid_out
 from cohort_audit.models.scoring import scoring_step
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
@@ -22,10 +23,8 @@ from cohort_audit.runtime import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
-# Equal rows travel to their tasks as counts of at most so many, so that one very common row is spread too.
-COPIES_PER_PARCEL = 256
-# With this many rows there is one task. Beyond, the number of tasks and their size grow alike.
-ROWS_FOR_ONE_TASK = 10_000
+# Up to so many rows, trees are grown from the single rows, which costs less than pooling them first.
+MAX_ROWS_UNPOOLED = 200_000
 
 
 class NothingLearnedError(RuntimeError):
@@ -69,21 +68,27 @@ class TrainingSet:
     ) -> PipelineModel:
         """A pipeline from cohort rows to ``score`` and ``prediction``. Each row's loss is multiplied by ``weight``.
 
-        The logistic likelihood of a cell is that of its rows, so that model trains on the cells. All others get
-        the single rows.
+        The logistic likelihood of a cell is that of its rows, so that model trains on the cells. The named tree
+        ensembles add up the rows of a large table as ``models.pooling`` describes. All others get the single rows.
         """
         estimator = build_classifier(classifier, overrides)
         if not self.row_count:
             log.warning("There are no labelled rows to train on, so everybody gets even odds")
             return EvenOdds([*self.steps.stages, scoring_step(None)])
+        fitted, of_one_row = None, F.lit(1.0) if weight is None else weight
         if classifier == LOGISTIC:
-            rows, weight = self.cells, F.col("n") * (1.0 if weight is None else weight)
-        else:
-            rows = self._rows()
+            fitted = self._fit_to(self.cells, estimator, F.col("n") * of_one_row)
+        elif classifier in TREE_MODELS and self.row_count > MAX_ROWS_UNPOOLED:
+            weighted = self.cells.select(*self.inputs, "label", "n", of_one_row.cast("double").alias("weight"))
+            fitted = fit_pooled(estimator, self.steps, weighted)
+        if fitted is None:
+            fitted = self._fit_to(self._rows(), estimator, weight)
+        return PipelineModel([*self.steps.stages, fitted, scoring_step(fitted)])
+
+    def _fit_to(self, rows: DataFrame, estimator: Estimator, weight: Column | None) -> Model:
         weights = [] if weight is None else [weight.alias("weight")]
         examples = apply_steps(self.steps, rows).select("features", "label", *weights)
-        fitted = (estimator.setWeightCol("weight") if weights else estimator).fit(examples)
-        return PipelineModel([*self.steps.stages, fitted, scoring_step(fitted)])
+        return (estimator.setWeightCol("weight") if weights else estimator).fit(examples)
 
     def _rows(self) -> DataFrame:
         with self._lock:
@@ -93,11 +98,7 @@ class TrainingSet:
 
     def _single_rows(self) -> DataFrame:
         """The rows in a layout that follows from their content, so that a seed gives the same model anywhere."""
-        tasks = max(math.ceil(math.sqrt(self.row_count / ROWS_FOR_ONE_TASK)), 1)
         # MLlib's trees refuse fewer rows than there are age buckets, so such a handful is repeated as a whole.
-        n = F.col("n") * math.ceil(AGE_BUCKETS / max(self.row_count, 1))
-        parcels = F.explode(F.sequence(F.lit(0), n - 1, F.lit(COPIES_PER_PARCEL)))
-        copies = F.explode(F.sequence(F.lit(1), F.least(n - F.col("skipped"), F.lit(COPIES_PER_PARCEL))))
-        keys = [*self._columns, "skipped"]
-        dealt = self.cells.withColumn("skipped", parcels).repartition(tasks, *keys).sortWithinPartitions(*keys)
-        return dealt.withColumn("copy", copies).select(*self._columns)
+        enough = self.cells.withColumn("n", F.col("n") * math.ceil(AGE_BUCKETS / max(self.row_count, 1)))
+        dealt = laid_out(in_parcels(enough), [*self._columns, "skipped"], self.row_count)
+        return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*self._columns)

@@ -44,10 +44,12 @@ Measure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nd
 def tally_outcomes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Store one row per distinct combination of ``columns``, with its ``positives`` and ``negatives``.
 
-    A likelihood depends on the rows only through these counts, so every later pass can skip the rows.
+    A likelihood depends on the rows only through these counts, so every later pass can skip the rows. Each task's
+    counts are sorted, so that neighbours take the same paths through the trees that score them.
     """
     tallies = rows.where(has_label()).groupBy(*columns).agg(*class_counts())
-    return materialize(tallies.repartition(shuffle_width(rows.sparkSession), *columns))
+    dealt = tallies.repartition(shuffle_width(rows.sparkSession), *columns)
+    return materialize(dealt.sortWithinPartitions(*tallies.columns))
 
 
 def fit_logistic_by(
