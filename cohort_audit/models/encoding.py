@@ -5,7 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +54,12 @@ def apply_steps(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return PipelineModel(model.stages[1:]).transform(bucketed)
 
 
+def categorical_inputs(model: PipelineModel) -> list[str]:
+    """The source columns that a model encodes as one-hot blocks."""
+    indexers = (stage for stage in model.stages if isinstance(stage, StringIndexerModel))
+    return [key.removesuffix("_key") for indexer in indexers for key in indexer.getInputCols()]
+
+
 def _category_stages(rows: DataFrame, columns: Sequence[str]) -> tuple[list, list[str]]:
     """The stages that encode those of ``columns`` that have any value, and the vector columns that they add."""
     names = [name for name, filled in zip(columns, rows.agg(*map(F.count, columns)).first()) if filled]

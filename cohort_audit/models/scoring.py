@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cohort_audit.functions.rates import DEFAULT_THRESHOLD, decision
 from cohort_audit.models.classifiers import OUTPUT, output_parameter
-from cohort_audit.models.encoding import apply_steps
+from cohort_audit.models.encoding import apply_steps, categorical_inputs
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
+from cohort_audit.operators.joins import lookup
+from cohort_audit.runtime import materialize, shuffle_width
 
 PREDICTION_COLUMNS = ("subject_id", "hadm_id", "gender", "label", *NUMERIC_FEATURES, "score", "prediction")
 
@@ -46,6 +50,24 @@ def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> Da
     return apply_steps(model, unscored).select(*carried, bucket, F.col("score").alias(name))
 
 
+def score_each_input_once(models: Mapping[str, PipelineModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, the numeric features, and what :func:`score_rows` gives for each model, under its name.
+
+    MLlib's steps cost far more per row than a join, so they get each distinct input once.
+    """
+    categorical = dict.fromkeys(name for model in models.values() for name in categorical_inputs(model))
+    if "age_bucket" not in rows.columns:
+        rows = next(iter(models.values())).stages[0].transform(rows)
+    keyed = materialize(rows.select(*keep, F.struct(*categorical, *NUMERIC_FEATURES).alias("inputs")))
+    distinct = keyed.select("inputs").distinct().repartition(shuffle_width(rows.sparkSession), "inputs")
+    scored = distinct.sortWithinPartitions("inputs").select("inputs", "inputs.*")
+    for name, model in models.items():
+        scored = score_rows(model, scored, name)
+    joined = lookup(keyed, materialize(scored.select("inputs", *models)), ["inputs"])
+    features = (F.col("inputs")[name].alias(name, metadata={}) for name in NUMERIC_FEATURES)
+    return joined.select(*keep, *features, *models)
+
+
 def predict(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``score``, and the ``prediction`` that is 1 where it exceeds ``threshold``."""
     return score_rows(model, rows).withColumn("prediction", decision(threshold))

@@ -13,7 +13,7 @@ from cohort_audit.functions.rates import GAPS, has_label
 from cohort_audit.models import explanation, selection, validation
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LIGHT_RIDGE, LOGISTIC, MODEL_NAMES, TREE_MODELS, Classifier
 from cohort_audit.models.evaluation import AREAS, dashboard, log_dashboard, reported, with_figures
-from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict, score_rows
+from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict, score_each_input_once, score_rows
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
@@ -91,8 +91,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     """Save the three models with their feature steps, and score the whole cohort with the loaded copies."""
     folder = output_dir or new_folder(spark, "scoring")
     save_trained_models(spark, data_dir, files.child(folder, "models"))
-    scored = score_with_saved_models(cohort_rows(spark, data_dir), files.child(folder, "models"))
-    return store_table(scored, files.child(folder, "scored_cohort"))
+    with scratch(spark):
+        scored = score_with_saved_models(cohort_rows(spark, data_dir), files.child(folder, "models"))
+        return store_table(scored, files.child(folder, "scored_cohort"))
 
 
 def external_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,10 +127,7 @@ def score_with_saved_models(cohort: DataFrame, models_dir: str) -> DataFrame:
     """Every cohort row that has a length of stay, with a score from each model saved in ``models_dir``."""
     paths = [files.child(models_dir, name) for name in SCORE_COLUMNS]
     models = concurrently(cohort.sparkSession, PipelineModel.load, paths)
-    scored = cohort
-    for model, column in zip(models, SCORE_COLUMNS.values()):
-        scored = score_rows(model, scored, column)
-    return scored.select(*IDENTITY, *NUMERIC_FEATURES, *SCORE_COLUMNS.values())
+    return score_each_input_once(dict(zip(SCORE_COLUMNS.values(), models)), cohort, IDENTITY)
 
 
 @releases_intermediates

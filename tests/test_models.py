@@ -2,6 +2,7 @@
 
 import math
 from hashlib import md5
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier, LinearSVC, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cohort_audit.models import encoding
+from cohort_audit.models import encoding, scoring
 from cohort_audit.models.classifiers import BOOSTED, FOREST, LOGISTIC, MODEL_NAMES, OUTPUT, build_classifier
 from cohort_audit.models.explanation import shapley_by_group
 from cohort_audit.models.scoring import predict, score_rows
@@ -149,6 +150,17 @@ def test_a_loaded_model_scores_raw_cohort_rows_as_before(spark, sides, awkward_d
     assert score_rows(PipelineModel.load(str(tmp_path / name)), cohort).collect() == score_rows(model, cohort).collect()
 
 
+def test_equal_inputs_are_scored_once_and_every_row_gets_its_score(spark, sides, awkward_dir, monkeypatch):
+    model = TrainingSet(sides[0], ["admission_type"]).fit(BOOSTED, SMALL_ENSEMBLES[BOOSTED])
+    cohort = cohort_rows(spark, awkward_dir, ["admission_type"])
+    rows = cohort.union(cohort).union(cohort.withColumn("admission_type", F.lit(None)))
+    monkeypatch.setattr(scoring, "score_rows", watched := Mock(wraps=score_rows))
+    found = scoring.score_each_input_once({"risk": model}, rows, ["hadm_id"])
+    assert_rows(found, score_rows(model, rows, "risk").select("hadm_id", *NUMERIC_FEATURES, "risk"))
+    given = watched.call_args.args[1].select("admission_type", *NUMERIC_FEATURES)
+    assert given.count() == given.distinct().count()
+
+
 def test_without_training_rows_everybody_gets_even_odds_and_nothing_is_saved(sides, caplog, tmp_path):
     train, test = sides
     model = TrainingSet(train.limit(0), ONE_HOT_COLUMNS).fit(LOGISTIC)
