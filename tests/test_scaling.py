@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohort_audit.operators.joins import lookup, many_to_many_join
+from cohort_audit.operators.cohort import build_cohort
+from cohort_audit.operators.joins import fits_broadcast, lookup, many_to_many_join
 from cohort_audit.operators.running import exact_quantiles, with_ranges, with_running
 from cohort_audit.plans import audits, description, scores, training
 from cohort_audit.plans.inputs import labelled_rows
@@ -69,6 +70,23 @@ def test_a_lookup_in_a_small_table_shuffles_nothing(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("people, method", [(1_000, "BroadcastHashJoin"), (600_000, "SortMergeJoin")])
+def test_many_patients_are_not_broadcast_however_small_their_files(spark, capsys, people, method):
+    # Made-up patients who differ only in their id, so that their files are tiny.
+    patients = materialize(spark.range(people).selectExpr("id AS subject_id", "'F' AS gender", "'40' AS anchor_age"))
+    stay = "'2150-01-01' AS admittime", "'2150-01-02' AS dischtime", "'0' AS hospital_expire_flag"
+    admissions = spark.range(3_000_000).selectExpr(f"id % {people} AS subject_id", "id AS hadm_id", *stay)
+    cohort = build_cohort(patients, admissions)
+    assert fits_broadcast(patients) and method in plan_of(cohort, capsys)
+    assert cohort.count() == 3_000_000
+
+
+def test_many_rows_are_not_broadcast_once_their_other_columns_are_pruned(spark, capsys):
+    right = spark.range(600_000).selectExpr("id AS key", "string(id) AS remark")
+    joined = many_to_many_join(right, ["key"], keys_from=right)(spark.range(3_000_000).toDF("key")).select("key")
+    assert not fits_broadcast(right) and "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_ranges_are_even_when_a_hot_group_crowds_into_a_narrow_interval(spark, as_on_a_cluster):
     rows = skewed(spark, 1).withColumn("value", 0.5 + F.col("id") * 1e-13)
     ranged, count = with_ranges(rows, ["key"], [F.col("value")])
