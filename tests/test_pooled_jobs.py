@@ -21,3 +21,9 @@ def test_the_weight_search(spark, medium_dir):
     found = frame(mitigation.equal_recall_weight_search(spark, medium_dir))
     assert found.chosen.sum() == 1
     assert found.equal_opportunity_gap[found.chosen].max() <= found.equal_opportunity_gap[found.attempt == 1].max()
+
+
+def test_the_comparison_of_corrections(spark, medium_dir):
+    found = frame(mitigation.tree_mitigation_comparison(spark, medium_dir))
+    flagged = (found.tp + found.fp).groupby([found.strategy, found.model]).sum()
+    assert len(found) == 16 and (flagged["class_weights"] > flagged["baseline"]).all()
