@@ -27,3 +27,8 @@ def test_the_comparison_of_corrections(spark, medium_dir):
     found = frame(mitigation.tree_mitigation_comparison(spark, medium_dir))
     flagged = (found.tp + found.fp).groupby([found.strategy, found.model]).sum()
     assert len(found) == 16 and (flagged["class_weights"] > flagged["baseline"]).all()
+
+
+def test_the_whole_study(spark, medium_dir, tmp_path):
+    found = frame(study.run_study(spark, study.Study(medium_dir, str(tmp_path))))
+    assert len(found) == 6 and (found.groupby("gender").n.nunique() == 1).all() and found.auc.min() > 0.75
