@@ -32,3 +32,8 @@ def test_the_comparison_of_corrections(spark, medium_dir):
 def test_the_whole_study(spark, medium_dir, tmp_path):
     found = frame(study.run_study(spark, study.Study(medium_dir, str(tmp_path))))
     assert len(found) == 6 and (found.groupby("gender").n.nunique() == 1).all() and found.auc.min() > 0.75
+
+
+def test_the_importance_of_inputs(spark, medium_dir):
+    found = frame(training.feature_importance_by_gender(spark, medium_dir))
+    assert len(found) == 8 and np.allclose(found.groupby(["model", "gender"]).importance_share.sum(), 1)
