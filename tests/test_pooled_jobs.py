@@ -37,3 +37,11 @@ def test_the_whole_study(spark, medium_dir, tmp_path):
 def test_the_importance_of_inputs(spark, medium_dir):
     found = frame(training.feature_importance_by_gender(spark, medium_dir))
     assert len(found) == 8 and np.allclose(found.groupby(["model", "gender"]).importance_share.sum(), 1)
+
+
+def test_a_restart_keeps_the_stored_models(spark, medium_dir, tmp_path, monkeypatch):
+    settings = study.Study(medium_dir, str(tmp_path), models=list(SMALL_ENSEMBLES))
+    for stage in (study.cohort_stage, study.feature_stage, study.training_stage):
+        stage(spark, settings)
+    monkeypatch.setattr(TrainingSet, "fit", lambda *_: pytest.fail("A stored model was trained again"))
+    assert study.run_stages(spark, settings).count() == 4
