@@ -45,3 +45,8 @@ def test_a_restart_keeps_the_stored_models(spark, medium_dir, tmp_path, monkeypa
         stage(spark, settings)
     monkeypatch.setattr(TrainingSet, "fit", lambda *_: pytest.fail("A stored model was trained again"))
     assert study.run_stages(spark, settings).count() == 4
+
+
+def test_the_tree_search(spark, medium_dir):
+    found = frame(training.tree_model_search(spark, medium_dir))
+    assert len(found) == 4 and found.chosen.sum() == 1 and found.validation_auc.min() > 0.75
