@@ -50,3 +50,9 @@ def test_a_restart_keeps_the_stored_models(spark, medium_dir, tmp_path, monkeypa
 def test_the_tree_search(spark, medium_dir):
     found = frame(training.tree_model_search(spark, medium_dir))
     assert len(found) == 4 and found.chosen.sum() == 1 and found.validation_auc.min() > 0.75
+
+
+def test_the_training_run(spark, medium_dir, tmp_path):
+    found = frame(study.model_training_run(spark, medium_dir, str(tmp_path)))
+    assert found.groupby("model").size().nunique() == 1 and found.auc.min() > 0.75
+    assert (found.groupby(["model", "age_bucket", "los_hours"]).score.nunique() == 1).all()
