@@ -87,6 +87,15 @@ def test_many_rows_are_not_broadcast_once_their_other_columns_are_pruned(spark,
     assert not fits_broadcast(right) and "Broadcast" not in plan_of(joined, capsys)
 
 
+def test_merging_the_patients_gives_the_same_folds_as_broadcasting_them(spark, medium_dir, capsys, monkeypatch):
+    expected = labelled_rows(spark, medium_dir).toArrow()
+    monkeypatch.setattr("cohort_audit.operators.joins.MAX_BROADCAST_ROWS", 100)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"}):
+        merged = labelled_rows(spark, medium_dir)
+        assert "Broadcast" not in plan_of(merged, capsys)
+        assert_rows(merged, expected)
+
+
 def test_ranges_are_even_when_a_hot_group_crowds_into_a_narrow_interval(spark, as_on_a_cluster):
     rows = skewed(spark, 1).withColumn("value", 0.5 + F.col("id") * 1e-13)
     ranged, count = with_ranges(rows, ["key"], [F.col("value")])
