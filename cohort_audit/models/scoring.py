@@ -50,6 +50,15 @@ def score_rows(model: PipelineModel, rows: DataFrame, name: str = "score") -> Da
     return apply_steps(model, unscored).select(*carried, bucket, F.col("score").alias(name))
 
 
+def spread_for_scoring(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows that differ in ``keys`` over all tasks, sorted so that neighbours take the same paths through trees.
+
+    They are few bytes but much work, so Spark by itself would leave them to very few tasks. They go by a digest,
+    because Spark skips a repartition by the very keys of the grouping before it.
+    """
+    return distinct.repartition(shuffle_width(distinct.sparkSession), F.xxhash64(*keys)).sortWithinPartitions(*keys)
+
+
 def score_each_input_once(models: Mapping[str, PipelineModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, the numeric features, and what :func:`score_rows` gives for each model, under its name.
 
@@ -59,8 +68,7 @@ def score_each_input_once(models: Mapping[str, PipelineModel], rows: DataFrame,
     if "age_bucket" not in rows.columns:
         rows = next(iter(models.values())).stages[0].transform(rows)
     keyed = materialize(rows.select(*keep, F.struct(*categorical, *NUMERIC_FEATURES).alias("inputs")))
-    distinct = keyed.select("inputs").distinct().repartition(shuffle_width(rows.sparkSession), "inputs")
-    scored = distinct.sortWithinPartitions("inputs").select("inputs", "inputs.*")
+    scored = spread_for_scoring(keyed.select("inputs").distinct(), ["inputs"]).select("inputs", "inputs.*")
     for name, model in models.items():
         scored = score_rows(model, scored, name)
     joined = lookup(keyed, materialize(scored.select("inputs", *models)), ["inputs"])

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohort_audit.functions.rates import cell_conditions, rate, rate_fractions
+from cohort_audit.functions.rates import count_where, rate, rate_fractions
 from cohort_audit.models.classifiers import BOOSTED
-from cohort_audit.models.scoring import predict
+from cohort_audit.models.scoring import predict, spread_for_scoring
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
 from cohort_audit.operators.weights import LabelCounts
@@ -47,8 +47,9 @@ def search_equal_recall_weight(
     spark = fit_rows.sparkSession
     training = TrainingSet(fit_rows, protected=contrast.column, weighted_by=[contrast.column])
     balanced = LabelCounts.of(training.cells, contrast.column, copies="n").balanced()
-    alike = validation_rows.groupBy(*training.inputs, contrast.column, "label")
-    validation = materialize(alike.agg(F.count("*").alias("n")))
+    outcomes = contrast.counts(deaths=F.col("label") == 1, survivals=F.col("label") == 0)
+    per_input = validation_rows.groupBy(*training.inputs).agg(*outcomes, F.count("*").alias("n"))
+    validation = materialize(spread_for_scoring(per_input, training.inputs))
 
     def attempt(weight: Column) -> Row:
         return _error_profile(predict(training.fit(BOOSTED, overrides, weight), validation), contrast)
@@ -95,8 +96,14 @@ def next_weights(sufficient: Mapping[float, bool], resolution: float, ceiling: f
 
 
 def _error_profile(decided: DataFrame, contrast: Contrast) -> Row:
-    """Both sides' recall and false-positive rate, and the accuracy, of cells that stand for ``n`` rows each."""
-    counts = decided.agg(*contrast.counts("n", **cell_conditions()), F.sum("n").alias("rows"))
+    """Both sides' recall and false-positive rate, and the accuracy, of inputs that count each side's outcomes."""
+    cells = {"tp": (1, "deaths"), "fp": (1, "survivals"), "fn": (0, "deaths"), "tn": (0, "survivals")}
+    totals = (
+        count_where(F.col("prediction") == prediction, f"{outcome}_{side}").alias(f"{cell}_{side}")
+        for cell, (prediction, outcome) in cells.items()
+        for side in SIDES
+    )
+    counts = decided.agg(*totals, F.sum("n").alias("rows"))
     right = F.col("tp_a") + F.col("tn_a") + F.col("tp_b") + F.col("tn_b")
     rates = (rate(*rate_fractions(f"_{s}")[name]).alias(f"{name}_{s}") for name in ("tpr", "fpr") for s in SIDES)
     return counts.select(*rates, rate(right, "rows").alias("accuracy")).first()
