@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_audit.frames import one_row_each, record, union_all
-from cohort_audit.functions.rates import DEFAULT_THRESHOLD, GAP_OF_RATE, GAPS, as_positive, decision
+from cohort_audit.functions.rates import DEFAULT_THRESHOLD, GAP_OF_RATE, GAPS, as_positive, count_where, decision
 from cohort_audit.models.classifiers import Classifier
 from cohort_audit.models.evaluation import AREAS
-from cohort_audit.models.scoring import predict, score_rows
+from cohort_audit.models.scoring import COPIES, count_alike, predict, score_rows
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.fairness import group_metrics, with_gaps, with_overall_accuracy
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
@@ -98,29 +98,34 @@ def _corrected_metrics(split: DataFrame, trial: Trial, group: str, required: Seq
     training = TrainingSet(fit_rows, trial.categorical, protected=group, weighted_by=[group])
     counts = LabelCounts.of(training.cells, group, copies="n")
     as_usual = decision(trial.threshold)
+    held_out = validation_rows.where(F.col("label") == trial.positive_label), test_rows
+    positives, tested = (count_alike(rows, [*training.inputs, group, "label"]) for rows in held_out)
 
     def fit(name: str, weight: Column | None = None) -> PipelineModel:
         return training.fit(trial.classifiers[name], trial.overrides.get(name), weight)
 
     def evaluate(name: str, model: PipelineModel, **decisions: Column) -> DataFrame:
         """The group metrics of each strategy that decides on this model's scores, with their shared areas."""
-        scored = materialize(score_rows(model, test_rows).select(F.lit(name).alias("model"), group, "label", "score"))
+        columns = F.lit(name).alias("model"), group, "label", "score", COPIES
+        scored = materialize(score_rows(model, tested).select(*columns))
         each = one_row_each(record(strategy=strategy, prediction=rule) for strategy, rule in decisions.items())
         recoded = {column: as_positive(F.col(column), trial.positive_label) for column in ("label", "prediction")}
-        metrics = group_metrics(scored.select("*", each).withColumns(recoded), group, BY_STRATEGY)
-        return materialize(metrics.join(exact_areas(scored).select("model", *AREAS), "model"))
+        metrics = group_metrics(scored.select("*", each).withColumns(recoded), group, BY_STRATEGY, COPIES)
+        return materialize(metrics.join(exact_areas(scored, copies=COPIES).select("model", *AREAS), "model"))
 
     def building_on_baseline(name: str) -> DataFrame:
         baseline = fit(name)
-        positives = validation_rows.where(F.col("label") == trial.positive_label)
-        validated = materialize(predict(baseline, positives, trial.threshold).select(group, "score", "prediction"))
-        tallies = validated.groupBy(group).agg(F.count_if(F.col("prediction") == trial.positive_label), F.count("*"))
+        decided = predict(baseline, positives, trial.threshold)
+        validated = materialize(decided.select(group, "score", "prediction", COPIES))
+        is_recalled = F.col("prediction") == trial.positive_label
+        tallies = validated.groupBy(group).agg(count_where(is_recalled, COPIES), F.sum(COPIES))
         recalls = {value: Fraction(recalled, total) for value, recalled, total in tallies.collect()}
 
         def with_thresholds() -> DataFrame:
             cutoffs = []
             if recalls and recalls.keys() >= set(required):
-                cutoffs = cutoffs_for_recall(validated, group, max(recalls.values()), trial.positive_label).collect()
+                target = max(recalls.values())
+                cutoffs = cutoffs_for_recall(validated, group, target, trial.positive_label, COPIES).collect()
             own = (
                 F.when(F.col(group).eqNullSafe(value), (F.col("score") >= cutoff).cast("double"))
                 for value, cutoff in cutoffs

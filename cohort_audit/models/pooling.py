@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohort_audit.models.encoding import apply_steps
-from cohort_audit.runtime import checkpoint, concurrently, materialize, scratch
+from cohort_audit.runtime import checkpoint, concurrently, materialize, materialize_result, scratch
 
 # Equal rows travel to their tasks as counts of at most so many, so that one very common row is spread too.
 COPIES_PER_PARCEL = 256
@@ -44,27 +45,40 @@ def laid_out(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
-def fit_pooled(estimator: Estimator, steps: PipelineModel, cells: DataFrame) -> Model | None:
-    """Fit one of the named tree ensembles; None if too few rows are alike for pooling to save work.
+@dataclass(frozen=True)
+class Pools:
+    """The stored ``totals`` of ``count`` pools, which differ in ``keys`` and lie in so many ``intervals``."""
+
+    totals: DataFrame
+    keys: list[str]
+    count: int
+    intervals: int
+
+
+def pool(cells: DataFrame, bins: int, seed: int) -> Pools | None:
+    """The pools for any ensemble with this ``maxBins`` and seed; None if too few rows are alike for them to save work.
 
     Each of ``cells`` has the inputs and a ``label``, and stands for ``n`` rows that weigh ``weight`` each.
     """
-    with scratch(cells.sparkSession):
-        keys = [*(name for name in cells.columns if name not in ("los_hours", "n")), "interval"]
-        alike = _with_intervals(cells, estimator.getMaxBins(), estimator.getSeed()).groupBy(*keys)
-        pools = materialize(
-            alike.agg(F.sum("n").alias("n"), F.min("los_hours").alias("shortest"), F.max("los_hours").alias("longest"))
-        )
-        pool_count, row_count, intervals = pools.agg(F.count("*"), F.sum("n"), F.count_distinct("interval")).first()
-        if row_count < MIN_ROWS_PER_POOL * pool_count:
-            return None
-        bagged = isinstance(estimator, RandomForestRegressor)
-        if bagged:
-            pools = pools.withColumn("n", _bootstrap_counts(keys, estimator.getNumTrees(), estimator.getSeed()))
-        ends = laid_out(_at_interval_ends(pools, pool_count), [*keys, "los_hours"], 2 * pool_count)
+    keys = [*(name for name in cells.columns if name not in ("los_hours", "n")), "interval"]
+    sums = F.sum("n").alias("n"), F.min("los_hours").alias("shortest"), F.max("los_hours").alias("longest")
+    totals = materialize_result(
+        cells.sparkSession, lambda: _with_intervals(cells, bins, seed).groupBy(*keys).agg(*sums)
+    )
+    count, row_count, intervals = totals.agg(F.count("*"), F.sum("n"), F.count_distinct("interval")).first()
+    return None if row_count < MIN_ROWS_PER_POOL * count else Pools(totals, keys, count, intervals)
+
+
+def fit_pooled(estimator: Estimator, steps: PipelineModel, pools: Pools) -> Model:
+    """Fit one of the named tree ensembles."""
+    totals, bagged = pools.totals, isinstance(estimator, RandomForestRegressor)
+    if bagged:
+        totals = totals.withColumn("n", _bootstrap_counts(pools.keys, estimator.getNumTrees(), estimator.getSeed()))
+    ends = laid_out(_at_interval_ends(totals, pools.count), [*pools.keys, "los_hours"], 2 * pools.count)
+    with scratch(totals.sparkSession):
         examples = checkpoint(apply_steps(steps, ends).select("features", "label", "weight", "n"))
         # With room for both ends of every interval, MLlib keeps each gap between two intervals as a possible split.
-        roomy = estimator.copy().setMaxBins(max(2 * intervals + 1, estimator.getMaxBins())).setWeightCol("weight")
+        roomy = estimator.copy().setMaxBins(max(2 * pools.intervals + 1, estimator.getMaxBins())).setWeightCol("weight")
         return _grow_forest(roomy, examples) if bagged else roomy.fit(_counted(examples, F.col("n")))
 
 

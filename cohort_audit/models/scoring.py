@@ -17,6 +17,7 @@ from cohort_audit.operators.joins import lookup
 from cohort_audit.runtime import materialize, shuffle_width
 
 PREDICTION_COLUMNS = ("subject_id", "hadm_id", "gender", "label", *NUMERIC_FEATURES, "score", "prediction")
+COPIES = "copies"
 
 # SQL cannot index an MLlib vector, but its text is a JSON array of the exact values. A model that never saw
 # label 1 has no second value.
@@ -59,6 +60,12 @@ def spread_for_scoring(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distinct.repartition(shuffle_width(distinct.sparkSession), F.xxhash64(*keys)).sortWithinPartitions(*keys)
 
 
+def count_alike(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store each distinct combination of ``columns`` with its number of ``COPIES``, to be scored in place of them."""
+    keys = list(dict.fromkeys(columns))
+    return materialize(spread_for_scoring(rows.groupBy(*keys).agg(F.count("*").alias(COPIES)), keys))
+
+
 def score_each_input_once(models: Mapping[str, PipelineModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, the numeric features, and what :func:`score_rows` gives for each model, under its name.
 

@@ -6,6 +6,7 @@ import logging
 import math
 import threading
 from collections.abc import Mapping, Sequence
+from contextvars import copy_context
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import has_label
 from cohort_audit.models.classifiers import LOGISTIC, TREE_MODELS, Classifier, build_classifier
 from cohort_audit.models.encoding import apply_steps, fit_feature_steps
-from cohort_audit.models.pooling import fit_pooled, in_parcels, laid_out
+from cohort_audit.models.pooling import Pools, fit_pooled, in_parcels, laid_out, pool
 from cohort_audit.models.scoring import scoring_step
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
@@ -61,6 +62,8 @@ class TrainingSet:
         self.row_count = self.cells.agg(F.sum("n")).first()[0] or 0
         self.steps = fit_feature_steps(self._single_rows(), categorical, protected)
         self._stored_rows: DataFrame | None = None
+        self._unweighted_pools: dict[tuple[int, int], Pools | None] = {}
+        self._context = copy_context()
         self._lock = threading.Lock()
 
     def fit(
@@ -75,12 +78,12 @@ class TrainingSet:
         if not self.row_count:
             log.warning("There are no labelled rows to train on, so everybody gets even odds")
             return EvenOdds([*self.steps.stages, scoring_step(None)])
-        fitted, of_one_row = None, F.lit(1.0) if weight is None else weight
+        fitted = None
         if classifier == LOGISTIC:
-            fitted = self._fit_to(self.cells, estimator, F.col("n") * of_one_row)
+            fitted = self._fit_to(self.cells, estimator, F.col("n") * _of_one_row(weight))
         elif classifier in TREE_MODELS and self.row_count > MAX_ROWS_UNPOOLED:
-            weighted = self.cells.select(*self.inputs, "label", "n", of_one_row.cast("double").alias("weight"))
-            fitted = fit_pooled(estimator, self.steps, weighted)
+            if pools := self._pools(weight, estimator.getMaxBins(), estimator.getSeed()):
+                fitted = fit_pooled(estimator, self.steps, pools)
         if fitted is None:
             fitted = self._fit_to(self._rows(), estimator, weight)
         return PipelineModel([*self.steps.stages, fitted, scoring_step(fitted)])
@@ -90,6 +93,17 @@ class TrainingSet:
         examples = apply_steps(self.steps, rows).select("features", "label", *weights)
         return (estimator.setWeightCol("weight") if weights else estimator).fit(examples)
 
+    def _pools(self, weight: Column | None, bins: int, seed: int) -> Pools | None:
+        """Weights move the intervals, but all unweighted ensembles share their pools."""
+        weighted = self.cells.select(*self.inputs, "label", "n", _of_one_row(weight).cast("double").alias("weight"))
+        if weight is not None:
+            return pool(weighted, bins, seed)
+        with self._lock:
+            if (bins, seed) not in self._unweighted_pools:
+                # Stored in the scratch block of the cells, they outlast any block around this one fit.
+                self._unweighted_pools[bins, seed] = self._context.run(pool, weighted, bins, seed)
+            return self._unweighted_pools[bins, seed]
+
     def _rows(self) -> DataFrame:
         with self._lock:
             if self._stored_rows is None:
@@ -102,3 +116,7 @@ class TrainingSet:
         enough = self.cells.withColumn("n", F.col("n") * math.ceil(AGE_BUCKETS / max(self.row_count, 1)))
         dealt = laid_out(in_parcels(enough), [*self._columns, "skipped"], self.row_count)
         return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select(*self._columns)
+
+
+def _of_one_row(weight: Column | None) -> Column:
+    return F.lit(1.0) if weight is None else weight

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohort_audit.frames import record, with_count_below
 from cohort_audit.functions.arrays import constant_array
-from cohort_audit.functions.rates import has_label, has_score, rate
+from cohort_audit.functions.rates import count_where, has_label, has_score, rate
 from cohort_audit.operators.fairness import BY_MODEL
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast, both_sides
 from cohort_audit.operators.joins import lookup
@@ -35,14 +35,14 @@ def _class_conditions() -> dict[str, Column]:
     return {"positives": F.col("label") == 1, "negatives": F.col("label") == 0}
 
 
-def class_counts() -> list[Column]:
+def class_counts(copies: str | None = None) -> list[Column]:
     """Aggregates ``positives`` and ``negatives``: the rows with label 1 and with label 0."""
-    return [F.count_if(condition).alias(name) for name, condition in _class_conditions().items()]
+    return [count_where(condition, copies).alias(name) for name, condition in _class_conditions().items()]
 
 
-def tally_scores(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def tally_scores(scored: DataFrame, by: Sequence[str] = BY_MODEL, copies: str | None = None) -> DataFrame:
     """One row per group and distinct ``score``, with its ``positives`` and ``negatives``."""
-    return rankable(scored).groupBy(*by, "score").agg(*class_counts())
+    return rankable(scored).groupBy(*by, "score").agg(*class_counts(copies))
 
 
 def merge_equal_scores(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -98,13 +98,13 @@ def areas_of_tallies(tallies: DataFrame, by: Sequence[str], *further: Column) ->
     return _sum_up_curve(accumulate_from_top(tallies, by), by, *further)
 
 
-def exact_areas(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+def exact_areas(scored: DataFrame, by: Sequence[str] = BY_MODEL, copies: str | None = None) -> DataFrame:
     """Per group: ``positives``, ``negatives`` and the exact ``auc`` and ``aupr``.
 
     ``aupr`` adds trapezoids under the precision-recall curve, as MLlib's evaluator does without binning.
-    It is not average precision.
+    It is not average precision. ``copies`` names a count of rows that each row stands for.
     """
-    return areas_of_tallies(tally_scores(scored, by), by)
+    return areas_of_tallies(tally_scores(scored, by, copies), by)
 
 
 def curve_points(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:

@@ -171,13 +171,17 @@ def tune_cutoffs(
     return complete.groupBy(*by).agg(F.array(*map(choice, SIDES)).alias("sides")).select(*by, F.inline("sides"))
 
 
-def cutoffs_for_recall(positives: DataFrame, group: str, target: Fraction, positive_label: int = 1) -> DataFrame:
+def cutoffs_for_recall(
+    positives: DataFrame, group: str, target: Fraction, positive_label: int = 1, copies: str | None = None
+) -> DataFrame:
     """For any number of groups, the ``cutoff`` that brings each one's recall closest to ``target``.
 
     ``positives`` are the scored rows whose label is positive, and their scores are the candidates. The decision is 1
     from the cutoff up, so where survival is positive, the rows below it are recalled. The higher cutoff wins a tie.
+    ``copies`` names a count of rows that each row stands for.
     """
-    curve = accumulate_from_top(positives.groupBy(group, "score").agg(F.count("*").alias("n")), [group], ["n"])
+    size = F.count("*") if copies is None else F.sum(copies)
+    curve = accumulate_from_top(positives.groupBy(group, "score").agg(size.alias("n")), [group], ["n"])
     total, flagged = F.col("n_total"), F.col("n_so_far")
     recalled = flagged if positive_label == 1 else total - flagged
     distance = F.abs(_product(recalled, F.lit(target.denominator)) - _product(F.lit(target.numerator), total))

@@ -1,16 +1,23 @@
 """Jobs do their costly steps once per distinct input, in many tasks, and still count every row."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_audit.functions.rates import CELLS, GAPS
 from cohort_audit.models import scoring
 from cohort_audit.models.classifiers import BOOSTED, DEFAULTS
+from cohort_audit.models.evaluation import AREAS, dashboard
+from cohort_audit.models.mitigation import Trial, compare_mitigations
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.models.weight_search import search_equal_recall_weight
 from cohort_audit.operators.fairness import group_metrics
 from cohort_audit.operators.splits import fit_validation_and_test
+from cohort_audit.operators.thresholds import cutoffs_for_recall
 from cohort_audit.operators.weights import LabelCounts
 from cohort_audit.plans.inputs import stored_examples
+from cohort_audit.runtime import small_frame
 from tests.support import SMALL_ENSEMBLES, assert_rows
 
 LENGTHS = 31
@@ -70,3 +77,19 @@ def test_an_attempt_of_the_weight_search_scores_each_input_once(split, scored_pe
     rates = [("M", found.tpr_m, found.fpr_m), ("F", found.tpr_f, found.fpr_f)]
     assert_rows(group_metrics(decided, by=[]).select("gender", "tpr", "fpr"), rates)
     assert found.accuracy == decided.where("label = prediction").count() / decided.count()
+
+
+def test_corrections_are_measured_on_counts_of_equal_rows(split, scored_per_task):
+    found = compare_mitigations(split, Trial({BOOSTED: BOOSTED}))
+    assert len(scored_per_task) == 4 and max(map(sum, scored_per_task)) <= 4 * INPUTS
+
+    fit_rows, _, test_rows = fit_validation_and_test(split)
+    decided = scoring.predict(TrainingSet(fit_rows, weighted_by=["gender"]).fit(BOOSTED), test_rows)
+    expected = dashboard(decided.withColumn("model", F.lit(BOOSTED))).select("gender", "n", *CELLS, *AREAS, *GAPS)
+    assert_rows(found.where("strategy = 'baseline'").select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("positive_label, target", [(1, Fraction(4, 5)), (0, Fraction(1, 5))])
+def test_cutoffs_count_every_copy(spark, positive_label, target):
+    positives = small_frame(spark, [("F", 0.9, 8), ("F", 0.5, 1), ("F", 0.1, 1)], "gender string, score double, k long")
+    assert_rows(cutoffs_for_recall(positives, "gender", target, positive_label, "k"), [("F", 0.9)])
