@@ -26,19 +26,20 @@ def dashboard(
     by: Sequence[str] = BY_MODEL,
     if_absent: Literal["fail", "drop", "null"] = "fail",
     positive_label: int = 1,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per audit and group: confusion counts and rates, with the audit's exact areas and four gaps.
 
     ``positive_label`` is the outcome that the counts, rates and areas call positive. The rows are read twice,
-    so they should be stored ones.
+    so they should be stored ones. ``copies`` names a count of rows that each row stands for.
     """
     outcomes = ("label", "prediction")
     known = predictions.withColumn("has_label", has_label())
     recoded = known.withColumns({name: as_positive(F.col(name), positive_label) for name in outcomes})
     if positive_label == 0:
         recoded = recoded.withColumn("score", 1 - F.col("score"))
-    metrics = with_gaps(group_metrics(recoded, contrast.column, by), contrast, by, if_absent)
-    joined = metrics.join(exact_areas(recoded.where("has_label"), by).select(*by, *AREAS), list(by))
+    metrics = with_gaps(group_metrics(recoded, contrast.column, by, copies), contrast, by, if_absent)
+    joined = metrics.join(exact_areas(recoded.where("has_label"), by, copies).select(*by, *AREAS), list(by))
     return joined.select(*(name for name in metrics.columns if name not in GAPS), *AREAS, *GAPS)
 
 

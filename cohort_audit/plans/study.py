@@ -26,7 +26,7 @@ from cohort_audit.functions.rates import has_label
 from cohort_audit.models.classifiers import build_classifier, describe
 from cohort_audit.models.evaluation import AREAS, dashboard, with_figures
 from cohort_audit.models.mitigation import Trial, compare_across_groups
-from cohort_audit.models.scoring import PREDICTION_COLUMNS, predict
+from cohort_audit.models.scoring import COPIES, PREDICTION_COLUMNS, count_alike, predict
 from cohort_audit.models.selection import cross_validate
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import cohort_sizes, featurize, preview_features
@@ -65,12 +65,13 @@ def run_study(spark: SparkSession, study: Study) -> DataFrame:
     train, test = train_and_test(materialize(_split(featurize(_cohort(spark, study)), study)))
     _require_both_groups(test, study)
     training = _training_set(train, study)
+    tested = count_alike(test, [*training.inputs, study.protected_attribute, "label"])
 
     def held_out(name: str) -> DataFrame:
         model = training.fit(study.classifiers[name], study.overrides.get(name))
-        return materialize(predict(model, test, study.threshold).withColumn("model", F.lit(name)))
+        return materialize(predict(model, tested, study.threshold).withColumn("model", F.lit(name)))
 
-    return _audit(union_all(concurrently(spark, held_out, study.classifiers)), study)
+    return _audit(union_all(concurrently(spark, held_out, study.classifiers)), study, COPIES)
 
 
 def run_stages(spark: SparkSession, study: Study) -> DataFrame:
@@ -243,10 +244,10 @@ def _stored_predictions(spark: SparkSession, study: Study) -> DataFrame:
     return load_predictions(spark, study.output("predictions"), study.classifiers)
 
 
-def _audit(predictions: DataFrame, study: Study) -> DataFrame:
+def _audit(predictions: DataFrame, study: Study, copies: str | None = None) -> DataFrame:
     if predictions.select(study.protected_attribute).distinct().count() > MAX_REPORTED_GROUPS:
         raise ValueError(f"{study.protected_attribute} has over {MAX_REPORTED_GROUPS} values, too many for a report")
-    audit = materialize(dashboard(predictions, study.contrast, positive_label=study.positive_label))
+    audit = materialize(dashboard(predictions, study.contrast, positive_label=study.positive_label, copies=copies))
     store_audit_report(audit, study.protected_attribute, study.output("report"))
     log.info("The report is in %s", study.output("report"))
     return audit

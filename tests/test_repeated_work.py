@@ -13,9 +13,10 @@ from cohort_audit.models.mitigation import Trial, compare_mitigations
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.models.weight_search import search_equal_recall_weight
 from cohort_audit.operators.fairness import group_metrics
-from cohort_audit.operators.splits import fit_validation_and_test
+from cohort_audit.operators.splits import fit_validation_and_test, train_and_test
 from cohort_audit.operators.thresholds import cutoffs_for_recall
 from cohort_audit.operators.weights import LabelCounts
+from cohort_audit.plans import study
 from cohort_audit.plans.inputs import stored_examples
 from cohort_audit.runtime import small_frame
 from tests.support import SMALL_ENSEMBLES, assert_rows
@@ -93,3 +94,12 @@ def test_corrections_are_measured_on_counts_of_equal_rows(split, scored_per_task
 def test_cutoffs_count_every_copy(spark, positive_label, target):
     positives = small_frame(spark, [("F", 0.9, 8), ("F", 0.5, 1), ("F", 0.1, 1)], "gender string, score double, k long")
     assert_rows(cutoffs_for_recall(positives, "gender", target, positive_label, "k"), [("F", 0.9)])
+
+
+def test_the_study_audits_counts_of_equal_rows(spark, alike_dir, split, scored_per_task, tmp_path):
+    found = study.run_study(spark, study.Study(alike_dir, str(tmp_path), models=[BOOSTED], split_by_person=True))
+    assert len(scored_per_task) == 1 and sum(scored_per_task[0]) <= 4 * INPUTS
+
+    train, test = train_and_test(split)
+    decided = scoring.predict(TrainingSet(train).fit(BOOSTED), test)
+    assert_rows(found, dashboard(decided.withColumn("model", F.lit(BOOSTED))))
