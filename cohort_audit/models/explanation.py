@@ -13,7 +13,7 @@ from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.arrays import constant_array
 from cohort_audit.functions.rates import count_where, has_label
 from cohort_audit.functions.statistics import Z_95
-from cohort_audit.models.scoring import predict
+from cohort_audit.models.scoring import predict, spread_for_scoring
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.fairness import of_side
 from cohort_audit.operators.groups import GENDER, SIDES, Contrast
@@ -88,7 +88,7 @@ def shapley_by_group(models: Mapping[str, PipelineModel], rows: DataFrame, contr
     cells = materialize(observed.agg(F.count("*").alias("n"), F.sum("label").alias("deaths")))
     of_age = dict(cells.groupBy("age_bucket").agg(F.sum("n")).collect())
     buckets = F.posexplode(constant_array([of_age.get(bucket, 0) for bucket in range(AGE_BUCKETS)]))
-    stays = cells.groupBy("los_hours").agg(F.sum("n").alias("of_stay"))
+    stays = spread_for_scoring(cells.groupBy("los_hours").agg(F.sum("n").alias("of_stay")), ["los_hours"])
     points = stays.select("*", buckets.alias("age_bucket", "of_age"))
     scored = union_all(predict(model, points).withColumn("model", F.lit(name)) for name, model in models.items())
 

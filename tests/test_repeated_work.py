@@ -5,10 +5,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import CELLS, GAPS
 from cohort_audit.models import scoring
 from cohort_audit.models.classifiers import BOOSTED, DEFAULTS
 from cohort_audit.models.evaluation import AREAS, dashboard
+from cohort_audit.models.explanation import shapley_by_group
 from cohort_audit.models.mitigation import Trial, compare_mitigations
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.models.weight_search import search_equal_recall_weight
@@ -103,3 +105,11 @@ def test_the_study_audits_counts_of_equal_rows(spark, alike_dir, split, scored_p
     train, test = train_and_test(split)
     decided = scoring.predict(TrainingSet(train).fit(BOOSTED), test)
     assert_rows(found, dashboard(decided.withColumn("model", F.lit(BOOSTED))))
+
+
+def test_the_points_of_an_explanation_are_scored_by_many_tasks(split, scored_per_task):
+    train, test = train_and_test(split)
+    found = shapley_by_group({BOOSTED: TrainingSet(train).fit(BOOSTED)}, test)
+    (sizes,) = scored_per_task
+    assert sum(sizes) == AGE_BUCKETS * LENGTHS and max(sizes) < sum(sizes) / 2
+    assert_rows(found.select("gender", "n").distinct(), test.groupBy("gender").agg(F.count("*").alias("n")))
