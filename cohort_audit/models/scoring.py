@@ -75,14 +75,27 @@ def score_each_input_once(models: Mapping[str, PipelineModel], rows: DataFrame,
     if "age_bucket" not in rows.columns:
         rows = next(iter(models.values())).stages[0].transform(rows)
     keyed = materialize(rows.select(*keep, F.struct(*categorical, *NUMERIC_FEATURES).alias("inputs")))
-    scored = spread_for_scoring(keyed.select("inputs").distinct(), ["inputs"]).select("inputs", "inputs.*")
-    for name, model in models.items():
-        scored = score_rows(model, scored, name)
-    joined = lookup(keyed, materialize(scored.select("inputs", *models)), ["inputs"])
     features = (F.col("inputs")[name].alias(name, metadata={}) for name in NUMERIC_FEATURES)
-    return joined.select(*keep, *features, *models)
+    return _with_scores_of_inputs(models, keyed).select(*keep, *features, *models)
 
 
 def predict(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``score``, and the ``prediction`` that is 1 where it exceeds ``threshold``."""
     return score_rows(model, rows).withColumn("prediction", decision(threshold))
+
+
+def predict_each_input_once(model: PipelineModel, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`predict` for stored rows that have their ``age_bucket``. The model gets each distinct input once."""
+    carried = [name for name in rows.columns if name not in ("features", "age_bucket", "score", "prediction")]
+    keyed = rows.select(*carried, F.struct(*categorical_inputs(model), *NUMERIC_FEATURES).alias("inputs"))
+    bucket = F.col("inputs")["age_bucket"].alias("age_bucket", metadata={})
+    scored = _with_scores_of_inputs({"score": model}, keyed)
+    return scored.select(*carried, bucket, "score", decision(threshold).alias("prediction"))
+
+
+def _with_scores_of_inputs(models: Mapping[str, PipelineModel], keyed: DataFrame) -> DataFrame:
+    """Add each model's score of the struct ``inputs``. Rows that cannot be scored drop."""
+    scored = spread_for_scoring(keyed.select("inputs").distinct(), ["inputs"]).select("inputs", "inputs.*")
+    for name, model in models.items():
+        scored = score_rows(model, scored, name)
+    return lookup(keyed, materialize(scored.select("inputs", *models)), ["inputs"])

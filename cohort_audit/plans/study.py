@@ -26,7 +26,7 @@ from cohort_audit.functions.rates import has_label
 from cohort_audit.models.classifiers import build_classifier, describe
 from cohort_audit.models.evaluation import AREAS, dashboard, with_figures
 from cohort_audit.models.mitigation import Trial, compare_across_groups
-from cohort_audit.models.scoring import COPIES, PREDICTION_COLUMNS, count_alike, predict
+from cohort_audit.models.scoring import COPIES, PREDICTION_COLUMNS, count_alike, predict, predict_each_input_once
 from cohort_audit.models.selection import cross_validate
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import cohort_sizes, featurize, preview_features
@@ -130,7 +130,8 @@ def training_stage(spark: SparkSession, study: Study, resume: bool = False) -> D
         made_from = {"model": version_of(spark, saved[name].folder), "threshold": study.threshold}
         scores = StageOutput(spark, study.output("predictions", name), made_from, resume)
         if not scores.is_current():
-            scores.store(predict(model or PipelineModel.load(saved[name].folder), test, study.threshold))
+            model = model or PipelineModel.load(saved[name].folder)
+            scores.store(predict_each_input_once(model, test, study.threshold))
 
     with scratch(spark):
         shared = _training_set(train, study) if untrained else None

@@ -1,8 +1,10 @@
 """Jobs do their costly steps once per distinct input, in many tasks, and still count every row."""
 
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.ages import AGE_BUCKETS
@@ -113,3 +115,19 @@ def test_the_points_of_an_explanation_are_scored_by_many_tasks(split, scored_per
     (sizes,) = scored_per_task
     assert sum(sizes) == AGE_BUCKETS * LENGTHS and max(sizes) < sum(sizes) / 2
     assert_rows(found.select("gender", "n").distinct(), test.groupBy("gender").agg(F.count("*").alias("n")))
+
+
+def assert_stored_as_if_scored_row_by_row(spark, settings, name):
+    _, test = train_and_test(spark.read.parquet(settings.output("split")))
+    expected = scoring.predict(PipelineModel.load(settings.output("models", name)), test, settings.threshold)
+    assert_rows(spark.read.parquet(settings.output("predictions", name)), expected)
+
+
+def test_a_restart_gives_a_stored_model_each_input_once(spark, alike_dir, scored_per_task, tmp_path):
+    first = study.Study(alike_dir, str(tmp_path), models=[BOOSTED])
+    for stage in (study.cohort_stage, study.feature_stage, study.training_stage):
+        stage(spark, first)
+    again = replace(first, threshold=0.3)
+    study.training_stage(spark, again, resume=True)
+    assert list(map(sum, scored_per_task)) == [INPUTS] * 2
+    assert_stored_as_if_scored_row_by_row(spark, again, BOOSTED)
