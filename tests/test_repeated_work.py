@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import CELLS, GAPS
-from cohort_audit.models import scoring
+from cohort_audit.models import pooling, scoring
 from cohort_audit.models.classifiers import BOOSTED, DEFAULTS
 from cohort_audit.models.evaluation import AREAS, dashboard
 from cohort_audit.models.explanation import shapley_by_group
 from cohort_audit.models.mitigation import Trial, compare_mitigations
+from cohort_audit.models.selection import search_tree_models
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.models.weight_search import search_equal_recall_weight
 from cohort_audit.operators.fairness import group_metrics
@@ -22,7 +24,7 @@ from cohort_audit.operators.thresholds import cutoffs_for_recall
 from cohort_audit.operators.weights import LabelCounts
 from cohort_audit.plans import study
 from cohort_audit.plans.inputs import stored_examples
-from cohort_audit.runtime import small_frame
+from cohort_audit.runtime import scratch, small_frame
 from tests.support import SMALL_ENSEMBLES, assert_rows
 
 LENGTHS = 31
@@ -131,3 +133,26 @@ def test_a_restart_gives_a_stored_model_each_input_once(spark, alike_dir, scored
     study.training_stage(spark, again, resume=True)
     assert list(map(sum, scored_per_task)) == [INPUTS] * 2
     assert_stored_as_if_scored_row_by_row(spark, again, BOOSTED)
+
+
+@pytest.fixture
+def interval_cuts(monkeypatch):
+    monkeypatch.setattr("cohort_audit.models.training.MAX_ROWS_UNPOOLED", 0)
+    monkeypatch.setattr(pooling, "_with_intervals", watched := Mock(wraps=pooling._with_intervals))
+    return watched
+
+
+def test_all_candidates_of_the_tree_search_share_their_pools(split, interval_cuts):
+    assert search_tree_models(*fit_validation_and_test(split)).count() == 4
+    assert interval_cuts.call_count == 1
+
+
+def test_shared_pools_outlast_one_fit_and_serve_no_other_seed_or_weight(spark, split, interval_cuts):
+    training = TrainingSet(split)
+    with scratch(spark):
+        first = training.fit(BOOSTED)
+    assert_rows(scoring.score_rows(training.fit(BOOSTED), split), scoring.score_rows(first, split))
+    assert interval_cuts.call_count == 1
+    training.fit(BOOSTED, {"seed": 7})
+    training.fit(BOOSTED, weight=F.col("label") + 1)
+    assert interval_cuts.call_count == 3
