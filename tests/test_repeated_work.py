@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import CELLS, GAPS
 from cohort_audit.models import pooling, scoring
-from cohort_audit.models.classifiers import BOOSTED, DEFAULTS
+from cohort_audit.models.classifiers import BOOSTED, DEFAULTS, MODEL_NAMES
 from cohort_audit.models.evaluation import AREAS, dashboard
 from cohort_audit.models.explanation import shapley_by_group
 from cohort_audit.models.mitigation import Trial, compare_mitigations
@@ -156,3 +156,10 @@ def test_shared_pools_outlast_one_fit_and_serve_no_other_seed_or_weight(spark, s
     training.fit(BOOSTED, {"seed": 7})
     training.fit(BOOSTED, weight=F.col("label") + 1)
     assert interval_cuts.call_count == 3
+
+
+def test_the_training_run_stores_every_test_row_but_scores_each_input_once(spark, alike_dir, scored_per_task, tmp_path):
+    study.model_training_run(spark, alike_dir, str(tmp_path))
+    assert list(map(sum, scored_per_task)) == [INPUTS] * len(MODEL_NAMES)
+    for name in MODEL_NAMES:
+        assert_stored_as_if_scored_row_by_row(spark, study.Study(alike_dir, str(tmp_path)), name)
