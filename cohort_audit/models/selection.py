@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from cohort_audit.models.classifiers import BOOSTED, DEFAULTS, FOREST, MODEL_NAMES, Classifier
 from cohort_audit.models.evaluation import AREAS, areas_of_model
+from cohort_audit.models.scoring import COPIES
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.logistic import tally_outcomes
-from cohort_audit.runtime import concurrently, scratch, small_frame
+from cohort_audit.operators.splits import fit_validation_and_test
+from cohort_audit.runtime import concurrently, materialize, scratch, small_frame
 from cohort_audit.sources.reports import log_rows
 
 TREE_CANDIDATES = ((FOREST, 4), (FOREST, 8), (BOOSTED, 3), (BOOSTED, 5))
@@ -82,14 +84,16 @@ def search_tree_models(
     validation_rows: DataFrame,
     test_rows: DataFrame,
     candidates: Sequence[tuple[str, int]] = TREE_CANDIDATES,
+    copies: str | None = None,
 ) -> DataFrame:
     """Validate each ``(model, max_depth)`` and measure only the ``chosen`` one on the test rows.
 
-    The highest validation AUPR wins, then the smallest depth.
+    The highest validation AUPR wins, then the smallest depth. ``copies`` names a count of rows that each row
+    stands for.
     """
     spark = fit_rows.sparkSession
-    training = TrainingSet(fit_rows)
-    validation = tally_outcomes(validation_rows, NUMERIC_FEATURES)
+    training = TrainingSet(fit_rows, copies=copies)
+    validation = tally_outcomes(validation_rows, NUMERIC_FEATURES, copies)
     sizes = training.row_count, validation.agg(F.sum(F.col("positives") + F.col("negatives"))).first()[0] or 0
 
     def trial(candidate: tuple[str, int]) -> Row:
@@ -100,7 +104,7 @@ def search_tree_models(
 
     trials = concurrently(spark, trial, candidates)
     chosen = min(trials, key=lambda one: (-(one.aupr or 0), one.depth))
-    test_auc, _ = areas_of_model(chosen.model, tally_outcomes(test_rows, NUMERIC_FEATURES))
+    test_auc, _ = areas_of_model(chosen.model, tally_outcomes(test_rows, NUMERIC_FEATURES, copies))
     results = small_frame(
         spark,
         [(one.name, one.depth, *sizes, one.auc, one.aupr, one is chosen) for one in trials],
@@ -110,6 +114,15 @@ def search_tree_models(
     return results.withColumn("test_auc", F.when(F.col("chosen"), F.lit(test_auc).cast("double")))
 
 
+def search_trees_by_fold(split: DataFrame, candidates: Sequence[tuple[str, int]] = TREE_CANDIDATES) -> DataFrame:
+    """:func:`search_tree_models` for labelled rows with a ``fold``, which need not be stored ones.
+
+    One pass counts the equal rows of every fold. Fitting, validating and testing all start from those counts.
+    """
+    counts = materialize(split.groupBy("fold", *NUMERIC_FEATURES, "label").agg(F.count("*").alias(COPIES)))
+    return search_tree_models(*fit_validation_and_test(counts), candidates, COPIES)
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """Add each request's parameters in force, and its ``status``: ``accepted`` or the reason why not.
 

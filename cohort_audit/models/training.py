@@ -45,7 +45,7 @@ class TrainingSet:
 
     ``rows`` have the numeric features and the ``categorical`` columns. ``weighted_by`` names further columns
     on which training weights may depend; they never become features. Equal rows are stored once, as ``cells``
-    with their number ``n``, which loses nothing.
+    with their number ``n``, which loses nothing. ``copies`` names a count of rows that each row stands for.
     """
 
     def __init__(
@@ -55,10 +55,12 @@ class TrainingSet:
         *,
         protected: str = GENDER.column,
         weighted_by: Sequence[str] = (),
+        copies: str | None = None,
     ):
         self.inputs = [*categorical, *NUMERIC_FEATURES]
         self._columns = [*self.inputs, *weighted_by, "label"]
-        self.cells = materialize(rows.where(has_label()).groupBy(*self._columns).agg(F.count("*").alias("n")))
+        size = F.count("*") if copies is None else F.sum(copies)
+        self.cells = materialize(rows.where(has_label()).groupBy(*self._columns).agg(size.alias("n")))
         self.row_count = self.cells.agg(F.sum("n")).first()[0] or 0
         self.steps = fit_feature_steps(self._single_rows(), categorical, protected)
         self._stored_rows: DataFrame | None = None

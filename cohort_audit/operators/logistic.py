@@ -41,13 +41,14 @@ MAX_STEP = 4.0
 Measure = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def tally_outcomes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def tally_outcomes(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> DataFrame:
     """Store one row per distinct combination of ``columns``, with its ``positives`` and ``negatives``.
 
     A likelihood depends on the rows only through these counts, so every later pass can skip the rows. Each task's
-    counts are sorted, so that neighbours take the same paths through the trees that score them.
+    counts are sorted, so that neighbours take the same paths through the trees that score them. ``copies`` names a
+    count of rows that each row stands for.
     """
-    tallies = rows.where(has_label()).groupBy(*columns).agg(*class_counts())
+    tallies = rows.where(has_label()).groupBy(*columns).agg(*class_counts(copies))
     dealt = tallies.repartition(shuffle_width(rows.sparkSession), *columns)
     return materialize(dealt.sortWithinPartitions(*tallies.columns))
 

@@ -19,7 +19,7 @@ from cohort_audit.operators.cohort import NUMERIC_FEATURES
 from cohort_audit.operators.groups import GENDER
 from cohort_audit.operators.joins import lookup
 from cohort_audit.operators.outcomes import also_as_everyone
-from cohort_audit.operators.splits import FOLDS, fit_validation_and_test, split_by_key, train_and_test
+from cohort_audit.operators.splits import FOLDS, split_by_key, train_and_test
 from cohort_audit.operators.timeline import admission_history
 from cohort_audit.plans.deliveries import extract_cohort_build
 from cohort_audit.plans.features import ONE_HOT_COLUMNS
@@ -160,7 +160,7 @@ def out_of_fold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @releases_intermediates
 def tree_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the tree ensemble and depth with the best validation AUPR, and measure only that one on test people."""
-    return selection.search_tree_models(*fit_validation_and_test(stored_examples(spark, data_dir)))
+    return selection.search_trees_by_fold(labelled_rows(spark, data_dir))
 
 
 @releases_intermediates

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohort_audit.functions.ages import AGE_BUCKETS
@@ -19,11 +20,12 @@ from cohort_audit.models.selection import search_tree_models
 from cohort_audit.models.training import TrainingSet
 from cohort_audit.models.weight_search import search_equal_recall_weight
 from cohort_audit.operators.fairness import group_metrics
-from cohort_audit.operators.splits import fit_validation_and_test, train_and_test
+from cohort_audit.operators.splits import FOLDS, fit_validation_and_test, train_and_test
 from cohort_audit.operators.thresholds import cutoffs_for_recall
 from cohort_audit.operators.weights import LabelCounts
 from cohort_audit.plans import study
 from cohort_audit.plans.inputs import stored_examples
+from cohort_audit.plans.training import tree_model_search
 from cohort_audit.runtime import scratch, small_frame
 from tests.support import SMALL_ENSEMBLES, assert_rows
 
@@ -163,3 +165,16 @@ def test_the_training_run_stores_every_test_row_but_scores_each_input_once(spark
     assert list(map(sum, scored_per_task)) == [INPUTS] * len(MODEL_NAMES)
     for name in MODEL_NAMES:
         assert_stored_as_if_scored_row_by_row(spark, study.Study(alike_dir, str(tmp_path)), name)
+
+
+def test_the_tree_search_counts_every_stay_without_storing_it(spark, alike_dir, split, monkeypatch):
+    expected = search_tree_models(*fit_validation_and_test(split))
+    stored_sizes, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        write(writer, path, **options)
+        stored_sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert_rows(tree_model_search(spark, alike_dir), expected)
+    assert max(stored_sizes) <= 2 * FOLDS * INPUTS
