@@ -11,7 +11,7 @@ Two further stages start from ``featurized/`` on request: ``cross_validation/``
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.ml import Estimator, PipelineModel
@@ -42,6 +42,7 @@ from cohort_audit.plans.inputs import cohort_rows
 from cohort_audit.runtime import (
     concurrently,
     materialize,
+    materialize_on_demand,
     materialize_result,
     new_folder,
     releases_intermediates,
@@ -105,6 +106,7 @@ def training_stage(spark: SparkSession, study: Study, resume: bool = False) -> D
     """Train on the stored features, and store each model and its test predictions, which are returned.
 
     The split is stored too: models trained before and after a restart then share it, whatever the cluster.
+    Its test rows are picked out once for all models, so that scoring never reads the training rows.
     """
     featurized = study.output("featurized")
     rule = {"test_share": study.test_share, "seed": study.seed, "by_person": study.split_by_person}
@@ -122,7 +124,7 @@ def training_stage(spark: SparkSession, study: Study, resume: bool = False) -> D
     saved = {name: saved_model(name) for name in study.classifiers}
     untrained = [name for name, output in saved.items() if not output.is_current()]
 
-    def train_and_score(name: str, training: TrainingSet | None) -> None:
+    def train_and_score(name: str, training: TrainingSet | None, test_rows: Callable[[], DataFrame]) -> None:
         model = None
         if name in untrained:
             model = training.fit(study.classifiers[name], study.overrides.get(name))
@@ -131,11 +133,12 @@ def training_stage(spark: SparkSession, study: Study, resume: bool = False) -> D
         scores = StageOutput(spark, study.output("predictions", name), made_from, resume)
         if not scores.is_current():
             model = model or PipelineModel.load(saved[name].folder)
-            scores.store(predict_each_input_once(model, test, study.threshold))
+            scores.store(predict_each_input_once(model, test_rows(), study.threshold))
 
     with scratch(spark):
         shared = _training_set(train, study) if untrained else None
-        concurrently(spark, lambda name: train_and_score(name, shared), study.classifiers)
+        test_rows = materialize_on_demand(test.drop("features"))
+        concurrently(spark, lambda name: train_and_score(name, shared, test_rows), study.classifiers)
     predictions = _stored_predictions(spark, study)
     areas = materialize_result(spark, lambda: exact_areas(predictions).select("model", *AREAS))
     log_rows("Test areas", areas)

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cohort_audit import files
 from cohort_audit.functions.ages import AGE_BUCKETS
 from cohort_audit.functions.rates import CELLS, GAPS
 from cohort_audit.models import pooling, scoring
@@ -26,7 +27,7 @@ from cohort_audit.operators.weights import LabelCounts
 from cohort_audit.plans import study
 from cohort_audit.plans.inputs import stored_examples
 from cohort_audit.plans.training import tree_model_search
-from cohort_audit.runtime import scratch, small_frame
+from cohort_audit.runtime import concurrently, materialize_on_demand, scratch, small_frame
 from tests.support import SMALL_ENSEMBLES, assert_rows
 
 LENGTHS = 31
@@ -178,3 +179,26 @@ def test_the_tree_search_counts_every_stay_without_storing_it(spark, alike_dir,
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     assert_rows(tree_model_search(spark, alike_dir), expected)
     assert max(stored_sizes) <= 2 * FOLDS * INPUTS
+
+
+def test_all_models_of_the_training_run_score_one_copy_of_the_test_rows(spark, alike_dir, monkeypatch, tmp_path):
+    scans, predict = [], study.predict_each_input_once
+
+    def watched(model, rows, threshold):
+        scans.append((frozenset(rows.inputFiles()), spark.read.parquet(*rows.inputFiles()).count()))
+        return predict(model, rows, threshold)
+
+    monkeypatch.setattr(study, "predict_each_input_once", watched)
+    found = study.model_training_run(spark, alike_dir, str(tmp_path))
+    _, test = train_and_test(spark.read.parquet(str(tmp_path / "split")))
+    assert len(set(scans)) == 1 and [size for _, size in scans] == [test.count()] * len(MODEL_NAMES)
+    assert found.count() == test.count() * len(MODEL_NAMES)
+
+
+def test_a_copy_on_demand_is_shared_and_lasts_as_long_as_the_block_that_offers_it(spark):
+    with scratch(spark):
+        stored = materialize_on_demand(spark.range(3, numPartitions=1))
+        with scratch(spark):
+            (path,) = set(concurrently(spark, lambda _: stored().inputFiles()[0], range(4)))
+        assert stored().count() == 3
+    assert not files.exists(spark, path)
