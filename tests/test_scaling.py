@@ -87,6 +87,18 @@ def test_many_rows_are_not_broadcast_once_their_other_columns_are_pruned(spark,
     assert not fits_broadcast(right) and "Broadcast" not in plan_of(joined, capsys)
 
 
+@pytest.mark.parametrize("size, key_type", [(3_000_000, "bigint"), (9_000_000, "int")])
+def test_a_larger_join_gets_more_tasks_rather_than_larger_ones(spark, capsys, size, key_type):
+    left = spark.range(size).selectExpr("if(id % 3 = 0, 1, id % 600000) AS key", "id")
+    right = spark.range(600_000).select(F.col("id").cast(key_type).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        joined = many_to_many_join(right, ["key"], keys_from=right)(left)
+        assert len(re.findall(r"\) Exchange", plan_of(joined, capsys))) == 2
+        _, sizes, id_sums = zip(*joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect())
+    assert sum(sizes) == size and sum(id_sums) == size * (size - 1) // 2
+    assert max(sizes) < 2_750_000
+
+
 def test_merging_the_patients_gives_the_same_folds_as_broadcasting_them(spark, medium_dir, capsys, monkeypatch):
     expected = labelled_rows(spark, medium_dir).toArrow()
     monkeypatch.setattr("cohort_audit.operators.joins.MAX_BROADCAST_ROWS", 100)
